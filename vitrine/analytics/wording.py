@@ -1,0 +1,16 @@
+"""The words by which artifacts are classified, clustered and compared."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from vitrine.functions.text import words
+
+
+def words_of(*texts: str) -> Column:
+    """The words of SQL texts or lists of texts, in order; missing ones count as empty."""
+    return words(F.expr(f"concat_ws(' ', {', '.join(texts)})"))
+
+
+def tagged(tag: str, tokens: Column) -> Column:
+    """Mark words with where they stand, so that the same word elsewhere is another feature."""
+    return F.transform(tokens, lambda token: F.concat(F.lit(f"{tag}:"), token))
