@@ -1,7 +1,5 @@
 """Checks of the catalogue against the models' constraints, to run before a load."""
 
-from itertools import groupby
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +7,11 @@ from vitrine.functions.times import EPOCH_SECONDS_RANGE
 from vitrine.operators import constraints
 from vitrine.operators.columns import union_all, union_labelled
 from vitrine.operators.nested import explode_array, grandchildren
-from vitrine.plans import normalized, star
+from vitrine.plans import full_text, normalized
 from vitrine.plans.artifacts import RECORD, number_artifacts
 from vitrine.plans.normalized import NormalizedTable
 from vitrine.schema import FILE_URLS, FREETEXT, MEDIA, RECORD_ORDER, SINGLE_VALUED_LISTS
+from vitrine.session import run_together
 
 
 def key_violations(artifacts: DataFrame) -> DataFrame:
@@ -46,35 +45,34 @@ def null_violations(artifacts: DataFrame) -> DataFrame:
 def orphans(artifacts: DataFrame) -> DataFrame:
     """The rows that break any of the seven foreign keys, with their record's place and `record_id`.
 
-    The children of one parent are checked together, in one join.
+    The children of one parent are checked together, in one join. Rows are numbered only where the
+    reference is itself a number.
     """
-    numbered = number_artifacts(artifacts, normalized.LEVELS)
+    numbered = number_artifacts(artifacts, normalized.MEDIA_RESOURCE.keys.values())
     origin = (*RECORD_ORDER, "id AS record_id")
-    found = []
-    for parent, children in groupby(normalized.TABLES, lambda table: table.parent):
-        if parent is not None:
-            rows = {child.name: child.build(numbered, *origin) for child in children}
-            found.append(
-                constraints.check_foreign_key(
-                    union_labelled(rows, "table_name"),
-                    parent.build(numbered),
-                    [parent.primary_key],
-                    spread_by=RECORD_ORDER,
-                )
-            )
-    return union_all(found)
+
+    def check(parent: NormalizedTable) -> DataFrame:
+        is_numbered = parent.primary_key in parent.keys
+        build = NormalizedTable.build if is_numbered else NormalizedTable.build_without_keys
+        source = numbered if is_numbered else artifacts
+        children = {t.name: build(t, source, *origin) for t in normalized.TABLES if t.parent is parent}
+        return constraints.check_foreign_key(
+            union_labelled(children, "table_name"), build(parent, source), [parent.primary_key]
+        )
+
+    parents = dict.fromkeys(table.parent for table in normalized.TABLES if table.parent)
+    return union_all(run_together(artifacts.sparkSession, check, parents))
 
 
 def overlong_texts(artifacts: DataFrame) -> DataFrame:
-    """Notes and physical descriptions with more bytes than the warehouse's declared width."""
-    dimensions = star.LONG_TEXT_DIMENSIONS
-    numbered = number_artifacts(artifacts, [RECORD, *(table.level for table in dimensions)])
-    rows = {dim.name: dim.build(numbered).withColumnRenamed(dim.row_key, "row_id") for dim in dimensions}
-    too_long = constraints.check_max_length(
-        union_labelled(rows, "table_name"), "content", star.FULL_TEXT_BYTES
-    )
-    return too_long.drop("label", "content").withColumn(
-        "over_in_chars", F.col("char_count") > star.FULL_TEXT_BYTES
+    """The lengths of the notes and physical descriptions that exceed the warehouse's byte width."""
+    return full_text.overlong_texts(artifacts).selectExpr(
+        "table_name",
+        "row_id",
+        "main_id",
+        "char_length(content) AS char_count",
+        "octet_length(content) AS byte_count",
+        f"char_count > {full_text.MAX_BYTES} AS over_in_chars",
     )
 
 

@@ -18,6 +18,7 @@ from vitrine.session import spread
 
 # How likely two ids are one artifact if they alone share such a clue. Wording is measured instead.
 CLUE_STRENGTHS = {"accession": 0.6, "picture": 0.45, "signature": 0.3, "title_and_maker": 0.3}
+WORDING = "wording"
 MIN_SCORE = 0.5
 # Texts that have 70% of their word pairs in common share a band 97 times in 100.
 BANDS = 8
@@ -33,34 +34,45 @@ def match_duplicates(artifacts: DataFrame, min_score: float = MIN_SCORE) -> Data
     from 0 to 1. A clue counts for less the more ids share it.
     """
     profiles = stage(_profiles(artifacts))
-    clues = stage(union_all([_field_clues(profiles), _wording_clues(profiles)]))
+    pairs = stage(_pairs(stage(union_all([_field_clues(profiles), _wording_clues(profiles)]))))
+    texts = profiles.select("id", "title", "shingles")
+    compared = lookup_join(pairs, texts, ["id"], "inner", spread_by=["other_id"]).join(
+        texts.toDF("other_id", "other_title", "other_shingles"), "other_id"
+    )
+    shared = (f"if({clue} IS NULL, NULL, '{clue}')" for clue in (*CLUE_STRENGTHS, WORDING))
+    doubts = (f"coalesce(1 - {odds}D / ({clue} - 1), 1)" for clue, odds in CLUE_STRENGTHS.items())
+    scored = compared.selectExpr(
+        "id",
+        "other_id",
+        "title",
+        "other_title",
+        f"array_compact(array({', '.join(shared)})) AS clues",
+        "array_size(array_intersect(shingles, other_shingles)) AS common",
+        "array_size(shingles) + array_size(other_shingles) - common AS in_either",
+        f"common / (in_either + {ASSUMED_DIFFERENCES}) AS similarity",
+        f"1 - (1 - pow(similarity, 2)) * {' * '.join(doubts)} AS score",
+    )
+    return stage(scored.drop("common", "in_either")).where(F.col("score") >= min_score)
+
+
+def _pairs(clues: DataFrame) -> DataFrame:
+    """Per pair and kind of clue that links it, the number of ids that have its rarest such clue."""
     shared = (
         clues.groupBy("clue", "value")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    links = lookup_join(clues, shared, ["clue", "value"], "inner", spread_by=["id"])
-    doubts = (
-        f"min(if(clue = '{clue}', 1 - {strength}D / (holders - 1), 1))"
-        for clue, strength in CLUE_STRENGTHS.items()
-    )
-    pairs = stage(
-        links.where("id != first_id")
-        .groupBy("first_id", F.col("id").alias("other_id"))
-        .agg(F.expr("sort_array(collect_set(clue)) AS clues"), F.expr(f"{' * '.join(doubts)} AS doubt"))
-        .withColumnRenamed("first_id", "id")
-    )
-    texts = profiles.select("id", "title", "shingles")
-    compared = lookup_join(pairs, texts, ["id"], "inner", spread_by=["other_id"]).join(
-        texts.toDF("other_id", "other_title", "other_shingles"), "other_id"
-    )
-    similarity = f"""array_size(array_intersect(shingles, other_shingles))
-        / (array_size(array_union(shingles, other_shingles)) + {ASSUMED_DIFFERENCES})"""
     return (
-        compared.withColumn("similarity", F.expr(similarity))
-        .withColumn("score", F.expr("1 - doubt * (1 - pow(similarity, 2))"))
-        .where(F.col("score") >= min_score)
-        .select("id", "other_id", "title", "other_title", "clues", "similarity", "score")
+        lookup_join(clues, shared, ["clue", "value"], "inner", spread_by=["id"])
+        .where("id != first_id")
+        .selectExpr("first_id AS id", "id AS other_id", "clue", "holders")
+        .groupBy("id", "other_id")
+        .agg(
+            *(
+                F.expr(f"min(if(clue = '{clue}', holders, NULL)) AS {clue}")
+                for clue in (*CLUE_STRENGTHS, WORDING)
+            )
+        )
     )
 
 
@@ -105,5 +117,5 @@ def _wording_clues(profiles: DataFrame) -> DataFrame:
         profiles.selectExpr("id", "explode(shingles) AS shingle")
         .groupBy("id")
         .agg(F.expr(f"array({', '.join(map(band, range(BANDS)))}) AS bands"))
-        .selectExpr("id", "'wording' AS clue", "explode(bands) AS value")
+        .selectExpr("id", f"'{WORDING}' AS clue", "explode(bands) AS value")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.analytics.wording import tagged, words_of
 from vitrine.schema import RECORD_ORDER
+from vitrine.scratch import stage
 from vitrine.session import spread
 
 HELD_OUT_SHARE = 0.2
@@ -27,7 +28,7 @@ def train_and_predict(artifacts: DataFrame, model_path: str) -> DataFrame:
 
     Later records get their type from `predict(to_examples(...), PipelineModel.load(model_path))`.
     """
-    examples = to_examples(spread(artifacts))
+    examples = stage(to_examples(spread(artifacts)))
     model = train(examples)
     if model is not None:
         model.save(model_path)

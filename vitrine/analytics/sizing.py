@@ -18,17 +18,23 @@ from vitrine.schema import RECORD_ORDER
 from vitrine.scratch import stage
 
 _DIMENSION_NAMES = [table.name for table in star.DIMENSIONS]
+# SQL over `star.dimension_counts`.
+_FACT_ROWS = " * ".join(_DIMENSION_NAMES)
 
 
 def model_shapes(artifacts: DataFrame) -> DataFrame:
     """`row_count` and `column_count` of the 18 tables, before anything is rejected or published."""
     tables = {f"norm_{table.name}": table for table in normalized.TABLES}
     tables |= {table.name: table for table in star.DIMENSIONS}
-    shapes = {name: (table.row_count, len(table.columns)) for name, table in tables.items()}
-    shapes[star.FACT] = (star.fact_row_count(), len(star.FACT_COLUMNS))
-    totals = artifacts.selectExpr(*(f"sum({rows}) AS {name}" for name, (rows, _) in shapes.items()))
-    cells = ", ".join(f"'{name}', zeroifnull({name}), {width}" for name, (_, width) in shapes.items())
-    counted = totals.selectExpr(f"stack({len(shapes)}, {cells})")
+    widths = {name: len(table.columns) for name, table in tables.items()}
+    widths[star.FACT] = len(star.FACT_COLUMNS)
+    cells = ", ".join(f"'{name}', zeroifnull({name}), {width}" for name, width in widths.items())
+    counted = (
+        artifacts.selectExpr(*(f"{table.row_count} AS {name}" for name, table in tables.items()))
+        .selectExpr("*", f"{_FACT_ROWS} AS {star.FACT}")
+        .selectExpr(*(f"sum({name}) AS {name}" for name in widths))
+        .selectExpr(f"stack({len(widths)}, {cells})")
+    )
     items = serving.serving_items(artifacts, ["media_url"]).selectExpr(
         f"'{serving.ITEMS}'", "count(*)", str(len(serving.ITEM_COLUMNS))
     )
@@ -54,7 +60,7 @@ def largest_fanouts(artifacts: DataFrame, n: int) -> DataFrame:
         "id",
         "dim_media AS media_rows",
         "dim_media_resource AS resource_rows",
-        f"{' * '.join(_DIMENSION_NAMES)} AS fact_rows",
+        f"{_FACT_ROWS} AS fact_rows",
     )
     counts = stage(counts)
     total = counts.agg(F.sum("fact_rows")).scalar()
@@ -80,19 +86,19 @@ def missing_dimensions(artifacts: DataFrame) -> DataFrame:
 
 def reconcile(artifacts: DataFrame) -> DataFrame:
     """Per id, its records and what of them reaches each of the three models."""
-    counts = {
-        "record_count": "1L",
-        "normalized_files": normalized.MEDIA_RESOURCE.row_count,
-        "star_files": star.DIM_MEDIA_RESOURCE.row_count,
-        "fact_rows": star.fact_row_count(),
-    }
-    built = artifacts.where("id IS NOT NULL").selectExpr(
-        "id", *(f"{rows} AS {name}" for name, rows in counts.items()), "0L AS served_items"
+    files = f"{normalized.MEDIA_RESOURCE.row_count} AS normalized_files"
+    built = star.dimension_counts(artifacts.where("id IS NOT NULL"), "id", files).selectExpr(
+        "id",
+        "1L AS record_count",
+        "normalized_files",
+        "dim_media_resource AS star_files",
+        f"{_FACT_ROWS} AS fact_rows",
+        "0L AS served_items",
     )
     served = serving.serving_items(artifacts, ["id"]).selectExpr("id", "1L AS served_items")
     return (
         union_all([built, served])
         .groupBy("id")
-        .agg(*(F.sum(name).alias(name) for name in [*counts, "served_items"]))
+        .agg(*(F.sum(name).alias(name) for name in built.columns if name != "id"))
         .withColumn("in_all_models", F.expr("least(normalized_files, fact_rows, served_items) > 0"))
     )

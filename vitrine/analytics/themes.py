@@ -6,6 +6,7 @@ cosine distance. Only the vocabulary and the themes' centres leave the executors
 
 import math
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
@@ -13,13 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.analytics.wording import words_of
-from vitrine.operators.columns import union_all
 from vitrine.schema import RECORD_ORDER
 from vitrine.scratch import stage
 from vitrine.session import spread
 
 THEMES = 16
-VOCABULARY_SIZE = 4_096
+VOCABULARY_SIZE = 2_048
 # A word in more of the records than this, or in only one, says nothing about a theme.
 MAX_WORD_SHARE = 0.5
 ITERATIONS = 15
@@ -33,34 +33,35 @@ def find_themes(artifacts: DataFrame, themes: int = THEMES) -> DataFrame:
     """
     materials = "filter(physicalDescription, entry -> entry.label = 'Materials').content"
     tokens = F.array_distinct(words_of("title", "notes.content", materials))
-    documents = stage(spread(artifacts).select(*RECORD_ORDER, "id", "title", tokens.alias("tokens")))
-    no_theme = ["int(NULL) AS theme", "CAST(NULL AS ARRAY<STRING>) AS terms"]
     shown = [*RECORD_ORDER, "id", "title"]
+    documents = stage(spread(artifacts).select(*shown, tokens.alias("tokens")))
+    no_theme = [*shown, "int(NULL) AS theme", "CAST(NULL AS ARRAY<STRING>) AS terms"]
     weights = _word_weights(documents)
     if not weights:
-        return documents.selectExpr(*shown, *no_theme)
+        return documents.selectExpr(*no_theme)
 
-    vocabulary = list(weights)
-    known_words = ", ".join(f"'{word}'" for word in vocabulary)
-    is_worded = F.expr(f"exists(tokens, token -> token IN ({known_words}))")
-    vectorizer = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "present"),
-            ElementwiseProduct(scalingVec=[*weights.values()], inputCol="present", outputCol="features"),
-        ]
-    )
-    vectors = vectorizer.transform(documents.where(is_worded))
+    vectors = stage(_vectorizer(weights).transform(documents).select(*shown, "features"))
+    is_worded = F.array_size(F.unwrap_udt("features")["values"]) > 0
+    worded = vectors.where(is_worded)
     model = KMeans(
         k=themes, distanceMeasure="cosine", maxIter=ITERATIONS, seed=0, predictionCol="theme"
-    ).fit(vectors)
-    terms = [
-        " ".join(vocabulary[place] for place in (-centre).argsort()[:TERMS_PER_THEME] if centre[place])
-        for centre in model.clusterCenters()
-    ]
-    themed = model.transform(vectors).select(
-        *shown, "theme", F.split(F.get(F.lit(terms), "theme"), " ").alias("terms")
+    ).fit(worded)
+    terms = F.lit([_leading_terms(centre, list(weights)) for centre in model.clusterCenters()])
+    themed = model.transform(worded).select(*shown, "theme", F.get(terms, "theme").alias("terms"))
+    return themed.unionByName(vectors.where(~is_worded).selectExpr(*no_theme))
+
+
+def _vectorizer(weights: dict[str, float]) -> PipelineModel:
+    presence = CountVectorizerModel.from_vocabulary(list(weights), "tokens", "present")
+    weighting = ElementwiseProduct(
+        scalingVec=list(weights.values()), inputCol="present", outputCol="features"
     )
-    return union_all([themed, documents.where(~is_worded).selectExpr(*shown, *no_theme)])
+    return PipelineModel([presence, weighting])
+
+
+def _leading_terms(centre: np.ndarray, vocabulary: list[str]) -> list[str]:
+    heaviest = np.argsort(-centre, kind="stable")[:TERMS_PER_THEME]
+    return [vocabulary[place] for place in heaviest if centre[place] > 0]
 
 
 def _word_weights(documents: DataFrame) -> dict[str, float]:

@@ -25,8 +25,8 @@ def squeeze_blanks(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The lower-cased runs of letters and digits in any script; empty for a null."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The lower-cased runs of word characters in any script; empty for a null."""
+    found = F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+"), 0)
     return F.coalesce(found, F.array())
 
 

@@ -13,7 +13,7 @@ from vitrine.operators.joins import lookup_join
 from vitrine.operators.merge import delete_by_key, newer_rows, upsert
 from vitrine.plans.artifacts import NUMBERS_USED, number_artifacts, stage_numbered, to_artifacts
 from vitrine.plans.normalized import MEDIA
-from vitrine.plans.serving import ITEM_KEY, ITEMS, standalone_items
+from vitrine.plans.serving import ITEM_KEY, ITEMS, serving_items, standalone_items
 from vitrine.plans.star import DIM_NOTES
 from vitrine.plans.versions import DELIVERY_ORDER, VERSION_ORDER, as_versions
 from vitrine.schema import RECORD_ORDER
@@ -107,6 +107,11 @@ def append_new_notes(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DIM_NOTES.name)
 
 
+def store_items(catalogue: DataFrame, warehouse: Warehouse) -> None:
+    """Replace `serving_items` by the catalogue's items."""
+    warehouse.replace(ITEMS, group_items(serving_items(to_artifacts(catalogue)), *ITEM_KEY))
+
+
 @scratch_scope()
 def upsert_delivered_items(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Insert the items of delivered records into `serving_items`, or replace outdated ones whole.
@@ -131,7 +136,8 @@ def delete_items(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _media_versions(records: DataFrame) -> DataFrame:
-    return as_versions(to_artifacts(records)).select("id", "type", "media", *VERSION_ORDER)
+    versions = as_versions(to_artifacts(records))
+    return versions.selectExpr("id", "type", f"{MEDIA.elements} AS media", *VERSION_ORDER)
 
 
 def _media_rows(versions: DataFrame) -> DataFrame:

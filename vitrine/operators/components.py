@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     merges = []
     edges = _stage_simple_graph(edges)
     while edges.count() > finish_edges:
-        merges.append(stage(_choose_leaders(edges, seed=len(merges))))
+        merges.append(stage(_choose_leaders(edges, ranking=len(merges) // 2)))
         edges = _stage_simple_graph(_move_to_leaders(edges, merges[-1]))
     labels = stage(edges.repartition(1).mapInArrow(_union_find, "node bigint, component bigint"))
     if not merges:
@@ -59,11 +59,19 @@ def _stage_simple_graph(edges: DataFrame) -> DataFrame:
     return stage(ordered.where("node != other").distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    lower_end = f"if(xxhash64({seed}, node) < xxhash64({seed}, other), node, other)"
+def _choose_leaders(edges: DataFrame, ranking: int) -> DataFrame:
+    """For each node, the one that ranks lowest among itself and its neighbours.
+
+    Two passes under one ranking swallow a star of any size. The first ranking is by the nodes'
+    own numbers, under which the star around a key's lowest holder goes in a single pass.
+    """
+
+    def rank(node: str) -> str:
+        return f"xxhash64({ranking}, {node})" if ranking else node
+
+    lower_end = f"if({rank('node')} < {rank('other')}, node, other)"
     offers = edges.selectExpr(f"{lower_end} AS offer", "explode(array(node, other)) AS node")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader"))
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, {rank('offer')}) AS leader"))
 
 
 def _move_to_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:

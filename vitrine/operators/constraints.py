@@ -3,9 +3,8 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from vitrine.operators.joins import lookup_join
+from vitrine.scratch import stage
 
 INT32_RANGE = (-2_147_483_648, 2_147_483_647)
 EXAMPLES_IN_ERROR = 3
@@ -39,21 +38,20 @@ def check_not_null(df: DataFrame, required: Sequence[str], shown: Sequence[str])
     return cells.where("column_name IS NOT NULL")
 
 
-def check_foreign_key(
-    child: DataFrame, parent: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
-) -> DataFrame:
-    """Child rows whose reference matches no parent row. A null reference is allowed."""
-    parent_keys = parent.select(*on).distinct()
-    references = child.dropna(subset=list(on))
-    return lookup_join(references, parent_keys, on, "left_anti", spread_by=spread_by)
+def check_foreign_key(child: DataFrame, parent: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Child rows whose reference matches no parent row. A null reference is allowed.
 
+    Distinct keys are compared first. While the missing ones are few, no child row is shuffled;
+    beyond that both sides are plain shuffles, whose hot keys adaptive execution splits.
+    """
+    references = child.select(*on).dropna().distinct()
+    missing = stage(references.join(parent.select(*on).distinct(), list(on), "left_anti"))
+    return child.join(missing, list(on), "left_semi")
 
-def check_max_length(df: DataFrame, column: str, max_bytes: int) -> DataFrame:
-    """Rows whose text has more than `max_bytes` UTF-8 bytes, with both of its lengths."""
-    measured = df.withColumns(
-        {"char_count": F.char_length(column), "byte_count": F.octet_length(column)}
-    )
-    return measured.where(F.col("byte_count") > max_bytes)
+
+def exceeds_bytes(text: str, max_bytes: int) -> str:
+    """SQL for whether a text is too long for a column of `max_bytes` UTF-8 bytes."""
+    return f"(octet_length({text}) > {max_bytes})"
 
 
 def check_ranges(

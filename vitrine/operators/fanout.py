@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.columns import quoted
 from vitrine.session import shuffle_partitions
 
 ROWS_PER_SLICE = 10_000
@@ -24,24 +25,25 @@ def fan_out(
     slice holds is dealt out over several tasks. Within a task, rows come in the order of
     `sort_by`, then of the first list, then of the second, and so on.
     """
-    sizes = [f"bigint(array_size({name}))" for name in lists]
-    slices = (
-        df.selectExpr("*", f"{' * '.join(sizes)} AS _total")
-        .selectExpr(
-            "*", f"explode(if(_total > 0, sequence(0, _total - 1, {ROWS_PER_SLICE}), NULL)) AS _from"
-        )
+    # `_span<i>` counts the combinations of the lists from the i-th on.
+    spans = [f"1L AS _span{len(lists)}"]
+    for i, name in reversed(list(enumerate(lists))):
+        spans.append(f"_span{i + 1} * array_size({name}) AS _span{i}")
+    slice_starts = f"if(_span0 > 0, sequence(0, _span0 - 1, {ROWS_PER_SLICE}), NULL)"
+    slice_numbers = f"sequence(_from, least(_from + {ROWS_PER_SLICE}, _span0) - 1)"
+    numbered = (
+        df.selectExpr("*", *spans)
+        .selectExpr("*", f"explode({slice_starts}) AS _from")
         .repartition(shuffle_partitions(df.sparkSession), *distribute_by, "_from")
         .sortWithinPartitions(*sort_by, "_from")
-    )
-    numbered = slices.selectExpr(
-        "*", f"explode(sequence(_from, least(_from + {ROWS_PER_SLICE}, _total) - 1)) AS _number"
+        .selectExpr("*", f"explode({slice_numbers}) AS _number")
     )
     # A combination's number, written in the mixed radix of the list sizes, names its elements.
     elements = {
-        name: F.expr(f"{name}[int(_number DIV ({' * '.join([*sizes[i + 1 :], '1'])}) % {sizes[i]})]")
+        name: f"{name}[int(_number % _span{i} DIV _span{i + 1})] AS {name}"
         for i, name in enumerate(lists)
     }
-    return numbered.withColumns(elements).drop("_total", "_from", "_number")
+    return numbered.selectExpr(*(elements.get(name, quoted(name)) for name in df.columns))
 
 
 def join_cardinality(child_counts: DataFrame, steps: Sequence[Sequence[str]]) -> DataFrame:

@@ -39,16 +39,29 @@ def explode_array(df: DataFrame, elements: str) -> DataFrame:
     return exploded.drop("_elements")
 
 
+def only_fields(objects: str, fields: Sequence[str]) -> str:
+    """SQL for a list of objects cut down to `fields`.
+
+    Spark prunes a Parquet scan to fields named this way, but not to fields that a lambda uses.
+    """
+    return f"arrays_zip({', '.join(f'{objects}.{field}' for field in fields)})"
+
+
+def never_empty(elements: str) -> str:
+    """SQL for a list, or for a single null element in place of a null or empty one."""
+    return f"if(array_size({elements}) > 0, {elements}, array(NULL))"
+
+
 def grandchildren(outer: str, inner: str, parent_fields: Sequence[str] = ()) -> str:
     """SQL for the `inner` lists of the objects in list `outer`, joined into one list.
 
     Each entry has `parent_position`, `child_position`, the `child` itself and the parent's
-    `parent_fields`; no other field is read. A parent without children gets one null child.
+    `parent_fields`. A parent without children gets one null child.
     """
-    parents = ", ".join(f"{outer}.{field}" for field in (inner, *parent_fields))
+    parents = only_fields(outer, [inner, *parent_fields])
     inherited = "".join(f", parent.{field} AS {field}" for field in parent_fields)
-    return f"""flatten(transform(arrays_zip({parents}), (parent, parent_position) -> transform(
-        if(array_size(parent.{inner}) > 0, parent.{inner}, array(NULL)),
+    return f"""flatten(transform({parents}, (parent, parent_position) -> transform(
+        {never_empty(f"parent.{inner}")},
         (child, child_position) -> struct(parent_position, child_position, child{inherited}))))"""
 
 

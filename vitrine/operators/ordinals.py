@@ -9,48 +9,42 @@ The input is read more than once; `stage` it first if it is costly to compute.
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.columns import quoted
 from vitrine.session import shuffle_partitions
 
-MIN_RANGE_ROWS = 500
-RANGES_PER_TASK = 16
+MIN_RANGE_ROWS = 250
+RANGES_PER_TASK = 32
 # These two bound what leaves the executors: about a million keys, and one total per range.
-MAX_RANGES = 50_000
-KEYS_PER_RANGE = 20
+MAX_RANGES = 2**16
+KEYS_PER_RANGE = 16
 
 
-@dataclass(frozen=True)
-class Ranges:
-    """A cut of an order into `count` ranges; `number` gives a row's range, counted from 0."""
+def cut_order(df: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """Cut an order into ranges of similar size; give the rows with their range, and the count.
 
-    count: int
-    number: Column
-
-
-def cut_order(df: DataFrame, order: Sequence[str]) -> Ranges:
-    """Cut an order at evenly spaced keys.
-
-    Cuts use all the order columns, so they also fall inside a dominant leading value. Where they
-    fall affects only the balance of the work, never a result.
+    Cuts use all the order columns, so they also fall inside a dominant leading value. A row finds
+    its range by descending a binary tree of cuts. That keeps the ranges in order wherever the cuts
+    fall, so they affect only the balance of the work and never a result.
     """
     keys = df.select(*order)
     cuts = _spaced_keys(keys)
-    cut_list = F.sort_array(
-        F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{keys.schema.simpleString()}>")
-    )
-    key = F.struct(*order)
-
-    def bisect(passed: Column, step: Column) -> Column:
-        ahead = passed + step
-        return F.when(F.try_element_at(cut_list, ahead) <= key, ahead).otherwise(passed)
-
-    steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    return Ranges(len(cuts) + 1, F.aggregate(_number_list(steps, "int"), F.lit(0), bisect))
+    key, key_type = f"struct({', '.join(order)})", keys.schema.simpleString()
+    depth = len(cuts).bit_length()
+    # Each level is a column of its own; a loop in one expression would leave code generation.
+    nodes = ["0 AS _node0"]
+    for level in range(depth):
+        stride = 2 ** (depth - level)
+        pivots = _list_literal(f"[{','.join(cuts[stride // 2 - 1 :: stride])}]", key_type)
+        node = f"_node{level}"
+        nodes.append(f"2 * {node} + if({pivots}[{node}] <= {key}, 1, 0) AS _node{level + 1}")
+    descended = df.selectExpr("*", *nodes)
+    ranged = descended.selectExpr(*map(quoted, df.columns), f"_node{depth} AS {name}")
+    return ranged, len(cuts) + 1
 
 
 def running_offsets(df: DataFrame, order: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
@@ -58,18 +52,18 @@ def running_offsets(df: DataFrame, order: Sequence[str], weights: Mapping[str, s
 
     `order` must identify a row, and weights must not be null.
     """
-    ranges = cut_order(df, order)
-    weighted = df.withColumn("_range", ranges.number).selectExpr(
+    ranged, ranges = cut_order(df, order, "_range")
+    weighted = ranged.selectExpr(
         "*", *(f"bigint({weight}) AS {name}" for name, weight in weights.items())
     )
-    starts = _range_starts(weighted, list(weights), ranges.count)
+    starts = _range_starts(weighted, list(weights), ranges)
     so_far = f"PARTITION BY _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    offsets = {
-        name: F.get(_number_list(starts[name], "bigint"), "_range")
-        + F.expr(f"sum({name}) OVER ({so_far}) - {name}")
+    offsets = (
+        f"""{_list_literal(json.dumps(starts[name]), "bigint")}[_range]
+            + sum({name}) OVER ({so_far}) - {name} AS {name}"""
         for name in weights
-    }
-    return weighted.withColumns(offsets).drop("_range")
+    )
+    return weighted.selectExpr(*map(quoted, df.columns), *offsets)
 
 
 def row_ordinal(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -84,15 +78,16 @@ def head(df: DataFrame, order: Sequence[Column | str], n: int, first: int = 0) -
 
 
 def _spaced_keys(keys: DataFrame) -> list[str]:
-    """Keys, as JSON, that lie about equally many rows apart."""
+    """Keys, as JSON, that lie about equally many rows apart; one fewer than a power of two."""
     rows = keys.count()
     tasks = shuffle_partitions(keys.sparkSession)
-    ranges = min(rows // MIN_RANGE_ROWS, RANGES_PER_TASK * tasks, MAX_RANGES)
-    if ranges < 2:
+    wanted = min(rows // MIN_RANGE_ROWS, RANGES_PER_TASK * tasks, MAX_RANGES)
+    if wanted < 2:
         return []
-    drawn = keys.sample(min(1.0, ranges * KEYS_PER_RANGE / rows), seed=0).dropna()
+    ranges = 2 ** (wanted.bit_length() - 1)
+    drawn = keys.sample(ranges * KEYS_PER_RANGE / rows, seed=0).dropna()
     in_order = sorted(drawn.selectExpr("*", "to_json(struct(*))").collect())
-    return [row[-1] for row in in_order[KEYS_PER_RANGE::KEYS_PER_RANGE]]
+    return [in_order[len(in_order) * cut // ranges][-1] for cut in range(1, ranges) if in_order]
 
 
 def _range_starts(weighted: DataFrame, names: list[str], ranges: int) -> dict[str, list[int]]:
@@ -105,6 +100,6 @@ def _range_starts(weighted: DataFrame, names: list[str], ranges: int) -> dict[st
     return {name: list(accumulate(totals[name][:-1], initial=0)) for name in names}
 
 
-def _number_list(numbers: list[int], sql_type: str) -> Column:
-    """A list literal that is one node in the plan, however long it is."""
-    return F.expr(f"from_json('{json.dumps(numbers)}', 'array<{sql_type}>')")
+def _list_literal(json_list: str, element_type: str) -> str:
+    """SQL for a list that is one node in the plan, however long. Hex needs no escaping."""
+    return f"from_json(string(X'{json_list.encode().hex()}'), 'array<{element_type}>')"

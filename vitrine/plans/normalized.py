@@ -96,7 +96,8 @@ MEDIA = NormalizedTable(
     level="media",
     keys={"media_id": "media"},
     values={"id": "id"} | {name.lower(): f"element.{name}" for name in MEDIA_FIELDS},
-    also_needs=("type",),
+    condition="type IS NOT NULL",
+    media_fields=MEDIA_FIELDS,
     primary_key="media_id",
     parent=MAIN_TABLE,
 )

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import strip_apostrophes
-from vitrine.operators.columns import keep_columns, rename_columns, union_all
+from vitrine.operators.columns import keep_columns, union_all
 from vitrine.operators.dedupe import keep_first
 from vitrine.operators.joins import lookup_join, many_to_many_join
+from vitrine.operators.nested import explode_array
 from vitrine.operators.ordinals import running_offsets
 from vitrine.plans.artifacts import NUMBERS_USED, RESOURCES, first_number, number_artifacts
 from vitrine.plans.normalized import HISTORY, MEDIA_FIELDS, OBJ_TYPE, PHYSICAL_DESCRIPTION
@@ -36,11 +37,11 @@ SERVED_FILES = ModelTable(
         "width": "element.child.width",
         "height": "element.child.height",
     },
-    also_needs=("id", "type"),
+    condition="id IS NOT NULL AND type IS NOT NULL",
     media_fields=MEDIA_FIELDS,
 )
 
-HEADER_COLUMNS = (
+_HEADER = (
     "id",
     "unitcode",
     "type_x",
@@ -54,22 +55,17 @@ HEADER_COLUMNS = (
     "data_source",
     "restriction_rights",
 )
-DESCRIPTION_COLUMNS = (
-    *HEADER_COLUMNS,
-    "obj_id",
-    "object_description_type",
-    "pd_id",
-    "description_type",
-    "history_id",
-    "type_y",
-    "description_y",
-)
+_NOTE = ("obj_id", "object_description_type")
+_PHYSICAL = ("pd_id", "description_type")
+_NAME = ("history_id", "type_y", "description_y")
+_DESCRIBING_TABLES = (OBJ_TYPE, PHYSICAL_DESCRIPTION, HISTORY)
+DESCRIPTION_COLUMNS = (*_HEADER, *_NOTE, *_PHYSICAL, *_NAME)
+
 ITEMS = "serving_items"
 ITEM_KEY = ("identifier", "media_url")
 ITEM_COLUMNS = tuple(dict.fromkeys([*ITEM_KEY, "id", *SERVED_FILES.values, *DESCRIPTION_COLUMNS]))
 # The order of files across the catalogue; `position` is a file's place within its record.
 FILE_ORDER = (*RECORD_ORDER, "position")
-LEVELS = (OBJ_TYPE.level, PHYSICAL_DESCRIPTION.level, HISTORY.level)
 
 
 def serving_media(artifacts: DataFrame) -> DataFrame:
@@ -78,16 +74,16 @@ def serving_media(artifacts: DataFrame) -> DataFrame:
     For the sake of existing consumers, the media element's number is called `resources_id`.
     """
     counts = {"files_before": SERVED_FILES.row_count, "media_before": NUMBERS_USED["media"]}
-    values = ", ".join(f"{sql} AS {name}" for name, sql in SERVED_FILES.values.items())
-    files = SERVED_FILES.row_list(f"struct(element.parent_position AS parent, {values})")
+    values = ", ".join(SERVED_FILES.select_list())
+    files = SERVED_FILES.row_list(f"struct(element.parent_position, {values})")
     return (
-        running_offsets(artifacts, RECORD_ORDER, counts)
-        .selectExpr("id", *counts, f"posexplode({files}) AS (place, file)")
+        explode_array(running_offsets(artifacts, RECORD_ORDER, counts), files)
+        .where("element IS NOT NULL")
         .selectExpr(
-            "files_before + place AS media_id",
-            "media_before + file.parent AS resources_id",
+            "files_before + position AS media_id",
+            "media_before + element.parent_position AS resources_id",
             "id",
-            *(f"file.{name}" for name in SERVED_FILES.values),
+            *(f"element.{name}" for name in SERVED_FILES.values),
         )
     )
 
@@ -97,34 +93,43 @@ def serving_descriptions(artifacts: DataFrame, *extra: str) -> DataFrame:
 
     The extra column `first_pd_id` orders identifiers by their earliest record.
     """
-    numbered = number_artifacts(artifacts, LEVELS)
-    records = stage(_with_first_rows(numbered, "physicalDescription", "name"))
-    leads = _pool_by_identifier(records).selectExpr(
-        "header.*", "note.*", "physical.pd_id AS first_pd_id"
+    numbered = number_artifacts(_with_first_rows(artifacts), [t.level for t in _DESCRIBING_TABLES])
+    leads = _first_descriptions(numbered, [*_HEADER, *_NOTE, "pd_id"]).drop(*RECORD_ORDER)
+    described = lookup_join(
+        PHYSICAL_DESCRIPTION.build(numbered).drop("description"),
+        leads.withColumnRenamed("pd_id", "first_pd_id"),
+        ["identifier"],
+        "inner",
+        spread_by=["pd_id"],
     )
-    physical = PHYSICAL_DESCRIPTION.build(records).drop("description")
-    names = rename_columns(HISTORY.build(records), {"type": "type_y"}).withColumn(
-        "description_y", strip_apostrophes("description")
+    names = HISTORY.build(numbered).select(
+        "identifier",
+        "history_id",
+        F.col("type").alias("type_y"),
+        strip_apostrophes("description").alias("description_y"),
     )
-    described = stage(lookup_join(physical, leads, ["identifier"], "inner", spread_by=["pd_id"]))
     return many_to_many_join(
-        described, names, ["identifier"], spread_left_by=["pd_id"], spread_right_by=["history_id"]
+        stage(described),
+        names,
+        ["identifier"],
+        spread_left_by=["pd_id"],
+        spread_right_by=["history_id"],
     ).select(*DESCRIPTION_COLUMNS, *extra)
 
 
 def serving_items(artifacts: DataFrame, columns: Sequence[str] = ITEM_COLUMNS) -> DataFrame:
     """One item per file URL; a shared URL goes to the earliest file whose id is described.
 
-    `columns` may be any of `ITEM_COLUMNS` and `FILE_ORDER`; the others stay out of the shuffles.
+    `columns` may be any of `ITEM_COLUMNS` and `FILE_ORDER`. The others stay out of the shuffles,
+    and only the lists whose keys are asked for are numbered.
     """
-    records = _with_first_rows(number_artifacts(artifacts, LEVELS))
-    descriptions = _pool_by_identifier(records).select("header.*", "note.*", "physical.*", "named.*")
-    first_descriptions = keep_first(
-        keep_columns(descriptions, {"id", "pd_id", *columns}), ["id"], ["pd_id"]
-    )
+    levels = [table.level for table in _DESCRIBING_TABLES if table.row_key in columns]
+    numbered = number_artifacts(_with_first_rows(artifacts), levels)
+    by_identifier = _first_descriptions(numbered, {"id", *columns})
+    by_id = keep_first(by_identifier, ["id"], RECORD_ORDER).drop(*RECORD_ORDER)
     needed = {"media_url", *FILE_ORDER, *columns}
     files = artifacts.where("id IS NOT NULL").selectExpr("id", *RECORD_ORDER, _file_list(needed))
-    described = lookup_join(files, first_descriptions, ["id"], "inner", spread_by=RECORD_ORDER)
+    described = lookup_join(files, by_id, ["id"], "inner", spread_by=RECORD_ORDER)
     candidates = keep_columns(_one_row_per_file(described), needed)
     return keep_first(candidates, ["media_url"], FILE_ORDER).select(*columns)
 
@@ -135,13 +140,11 @@ def standalone_items(artifacts: DataFrame, *extra: str) -> DataFrame:
     No row meets another, so this also runs on a stream. A URL that an artifact lists twice comes
     twice, and its item is the one with the lower `position`.
     """
-    alone = artifacts.selectExpr(
-        "*", _file_list(ITEM_COLUMNS), *(f"0L AS {first_number(level)}" for level in LEVELS)
-    )
+    from_zero = (f"0L AS {first_number(table.level)}" for table in _DESCRIBING_TABLES)
     described = (
-        _with_first_rows(alone, "files", *extra)
-        .where("note IS NOT NULL AND named IS NOT NULL")
-        .select("header.*", "note.*", "physical.*", "named.*", "files", *extra)
+        _with_keys(_with_first_rows(artifacts).selectExpr("*", *from_zero))
+        .where("note_at IS NOT NULL AND name_at IS NOT NULL")
+        .selectExpr(*DESCRIPTION_COLUMNS, _file_list(ITEM_COLUMNS), *extra)
     )
     return _one_row_per_file(described).select(*ITEM_COLUMNS, "position", *extra)
 
@@ -170,8 +173,8 @@ def look_up(items: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _file_list(columns: Collection[str]) -> str:
     """SQL for the column `files`: an artifact's served files, with those of `columns` they have."""
-    file = SERVED_FILES.row_struct(*(name for name in SERVED_FILES.values if name in columns))
-    return f"{SERVED_FILES.row_list(file)} AS files"
+    values = ", ".join(SERVED_FILES.select_list(columns))
+    return f"{SERVED_FILES.row_list(f'struct(position, {values})')} AS files"
 
 
 def _one_row_per_file(described: DataFrame) -> DataFrame:
@@ -180,42 +183,55 @@ def _one_row_per_file(described: DataFrame) -> DataFrame:
     return files.where("media_url IS NOT NULL")
 
 
-def _with_first_rows(numbered: DataFrame, *extra: str) -> DataFrame:
-    """Per identified record: its `header` and its first `note`, `physical` and `named` row."""
-    first_note = F.expr(f"get({OBJ_TYPE.row_list('position')}, 0)")
-    first_name = F.expr(f"get({HISTORY.row_list('position')}, 0)")
-    located = numbered.withColumns({"note_at": first_note, "name_at": first_name})
-    cleaned = located.withColumns(
-        {
-            "type_x": F.col("type"),
-            "title": strip_apostrophes("title"),
-            "credit_line": strip_apostrophes("credit_line"),
-            "description_y": strip_apostrophes(F.expr("name.content[name_at]")),
-        }
+def _with_first_rows(artifacts: DataFrame) -> DataFrame:
+    """Add each artifact's own description but for its keys, and where its first rows stand."""
+    located = artifacts.selectExpr(
+        "*",
+        "type AS type_x",
+        f"get({OBJ_TYPE.row_list('position')}, 0) AS note_at",
+        f"get({HISTORY.row_list('position')}, 0) AS name_at",
+        "notes.label[note_at] AS object_description_type",
+        "get(physicalDescription.label, 0) AS description_type",
+        "name.label[name_at] AS type_y",
+        "name.content[name_at] AS description_y",
     )
-    return cleaned.where("identifier IS NOT NULL").selectExpr(
-        "identifier",
-        f"struct({', '.join(HEADER_COLUMNS)}) AS header",
-        """CASE WHEN note_at IS NOT NULL THEN struct(
-            notes_start + note_at AS obj_id, notes.label[note_at] AS object_description_type
-        ) END AS note""",
-        """struct(
-            physicalDescription_start AS pd_id, get(physicalDescription.label, 0) AS description_type
-        ) AS physical""",
-        """CASE WHEN name_at IS NOT NULL THEN struct(
-            name_start + name_at AS history_id, name.label[name_at] AS type_y, description_y
-        ) END AS named""",
-        *map(first_number, LEVELS),
-        *extra,
+    cleaned = ("title", "credit_line", "description_y")
+    return located.withColumns({name: strip_apostrophes(name) for name in cleaned})
+
+
+def _with_keys(numbered: DataFrame) -> DataFrame:
+    """Add the keys of the first rows, for the lists that are numbered."""
+    places = {OBJ_TYPE: "note_at", PHYSICAL_DESCRIPTION: "0", HISTORY: "name_at"}
+    keys = (
+        f"{first_number(table.level)} + {place} AS {table.row_key}"
+        for table, place in places.items()
+        if first_number(table.level) in numbered.columns
     )
+    return numbered.selectExpr("*", *keys)
+
 
+def _first_descriptions(numbered: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Per identifier that has a note and a name: `columns` of its first description row.
+
+    Each part comes from the earliest of the identifier's records that has it, and the columns of
+    `RECORD_ORDER` from the earliest of all.
+    """
+    place = f"struct({', '.join(RECORD_ORDER)})"
 
-def _pool_by_identifier(records: DataFrame) -> DataFrame:
-    """The first of each part among an identifier's records, if they have a note and a name."""
-    pooled = records.groupBy("identifier").agg(
-        F.expr("min_by(header, physical.pd_id) AS header"),
-        F.expr("min(note) AS note"),
-        F.expr("min(physical) AS physical"),
-        F.expr("min(named) AS named"),
+    def earliest(marks: Sequence[str], part: Sequence[str]) -> str:
+        fields = ", ".join([*marks, *(name for name in part if name in columns)])
+        return f"min_by(struct({fields}), if({marks[0]} IS NULL, NULL, {place}))"
+
+    return (
+        _with_keys(numbered)
+        .where("identifier IS NOT NULL")
+        .groupBy("identifier")
+        .agg(
+            F.expr(earliest(RECORD_ORDER, [*_HEADER, *_PHYSICAL])).alias("header"),
+            F.expr(earliest(["note_at"], _NOTE)).alias("note"),
+            F.expr(earliest(["name_at"], _NAME)).alias("named"),
+        )
+        .dropna(subset=["note", "named"])
+        .select("header.*", "note.*", "named.*")
+        .drop("note_at", "name_at")
     )
-    return pooled.where("note IS NOT NULL AND named IS NOT NULL")

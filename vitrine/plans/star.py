@@ -6,21 +6,20 @@ All of those rows come from the artifact's own lists, which is why the fact need
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import truncate_text
 from vitrine.operators.fanout import fan_out
-from vitrine.operators.nested import grandchildren
+from vitrine.operators.nested import flatten_struct, grandchildren
 from vitrine.operators.skew import find_hot_keys
 from vitrine.plans.artifacts import RECORD, RESOURCES, first_number, number_artifacts
 from vitrine.plans.table import ModelTable, unchanged
+from vitrine.schema import RECORD_ORDER
 
-# The warehouse's widths for long texts: cut in the published form, refused in the full-text form.
+# The width to which the published form cuts long texts.
 PUBLISHED_CHARS = 250
-FULL_TEXT_BYTES = 10_000
 
 
 def _text_dimension(name: str, key: str, source: str) -> ModelTable:
@@ -39,6 +38,7 @@ DIM_MEDIA = ModelTable(
     level="media",
     keys={"media_id": "media", "main_id": RECORD},
     values={name.lower(): f"element.{name}" for name in _MEDIA_FIELDS},
+    media_fields=_MEDIA_FIELDS,
 )
 DIM_MEDIA_RESOURCE = ModelTable(
     "dim_media_resource",
@@ -76,13 +76,6 @@ DIMENSIONS = (
     DIM_INVTY_DESC,
 )
 LONG_TEXT_DIMENSIONS = (DIM_NOTES, DIM_PHYSICAL_DESC)
-# The dimensions without the rows that the full-text form must refuse.
-FULL_TEXT_DIMENSIONS = tuple(
-    replace(table, also_needs=(f"if(octet_length(element.content) <= {FULL_TEXT_BYTES}, 1, NULL)",))
-    if table in LONG_TEXT_DIMENSIONS
-    else table
-    for table in DIMENSIONS
-)
 LEVELS = tuple(table.level for table in DIMENSIONS)
 
 FACT = "fact_artifact"
@@ -90,6 +83,24 @@ FACT_HEADER = ("id", "main_id", "url", "hash", "docsignature", "timestamp", "las
 FACT_COLUMNS = (*FACT_HEADER, *(table.row_key for table in DIMENSIONS))
 
 
+def record_index(records: DataFrame) -> DataFrame:
+    """Each record's `main_id`, place, id and title, and which of the three sections it has."""
+
+    def has(section: str, short_list: str) -> str:
+        # The second test decides nothing, but naming one field lets the scan skip all the others.
+        return f"{section} IS NOT NULL OR array_size({section}.{short_list}) <=> 0"
+
+    index = flatten_struct(records, "content").selectExpr(
+        *RECORD_ORDER,
+        "id",
+        "title",
+        f"{has('freetext', 'identifier.label')} AS has_freetext",
+        f"{has('descriptiveNonRepeating', 'online_media.media.type')} AS has_descriptive",
+        f"{has('indexedStructured', 'usage_flag')} AS has_indexed",
+    )
+    return number_artifacts(index, [RECORD]).select("main_id", *index.columns)
+
+
 def publish(table: ModelTable, rows: DataFrame) -> DataFrame:
     """A dimension as the warehouse shows it: without `main_id`, and with long texts cut."""
     if table in LONG_TEXT_DIMENSIONS:
@@ -107,9 +118,19 @@ def dimension_counts(artifacts: DataFrame, *extra: str) -> DataFrame:
     return artifacts.selectExpr(*extra, *(f"{dim.row_count} AS {dim.name}" for dim in DIMENSIONS))
 
 
-def fact_artifact(artifacts: DataFrame, dimensions: Sequence[ModelTable] = DIMENSIONS) -> DataFrame:
+def published_tables(artifacts: DataFrame) -> dict[str, DataFrame]:
+    """The fact and the eight published dimensions, by name.
+
+    They share one numbering, and each reads and shuffles only its own columns.
+    """
+    numbered = number_artifacts(list_places(artifacts), LEVELS)
+    dimensions = {table.name: publish(table, table.build(numbered)) for table in DIMENSIONS}
+    return {FACT: combine_places(numbered)} | dimensions
+
+
+def fact_artifact(artifacts: DataFrame) -> DataFrame:
     """The fact, in which each media row meets all of its artifact's files."""
-    return combine_places(number_artifacts(list_places(artifacts, dimensions), LEVELS))
+    return combine_places(number_artifacts(list_places(artifacts), LEVELS))
 
 
 def linked_fact(artifacts: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """The definition of a model table, from which both its rows and its per-artifact view follow."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from vitrine.operators.nested import explode_array, grandchildren
+from vitrine.operators.nested import explode_array, grandchildren, never_empty, only_fields
 from vitrine.plans.artifacts import RECORD, RESOURCES, first_number, number_artifacts
 
 
@@ -22,7 +22,8 @@ class ModelTable:
         level: `RECORD`, `RESOURCES`, or the name of an artifact's list.
         keys: each key column, with the level whose numbers it holds.
         values: each other column, with its SQL.
-        also_needs: SQL for values that must be present although the table doesn't show them.
+        condition: SQL for what else a row must satisfy.
+        media_fields: the fields that the row's media element must have; no others are read.
         drops_incomplete: whether a row with a missing value is left out.
     """
 
@@ -30,7 +31,7 @@ class ModelTable:
     level: str
     values: Mapping[str, str]
     keys: Mapping[str, str] = field(default_factory=dict)
-    also_needs: tuple[str, ...] = ()
+    condition: str = "true"
     media_fields: tuple[str, ...] = ()
     drops_incomplete: bool = True
 
@@ -44,22 +45,30 @@ class ModelTable:
         """The number that identifies a row: the first key, or else the artifact's number."""
         return next(iter(self.keys), first_number(RECORD))
 
+    @property
+    def elements(self) -> str:
+        """SQL for the list with one element per row that an artifact could give."""
+        if self.level == RECORD:
+            return "array(0)"
+        if self.level == RESOURCES:
+            return grandchildren("media", "resources", self.media_fields)
+        if self.media_fields:
+            return only_fields("media", self.media_fields)
+        return self.level if self.drops_incomplete else never_empty(self.level)
+
     @property
     def is_kept(self) -> str:
         """SQL for whether a row belongs to the table."""
         if not self.drops_incomplete:
-            return "true"
+            return self.condition
         inherited = (f"element.{name}" for name in self.media_fields)
-        needed = dict.fromkeys([*self.values.values(), *self.also_needs, *inherited])
-        return " AND ".join(f"{value} IS NOT NULL" for value in needed)
+        needed = dict.fromkeys([*self.values.values(), *inherited])
+        return " AND ".join([self.condition, *(f"{value} IS NOT NULL" for value in needed)])
 
     @property
     def row_count(self) -> str:
         """SQL for the number of rows that an artifact gives."""
-        if self.level == RECORD:
-            return f"if({self.is_kept}, 1L, 0L)"
-        kept = f"array_size(filter({self._elements}, element -> {self.is_kept}))"
-        return f"greatest({kept}, {'0L' if self.drops_incomplete else '1L'})"
+        return f"greatest(array_size(filter({self.elements}, element -> {self.is_kept})), 0L)"
 
     def row_list(self, value: str) -> str:
         """SQL for the list of a non-null `value` over an artifact's kept elements.
@@ -67,35 +76,26 @@ class ModelTable:
         `value` may use `element` and its `position`.
         """
         return f"""array_compact(transform(
-            {self._elements}, (element, position) -> if({self.is_kept}, {value}, NULL)))"""
+            {self.elements}, (element, position) -> if({self.is_kept}, {value}, NULL)))"""
 
-    def row_struct(self, *names: str) -> str:
-        """SQL for a struct of an element's `position` and some of the table's values."""
-        return f"struct({', '.join(['position', *self._aliased(names)])})"
+    def select_list(self, only: Collection[str] | None = None) -> list[str]:
+        """SQL for the values under their names: all of them, or those among `only`."""
+        return [f"{sql} AS {name}" for name, sql in self.values.items() if only is None or name in only]
 
     def build(self, artifacts: DataFrame, *extra: str) -> DataFrame:
         """The table, followed by `extra` SQL columns."""
         numbered = number_artifacts(artifacts, self.keys.values())
         keys = [f"{self._number(level)} AS {name}" for name, level in self.keys.items()]
-        return self._rows(numbered).selectExpr(*keys, *self._aliased(self.values), *extra)
+        return self._rows(numbered).selectExpr(*keys, *self.select_list(), *extra)
 
     def build_without_keys(self, artifacts: DataFrame, *extra: str) -> DataFrame:
         """The table's values and `extra` SQL columns, which takes no shuffle."""
-        return self._rows(artifacts).selectExpr(*self._aliased(self.values), *extra)
-
-    @property
-    def _elements(self) -> str:
-        if self.level == RESOURCES:
-            return grandchildren("media", "resources", self.media_fields)
-        return "array(0)" if self.level == RECORD else self.level
+        return self._rows(artifacts).selectExpr(*self.select_list(), *extra)
 
     def _rows(self, artifacts: DataFrame) -> DataFrame:
-        rows = artifacts if self.level == RECORD else explode_array(artifacts, self._elements)
+        rows = artifacts if self.level == RECORD else explode_array(artifacts, self.elements)
         return rows.where(self.is_kept)
 
-    def _aliased(self, names) -> list[str]:
-        return [f"{self.values[name]} AS {name}" for name in names]
-
     def _number(self, level: str) -> str:
         if level == RECORD:
             return first_number(RECORD)

@@ -1,6 +1,6 @@
 """Versions of a record: its rows in the catalogue and those that the publisher delivered later."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import distinct_present
@@ -40,19 +40,27 @@ def version_history(catalogue: DataFrame, deliveries: DataFrame) -> DataFrame:
     instant = ["id", "valid_from"]
     edits = keep_last(versions.dropna(subset="valid_from"), instant, ARRIVAL_ORDER)
     edits = stage(edits.drop(*ARRIVAL_ORDER))
-    edits = edits.withColumn("stretch", cut_order(edits, instant).number)
-
-    inside = Window.partitionBy("id", "stretch").orderBy("valid_from")
-    same_as_before = F.lag(F.struct("hash")).over(inside).eqNullSafe(F.struct("hash"))
-    runs = edits.withColumn("repeats", same_as_before).where("NOT repeats")
+    edits, _ = cut_order(edits, instant, "stretch")
+
+    # Only a stretch's first and last id can go on in another. So these two tables have at most
+    # two rows per stretch, and the number of stretches is capped.
+    ends = edits.groupBy("stretch").agg(F.expr("array(min(id), max(id)) AS ids"))
+    at_borders = edits.join(F.broadcast(ends.selectExpr("explode(ids) AS id")), "id", "left_semi")
+    borders = F.broadcast(_stretch_borders(_runs(at_borders)))
+    inside = _inside_stretch()
     return (
-        runs.join(_stretch_borders(runs), ["id", "stretch"])
-        .where("valid_from >= first_change")
-        .withColumn("version_no", F.col("versions_before") + F.row_number().over(inside))
-        .withColumn("valid_to", F.coalesce(F.lead("valid_from").over(inside), "next_change"))
-        .selectExpr(
-            "id", "version_no", "hash", "title", "valid_from", "valid_to", "isnull(valid_to) AS is_current"
+        _runs(edits)
+        .join(borders, ["id", "stretch"], "left")
+        .where("versions_before IS NULL OR valid_from >= first_change")
+        .select(
+            "id",
+            (F.zeroifnull("versions_before") + F.row_number().over(inside)).alias("version_no"),
+            "hash",
+            "title",
+            "valid_from",
+            F.coalesce(F.lead("valid_from").over(inside), "next_change").alias("valid_to"),
         )
+        .withColumn("is_current", F.isnull("valid_to"))
     )
 
 
@@ -80,18 +88,27 @@ def change_report(catalogue: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _inside_stretch() -> WindowSpec:
+    return Window.partitionBy("id", "stretch").orderBy("valid_from")
+
+
+def _runs(edits: DataFrame) -> DataFrame:
+    """The first edit of each run of equal hashes inside a stretch."""
+    repeats = F.lag(F.struct("hash")).over(_inside_stretch()).eqNullSafe(F.struct("hash"))
+    return edits.withColumn("repeats", repeats).where("NOT repeats")
+
+
 def _stretch_borders(runs: DataFrame) -> DataFrame:
     """What each stretch must know about the rest of its id.
 
     A stretch's first run of equal hashes is no change if it continues the previous stretch's last.
     """
-    inside = Window.partitionBy("id", "stretch").orderBy("valid_from")
     across = Window.partitionBy("id").orderBy("stretch")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy("id").orderBy(F.desc("stretch"))
     later = later.rowsBetween(Window.unboundedPreceding, -1)
     summaries = (
-        runs.withColumn("next_start", F.lead("valid_from").over(inside))
+        runs.withColumn("next_start", F.lead("valid_from").over(_inside_stretch()))
         .groupBy("id", "stretch")
         .agg(
             F.expr("count(*) AS runs"),

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.jobs import incremental
-from vitrine.jobs.refresh import refresh_serving
 from vitrine.plans import versions
 from vitrine.plans.serving import ITEM_KEY
-from vitrine.queries.inputs import artifacts, catalogue, deliveries, new_warehouse
+from vitrine.queries.inputs import catalogue, deliveries, new_warehouse
 
 
 def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def replace_changed_media(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_serving_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the keyed table and upsert the items of the delivered records."""
     warehouse = new_warehouse(spark)
-    refresh_serving(artifacts(spark, data_dir), warehouse)
+    incremental.store_items(catalogue(spark, data_dir), warehouse)
     items = incremental.upsert_delivered_items(deliveries(spark, data_dir), warehouse)
     shown = ["id", "title", "restriction_rights", "width", "height", "lasttimeupdated", "delivery_id"]
     return items.select(*ITEM_KEY, *shown)

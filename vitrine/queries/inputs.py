@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.jobs.intake import take_in
 from vitrine.plans.artifacts import to_artifacts
 from vitrine.scratch import scratch_folder
+from vitrine.session import spread
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.sources.tables import read_table
 
@@ -29,9 +30,14 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_lines")
 
 
+def landed_records(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """The records among the landed lines; bad lines go to the warehouse's quarantine."""
+    return take_in(spread(landed_lines(warehouse.spark, data_dir)), warehouse)
+
+
 def landed_artifacts(data_dir: str, warehouse: Warehouse) -> DataFrame:
-    """The artifacts among the landed lines; bad lines go to the warehouse's quarantine."""
-    return to_artifacts(take_in(landed_lines(warehouse.spark, data_dir), warehouse))
+    """The landed records in the flat form that the models are built from."""
+    return to_artifacts(landed_records(data_dir, warehouse))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

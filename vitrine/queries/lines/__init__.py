@@ -6,9 +6,10 @@ from pyspark.sql.types import StructType
 
 from vitrine.functions.arrays import element_count, first_element_field
 from vitrine.functions.paths import starts_like
-from vitrine.jobs.intake import BAD_LINES, stage_by_unit, take_in
-from vitrine.queries.inputs import landed_lines, new_warehouse
+from vitrine.jobs.intake import BAD_LINES, stage_by_unit
+from vitrine.queries.inputs import landed_lines, landed_records, new_warehouse
 from vitrine.schema import FREETEXT, MEDIA, RECORD_ORDER, RECORD_SCHEMA
+from vitrine.session import spread
 from vitrine.sources import json_lines
 from vitrine.sources.json_shape import discover_shape
 
@@ -18,7 +19,7 @@ LOOSE_TEXT_PATTERN = ".*.txt"
 
 def read_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the landed lines with the record schema, and show each record's header and list sizes."""
-    records = take_in(landed_lines(spark, data_dir), new_warehouse(spark))
+    records = landed_records(data_dir, new_warehouse(spark))
     return records.select(
         *RECORD_ORDER,
         *(F.col(name).alias(name.lower()) for name in RECORD_SCHEMA.names if name != "content"),
@@ -31,7 +32,7 @@ def read_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that are no records, with their place and fault, and list them."""
     warehouse = new_warehouse(spark)
-    take_in(landed_lines(spark, data_dir), warehouse)
+    landed_records(data_dir, warehouse)
     return warehouse.read(BAD_LINES)
 
 
@@ -44,7 +45,7 @@ def match_text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every path and kind of value in the landed records, to spot schema drift."""
-    return discover_shape(json_lines.shard_lines(landed_lines(spark, data_dir)))
+    return discover_shape(spread(json_lines.shard_lines(landed_lines(spark, data_dir))))
 
 
 def union_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def union_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_records_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the landed files into one columnar table divided by unit, and summarize each unit."""
     warehouse = new_warehouse(spark)
-    staged = stage_by_unit(take_in(landed_lines(spark, data_dir), warehouse), warehouse)
+    staged = stage_by_unit(landed_records(data_dir, warehouse), warehouse)
     return staged.groupBy(F.col("unitCode").alias("unitcode")).agg(
         F.count("*").alias("record_count"),
         F.count_distinct("file_key").alias("file_count"),

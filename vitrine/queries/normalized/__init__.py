@@ -56,7 +56,7 @@ def norm_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that break a constraint, or whose parent does, and list them."""
     warehouse = new_warehouse(spark)
     warehouse.replace(REJECTED_ROWS, screen(artifacts(spark, data_dir)).rejected())
-    return warehouse.read(REJECTED_ROWS).drop("row")
+    return warehouse.read(REJECTED_ROWS).drop("id")
 
 
 def load_normalized(spark: SparkSession, data_dir: str) -> DataFrame:

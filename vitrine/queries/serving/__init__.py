@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.jobs.incremental import delete_items
+from vitrine.jobs.incremental import delete_items, store_items
 from vitrine.jobs.refresh import refresh_serving
 from vitrine.plans import positional, serving
-from vitrine.queries.inputs import artifacts, landed_artifacts, new_warehouse
+from vitrine.queries.inputs import artifacts, catalogue, landed_artifacts, new_warehouse
 from vitrine.scratch import stage
 from vitrine.sinks.keyed import export_documents, read_documents
 from vitrine.sources.tables import read_table
@@ -59,7 +59,7 @@ def export_item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_items_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the keyed table, withdraw the requested keys, and list the items that are left."""
     warehouse = new_warehouse(spark)
-    refresh_serving(artifacts(spark, data_dir), warehouse)
+    store_items(catalogue(spark, data_dir), warehouse)
     remaining = delete_items(read_table(spark, data_dir, "delete_requests"), warehouse)
     return remaining.select(*serving.ITEM_KEY, "id", "title", "width", "height")
 

@@ -5,12 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.analytics import sizing
 from vitrine.jobs.refresh import refresh_makers, refresh_star, refresh_star_full_text
 from vitrine.operators.columns import union_labelled
-from vitrine.operators.nested import flatten_struct
 from vitrine.plans import positional, star
-from vitrine.plans.artifacts import RECORD, number_artifacts
 from vitrine.plans.table import ModelTable
 from vitrine.queries.inputs import artifacts, catalogue, landed_artifacts, new_warehouse
-from vitrine.schema import RECORD_ORDER
 from vitrine.session import run_together
 
 LARGEST_FANOUTS = 100
@@ -18,15 +15,7 @@ LARGEST_FANOUTS = 100
 
 def star_main(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all records without gaps, and tell which content sections each has."""
-    sections = flatten_struct(catalogue(spark, data_dir), "content").selectExpr(
-        *RECORD_ORDER,
-        "id",
-        "title",
-        "freetext IS NOT NULL AS has_freetext",
-        "descriptiveNonRepeating IS NOT NULL AS has_descriptive",
-        "indexedStructured IS NOT NULL AS has_indexed",
-    )
-    return number_artifacts(sections, [RECORD]).select("main_id", *sections.columns)
+    return star.record_index(catalogue(spark, data_dir))
 
 
 def dim_media(spark: SparkSession, data_dir: str) -> DataFrame:

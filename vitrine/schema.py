@@ -19,13 +19,14 @@ _TEXT = StringType()
 _INTEGER = LongType()
 
 
-def _object(**fields: DataType) -> StructType:
+def struct_of(**fields: DataType) -> StructType:
+    """A struct of nullable fields, in the order given."""
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
-_LABELLED = ArrayType(_object(label=_TEXT, content=_TEXT))
-_RESOURCE = _object(label=_TEXT, url=_TEXT, width=_INTEGER, height=_INTEGER, dimensions=_TEXT)
-_MEDIUM = _object(
+_LABELLED = ArrayType(struct_of(label=_TEXT, content=_TEXT))
+_RESOURCE = struct_of(label=_TEXT, url=_TEXT, width=_INTEGER, height=_INTEGER, dimensions=_TEXT)
+_MEDIUM = struct_of(
     type=_TEXT,
     guid=_TEXT,
     idsId=_TEXT,
@@ -34,7 +35,7 @@ _MEDIUM = _object(
     resources=ArrayType(_RESOURCE),
 )
 
-RECORD_SCHEMA = _object(
+RECORD_SCHEMA = struct_of(
     id=_TEXT,
     unitCode=_TEXT,
     type=_TEXT,
@@ -44,11 +45,11 @@ RECORD_SCHEMA = _object(
     timestamp=_INTEGER,
     lastTimeUpdated=_INTEGER,
     title=_TEXT,
-    content=_object(
-        freetext=_object(**dict.fromkeys(LABELLED_LISTS, _LABELLED)),
-        descriptiveNonRepeating=_object(online_media=_object(media=ArrayType(_MEDIUM))),
-        indexedStructured=_object(
-            geoLocation=ArrayType(_object(L2=_object(type=_TEXT, content=_TEXT))),
+    content=struct_of(
+        freetext=struct_of(**dict.fromkeys(LABELLED_LISTS, _LABELLED)),
+        descriptiveNonRepeating=struct_of(online_media=struct_of(media=ArrayType(_MEDIUM))),
+        indexedStructured=struct_of(
+            geoLocation=ArrayType(struct_of(L2=struct_of(type=_TEXT, content=_TEXT))),
             object_type=ArrayType(_TEXT),
             place=ArrayType(_TEXT),
             usage_flag=ArrayType(_TEXT),

@@ -1,20 +1,40 @@
 """Input tables, each stored as a Parquet file or folder named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampNTZType
 
+from vitrine.schema import RECORD_SCHEMA, struct_of
+
+_ORIGIN = struct_of(file_key=StringType(), line_no=LongType())
+_DELIVERY = struct_of(delivery_id=LongType(), received_at=TimestampNTZType())
+_REQUEST = struct_of(
+    request_id=LongType(),
+    requested_at=TimestampNTZType(),
+    identifier=StringType(),
+    media_url=StringType(),
+)
+INPUT_SCHEMAS = {
+    "source_objects": struct_of(
+        object_key=StringType(), last_modified=TimestampNTZType(), body=BinaryType()
+    ),
+    "landed_lines": StructType([*_ORIGIN, *struct_of(line=StringType())]),
+    "catalog_records": StructType([*_ORIGIN, *RECORD_SCHEMA]),
+    "record_deliveries": StructType([*_DELIVERY, *RECORD_SCHEMA]),
+    "delete_requests": _REQUEST,
+    "lookup_requests": _REQUEST,
+}
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a whole table."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Scan a whole table with its declared schema."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Follow a table as a stream of its files, about `batch_bytes` of them per micro-batch."""
-    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The stream reader takes a plain path for a folder; as a glob it may also be a single file.
-    path = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

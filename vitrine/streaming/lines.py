@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from vitrine.schema import RECORD_ORDER, RECORD_SCHEMA
-from vitrine.session import run_together
+from vitrine.session import run_together, spread
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.sources.json_lines import parse_lines, shard_lines
 from vitrine.streaming.batches import start_batches
@@ -23,7 +23,7 @@ def ingest_lines(
     warehouse.create(BAD_LINES, StructType([*origin]).add("reason", "string").add("line", "string"))
 
     def store(batch: DataFrame, number: int) -> None:
-        parsed = parse_lines(batch, RECORD_SCHEMA)
+        parsed = parse_lines(spread(batch), RECORD_SCHEMA)
         outputs = [(RECORDS, parsed.records), (BAD_LINES, parsed.bad_lines)]
         run_together(warehouse.spark, lambda output: warehouse.append(*output, batch=number), outputs)
 
