@@ -1,28 +1,32 @@
 """Checks of the catalogue against the models' constraints, to run before a load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import first_element, join_lists
 from vitrine.functions.times import EPOCH_SECONDS_RANGE
 from vitrine.operators import constraints
 from vitrine.operators.columns import union_all, union_labelled
-from vitrine.operators.nested import explode_array, grandchildren
+from vitrine.operators.nested import explode_present
+from vitrine.operators.profiling import summary_rows
 from vitrine.plans import full_text, normalized
-from vitrine.plans.artifacts import RECORD, number_artifacts
-from vitrine.plans.normalized import NormalizedTable
-from vitrine.schema import FILE_URLS, FREETEXT, MEDIA, RECORD_ORDER, SINGLE_VALUED_LISTS
+from vitrine.plans.artifacts import Level, number_artifacts
+from vitrine.plans.normalized import MEDIA_RESOURCE, NormalizedTable
+from vitrine.schema import FREETEXT, MEDIA, RECORD_ORDER, SINGLE_VALUED_LISTS
 from vitrine.session import run_together
 
+# The least and most UTF-8 bytes that hosted key-value stores commonly take for the two parts of
+# an item's key and for the whole item.
+ITEM_BYTE_LIMITS = {"identifier": (1, 2_048), "media_url": (1, 1_024), "item": (1, 400 * 1_024)}
+
 
 def key_violations(artifacts: DataFrame) -> DataFrame:
     """Null and repeated values of the three natural keys; `value_2` is a file's URL."""
-    files = explode_array(artifacts, "flatten(array_compact(media.resources))")
+    files = explode_present(artifacts, join_lists("media.resources"))
     keys = {
         "main_table": artifacts.selectExpr("id AS value_1"),
         "item_description": artifacts.selectExpr("identifier AS value_1"),
-        "serving_key": files.where("element IS NOT NULL").selectExpr(
-            "identifier AS value_1", "element.url AS value_2"
-        ),
+        "serving_key": files.selectExpr("identifier AS value_1", "element.url AS value_2"),
     }
     found = {name: constraints.check_primary_key(key, key.columns) for name, key in keys.items()}
     columns = ["key_name", "value_1", "value_2", "problem", "row_count"]
@@ -33,12 +37,11 @@ def null_violations(artifacts: DataFrame) -> DataFrame:
     """Each null in a required column of the normalized tables that keep incomplete rows."""
 
     def nulls(table: NormalizedTable) -> DataFrame:
-        position = "0" if table.level == RECORD else "coalesce(position, 0)"
-        rows = table.build_without_keys(artifacts, *RECORD_ORDER, f"{position} AS position")
-        required = [name for name in table.required if name in table.values]
-        return constraints.check_not_null(rows, required, [*RECORD_ORDER, "position"])
+        position = F.lit(0).alias("position") if table.level is Level.RECORD else "position"
+        rows = table.build_without_keys(artifacts, *RECORD_ORDER, position)
+        return constraints.check_not_null(rows, table.may_lack, [*RECORD_ORDER, "position"])
 
-    found = {table.name: nulls(table) for table in normalized.TABLES if not table.drops_incomplete}
+    found = {table.name: nulls(table) for table in normalized.TABLES if table.may_lack}
     return union_labelled(found, "table_name")
 
 
@@ -46,71 +49,70 @@ def orphans(artifacts: DataFrame) -> DataFrame:
     """The rows that break any of the seven foreign keys, with their record's place and `record_id`.
 
     The children of one parent are checked together, in one join. Rows are numbered only where the
-    reference is itself a number.
+    foreign key is itself a number.
     """
-    numbered = number_artifacts(artifacts, normalized.MEDIA_RESOURCE.keys.values())
-    origin = (*RECORD_ORDER, "id AS record_id")
-
-    def check(parent: NormalizedTable) -> DataFrame:
-        is_numbered = parent.primary_key in parent.keys
-        build = NormalizedTable.build if is_numbered else NormalizedTable.build_without_keys
-        source = numbered if is_numbered else artifacts
-        children = {t.name: build(t, source, *origin) for t in normalized.TABLES if t.parent is parent}
-        return constraints.check_foreign_key(
-            union_labelled(children, "table_name"), build(parent, source), [parent.primary_key]
-        )
+    numbered = number_artifacts(artifacts, MEDIA_RESOURCE.keys.values())
+    origin = (*RECORD_ORDER, F.col("id").alias("record_id"))
+
+    def check_children(parent: NormalizedTable) -> DataFrame:
+        def rows(table: NormalizedTable) -> DataFrame:
+            if parent.primary_key in parent.keys:
+                return table.build(numbered, *origin)
+            return table.build_without_keys(artifacts, *origin)
+
+        children = (table for table in normalized.TABLES if table.parent is parent)
+        child_rows = union_labelled({table.name: rows(table) for table in children}, "table_name")
+        return constraints.check_foreign_key(child_rows, rows(parent), [parent.primary_key])
 
     parents = dict.fromkeys(table.parent for table in normalized.TABLES if table.parent)
-    return union_all(run_together(artifacts.sparkSession, check, parents))
+    return union_all(run_together(artifacts.sparkSession, check_children, parents))
 
 
 def overlong_texts(artifacts: DataFrame) -> DataFrame:
-    """The lengths of the notes and physical descriptions that exceed the warehouse's byte width."""
-    return full_text.overlong_texts(artifacts).selectExpr(
-        "table_name",
-        "row_id",
-        "main_id",
-        "char_length(content) AS char_count",
-        "octet_length(content) AS byte_count",
-        f"char_count > {full_text.MAX_BYTES} AS over_in_chars",
-    )
+    """The lengths of the notes and physical descriptions that exceed the warehouse's byte width.
+
+    `over_in_chars` tells whether a target that counts characters would refuse the text too.
+    """
+    texts = full_text.overlong_texts(artifacts)
+    measured = constraints.check_max_length(texts, "content", full_text.MAX_BYTES)
+    over_in_chars = F.col("char_count") > full_text.MAX_BYTES
+    return measured.withColumn("over_in_chars", over_in_chars).drop("label", "content")
 
 
 def out_of_range_numbers(records: DataFrame) -> DataFrame:
     """Timestamps outside the years 1 to 9999, and file sizes beyond 32 bits."""
-    times = constraints.check_ranges(records, {"timestamp": EPOCH_SECONDS_RANGE}, RECORD_ORDER)
-    places = ["media_position", "resource_position"]
-    files = explode_array(records, grandchildren(MEDIA, "resources")).selectExpr(
-        *RECORD_ORDER,
-        "element.parent_position AS media_position",
-        "element.child_position AS resource_position",
-        "element.child.*",
+    places = [*RECORD_ORDER, "media_position", "resource_position"]
+    files = (
+        records.select(*RECORD_ORDER, F.col(f"{MEDIA}.resources").alias("lists"))
+        .select("*", F.posexplode("lists").alias("media_position", "files"))
+        .select("*", F.posexplode("files").alias("resource_position", "file"))
+        .select(*places, "file.*")
     )
-    limits = dict.fromkeys(normalized.MEDIA_RESOURCE.int32_columns, constraints.INT32_RANGE)
-    sizes = constraints.check_ranges(files, limits, [*RECORD_ORDER, *places])
-    return union_all([times, sizes]).select(*RECORD_ORDER, "column_name", *places, "value")
+    size_columns = MEDIA_RESOURCE.int32_columns
+    sizes = constraints.check_range(files, size_columns, constraints.INT32_RANGE, places)
+    times = constraints.check_range(records, ["timestamp"], EPOCH_SECONDS_RANGE, RECORD_ORDER)
+    columns = [*RECORD_ORDER, "column_name", "media_position", "resource_position", "value"]
+    return union_all([times, sizes]).select(*columns)
 
 
 def multi_valued_lists(records: DataFrame) -> DataFrame:
-    """Lists that should have one element but have more: what the models keep and how much is lost."""
-    lists = ", ".join(f"'{name}', {FREETEXT}.{name}.content" for name in SINGLE_VALUED_LISTS)
-    stacked = f"stack({len(SINGLE_VALUED_LISTS)}, {lists}) AS (field, contents)"
+    """Lists that should have one element but have more: what is `kept`, and how much is lost."""
+    lists = [F.col(f"{FREETEXT}.{name}.content").alias(name) for name in SINGLE_VALUED_LISTS]
+    kept = first_element("contents")
+    lost = F.array_except("contents", F.array(kept, F.lit(None)))
     return (
-        records.selectExpr(*RECORD_ORDER, "id", stacked)
-        .where("array_size(contents) > 1")
-        .selectExpr(
-            "* EXCEPT (contents)",
-            "array_size(contents) AS element_count",
-            "contents[0] AS kept",
-            "array_size(array_except(contents, array(contents[0], NULL))) AS lost_count",
-        )
+        records.unpivot([*RECORD_ORDER, "id"], lists, "field", "contents")
+        .withColumn("element_count", F.array_size("contents"))
+        .where("element_count > 1")
+        .withColumns({"kept": kept, "lost_count": F.array_size(lost)})
+        .drop("contents")
     )
 
 
-def shared_urls(records: DataFrame) -> DataFrame:
+def shared_urls(artifacts: DataFrame) -> DataFrame:
     """File URLs that occur under two or more ids, with the id of the earliest such record."""
-    uses = records.selectExpr(f"explode({FILE_URLS}) AS media_url", "id", *RECORD_ORDER).dropna()
-    per_id = uses.groupBy("media_url", "id").agg(
+    uses = explode_present(artifacts.dropna(subset="id"), join_lists("media.resources")["url"])
+    per_id = uses.groupBy(F.col("element").alias("media_url"), "id").agg(
         F.count("*").alias("uses"), F.min(F.struct(*RECORD_ORDER)).alias("first_use")
     )
     per_url = per_id.groupBy("media_url").agg(
@@ -119,3 +121,25 @@ def shared_urls(records: DataFrame) -> DataFrame:
         F.min_by("id", "first_use").alias("first_id"),
     )
     return per_url.where("id_count > 1")
+
+
+def item_sizes(items: DataFrame) -> DataFrame:
+    """How the serving items stand against each `part` of `ITEM_BYTE_LIMITS`.
+
+    Gives the allowed and the found extremes, and how many items a store would refuse. A whole
+    item measures its attribute names and its values as text.
+    """
+
+    def finding(part: str) -> dict[str, Column]:
+        size, (least, most) = F.octet_length(part), ITEM_BYTE_LIMITS[part]
+        return {
+            "part": F.lit(part),
+            "least_allowed": F.lit(least),
+            "most_allowed": F.lit(most),
+            "smallest": F.min(size),
+            "largest": F.max(size),
+            "refused_count": F.count_if(~size.between(least, most)),
+        }
+
+    whole = F.concat_ws("", F.lit("".join(items.columns)), *items.columns)
+    return summary_rows(items.withColumn("item", whole), map(finding, ITEM_BYTE_LIMITS))

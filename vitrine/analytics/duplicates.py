@@ -1,24 +1,28 @@
-"""Pairs of ids that probably describe one artifact, scored for a curator's review.
+"""Pairs of ids that probably describe one artifact, scored for a curator to check.
 
 Ids that share a clue are each paired with the lowest id that has it. That keeps pairs linear in
 the records even when a placeholder stands in a third of them; the curator sees a group of copies
 as its first id with each of the others. Similar wording is a clue too, through MinHash bands.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.analytics.wording import words_of
-from vitrine.operators.columns import union_all
+from vitrine.functions.conditions import all_labels
+from vitrine.functions.text import words
 from vitrine.operators.dedupe import keep_last
 from vitrine.operators.joins import lookup_join
+from vitrine.operators.nested import stack_lists
 from vitrine.schema import RECORD_ORDER
 from vitrine.scratch import stage
-from vitrine.session import spread
+from vitrine.session import use_all_cores
 
 # How likely two ids are one artifact if they alone share such a clue. Wording is measured instead.
 CLUE_STRENGTHS = {"accession": 0.6, "picture": 0.45, "signature": 0.3, "title_and_maker": 0.3}
 WORDING = "wording"
+CLUES = (*CLUE_STRENGTHS, WORDING)
 MIN_SCORE = 0.5
 # Texts that have 70% of their word pairs in common share a band 97 times in 100.
 BANDS = 8
@@ -31,91 +35,92 @@ def match_duplicates(artifacts: DataFrame, min_score: float = MIN_SCORE) -> Data
     """Pairs of `id` and a greater `other_id`, compared by their newest versions.
 
     Gives both titles, the shared `clues`, the `similarity` of the wording and the `score`, both
-    from 0 to 1. A clue counts for less the more ids share it.
+    from 0 to 1.
     """
     profiles = stage(_profiles(artifacts))
-    pairs = stage(_pairs(stage(union_all([_field_clues(profiles), _wording_clues(profiles)]))))
+    pairs = stage(_candidate_pairs(stage(_clues(profiles))))
     texts = profiles.select("id", "title", "shingles")
-    compared = lookup_join(pairs, texts, ["id"], "inner", spread_by=["other_id"]).join(
-        texts.toDF("other_id", "other_title", "other_shingles"), "other_id"
+    other_texts = texts.toDF("other_id", "other_title", "other_shingles")
+    scored = (
+        lookup_join(pairs, texts, ["id"], "inner", spread_by=["other_id"])
+        .join(other_texts, "other_id")
+        .withColumn("similarity", _similarity("shingles", "other_shingles"))
+        .withColumn("clues", all_labels({clue: F.isnotnull(clue) for clue in CLUES}))
+        .withColumn("score", _score())
+        .select("id", "other_id", "title", "other_title", "clues", "similarity", "score")
     )
-    shared = (f"if({clue} IS NULL, NULL, '{clue}')" for clue in (*CLUE_STRENGTHS, WORDING))
-    doubts = (f"coalesce(1 - {odds}D / ({clue} - 1), 1)" for clue, odds in CLUE_STRENGTHS.items())
-    scored = compared.selectExpr(
+    # Filtered after staging, or Spark would move the filter into the join and score twice.
+    return stage(scored).where(F.col("score") >= min_score)
+
+
+def _profiles(artifacts: DataFrame) -> DataFrame:
+    """Per id: its `title`, a list of values for each clue, and its hashed word pairs."""
+
+    def plain(text: Column | str) -> Column:
+        return F.nullif(F.array_join(words(text), " "), F.lit(""))
+
+    def word_pair(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, F.get("words", place + 1))
+
+    version = ["lasttimeupdated", *RECORD_ORDER]
+    wording = words("title", "notes.content", "physicalDescription.content")
+    title_and_maker = F.concat(plain("title"), F.lit("/"), plain(F.get("name.content", 0)))
+    worded = use_all_cores(artifacts.dropna(subset="id")).withColumn("words", wording)
+    profiles = worded.select(
         "id",
-        "other_id",
         "title",
-        "other_title",
-        f"array_compact(array({', '.join(shared)})) AS clues",
-        "array_size(array_intersect(shingles, other_shingles)) AS common",
-        "array_size(shingles) + array_size(other_shingles) - common AS in_either",
-        f"common / (in_either + {ASSUMED_DIFFERENCES}) AS similarity",
-        f"1 - (1 - pow(similarity, 2)) * {' * '.join(doubts)} AS score",
+        F.array(plain("identifier")).alias("accession"),
+        F.array_distinct("media.guid").alias("picture"),
+        F.array("docsignature").alias("signature"),
+        F.array(title_and_maker).alias("title_and_maker"),
+        F.array_distinct(F.transform("words", word_pair)).alias("shingles"),
+        *version,
+    )
+    return keep_last(profiles, ["id"], version).drop(*version)
+
+
+def _clues(profiles: DataFrame) -> DataFrame:
+    """One row per `id` and clue: its kind as `field`, and its `value`."""
+
+    def band(number: int) -> Column:
+        seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
+        return F.hex(F.xxhash64(*(F.min(F.xxhash64("shingle", F.lit(seed))) for seed in seeds)))
+
+    bands = (
+        profiles.select("id", F.explode("shingles").alias("shingle"))
+        .groupBy("id")
+        .agg(F.array(*map(band, range(BANDS))).alias("bands"))
     )
-    return stage(scored.drop("common", "in_either")).where(F.col("score") >= min_score)
+    fields = stack_lists(profiles, {clue: F.col(clue) for clue in CLUE_STRENGTHS}, "id")
+    return fields.where("value != ''").union(stack_lists(bands, {WORDING: F.col("bands")}, "id"))
 
 
-def _pairs(clues: DataFrame) -> DataFrame:
+def _candidate_pairs(clues: DataFrame) -> DataFrame:
     """Per pair and kind of clue that links it, the number of ids that have its rarest such clue."""
     shared = (
-        clues.groupBy("clue", "value")
+        clues.groupBy("field", "value")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
+    rarest = (F.min(F.when(F.col("field") == clue, F.col("holders"))).alias(clue) for clue in CLUES)
     return (
-        lookup_join(clues, shared, ["clue", "value"], "inner", spread_by=["id"])
+        lookup_join(clues, shared, ["field", "value"], "inner", spread_by=["id"])
         .where("id != first_id")
-        .selectExpr("first_id AS id", "id AS other_id", "clue", "holders")
+        .selectExpr("first_id AS id", "id AS other_id", "field", "holders")
         .groupBy("id", "other_id")
-        .agg(
-            *(
-                F.expr(f"min(if(clue = '{clue}', holders, NULL)) AS {clue}")
-                for clue in (*CLUE_STRENGTHS, WORDING)
-            )
-        )
+        .agg(*rarest)
     )
 
 
-def _profiles(artifacts: DataFrame) -> DataFrame:
-    """Per id: its `title`, a list of values for each clue, and its hashed word pairs."""
-    version = ["lasttimeupdated", *RECORD_ORDER]
-    worded = spread(artifacts.where("id IS NOT NULL")).select(
-        "*",
-        words_of("title", "notes.content", "physicalDescription.content").alias("words"),
-        F.array_join(words_of("identifier"), ".").alias("plain_identifier"),
-        F.array_join(words_of("title"), " ").alias("plain_title"),
-        F.array_join(words_of("get(name.content, 0)"), " ").alias("plain_maker"),
-    )
-    profiles = worded.selectExpr(
-        "id",
-        "title",
-        "array(plain_identifier) AS accession",
-        "array_distinct(media.guid) AS picture",
-        "array(docsignature) AS signature",
-        "array(nullif(plain_title, '') || '/' || nullif(plain_maker, '')) AS title_and_maker",
-        "array_distinct(transform(words, (word, i) -> xxhash64(word, get(words, i + 1)))) AS shingles",
-        *version,
-    )
-    return keep_last(profiles, ["id"], version).drop(*version)
-
-
-def _field_clues(profiles: DataFrame) -> DataFrame:
-    lists = ", ".join(f"'{clue}', {clue}" for clue in CLUE_STRENGTHS)
-    return (
-        profiles.selectExpr("id", f"stack({len(CLUE_STRENGTHS)}, {lists}) AS (clue, values)")
-        .selectExpr("id", "clue", "explode(values) AS value")
-        .where("value != ''")
-    )
-
+def _similarity(left: str, right: str) -> Column:
+    """The Jaccard similarity of two sets, damped for small ones."""
+    common = F.array_size(F.array_intersect(left, right))
+    return common / (F.array_size(left) + F.array_size(right) - common + ASSUMED_DIFFERENCES)
 
-def _wording_clues(profiles: DataFrame) -> DataFrame:
-    def band(number: int) -> str:
-        lowest = (f"min(xxhash64(shingle, {number}, {place}))" for place in range(HASHES_PER_BAND))
-        return f"hex(xxhash64({', '.join(lowest)}))"
 
-    return (
-        profiles.selectExpr("id", "explode(shingles) AS shingle")
-        .groupBy("id")
-        .agg(F.expr(f"array({', '.join(map(band, range(BANDS)))}) AS bands"))
-        .selectExpr("id", f"'{WORDING}' AS clue", "explode(bands) AS value")
+def _score() -> Column:
+    """The chance that not all the evidence misleads. A clue counts less the more ids share it."""
+    clue_doubts = (
+        1 - F.zeroifnull(strength / (F.col(clue) - 1)) for clue, strength in CLUE_STRENGTHS.items()
     )
+    return 1 - math.prod(clue_doubts, start=1 - F.pow("similarity", 2))

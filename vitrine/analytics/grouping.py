@@ -5,12 +5,11 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import squeeze_blanks
+from vitrine.functions.text import fingerprint, squeeze_blanks
 from vitrine.operators.components import group_by_shared_keys
 from vitrine.operators.joins import lookup_join
-from vitrine.operators.nested import explode_array
-from vitrine.plans.artifacts import RECORD, stage_numbered
-from vitrine.schema import RECORD_ORDER
+from vitrine.operators.nested import stack_lists
+from vitrine.plans.artifacts import Level, number_artifacts
 from vitrine.scratch import stage
 
 # Shorter names that differ by one letter are too often different names.
@@ -23,12 +22,13 @@ def linked_records(artifacts: DataFrame) -> DataFrame:
     Gives each record's `main_id` and `id`, its `group_id` (the group's lowest `main_id`) and
     `group_size`. Nulls and empty strings link nothing.
     """
-    ties = artifacts.selectExpr(*RECORD_ORDER, "id", "identifier", "media.guid AS guids")
-    records = stage_numbered(ties, [RECORD]).withColumnRenamed("main_id", "node")
-    values = explode_array(records, "concat(array(id, identifier), coalesce(guids, array()))")
-    # The first two places hold the id and the identifier; all later ones are of one kind.
-    holdings = values.where("element != ''").selectExpr(
-        "node", "concat(least(position, 2), element) AS key"
+    numbered = number_artifacts(artifacts, [Level.RECORD])
+    records = stage(numbered.selectExpr("main_id AS node", "id", "identifier", "media.guid"))
+    ties = {"id": F.array("id"), "identifier": F.array("identifier"), "guid": F.col("guid")}
+    holdings = (
+        stack_lists(records, ties, "node")
+        .where("value != ''")
+        .select("node", F.concat_ws(":", "field", "value").alias("key"))
     )
     grouped = _with_group_totals(records.select("node", "id"), holdings)
     return grouped.selectExpr("node AS main_id", "id", "component AS group_id", "group_size")
@@ -40,35 +40,39 @@ def spelling_groups(artifacts: DataFrame) -> DataFrame:
     Gives each `spelling` and its `mention_count`, with its group's most mentioned spelling as
     `canonical` and the `group_size`.
     """
-    compose_and_lower = F.udf(lambda text: unicodedata.normalize("NFC", text).lower(), useArrow=True)
+    # Spark has no function for Unicode normalization; this one sees each distinct spelling once.
+    fold = F.udf(lambda text: unicodedata.normalize("NFC", text).lower(), useArrow=True)
     spellings = stage(
-        artifacts.selectExpr("explode(name.content) AS spelling")
+        artifacts.select(F.explode("name.content").alias("spelling"))
         .dropna()
         .groupBy("spelling")
         .agg(F.count("*").alias("mention_count"))
-        .withColumn("form", squeeze_blanks(compose_and_lower("spelling")))
+        .withColumn("form", squeeze_blanks(fold("spelling")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    most_mentioned = F.expr("min(struct(-mention_count, spelling)).spelling AS canonical")
-    return _with_group_totals(spellings, stage(_typo_keys(spellings)), most_mentioned).selectExpr(
-        "spelling", "mention_count", "coalesce(canonical, spelling) AS canonical", "group_size"
-    )
+    commonest = F.min_by("spelling", F.struct(-F.col("mention_count"), "spelling"))
+    keys = stage(_typo_keys(spellings))
+    grouped = _with_group_totals(spellings, keys, commonest.alias("commonest"))
+    canonical = F.coalesce("commonest", "spelling").alias("canonical")
+    return grouped.select("spelling", "mention_count", canonical, "group_size")
 
 
 def _typo_keys(spellings: DataFrame) -> DataFrame:
     """Keys that two forms share exactly when they are equal or one edit apart.
 
-    A key is a form with one gap, either between two code points or in place of one. A replacement
-    leaves the same gap in both forms; an insertion leaves the gap that the shorter form has
-    between its neighbours. A short form has only the gap before its start, marked so that it meets
-    equal forms alone.
+    A key is the text before and after one gap, which lies either between two code points (an even
+    `gap`) or in place of one (an odd `gap`). A replacement leaves the same gap in both forms; an
+    insertion leaves the gap that the shorter form has between its neighbours. A short form has no
+    gap and is its own only key.
     """
-    gaps = f"if(length(form) < {MIN_TYPO_LENGTH}, array(-1), sequence(0, 2 * length(form)))"
-    gapped = """if(gap < 0, concat('=', form),
-        concat(gap DIV 2, ':', left(form, int(gap DIV 2)), substr(form, int((gap + 3) DIV 2))))"""
-    return spellings.selectExpr("node", "form", f"explode({gaps}) AS gap").selectExpr(
-        "node", f"unhex(sha2({gapped}, 256)) AS key"
+    length = F.char_length("form")
+    gaps = F.when(length >= MIN_TYPO_LENGTH, F.sequence(F.lit(0), 2 * length))
+    gapped = spellings.withColumn("gap", F.explode_outer(gaps)).selectExpr(
+        "node",
+        "if(gap IS NULL, form, left(form, int(gap DIV 2))) AS before",
+        "substr(form, int((gap + 1) DIV 2) + 1) AS after",
     )
+    return gapped.select("node", fingerprint("before", "after").alias("key"))
 
 
 def _with_group_totals(nodes: DataFrame, holdings: DataFrame, *totals: Column) -> DataFrame:
@@ -76,7 +80,6 @@ def _with_group_totals(nodes: DataFrame, holdings: DataFrame, *totals: Column) -
     members = nodes.join(group_by_shared_keys(holdings), "node", "left")
     members = stage(members.withColumn("component", F.coalesce("component", "node")))
     groups = members.groupBy("component").agg(F.count("*").alias("group_size"), *totals)
-    sized = lookup_join(
-        members, groups.where("group_size > 1"), ["component"], "left", spread_by=["node"]
-    )
+    several = groups.where("group_size > 1")
+    sized = lookup_join(members, several, ["component"], "left", spread_by=["node"])
     return sized.fillna(1, "group_size")

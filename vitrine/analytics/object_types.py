@@ -8,19 +8,19 @@ counts it comes out the same however the rows are partitioned.
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.analytics.wording import tagged, words_of
+from vitrine.functions.text import words
 from vitrine.schema import RECORD_ORDER
 from vitrine.scratch import stage
-from vitrine.session import spread
+from vitrine.session import use_all_cores
 
 HELD_OUT_SHARE = 0.2
 # The model has one weight per type and feature; with many types, fewer features keep it in bounds.
 MAX_WEIGHTS = 2**22
 MAX_FEATURES = 2**16
-MIN_FEATURES = 2**8
+MAX_TYPES = 2**14
 
 
 def train_and_predict(artifacts: DataFrame, model_path: str) -> DataFrame:
@@ -28,7 +28,7 @@ def train_and_predict(artifacts: DataFrame, model_path: str) -> DataFrame:
 
     Later records get their type from `predict(to_examples(...), PipelineModel.load(model_path))`.
     """
-    examples = stage(to_examples(spread(artifacts)))
+    examples = stage(to_examples(use_all_cores(artifacts)))
     model = train(examples)
     if model is not None:
         model.save(model_path)
@@ -43,9 +43,9 @@ def to_examples(artifacts: DataFrame) -> DataFrame:
     identity = F.when(F.isnull("id"), F.xxhash64(*RECORD_ORDER)).otherwise(F.xxhash64("id"))
     in_test_share = F.abs(identity / 2.0**63) < HELD_OUT_SHARE
     tokens = F.concat(
-        tagged("title", words_of("title")),
-        words_of("notes.content"),
-        tagged("physical", words_of("physicalDescription.content")),
+        _tagged("title", words("title")),
+        words("notes.content"),
+        _tagged("physical", words("physicalDescription.content")),
     )
     return artifacts.select(
         *RECORD_ORDER,
@@ -58,12 +58,11 @@ def to_examples(artifacts: DataFrame) -> DataFrame:
 def train(examples: DataFrame) -> PipelineModel | None:
     """Fit a model on the labelled examples that aren't held out; None if there are none."""
     training = examples.where("label IS NOT NULL AND NOT held_out")
-    max_labels = MAX_WEIGHTS // MIN_FEATURES
-    labels = sorted(label for (label,) in training.select("label").distinct().take(max_labels + 1))
+    labels = sorted(label for (label,) in training.select("label").distinct().take(MAX_TYPES + 1))
     if not labels:
         return None
-    if len(labels) > max_labels:
-        raise ValueError(f"more than {max_labels} object types; map them to broader classes first")
+    if len(labels) > MAX_TYPES:
+        raise ValueError(f"more than {MAX_TYPES} object types; map them to broader classes first")
     indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="label_index")
     features = min(MAX_FEATURES, MAX_WEIGHTS // len(labels))
     stages = [
@@ -81,3 +80,8 @@ def predict(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model is None:
         return examples.drop("tokens").withColumn("predicted", F.lit(None).cast("string"))
     return model.transform(examples).drop("tokens", "features", "prediction")
+
+
+def _tagged(tag: str, tokens: Column) -> Column:
+    """Mark words with where they stand, so that the same word elsewhere is another feature."""
+    return F.transform(tokens, lambda token: F.concat(F.lit(f"{tag}:"), token))

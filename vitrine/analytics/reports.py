@@ -1,14 +1,19 @@
-"""Questions that curators and analysts ask of the models."""
+"""Questions that curators and analysts ask of the models.
+
+Most follow from each artifact's own lists, so they need one scan and one aggregation where a
+query on the stored tables would join them and undo the fact's fan-out.
+"""
 
 from collections.abc import Mapping
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import element_count, first_element, or_empty
 from vitrine.operators.columns import union_all
 from vitrine.operators.joins import lookup_join, many_to_many_join
-from vitrine.operators.nested import explode_array
+from vitrine.operators.nested import explode_present
+from vitrine.operators.profiling import total
 from vitrine.plans import normalized, star
 from vitrine.plans.serving import SERVED_FILES
 from vitrine.scratch import stage
@@ -24,22 +29,18 @@ def makers_by_object_type(artifacts: DataFrame) -> DataFrame:
     in a record counts the record and its pictures.
     """
     others = [table for table in star.DIMENSIONS if table is not star.DIM_MANUFACTURER]
-    per_record = artifacts.selectExpr(
+    per_record = artifacts.select(
         "object_type",
-        f"{star.fact_row_count(others)} AS rows_per_mention",
-        f"{star.DIM_MEDIA.row_count} AS pictures",
-        f"sort_array({star.DIM_MANUFACTURER.row_list('element.content')}) AS makers",
+        star.fact_row_count(others).alias("rows_per_mention"),
+        star.DIM_MEDIA.row_count().alias("pictures"),
+        F.sort_array(star.DIM_MANUFACTURER.kept_elements()["content"]).alias("makers"),
     )
-    mentions = "transform(makers, (maker, i) -> struct(maker, NOT maker <=> get(makers, i - 1) AS first))"
-    return (
-        explode_array(per_record, f"if(rows_per_mention > 0, {mentions}, NULL)")
-        .where("element IS NOT NULL")
-        .groupBy("element.maker", "object_type")
-        .agg(
-            F.expr("sum(rows_per_mention) AS fact_rows"),
-            F.expr("count_if(element.first) AS artifact_count"),
-            F.expr("sum(if(element.first, pictures, 0)) AS media_count"),
-        )
+    mentions = explode_present(per_record, F.when(F.col("rows_per_mention") > 0, F.col("makers")))
+    is_first = ~F.equal_null("element", F.get("makers", F.col("position") - 1))
+    return mentions.groupBy(F.col("element").alias("maker"), "object_type").agg(
+        F.sum("rows_per_mention").alias("fact_rows"),
+        F.count_if(is_first).alias("artifact_count"),
+        F.sum(F.when(is_first, F.col("pictures"))).alias("media_count"),
     )
 
 
@@ -49,43 +50,48 @@ def holdings(artifacts: DataFrame) -> DataFrame:
     `level` is the number of those three columns that a row is grouped by.
     """
     groups = ["unitcode", "object_type", "place"]
-    inventory = star.DIM_INVTY_DESC.build_without_keys(
-        artifacts, "unitcode", f"{star.DIM_MEDIA.row_count} AS pictures"
-    )
+    pictures = star.DIM_MEDIA.row_count().alias("pictures")
+    inventory = star.DIM_INVTY_DESC.build_without_keys(artifacts, "unitcode", pictures)
     totals = inventory.rollup(*groups).agg(
-        F.expr(f"{len(groups)} - bit_count(grouping_id()) AS level"),
-        F.expr("count(*) AS artifact_count"),
-        F.expr("count_if(pictures > 0) AS pictured_count"),
-        F.expr("sum(pictures) AS media_count"),
+        (len(groups) - F.bit_count(F.grouping_id())).alias("level"),
+        F.count("*").alias("artifact_count"),
+        F.count_if(F.col("pictures") > 0).alias("pictured_count"),
+        F.sum("pictures").alias("media_count"),
     )
-    return totals.selectExpr("level", "* EXCEPT (level)")
+    return totals.select("level", *groups, "artifact_count", "pictured_count", "media_count")
 
 
 def set_coverage(artifacts: DataFrame) -> DataFrame:
-    """Per set: the share of its artifacts that have image files, and the files' mean megapixels."""
-    megapixels = star.DIM_MEDIA_RESOURCE.row_list(
-        """if(element.child.width > 0 AND element.child.height > 0,
-            double(element.child.width) * element.child.height / 1e6, 0D)"""
-    )
-    listed = artifacts.selectExpr(
-        f"{megapixels} AS sizes", f"{star.DIM_SETNAME.row_list('element.content')} AS sets"
+    """Per set: the share of its artifacts that have image files, and the files' mean megapixels.
+
+    Files are totalled per record first, so that they don't multiply with the record's sets.
+    """
+
+    def megapixels(file: Column) -> Column:
+        width, height = file["width"].cast("double"), file["height"]
+        return F.when((width > 0) & (height > 0), width * height / 1e6)
+
+    listed = artifacts.select(
+        F.transform(star.DIM_MEDIA_RESOURCE.kept_elements(), megapixels).alias("sizes"),
+        star.DIM_SETNAME.kept_elements()["content"].alias("sets"),
     )
-    per_record = listed.selectExpr(
+    known_sizes = F.array_compact("sizes")
+    per_record = listed.select(
         "sets",
-        "greatest(array_size(sizes), 0) AS files",
-        "array_size(filter(sizes, size -> size > 0)) AS sized_files",
-        "aggregate(sizes, 0D, (total, size) -> total + size) AS megapixels",
+        element_count("sizes").alias("files"),
+        element_count(known_sizes).alias("sized_files"),
+        F.aggregate(known_sizes, F.lit(0.0), lambda left, right: left + right).alias("megapixels"),
     )
+    imaged = F.count_if(F.col("files") > 0)
     return (
-        explode_array(per_record, "array_distinct(sets)")
-        .where("element IS NOT NULL")
+        explode_present(per_record, F.array_distinct("sets"))
         .groupBy(F.col("element").alias("set_name"))
         .agg(
-            F.expr("count(*) AS artifact_count"),
-            F.expr("count_if(files > 0) AS imaged_count"),
-            F.expr("count_if(files > 0) / count(*) AS coverage"),
-            F.expr("sum(files) AS file_count"),
-            F.expr("try_divide(sum(megapixels), sum(sized_files)) AS mean_megapixels"),
+            F.count("*").alias("artifact_count"),
+            imaged.alias("imaged_count"),
+            (imaged / F.count("*")).alias("coverage"),
+            F.sum("files").alias("file_count"),
+            F.try_divide(F.sum("megapixels"), F.sum("sized_files")).alias("mean_megapixels"),
         )
     )
 
@@ -96,64 +102,58 @@ def top_credit_lines(artifacts: DataFrame, n: int) -> DataFrame:
     Spark applies the rank limit before the window's shuffle too, so a large unit sends only `n`
     rows per task.
     """
-    credits = star.DIM_CREDITLINE.build_without_keys(artifacts.dropna(subset="id"), "unitcode", "id")
-    counts = credits.groupBy("unitcode", F.col("content").alias("credit_line")).agg(
-        F.count_distinct("id").alias("artifact_count")
+    identified = artifacts.dropna(subset="id")
+    counts = (
+        star.DIM_CREDITLINE.build_without_keys(identified, "unitcode", "id")
+        .groupBy("unitcode", F.col("content").alias("credit_line"))
+        .agg(F.count_distinct("id").alias("artifact_count"))
     )
     ranking = Window.partitionBy("unitcode").orderBy(F.desc("artifact_count"), "credit_line")
-    return counts.select(
-        "unitcode", F.row_number().over(ranking).alias("position"), "credit_line", "artifact_count"
-    ).where(F.col("position") <= n)
+    position = F.row_number().over(ranking).alias("position")
+    ranked = counts.select("unitcode", position, "credit_line", "artifact_count")
+    return ranked.where(F.col("position") <= n)
 
 
 def origins_by_rights(artifacts: DataFrame) -> DataFrame:
     """Distinct ids and distinct pictures per country of origin and reuse rights.
 
-    A picture that only one id has can't be counted twice in a group. Those, nearly all, join the
-    groups as one count per id; only shared pictures are followed one by one.
+    An id belongs to the group of each of its records' countries with each of their rights.
     """
-    places = normalized.ORIGIN.build(artifacts).select("id", "location").distinct()
-    rights = artifacts.select("id", "restriction_rights").dropna(subset="id").distinct()
     groups = stage(
         many_to_many_join(
-            places, rights, ["id"], spread_left_by=["location"], spread_right_by=["restriction_rights"]
+            normalized.ORIGIN.build(artifacts).select("id", "location").distinct(),
+            artifacts.select("id", "restriction_rights").dropna(subset="id").distinct(),
+            ["id"],
+            spread_left_by=["location"],
+            spread_right_by=["restriction_rights"],
         )
     )
-    pictures = stage(normalized.MEDIA.build_without_keys(artifacts).select("id", "guid").distinct())
-    shared = pictures.groupBy("guid").count().where("count > 1")
-    per_id = (
-        lookup_join(pictures, shared, ["guid"], "left", spread_by=["id"])
-        .groupBy("id", F.expr("if(count > 1, guid, NULL) AS shared_guid"))
-        .agg(F.expr("count_if(count IS NULL) AS own_pictures"))
-    )
     pictured = many_to_many_join(
-        groups, stage(per_id), ["id"], spread_left_by=groups.columns, spread_right_by=["shared_guid"]
+        groups,
+        stage(_pictures_per_id(artifacts)),
+        ["id"],
+        spread_left_by=["location", "restriction_rights"],
+        spread_right_by=["shared_guid"],
     )
     return (
         union_all([groups.withColumn("artifacts", F.lit(1)), pictured])
         .groupBy("location", "restriction_rights")
         .agg(
-            F.expr("sum(artifacts) AS artifact_count"),
-            F.expr("zeroifnull(sum(own_pictures)) + count(DISTINCT shared_guid) AS media_count"),
+            F.sum("artifacts").alias("artifact_count"),
+            (total("own_pictures") + F.count_distinct("shared_guid")).alias("media_count"),
         )
     )
 
 
 def largest_images(artifacts: DataFrame) -> DataFrame:
     """Per id, its file with the greatest area, the earliest of equals, and its `file_count`."""
-    shown = {
-        "label": "element.child.label",
-        "url": "element.child.url",
-        "width": "element.child.width",
-        "height": "element.child.height",
-        "thumbnail": "element.thumbnail",
-    }
-    table = replace(SERVED_FILES, values=shown)
-    area = "CAST(width AS DECIMAL(19)) * CAST(height AS DECIMAL(19))"
-    largest = F.max_by(F.struct(*table.columns), F.expr(f"struct({area}, -resource_id)"))
+    files = SERVED_FILES.build(artifacts, "id").withColumnRenamed("media_url", "url")
+    # The product of two bigints needs 38 digits.
+    area = F.col("width").cast("decimal(19, 0)") * F.col("height").cast("decimal(19, 0)")
+    shown = F.struct("resource_id", "label", "url", "width", "height", "thumbnail")
+    largest = F.max_by(shown, F.struct(area, -F.col("resource_id")))
     return (
-        table.build(artifacts, "id")
-        .where("width > 0 AND height > 0")
+        files.where("width > 0 AND height > 0")
         .groupBy("id")
         .agg(largest.alias("file"), F.count("*").alias("file_count"))
         .select("id", "file.*", "file_count")
@@ -161,21 +161,22 @@ def largest_images(artifacts: DataFrame) -> DataFrame:
 
 
 def physical_columns(artifacts: DataFrame, *shown: str) -> DataFrame:
-    """Per record, the first description under each of `PIVOT_LABELS`, and how many others it has."""
-    listed = artifacts.selectExpr(*shown, f"{star.DIM_PHYSICAL_DESC.row_list('element')} AS complete")
-    columns = {
-        label.lower(): F.expr(f"get(filter(complete, entry -> entry.label = '{label}'), 0).content")
-        for label in PIVOT_LABELS
-    }
-    used = F.array_size(F.array_compact(F.array(*columns)))
-    others = F.greatest(F.array_size("complete") - used, F.lit(0))
+    """Per record, its first description under each of `PIVOT_LABELS`, and its `other_count`."""
+
+    def first_labelled(label: str) -> Column:
+        return first_element(F.filter("complete", lambda entry: entry["label"] == label))["content"]
+
+    listed = artifacts.select(*shown, star.DIM_PHYSICAL_DESC.kept_elements().alias("complete"))
+    columns = {label.lower(): first_labelled(label) for label in PIVOT_LABELS}
+    others = element_count("complete") - F.array_size(F.array_compact(F.array(*columns)))
     return listed.withColumns(columns).withColumn("other_count", others).drop("complete")
 
 
 def detail_pages(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per item of the loaded normalized tables, with its children as ordered lists.
 
-    Children are folded into lists before they meet their parent, so lists never multiply.
+    Children are folded into lists before they meet their parent, so lists never multiply. A page
+    holds all children of its identifier and id, so those must fit into one row.
     """
     files = tables["media_resource"].join(tables["media"].select("media_id", "id"), "media_id")
     by_identifier = _ordered_lists(
@@ -186,25 +187,41 @@ def detail_pages(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     by_id = _ordered_lists(
         "id",
-        units=tables["main_table"].selectExpr("id", "0L", "unitcode"),
+        units=tables["main_table"].select("id", F.lit(0), "unitcode"),
         file_urls=files.select("id", "resource_id", "url"),
-        locations=tables["origin"].selectExpr("id", "0L", "location"),
+        locations=tables["origin"].select("id", F.lit(0), "location"),
     )
     items = tables["item_description"].select("identifier", "id", "credit_line")
     pages = lookup_join(items, by_id, ["id"], "left", spread_by=["identifier"])
     lists = ["notes", "physical", "names", "file_urls", "locations"]
-    return pages.join(by_identifier, "identifier", "left").selectExpr(
+    return pages.join(by_identifier, "identifier", "left").select(
         *items.columns,
-        "get(units, 0) AS unitcode",
-        *(f"coalesce({name}, array()) AS {name}" for name in lists),
+        first_element("units").alias("unitcode"),
+        *(or_empty(name).alias(name) for name in lists),
+    )
+
+
+def _pictures_per_id(artifacts: DataFrame) -> DataFrame:
+    """Per id: a row with the number of its `own_pictures`, and one for each `shared_guid`.
+
+    A picture that only one id has can't be counted twice in a group. Those, nearly all, join the
+    groups as one count per id; only shared pictures are followed one by one.
+    """
+    pictures = stage(normalized.MEDIA.build_without_keys(artifacts).select("id", "guid").distinct())
+    shared = pictures.groupBy("guid").count().where("count > 1")
+    marks = shared.selectExpr("guid", "guid AS shared_guid")
+    return (
+        lookup_join(pictures, marks, ["guid"], "left", spread_by=["id"])
+        .groupBy("id", "shared_guid")
+        .agg(F.count_if(F.isnull("shared_guid")).alias("own_pictures"))
     )
 
 
 def _ordered_lists(key: str, **children: DataFrame) -> DataFrame:
     """Fold frames of (key, order, text) into one list each per key, all in one shuffle."""
     entries = union_all(
-        rows.toDF(key, "place", "text").selectExpr(key, f"struct(place, text) AS {name}")
+        rows.toDF(key, "place", "text").select(key, F.struct("place", "text").alias(name))
         for name, rows in children.items()
     )
-    lists = (F.expr(f"sort_array(collect_list({name})).text AS {name}") for name in children)
+    lists = (F.sort_array(F.collect_list(name))["text"].alias(name) for name in children)
     return entries.dropna(subset=key).groupBy(key).agg(*lists)

@@ -6,39 +6,37 @@ of those counts. So even the fact table is sized in one scan of the catalogue.
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.conditions import all_labels
 from vitrine.operators.columns import union_all
-from vitrine.operators.fanout import join_cardinality
+from vitrine.operators.fanout import join_cardinality, product
 from vitrine.operators.ordinals import head
+from vitrine.operators.profiling import summary_rows, total
 from vitrine.plans import normalized, serving, star
-from vitrine.plans.artifacts import RECORD, number_artifacts
+from vitrine.plans.artifacts import Level, number_artifacts
 from vitrine.schema import RECORD_ORDER
 from vitrine.scratch import stage
 
-_DIMENSION_NAMES = [table.name for table in star.DIMENSIONS]
-# SQL over `star.dimension_counts`.
-_FACT_ROWS = " * ".join(_DIMENSION_NAMES)
+_DIMENSIONS = [table.name for table in star.DIMENSIONS]
 
 
 def model_shapes(artifacts: DataFrame) -> DataFrame:
     """`row_count` and `column_count` of the 18 tables, before anything is rejected or published."""
+
+    def shape(name: str, rows: Column, columns: int) -> dict[str, Column]:
+        return {"table_name": F.lit(name), "row_count": rows, "column_count": F.lit(columns)}
+
     tables = {f"norm_{table.name}": table for table in normalized.TABLES}
+    counted = artifacts.withColumns({name: table.row_count() for name, table in tables.items()})
     tables |= {table.name: table for table in star.DIMENSIONS}
-    widths = {name: len(table.columns) for name, table in tables.items()}
-    widths[star.FACT] = len(star.FACT_COLUMNS)
-    cells = ", ".join(f"'{name}', zeroifnull({name}), {width}" for name, width in widths.items())
-    counted = (
-        artifacts.selectExpr(*(f"{table.row_count} AS {name}" for name, table in tables.items()))
-        .selectExpr("*", f"{_FACT_ROWS} AS {star.FACT}")
-        .selectExpr(*(f"sum({name}) AS {name}" for name in widths))
-        .selectExpr(f"stack({len(widths)}, {cells})")
-    )
-    items = serving.serving_items(artifacts, ["media_url"]).selectExpr(
-        f"'{serving.ITEMS}'", "count(*)", str(len(serving.ITEM_COLUMNS))
-    )
-    return counted.union(items).toDF("table_name", "row_count", "column_count")
+    shapes = [shape(name, total(name), len(table.columns)) for name, table in tables.items()]
+    shapes.append(shape(star.FACT, total("fact_rows"), len(star.FACT_COLUMNS)))
+
+    items = serving.serving_items(artifacts, ["media_url"])
+    item_shape = shape(serving.ITEMS, F.count("*"), len(serving.ITEM_COLUMNS))
+    return summary_rows(_with_star_counts(counted), shapes).union(summary_rows(items, [item_shape]))
 
 
 def fact_join_steps(artifacts: DataFrame) -> DataFrame:
@@ -47,58 +45,72 @@ def fact_join_steps(artifacts: DataFrame) -> DataFrame:
     The steps are: the two media dimensions; the six others, one after another; both halves
     together; and the records themselves, which add nothing.
     """
-    media, others = _DIMENSION_NAMES[:2], _DIMENSION_NAMES[2:]
+    media, others = _DIMENSIONS[:2], _DIMENSIONS[2:]
     _, *chain = accumulate([name] for name in others)
-    steps = [media, *chain, _DIMENSION_NAMES, _DIMENSION_NAMES]
-    return join_cardinality(star.dimension_counts(artifacts), steps)
+    return join_cardinality(_with_star_counts(artifacts), [media, *chain, _DIMENSIONS, _DIMENSIONS])
 
 
 def largest_fanouts(artifacts: DataFrame, n: int) -> DataFrame:
     """The `n` records with the most fact rows, and each one's `share` of the fact."""
-    counts = star.dimension_counts(artifacts, *RECORD_ORDER, "id").selectExpr(
-        *RECORD_ORDER,
-        "id",
-        "dim_media AS media_rows",
-        "dim_media_resource AS resource_rows",
-        f"{_FACT_ROWS} AS fact_rows",
-    )
-    counts = stage(counts)
-    total = counts.agg(F.sum("fact_rows")).scalar()
-    in_fact = number_artifacts(counts, [RECORD]).where("fact_rows > 0")
-    return head(in_fact, [F.desc("fact_rows"), "main_id"], n, first=1).select(
-        "position",
-        "main_id",
-        "id",
-        "media_rows",
-        "resource_rows",
-        "fact_rows",
-        (F.col("fact_rows") / total).alias("share"),
+    counts = stage(
+        _with_star_counts(artifacts).select(
+            *RECORD_ORDER,
+            "id",
+            F.col(star.DIM_MEDIA.name).alias("media_rows"),
+            F.col(star.DIM_MEDIA_RESOURCE.name).alias("resource_rows"),
+            "fact_rows",
+        )
     )
+    share = F.col("fact_rows") / counts.agg(F.sum("fact_rows")).scalar()
+    in_fact = number_artifacts(counts, [Level.RECORD]).where("fact_rows > 0")
+    shown = in_fact.select("main_id", "id", "media_rows", "resource_rows", "fact_rows")
+    return head(shown, [F.desc("fact_rows"), "main_id"], n, first=1).withColumn("share", share)
 
 
 def missing_dimensions(artifacts: DataFrame) -> DataFrame:
     """One row per record and `dimension` that it lacks, and so keeps it out of the fact."""
-    lacking = ", ".join(f"if({dim.row_count} = 0, '{dim.name}', NULL)" for dim in star.DIMENSIONS)
-    listed = artifacts.withColumn("lacking", F.expr(f"array_compact(array({lacking}))"))
-    numbered = number_artifacts(listed, [RECORD])
-    return numbered.selectExpr("main_id", "explode(lacking) AS dimension", "id", "unitcode")
+    lacking = all_labels({table.name: table.row_count() == 0 for table in star.DIMENSIONS})
+    numbered = number_artifacts(artifacts.withColumn("lacking", lacking), [Level.RECORD])
+    return numbered.select("main_id", F.explode("lacking").alias("dimension"), "id", "unitcode")
+
+
+def dimension_reach(artifacts: DataFrame) -> DataFrame:
+    """Per `dimension`, its `row_count` and how many of those rows no fact row refers to.
+
+    A published dimension has no `main_id`, so nothing ties such a row to its artifact any more.
+    """
+
+    def reach(name: str) -> dict[str, Column]:
+        unreachable = total(F.when(F.col("fact_rows") == 0, F.col(name)))
+        return {
+            "dimension": F.lit(name),
+            "row_count": total(name),
+            "unreachable_count": unreachable,
+            "unreachable_share": F.try_divide(unreachable, total(name)),
+        }
+
+    return summary_rows(_with_star_counts(artifacts), map(reach, _DIMENSIONS))
 
 
 def reconcile(artifacts: DataFrame) -> DataFrame:
     """Per id, its records and what of them reaches each of the three models."""
-    files = f"{normalized.MEDIA_RESOURCE.row_count} AS normalized_files"
-    built = star.dimension_counts(artifacts.where("id IS NOT NULL"), "id", files).selectExpr(
+    built = _with_star_counts(artifacts.dropna(subset="id")).select(
         "id",
-        "1L AS record_count",
-        "normalized_files",
-        "dim_media_resource AS star_files",
-        f"{_FACT_ROWS} AS fact_rows",
-        "0L AS served_items",
+        F.lit(1).alias("record_count"),
+        normalized.MEDIA_RESOURCE.row_count().alias("normalized_files"),
+        F.col(star.DIM_MEDIA_RESOURCE.name).alias("star_files"),
+        "fact_rows",
     )
-    served = serving.serving_items(artifacts, ["id"]).selectExpr("id", "1L AS served_items")
+    served = serving.serving_items(artifacts, ["id"]).withColumn("served_items", F.lit(1))
+    counts = union_all([built, served])
     return (
-        union_all([built, served])
-        .groupBy("id")
-        .agg(*(F.sum(name).alias(name) for name in built.columns if name != "id"))
-        .withColumn("in_all_models", F.expr("least(normalized_files, fact_rows, served_items) > 0"))
+        counts.groupBy("id")
+        .agg(*(total(name).alias(name) for name in counts.columns if name != "id"))
+        .withColumn("in_all_models", F.least("normalized_files", "fact_rows", "served_items") > 0)
     )
+
+
+def _with_star_counts(artifacts: DataFrame) -> DataFrame:
+    """Add an artifact's row count in each dimension, under that name, and its `fact_rows`."""
+    counted = artifacts.withColumns({table.name: table.row_count() for table in star.DIMENSIONS})
+    return counted.withColumn("fact_rows", product(map(F.col, _DIMENSIONS)))

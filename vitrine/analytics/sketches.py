@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import join_lists
+from vitrine.operators.nested import stack_lists
 from vitrine.plans import star
-from vitrine.plans.artifacts import TEXT_LISTS
-from vitrine.schema import FILE_URLS, FREETEXT
+from vitrine.plans.artifacts import TEXT_LEVELS
 
 # 2**14 registers give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -18,7 +19,10 @@ TRACKED_VALUES = 10_000
 
 
 def distinct_estimates(artifacts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Filled and about-distinct counts of text columns, for each unit and, as `scope` 'all', overall."""
+    """The filled and the estimated distinct values of text columns, per unit and overall.
+
+    `scope` is `unit` or `all`. The overall estimate merges the units' sketches.
+    """
     cells = artifacts.unpivot("unitcode", list(columns), "column_name", "value")
     # The sketch would skip an empty string, which is a value like any other here.
     hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
@@ -27,54 +31,50 @@ def distinct_estimates(artifacts: DataFrame, columns: Sequence[str]) -> DataFram
     )
     scopes = [["column_name", "unitcode"], ["column_name"]]
     estimates = per_unit.groupingSets(scopes, "unitcode", "column_name").agg(
-        F.expr("if(grouping(unitcode) = 1, 'all', 'unit') AS scope"),
+        F.when(F.grouping("unitcode") == 1, "all").otherwise("unit").alias("scope"),
         F.sum("filled").alias("filled_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
-    return estimates.selectExpr("scope", "* EXCEPT (scope)")
+    return estimates.select("scope", "unitcode", "column_name", "filled_count", "distinct_estimate")
 
 
 def text_length_quantiles(artifacts: DataFrame, permilles: Sequence[int]) -> DataFrame:
     """Quantiles of the text dimensions' lengths, and how many texts publishing would cut."""
-    dimensions = [table for table in star.DIMENSIONS if table.level in TEXT_LISTS]
-    lists = ", ".join(
-        f"'{table.level}', {table.row_list('char_length(element.content)')}" for table in dimensions
-    )
-    lengths = artifacts.selectExpr(f"stack({len(dimensions)}, {lists}) AS (field, lengths)")
+    texts = {
+        table.level: table.kept_elements()["content"]
+        for table in star.DIMENSIONS
+        if table.level in TEXT_LEVELS
+    }
     quantiles = [permille / 1000 for permille in permilles]
-    return (
-        lengths.selectExpr("field", "explode(lengths) AS length")
+    per_field = (
+        stack_lists(artifacts, texts)
+        .select("field", F.char_length("value").alias("length"))
         .groupBy("field")
         .agg(
             F.count("*").alias("value_count"),
             F.count_if(F.col("length") > star.PUBLISHED_CHARS).alias("cut_count"),
             F.percentile_approx("length", quantiles, QUANTILE_ACCURACY).alias("char_count"),
         )
-        .withColumn("permille", F.lit(list(permilles)))
-        .selectExpr("field", "value_count", "cut_count", "inline(arrays_zip(permille, char_count))")
     )
+    per_quantile = F.arrays_zip(F.lit(list(permilles)).alias("permille"), "char_count")
+    return per_field.select("field", "value_count", "cut_count", F.inline(per_quantile))
 
 
-def frequent_values(records: DataFrame, min_share: float) -> DataFrame:
+def frequent_values(artifacts: DataFrame, min_share: float) -> DataFrame:
     """The names, sets and file URLs whose estimated share of their `field` reaches `min_share`."""
-    fields = {
-        "name": f"{FREETEXT}.name.content",
-        "setName": f"{FREETEXT}.setName.content",
-        "url": FILE_URLS,
+    lists = {
+        "name": F.col("name.content"),
+        "setName": F.col("setName.content"),
+        "url": join_lists("media.resources")["url"],
     }
-    lists = ", ".join(f"'{field}', {values}" for field, values in fields.items())
     # No more values than this can reach the share, even with every estimate on the high side.
     most = int(2 / min_share)
+    top = F.call_function("approx_top_k", F.col("value"), F.lit(most), F.lit(TRACKED_VALUES))
     return (
-        records.selectExpr(f"stack({len(fields)}, {lists}) AS (field, values)")
-        .selectExpr("field", "explode(values) AS value")
-        .dropna()
+        stack_lists(artifacts, lists)
         .groupBy("field")
-        .agg(
-            F.count("*").alias("total_count"),
-            F.expr(f"approx_top_k(value, {most}, {TRACKED_VALUES}) AS top"),
-        )
-        .selectExpr("field", "total_count", "inline(top) AS (value, count_estimate)")
+        .agg(F.count("*").alias("total_count"), top.alias("top"))
+        .select("field", "total_count", F.inline("top").alias("value", "count_estimate"))
         .where(F.col("count_estimate") >= F.col("total_count") * min_share)
         .select("field", "value", "total_count", "count_estimate")
     )

@@ -13,10 +13,10 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.analytics.wording import words_of
+from vitrine.functions.text import words
 from vitrine.schema import RECORD_ORDER
 from vitrine.scratch import stage
-from vitrine.session import spread
+from vitrine.session import use_all_cores
 
 THEMES = 16
 VOCABULARY_SIZE = 2_048
@@ -31,10 +31,10 @@ def find_themes(artifacts: DataFrame, themes: int = THEMES) -> DataFrame:
 
     A record without any word of the vocabulary has no theme.
     """
-    materials = "filter(physicalDescription, entry -> entry.label = 'Materials').content"
-    tokens = F.array_distinct(words_of("title", "notes.content", materials))
+    materials = F.filter("physicalDescription", lambda entry: entry["label"] == "Materials")
+    tokens = F.array_distinct(words("title", "notes.content", materials["content"]))
     shown = [*RECORD_ORDER, "id", "title"]
-    documents = stage(spread(artifacts).select(*shown, tokens.alias("tokens")))
+    documents = stage(use_all_cores(artifacts).select(*shown, tokens.alias("tokens")))
     no_theme = [*shown, "int(NULL) AS theme", "CAST(NULL AS ARRAY<STRING>) AS terms"]
     weights = _word_weights(documents)
     if not weights:

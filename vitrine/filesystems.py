@@ -1,14 +1,14 @@
 """Access to shared storage: Hadoop's client for bookkeeping, Arrow's for work inside tasks."""
 
 import re
-import sys
 from urllib.parse import quote
 from uuid import uuid4
 
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from vitrine.session import ship_with_tasks
+
 URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 # Hadoop's URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -25,11 +25,6 @@ def arrow_folder(uri: str) -> fs.SubTreeFileSystem:
     return fs.SubTreeFileSystem(root, filesystem)
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with each task, so executors need no installed copy."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 class SharedPath:
     """A path as Spark's own readers and writers resolve it, with the same credentials."""
 
@@ -42,6 +37,10 @@ class SharedPath:
         """The absolute location with its scheme, which means the same on every machine."""
         return self._filesystem.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Tell whether there is a file or folder at this path."""
+        return self._filesystem.exists(self._path)
+
     def matches(self) -> list[str]:
         """The existing paths that this path matches as a glob."""
         found = self._filesystem.globStatus(self._path) or []

@@ -1,27 +1,81 @@
-"""Expressions over lists. A null list is treated like an empty one, never as an error."""
+"""Expressions over lists. A null or empty list is never an error."""
+
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def first_element(path: str) -> Column:
-    """The first element of the list at `path`; null when there is none."""
-    return F.expr(f"get({path}, 0)")
+def first_element(items: Column | str) -> Column:
+    """The first element of a list; null when there is none."""
+    return F.get(items, 0)
 
 
 def first_element_field(path: str, field: str) -> Column:
-    """A field of the list's first object. Later objects are never a fallback.
+    """A field of the first object in the list at `path`. Later objects are never a fallback.
 
     The field is picked before the element, which lets a Parquet scan skip the other fields.
     """
     return first_element(f"{path}.{field}")
 
 
-def element_count(path: str) -> Column:
-    """The length of the list at `path`; 0 when it is null."""
-    return F.expr(f"coalesce(array_size({path}), 0)")
+def element_count(items: Column | str) -> Column:
+    """The length of a list; 0 when it is null."""
+    return F.zeroifnull(F.array_size(items))
+
+
+def or_empty(items: Column | str) -> Column:
+    """The list, or an empty one in place of null."""
+    return F.coalesce(items, F.array())
+
+
+def never_empty(items: Column) -> Column:
+    """The list, or a single null element in place of a null or empty one."""
+    return F.when(F.array_size(items) > 0, items).otherwise(F.array(F.lit(None)))
 
 
-def distinct_present(values: Column | str) -> Column:
+def distinct_present(items: Column | str) -> Column:
     """The distinct non-null elements of a list; empty when the list is null."""
-    return F.coalesce(F.array_distinct(F.array_compact(values)), F.array())
+    return or_empty(F.array_distinct(F.array_compact(items)))
+
+
+def join_lists(lists: Column | str) -> Column:
+    """A list of lists as one list. Unlike `flatten`, a null inner list only adds nothing."""
+    return F.flatten(F.array_compact(lists))
+
+
+def select_fields(path: str, fields: Iterable[str]) -> Column:
+    """The list of objects at `path`, cut down to `fields`.
+
+    Spark prunes a Parquet scan to fields named this way, but not to fields that a lambda uses.
+    """
+    return F.arrays_zip(*(f"{path}.{field}" for field in fields))
+
+
+def grandchildren(
+    path: str, inner: str, parent_fields: Sequence[str], child_fields: Sequence[str]
+) -> Column:
+    """The `inner` lists of all objects in the list at `path`, joined into one list.
+
+    Each entry has `parent_position`, `child_position` and the chosen fields of both levels. A
+    parent without children gets one entry whose child fields are null.
+    """
+
+    def entries(parent: Column, parent_position: Column) -> Column:
+        def entry(child: Column, child_position: Column) -> Column:
+            return F.struct(
+                parent_position.alias("parent_position"),
+                child_position.alias("child_position"),
+                *(parent[name].alias(name) for name in parent_fields),
+                *(child[name].alias(name) for name in child_fields),
+            )
+
+        return F.transform(never_empty(parent[inner]), entry)
+
+    return F.flatten(F.transform(select_fields(path, [inner, *parent_fields]), entries))
+
+
+def integer_list(values: Iterable[int]) -> Column:
+    """A constant list of bigints. `lit` would put one node per element into the plan."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")

@@ -24,10 +24,9 @@ def squeeze_blanks(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " "))
 
 
-def words(text: Column | str) -> Column:
-    """The lower-cased runs of word characters in any script; empty for a null."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+"), 0)
-    return F.coalesce(found, F.array())
+def words(*texts: Column | str) -> Column:
+    """The lower-cased words, in any script, of texts or lists of texts. Nulls count as empty."""
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(r"(?U)\w+"), 0)
 
 
 def fingerprint(*values: Column | str) -> Column:

@@ -7,24 +7,19 @@ from pyspark.sql import functions as F
 EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def epoch_to_timestamp(seconds: str) -> Column:
-    """The time of a column of epoch seconds; null outside the years 1 to 9999."""
-    first, last = EPOCH_SECONDS_RANGE
-    return F.expr(
-        f"""CASE WHEN `{seconds}` BETWEEN {first} AND {last}
-            THEN TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '1' SECOND * `{seconds}` END"""
-    )
-
-
-def timestamp_to_epoch(time: str) -> Column:
-    """The whole epoch seconds of a time column, rounded down."""
-    return F.expr(
-        f"""unix_date(CAST(`{time}` AS DATE)) * 86400L
-            + hour(`{time}`) * 3600 + minute(`{time}`) * 60 + second(`{time}`)"""
-    )
-
-
-def week_start(time: str) -> Column:
-    """The Sunday on or before a time column."""
-    day = F.col(time).cast("date")
+def epoch_to_timestamp(seconds: Column) -> Column:
+    """The time of a number of epoch seconds; null outside the years 1 to 9999."""
+    time = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL '1' SECOND") * seconds
+    return F.when(seconds.between(*EPOCH_SECONDS_RANGE), time)
+
+
+def timestamp_to_epoch(time: Column) -> Column:
+    """The whole epoch seconds of a time, with any fraction cut off."""
+    days = F.unix_date(time.cast("date")).cast("bigint")
+    return ((days * 24 + F.hour(time)) * 60 + F.minute(time)) * 60 + F.second(time)
+
+
+def week_start(time: Column) -> Column:
+    """The Sunday on or before a time."""
+    day = time.cast("date")
     return F.date_sub(day, F.dayofweek(day) - 1)

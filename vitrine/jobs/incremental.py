@@ -7,16 +7,16 @@ the same input again, also after a stop, changes nothing more.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.columns import union_all
+from vitrine.operators.columns import add_missing_columns
 from vitrine.operators.dedupe import keep_first, keep_last
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.merge import delete_by_key, newer_rows, upsert
-from vitrine.plans.artifacts import NUMBERS_USED, number_artifacts, stage_numbered, to_artifacts
+from vitrine.plans.artifacts import Level, number_artifacts, to_artifacts
 from vitrine.plans.normalized import MEDIA
 from vitrine.plans.serving import ITEM_KEY, ITEMS, serving_items, standalone_items
 from vitrine.plans.star import DIM_NOTES
-from vitrine.plans.versions import DELIVERY_ORDER, VERSION_ORDER, as_versions
-from vitrine.schema import RECORD_ORDER
+from vitrine.plans.versions import VERSION_ORDER, as_versions
+from vitrine.schema import DELIVERY_ORDER, DELIVERY_SCHEMA
 from vitrine.scratch import scratch_scope, stage
 from vitrine.sinks.keyed import group_items
 from vitrine.sinks.warehouse import Warehouse
@@ -24,6 +24,7 @@ from vitrine.sinks.warehouse import Warehouse
 CURRENT_RECORDS = "current_records"
 CURRENT_MEDIA = "current_media"
 MEDIA_VERSIONS = "current_media_versions"
+STABLE_NOTES = "dim_notes_stable"
 NOTES_LEDGER = "dim_notes_ledger"
 
 
@@ -34,7 +35,7 @@ def store_current_records(catalogue: DataFrame, warehouse: Warehouse) -> None:
 
 
 @scratch_scope()
-def merge_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
+def merge_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Upsert deliveries into `current_records`, unless they are older than the stored record.
 
     A row's `action` tells how it came there: `kept` from the catalogue, `inserted` or `updated`.
@@ -43,7 +44,6 @@ def merge_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     winners = newer_rows(stored, as_versions(deliveries), ["id"], VERSION_ORDER)
     changes = winners.withColumn("action", F.expr("if(is_new, 'inserted', 'updated')"))
     warehouse.replace(CURRENT_RECORDS, upsert(stored, changes, ["id"]))
-    return warehouse.read(CURRENT_RECORDS)
 
 
 @scratch_scope()
@@ -58,86 +58,80 @@ def store_current_media(catalogue: DataFrame, warehouse: Warehouse) -> None:
 
 
 @scratch_scope()
-def replace_delivered_media(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
+def replace_delivered_media(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Replace all `current_media` rows of each id that a delivery brings a newer version of."""
-    versions = warehouse.read(MEDIA_VERSIONS)
+    stored, versions = warehouse.read(CURRENT_MEDIA), warehouse.read(MEDIA_VERSIONS)
     winners = newer_rows(versions, _media_versions(deliveries), ["id"], VERSION_ORDER)
-    untouched = lookup_join(
-        warehouse.read(CURRENT_MEDIA), winners.select("id"), ["id"], "left_anti", spread_by=["position"]
-    )
+    kept = lookup_join(stored, winners.select("id"), ["id"], "left_anti", spread_by=["position"])
     # Versions are written last: after a stop in between, the same deliveries still win.
-    warehouse.replace(CURRENT_MEDIA, untouched.unionByName(_media_rows(winners)))
+    warehouse.replace(CURRENT_MEDIA, kept.unionByName(_media_rows(winners)))
     warehouse.replace(MEDIA_VERSIONS, upsert(versions, winners, ["id"]))
-    return warehouse.read(CURRENT_MEDIA)
 
 
-@scratch_scope()
 def store_notes_dimension(catalogue: DataFrame, warehouse: Warehouse) -> None:
-    """Replace `dim_notes`, and start the ledger that lets it be continued.
+    """Replace `dim_notes_stable`, a notes dimension whose keys never change afterwards.
 
-    The dimension alone can't tell which ids it has seen, nor which numbers dropped notes used up.
+    The dimension alone can't tell which ids it has seen, nor which numbers dropped notes used up,
+    so a ledger with one row per record is started beside it.
     """
-    artifacts = to_artifacts(catalogue).select(*RECORD_ORDER, "id", "notes")
-    numbered = stage_numbered(artifacts, DIM_NOTES.keys.values())
-    warehouse.replace(DIM_NOTES.name, DIM_NOTES.build(numbered, "false AS appended"))
+    numbered = number_artifacts(to_artifacts(catalogue), DIM_NOTES.keys.values())
+    warehouse.replace(STABLE_NOTES, DIM_NOTES.build(numbered, F.lit(False).alias("appended")))
     no_notes = F.lit(None).cast(numbered.schema["notes"].dataType)
     warehouse.replace(NOTES_LEDGER, _ledger_entries(numbered, 0, 0).withColumn("notes", no_notes))
 
 
 @scratch_scope()
-def append_new_notes(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append to `dim_notes` the notes of each unseen id's first delivery, numbering on.
+def append_new_notes(deliveries: DataFrame, warehouse: Warehouse) -> None:
+    """Append to `dim_notes_stable` the notes of each unseen id's first delivery, numbering on.
 
     New records are entered in the ledger with their notes, and the dimension then catches up with
     the ledger. A stop between the two writes is therefore mended by the next run.
     """
     ledger = warehouse.read(NOTES_LEDGER)
-    next_record, next_note = ledger.selectExpr(
-        "zeroifnull(max(main_id) + 1)", "zeroifnull(max(notes_end))"
-    ).first()
+    next_record, next_note = ledger.agg(F.count("*"), F.zeroifnull(F.max("notes_end"))).first()
     delivered = to_artifacts(deliveries).select("id", "notes", *DELIVERY_ORDER).dropna(subset="id")
     firsts = keep_first(delivered, ["id"], DELIVERY_ORDER)
     unseen = stage(firsts.join(ledger.select("id").distinct(), "id", "left_anti"))
     numbered = number_artifacts(unseen, DIM_NOTES.keys.values(), DELIVERY_ORDER)
     warehouse.append(NOTES_LEDGER, _ledger_entries(numbered, next_record, next_note))
 
-    (last_stored,) = warehouse.read(DIM_NOTES.name).selectExpr("coalesce(max(main_id), -1)").first()
+    (last_stored,) = warehouse.read(STABLE_NOTES).selectExpr("coalesce(max(main_id), -1)").first()
     pending = warehouse.read(NOTES_LEDGER).where(F.col("main_id") > last_stored)
-    warehouse.append(DIM_NOTES.name, DIM_NOTES.build(pending, "true AS appended"))
-    return warehouse.read(DIM_NOTES.name)
+    warehouse.append(STABLE_NOTES, DIM_NOTES.build(pending, F.lit(True).alias("appended")))
 
 
 def store_items(catalogue: DataFrame, warehouse: Warehouse) -> None:
     """Replace `serving_items` by the catalogue's items."""
-    warehouse.replace(ITEMS, group_items(serving_items(to_artifacts(catalogue)), *ITEM_KEY))
+    _replace_items(serving_items(to_artifacts(catalogue)), warehouse)
 
 
 @scratch_scope()
-def upsert_delivered_items(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
+def upsert_delivered_items(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Insert the items of delivered records into `serving_items`, or replace outdated ones whole.
 
-    A delivered item also stores its `received_at` and `delivery_id`, which break ties in its favour.
+    A delivered item also stores its `received_at` and `delivery_id`, which win it any tie.
     """
-    candidates = standalone_items(to_artifacts(deliveries), *DELIVERY_ORDER)
     version = ["lasttimeupdated", *DELIVERY_ORDER]
-    items = keep_last(candidates, ITEM_KEY, [*version, "-position"]).drop("position")
-    stored = union_all([warehouse.read(ITEMS), items.limit(0)])
-    merged = upsert(stored, newer_rows(stored, items, ITEM_KEY, version), ITEM_KEY)
-    warehouse.replace(ITEMS, group_items(merged, *ITEM_KEY))
-    return warehouse.read(ITEMS)
+    candidates = standalone_items(to_artifacts(deliveries), *DELIVERY_ORDER)
+    items = keep_last(candidates, ITEM_KEY, [*version, -F.col("file_position")])
+    stored = add_missing_columns(warehouse.read(ITEMS), DELIVERY_SCHEMA)
+    changes = newer_rows(stored, items, ITEM_KEY, version)
+    _replace_items(upsert(stored, changes, ITEM_KEY), warehouse)
 
 
 @scratch_scope()
-def delete_items(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
+def delete_items(requests: DataFrame, warehouse: Warehouse) -> None:
     """Remove from `serving_items` each item whose full key a request names."""
-    remaining = delete_by_key(warehouse.read(ITEMS), requests.select(*ITEM_KEY))
-    warehouse.replace(ITEMS, group_items(remaining, *ITEM_KEY))
-    return warehouse.read(ITEMS)
+    _replace_items(delete_by_key(warehouse.read(ITEMS), requests.select(*ITEM_KEY)), warehouse)
+
+
+def _replace_items(items: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.replace(ITEMS, group_items(items, *ITEM_KEY))
 
 
 def _media_versions(records: DataFrame) -> DataFrame:
     versions = as_versions(to_artifacts(records))
-    return versions.selectExpr("id", "type", f"{MEDIA.elements} AS media", *VERSION_ORDER)
+    return versions.select("id", "type", MEDIA.elements().alias("media"), *VERSION_ORDER)
 
 
 def _media_rows(versions: DataFrame) -> DataFrame:
@@ -145,10 +139,11 @@ def _media_rows(versions: DataFrame) -> DataFrame:
 
 
 def _ledger_entries(numbered: DataFrame, first_record: int, first_note: int) -> DataFrame:
-    return numbered.selectExpr(
+    notes_start = F.col(Level.NOTES.start) + first_note
+    return numbered.select(
         "id",
-        f"main_id + {first_record} AS main_id",
-        f"notes_start + {first_note} AS notes_start",
-        f"notes_start + {first_note} + {NUMBERS_USED['notes']} AS notes_end",
+        (F.col("main_id") + first_record).alias("main_id"),
+        notes_start.alias(Level.NOTES.start),
+        (notes_start + Level.NOTES.numbers_used()).alias("notes_end"),
         "notes",
     )

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.filesystems import SharedPath
 from vitrine.functions.paths import file_name, parent_folder, target_path
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.dedupe import keep_last
 from vitrine.scratch import stage
 from vitrine.sinks.files import DRAFTS, copy_files, write_files
 from vitrine.sources.files import list_files
@@ -45,11 +46,20 @@ def land_files(
     """Copy the selected files; of several with one name, the greatest key wins.
 
     Returns each copy's `file_key`, `source_key` and `size_bytes`.
+
+    Raises:
+        FileNotFoundError: the source folder is missing, which mustn't pass for an empty catalogue.
     """
     if isinstance(source, str):
-        listed = list_files(spark, source, rule.prefix).selectExpr("file_key AS object_key")
-        return copy_files(_winners(listed, rule), source, landing)
-    return write_files(_winners(source, rule, "body"), landing)
+        if not SharedPath(spark, source).exists():
+            raise FileNotFoundError(f"no source folder {source}")
+        objects = list_files(spark, source, rule.prefix).withColumnRenamed("file_key", "object_key")
+        return copy_files(_winners(_selected(objects, rule)), source, landing)
+    # Clashes are settled on keys alone; while they are few, no body is shuffled to drop them.
+    keys = _selected(source, rule)
+    losers = stage(keys.join(_winners(keys), "source_key", "left_anti").select("source_key"))
+    files = _selected(source, rule, "body").join(losers, "source_key", "left_anti")
+    return write_files(files.select(*keys.columns, "body"), landing)
 
 
 def refresh_landing(
@@ -61,31 +71,20 @@ def refresh_landing(
     """
     before = list_files(spark, landing).where(~F.col("file_key").startswith(f"{DRAFTS}/"))
     landed = land_files(spark, source, landing, rule)
-    return (
-        before.withColumnRenamed("size_bytes", "old_size")
-        .join(landed, "file_key", "full")
-        .selectExpr(
-            "file_key",
-            """CASE WHEN old_size IS NULL THEN 'new' WHEN source_key IS NULL THEN 'stale'
-                ELSE 'replaced' END AS status""",
-            "coalesce(size_bytes, old_size) AS size_bytes",
-        )
+    status = (
+        F.when(F.isnull("old_size"), "new")
+        .when(F.isnull("source_key"), "stale")
+        .otherwise("replaced")
     )
+    files = before.withColumnRenamed("size_bytes", "old_size").join(landed, "file_key", "full")
+    size = F.coalesce("size_bytes", "old_size")
+    return files.select("file_key", status.alias("status"), size.alias("size_bytes"))
 
 
-def _winners(objects: DataFrame, rule: LandingRule, *extra: str) -> DataFrame:
-    """Clashes are settled on keys alone; while they are few, no body is shuffled to drop them."""
-    selected = (
-        plan_landing(objects, rule)
-        .where("selected")
-        .selectExpr("target_key AS file_key", "object_key AS source_key", *extra)
-    )
-    keys = selected.select("file_key", "source_key")
-    clashes = (
-        keys.groupBy("file_key")
-        .agg(F.max("source_key").alias("winner"), F.count("*").alias("rivals"))
-        .where("rivals > 1")
-    )
-    rivals = lookup_join(keys, clashes, ["file_key"], "inner", spread_by=["source_key"])
-    losers = stage(rivals.where("source_key != winner").select("source_key"))
-    return selected.join(losers, "source_key", "left_anti").select(*selected.columns)
+def _selected(objects: DataFrame, rule: LandingRule, *extra: str) -> DataFrame:
+    selected = plan_landing(objects, rule).where("selected")
+    return selected.selectExpr("target_key AS file_key", "object_key AS source_key", *extra)
+
+
+def _winners(selected: DataFrame) -> DataFrame:
+    return keep_last(selected, ["file_key"], ["source_key"])

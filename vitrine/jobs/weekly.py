@@ -1,9 +1,11 @@
 """The weekly run: land the publisher's files, then rebuild all three models from the folder."""
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.jobs.intake import BAD_LINES, take_in
 from vitrine.jobs.landing import LandingRule, refresh_landing
@@ -11,7 +13,7 @@ from vitrine.jobs.refresh import refresh_normalized, refresh_serving, refresh_st
 from vitrine.operators.columns import union_labelled
 from vitrine.operators.profiling import measure_tables
 from vitrine.plans import normalized, serving, star
-from vitrine.plans.artifacts import NUMBERS_USED, number_artifacts, to_artifacts
+from vitrine.plans.artifacts import Level, number_artifacts, to_artifacts
 from vitrine.scratch import scratch_scope
 from vitrine.session import run_together
 from vitrine.sinks.warehouse import Warehouse
@@ -19,14 +21,11 @@ from vitrine.sources.files import read_lines
 from vitrine.sources.json_lines import is_shard
 
 LANDING = "landing"
-# Each model stage, with its job and the tables that it writes.
-MODELS = {
-    "normalized": (refresh_normalized, [table.name for table in normalized.TABLES]),
-    "star": (refresh_star, [*(table.name for table in star.DIMENSIONS), star.FACT]),
-    "serving": (refresh_serving, [serving.ITEMS]),
-}
+MODELS = ("normalized", "star", "serving")
 STAGES = (LANDING, *MODELS)
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class WeeklyRun:
@@ -36,9 +35,13 @@ class WeeklyRun:
     leaves the parsed and numbered artifacts there, so the files are parsed once for all models.
 
     Attributes:
+        spark: the session to run in.
         source: the publisher's folder, or a DataFrame of `object_key` and `body`.
         landing: the landing folder. Files from earlier runs stay in it and are loaded too.
         output: the root folder of the warehouse.
+        rule: which of the publisher's files to land.
+        run_id: a name that is new each week, such as the date.
+        strict: whether a bad line or a rejected row fails its stage instead of being quarantined.
     """
 
     spark: SparkSession
@@ -47,6 +50,7 @@ class WeeklyRun:
     output: str
     rule: LandingRule
     run_id: str
+    strict: bool = False
 
     def run(self) -> DataFrame:
         """Run every unfinished stage, and return all reports: `stage`, `name`, `row_count`."""
@@ -55,11 +59,18 @@ class WeeklyRun:
 
     def run_stage(self, stage: str) -> DataFrame:
         """Run one of `STAGES` unless it has finished, and return its report."""
+        work = {
+            LANDING: self._land,
+            "normalized": self._refresh_normalized,
+            "star": self._refresh_star,
+            "serving": self._refresh_serving,
+        }[stage]
         if not self._progress.exists(stage):
+            log.info("run %s: starting the %s stage", self.run_id, stage)
             with scratch_scope():
-                tables = self._land() if stage == LANDING else self._build(stage)
-                counts = measure_tables(tables, "count(*) AS row_count")
+                counts = measure_tables(work(), F.count("*").alias("row_count"))
                 self._progress.replace(stage, counts.withColumnRenamed("table_name", "name"))
+        log.info("run %s: the %s stage is finished", self.run_id, stage)
         return self._progress.read(stage)
 
     @cached_property
@@ -69,24 +80,44 @@ class WeeklyRun:
 
     @cached_property
     def _progress(self) -> Warehouse:
-        return Warehouse(self.spark, f"{self.output}/runs/{self.run_id}")
+        return _progress(self.warehouse, self.run_id)
+
+    def _artifacts(self) -> DataFrame:
+        return landed_artifacts(self.warehouse, self.run_id)
 
     def _land(self) -> dict[str, DataFrame]:
-        self._progress.replace(
-            "files", refresh_landing(self.spark, self.source, self.landing, self.rule)
-        )
+        manifest = refresh_landing(self.spark, self.source, self.landing, self.rule)
+        self._progress.replace("files", manifest)
         files = self._progress.read("files")
-        records = take_in(read_lines(files.where(is_shard()), self.landing), self.warehouse)
-        self._progress.replace("artifacts", number_artifacts(to_artifacts(records), NUMBERS_USED))
-        return {
-            "files": files,
-            "records": self._progress.read("artifacts"),
-            "bad_lines": self.warehouse.read(BAD_LINES),
-        }
-
-    def _build(self, model: str) -> dict[str, DataFrame]:
-        refresh, tables = MODELS[model]
-        if not self._progress.exists(LANDING):
-            raise RuntimeError(f"run {self.run_id} must finish landing before the {model} stage")
-        refresh(self._progress.read("artifacts"), self.warehouse)
-        return {table: self.warehouse.read(table) for table in tables}
+        lines = read_lines(files.where(is_shard()), self.landing)
+        records = take_in(lines, self.warehouse, strict=self.strict)
+        self._progress.replace("artifacts", number_artifacts(to_artifacts(records), Level))
+        return {"files": files, "records": records, "bad_lines": self.warehouse.read(BAD_LINES)}
+
+    def _refresh_normalized(self) -> dict[str, DataFrame]:
+        refresh_normalized(self._artifacts(), self.warehouse, strict=self.strict)
+        return {table.name: self.warehouse.read(table.name) for table in normalized.TABLES}
+
+    def _refresh_star(self) -> dict[str, DataFrame]:
+        refresh_star(self._artifacts(), self.warehouse)
+        return {name: self.warehouse.read(name) for name in star.TABLE_NAMES}
+
+    def _refresh_serving(self) -> dict[str, DataFrame]:
+        refresh_serving(self._artifacts(), self.warehouse)
+        return {serving.ITEMS: self.warehouse.read(serving.ITEMS)}
+
+
+def landed_artifacts(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """The parsed and numbered records that a run landed.
+
+    Raises:
+        RuntimeError: the run hasn't finished landing, so no model may start.
+    """
+    progress = _progress(warehouse, run_id)
+    if not progress.exists(LANDING):
+        raise RuntimeError(f"run {run_id} must finish landing first")
+    return progress.read("artifacts")
+
+
+def _progress(warehouse: Warehouse, run_id: str) -> Warehouse:
+    return Warehouse(warehouse.spark, f"{warehouse.root}/runs/{run_id}")

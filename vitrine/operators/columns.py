@@ -3,19 +3,24 @@
 from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def quoted(name: str) -> str:
-    """A column name as SQL, safe for dots, spaces and backticks."""
+    """A column name in a form that is safe for dots, spaces and backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its key as its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def keep_columns(df: DataFrame, names: Collection[str]) -> DataFrame:
     """Drop all columns outside `names`, keeping their order and ignoring absent names."""
-    return df.selectExpr(*(quoted(name) for name in df.columns if name in names))
+    return df.select(*(quoted(name) for name in df.columns if name in names))
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -26,25 +31,35 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 def dedupe_columns(df: DataFrame) -> DataFrame:
     """Keep the first of several columns with one name."""
     names = df.columns
-    numbered = df.toDF(*(f"_{index}" for index in range(len(names))))
-    return numbered.selectExpr(
-        *(f"_{names.index(name)} AS {quoted(name)}" for name in dict.fromkeys(names))
-    )
+    numbered = df.toDF(*map(str, range(len(names))))
+    distinct_names = dict.fromkeys(names)
+    firsts = numbered.select(*(str(names.index(name)) for name in distinct_names))
+    return firsts.toDF(*distinct_names)
 
 
 def fill_missing(df: DataFrame, names: Collection[str], text: str = "") -> DataFrame:
     """Turn the named columns into text and fill their nulls; `fillna` alone skips numbers."""
-    as_text = df.withColumns({name: F.expr(f"string({quoted(name)})") for name in names})
+    as_text = df.withColumns({name: F.col(quoted(name)).cast("string") for name in names})
     return as_text.fillna(text, [quoted(name) for name in names])
 
 
+def add_missing_columns(df: DataFrame, fields: Iterable[StructField]) -> DataFrame:
+    """Add each field that `df` lacks as a column of nulls."""
+    missing = (field for field in fields if field.name not in df.columns)
+    return df.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})
+
+
 def conform_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Match columns to `schema` by name and cast them to its types, in its order."""
+    """Match columns to `schema` by name and convert them to its types, in its order.
+
+    Raises:
+        ValueError: a column is missing or left over.
+    """
     if sorted(df.columns) != sorted(schema.names):
         raise ValueError(f"expected the columns {schema.names}, got {df.columns}")
-    return df.select(
-        *(F.col(quoted(field.name)).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    changed = (field for field in schema if field.dataType != df.schema[field.name].dataType)
+    converted = {field.name: F.col(quoted(field.name)).cast(field.dataType) for field in changed}
+    return df.withColumns(converted).select(*map(quoted, schema.names))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,17 +2,18 @@
 
 Each pass merges every node into the neighbour with the lowest hash. That removes a constant share
 of the nodes whatever the graph's shape, so even one long chain takes logarithmically many passes.
+Every pass is staged, which keeps the plans short and survives the loss of executors.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.filesystems import ship_with_tasks
 from vitrine.operators.joins import lookup_join
 from vitrine.scratch import stage
+from vitrine.session import ship_with_tasks
 
 # Once no more edges than this are left (1.6 MB), one task ends the work faster than further passes.
 FINISH_EDGES = 100_000
@@ -42,16 +43,15 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     merges = []
     edges = _stage_simple_graph(edges)
     while edges.count() > finish_edges:
-        merges.append(stage(_choose_leaders(edges, ranking=len(merges) // 2)))
-        edges = _stage_simple_graph(_move_to_leaders(edges, merges[-1]))
+        leaders = stage(_choose_leaders(edges, ranking=len(merges) // 2))
+        edges = _stage_simple_graph(_move_to_leaders(edges, leaders))
+        merges.append(leaders)
     labels = stage(edges.repartition(1).mapInArrow(_union_find, "node bigint, component bigint"))
     if not merges:
         return labels
     for leaders in reversed(merges):
         labels = stage(_inherit_labels(leaders, labels))
-    lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
-    named = lookup_join(labels, lowest, ["component"], "inner", spread_by=["node"])
-    return stage(named.selectExpr("node", "lowest AS component"))
+    return stage(_label_by_lowest_node(labels))
 
 
 def _stage_simple_graph(edges: DataFrame) -> DataFrame:
@@ -66,20 +66,23 @@ def _choose_leaders(edges: DataFrame, ranking: int) -> DataFrame:
     own numbers, under which the star around a key's lowest holder goes in a single pass.
     """
 
-    def rank(node: str) -> str:
-        return f"xxhash64({ranking}, {node})" if ranking else node
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(ranking), node) if ranking else F.col(node)
 
-    lower_end = f"if({rank('node')} < {rank('other')}, node, other)"
-    offers = edges.selectExpr(f"{lower_end} AS offer", "explode(array(node, other)) AS node")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, {rank('offer')}) AS leader"))
+    lower_end = F.when(rank("node") < rank("other"), F.col("node")).otherwise(F.col("other"))
+    both_ends = F.explode(F.array("node", "other"))
+    offers = edges.select(lower_end.alias("offer"), both_ends.alias("node"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
 
 
 def _move_to_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    def move_and_turn(pairs: DataFrame) -> DataFrame:
+    """Replace both ends of each edge by their leaders."""
+
+    def move_and_swap(pairs: DataFrame) -> DataFrame:
         led = lookup_join(pairs, leaders, ["node"], "inner", spread_by=["other"])
         return led.selectExpr("other AS node", "leader AS other")
 
-    return move_and_turn(stage(move_and_turn(edges).distinct()))
+    return move_and_swap(stage(move_and_swap(edges).distinct()))
 
 
 def _inherit_labels(leaders: DataFrame, labels: DataFrame) -> DataFrame:
@@ -89,6 +92,12 @@ def _inherit_labels(leaders: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.selectExpr("node", "coalesce(component, leader) AS component")
 
 
+def _label_by_lowest_node(labels: DataFrame) -> DataFrame:
+    lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
+    joined = lookup_join(labels, lowest, ["component"], "inner", spread_by=["node"])
+    return joined.selectExpr("node", "lowest AS component")
+
+
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parent: dict[int, int] = {}
 

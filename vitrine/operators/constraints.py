@@ -1,9 +1,11 @@
 """The checks that a relational database would enforce, as queries that return the violations."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from vitrine.functions.conditions import all_present, first_label
 from vitrine.scratch import stage
 
 INT32_RANGE = (-2_147_483_648, 2_147_483_647)
@@ -15,52 +17,49 @@ class ConstraintViolation(ValueError):
 
 
 def require_none(violations: DataFrame, problem: str) -> None:
-    """Raise, naming a few of them, if there are any violations."""
+    """Raise `ConstraintViolation`, naming a few of them, if there are any violations."""
     if examples := violations.take(EXAMPLES_IN_ERROR):
         raise ConstraintViolation(f"{problem}, such as {[row.asDict() for row in examples]}")
 
 
 def check_primary_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values that hold a null or repeat, with their `problem` and `row_count`."""
-    has_null = " OR ".join(f"{name} IS NULL" for name in key)
+    problem = first_label({"null": ~all_present(key), "repeat": F.col("row_count") > 1})
     return (
         df.groupBy(*key)
-        .count()
-        .where(f"{has_null} OR count > 1")
-        .selectExpr(*key, f"if({has_null}, 'null', 'repeat') AS problem", "count AS row_count")
+        .agg(F.count("*").alias("row_count"))
+        .select(*key, problem.alias("problem"), "row_count")
+        .dropna(subset="problem")
     )
 
 
 def check_not_null(df: DataFrame, required: Sequence[str], shown: Sequence[str]) -> DataFrame:
     """One row per null cell in a required column: its `column_name` and the `shown` columns."""
-    missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in required)
-    cells = df.selectExpr(f"explode(array({missing})) AS column_name", *shown)
-    return cells.where("column_name IS NOT NULL")
+    flags = [F.isnull(name).alias(name) for name in required]
+    cells = df.where(~all_present(required)).unpivot(list(shown), flags, "column_name", "_is_null")
+    return cells.where("_is_null").select("column_name", *shown)
+
+
+def check_range(
+    df: DataFrame, columns: Sequence[str], bounds: tuple[int, int], shown: Sequence[str]
+) -> DataFrame:
+    """One row per number outside the closed `bounds`: `shown`, `column_name` and `value`."""
+    cells = df.unpivot(list(shown), list(columns), "column_name", "value")
+    return cells.where(~F.col("value").between(*bounds))
+
+
+def check_max_length(df: DataFrame, column: str, max_bytes: int) -> DataFrame:
+    """The rows whose text exceeds `max_bytes` in UTF-8, with its `char_count` and `byte_count`."""
+    lengths = {"char_count": F.char_length(column), "byte_count": F.octet_length(column)}
+    return df.withColumns(lengths).where(F.col("byte_count") > max_bytes)
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Child rows whose reference matches no parent row. A null reference is allowed.
+    """Child rows whose foreign key matches no parent row. A null foreign key is allowed.
 
     Distinct keys are compared first. While the missing ones are few, no child row is shuffled;
     beyond that both sides are plain shuffles, whose hot keys adaptive execution splits.
     """
-    references = child.select(*on).dropna().distinct()
-    missing = stage(references.join(parent.select(*on).distinct(), list(on), "left_anti"))
+    used = child.select(*on).dropna().distinct()
+    missing = stage(used.join(parent.select(*on).distinct(), list(on), "left_anti"))
     return child.join(missing, list(on), "left_semi")
-
-
-def exceeds_bytes(text: str, max_bytes: int) -> str:
-    """SQL for whether a text is too long for a column of `max_bytes` UTF-8 bytes."""
-    return f"(octet_length({text}) > {max_bytes})"
-
-
-def check_ranges(
-    df: DataFrame, ranges: Mapping[str, tuple[int, int]], shown: Sequence[str]
-) -> DataFrame:
-    """One row per number outside its column's closed range: `shown`, `column_name` and `value`."""
-    cells = ", ".join(
-        f"'{name}', if({name} BETWEEN {low} AND {high}, NULL, {name})"
-        for name, (low, high) in ranges.items()
-    )
-    stacked = df.selectExpr(*shown, f"stack({len(ranges)}, {cells}) AS (column_name, value)")
-    return stacked.where("value IS NOT NULL")

@@ -15,13 +15,13 @@ from vitrine.operators.ordinals import row_ordinal
 from vitrine.scratch import stage
 
 
-def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's whole row that is lowest in `order`, a list of SQL expressions."""
+def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Keep each key's whole row that is lowest in `order`."""
     return _keep_one(df, key, order, F.min_by)
 
 
-def keep_last(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's whole row that is highest in `order`, a list of SQL expressions."""
+def keep_last(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Keep each key's whole row that is highest in `order`."""
     return _keep_one(df, key, order, F.max_by)
 
 
@@ -41,22 +41,21 @@ def distinct_rows(
     )
 
 
-def distinct_values(df: DataFrame, column: str, order: str) -> DataFrame:
-    """A column's distinct values, null included, with their `position` by first appearance."""
-    first = f"first_{order}"
-    values = stage(df.groupBy(column).agg(F.min(order).alias(first)))
-    return row_ordinal(values, [first], "position").select("position", column, first)
+def distinct_values(df: DataFrame, column: str, order: Sequence[str], number: str) -> DataFrame:
+    """A column's distinct values, null included, numbered from 0 in order of first appearance.
+
+    Gives the `number`, the value and the `order` columns of its first row.
+    """
+    firsts = stage(keep_first(df.select(column, *order), [column], order))
+    return row_ordinal(firsts, order, number).select(number, column, *order)
 
 
 def _keep_one(
     df: DataFrame,
     key: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     choose: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    rest = ", ".join(quoted(name) for name in df.columns if name not in key)
-    row = choose(F.expr(f"struct({rest})"), F.expr(f"struct({', '.join(order)})"))
-    chosen = df.groupBy(*key).agg(row.alias("_row"))
-    return chosen.selectExpr(
-        *(quoted(name) if name in key else f"_row.{quoted(name)}" for name in df.columns)
-    )
+    rest = F.struct(*(quoted(name) for name in df.columns if name not in key))
+    chosen = df.groupBy(*key).agg(choose(rest, F.struct(*order)).alias("_rest"))
+    return chosen.select(*key, "_rest.*").select(*map(quoted, df.columns))

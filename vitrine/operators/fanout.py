@@ -1,49 +1,55 @@
 """The product of a parent's child lists, which is what joining the child tables would give."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.columns import quoted
+from vitrine.operators.profiling import summary_rows, total
 from vitrine.session import shuffle_partitions
 
 ROWS_PER_SLICE = 10_000
 
 
+def product(counts: Iterable[Column]) -> Column:
+    """Multiply counts as a bigint."""
+    return math.prod(counts, start=F.lit(1).cast("bigint"))
+
+
 def fan_out(
     df: DataFrame,
     lists: Sequence[str],
     *,
     distribute_by: Sequence[Column | str],
     sort_by: Sequence[str],
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """One row per combination of one element from each list; the elements replace the lists.
 
-    Only the compact parent rows are shuffled and sorted. A parent with more combinations than one
-    slice holds is dealt out over several tasks. Within a task, rows come in the order of
-    `sort_by`, then of the first list, then of the second, and so on.
+    Only the compact parent rows are shuffled and sorted, never the product. A parent's
+    combinations are numbered and cut into slices, so that a very large product is spread over
+    several tasks. Within a task, rows come in the order of `sort_by`, then of the first list, then
+    of the second, and so on.
     """
-    # `_span<i>` counts the combinations of the lists from the i-th on.
-    spans = [f"1L AS _span{len(lists)}"]
-    for i, name in reversed(list(enumerate(lists))):
-        spans.append(f"_span{i + 1} * array_size({name}) AS _span{i}")
-    slice_starts = f"if(_span0 > 0, sequence(0, _span0 - 1, {ROWS_PER_SLICE}), NULL)"
-    slice_numbers = f"sequence(_from, least(_from + {ROWS_PER_SLICE}, _span0) - 1)"
-    numbered = (
-        df.selectExpr("*", *spans)
-        .selectExpr("*", f"explode({slice_starts}) AS _from")
-        .repartition(shuffle_partitions(df.sparkSession), *distribute_by, "_from")
-        .sortWithinPartitions(*sort_by, "_from")
-        .selectExpr("*", f"explode({slice_numbers}) AS _number")
+    count, start = F.col("_count"), F.col("_start")
+    slice_starts = F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(rows_per_slice)))
+    slice_numbers = F.sequence(start, F.least(start + rows_per_slice, count) - 1)
+    combinations = (
+        df.withColumn("_count", product(map(F.array_size, lists)))
+        .withColumn("_start", F.explode(slice_starts))
+        .repartition(shuffle_partitions(df.sparkSession), *distribute_by, start)
+        .sortWithinPartitions(*sort_by, start)
+        .withColumn("_number", F.explode(slice_numbers))
     )
-    # A combination's number, written in the mixed radix of the list sizes, names its elements.
-    elements = {
-        name: f"{name}[int(_number % _span{i} DIV _span{i + 1})] AS {name}"
-        for i, name in enumerate(lists)
-    }
-    return numbered.selectExpr(*(elements.get(name, quoted(name)) for name in df.columns))
+    # Read like an odometer with one wheel per list, a combination's number names its elements.
+    elements, turns = {}, F.col("_number")
+    for name in reversed(lists):
+        size = F.array_size(name)
+        elements[name] = F.get(name, (turns % size).cast("int"))
+        turns = F.call_function("div", turns, size)
+    return combinations.withColumns(elements).drop("_count", "_start", "_number")
 
 
 def join_cardinality(child_counts: DataFrame, steps: Sequence[Sequence[str]]) -> DataFrame:
@@ -53,14 +59,9 @@ def join_cardinality(child_counts: DataFrame, steps: Sequence[Sequence[str]]) ->
     the tables joined so far. Gives `step` from 1, `row_count`, and the parents left as
     `record_count`.
     """
-    results = []
-    for step, tables in enumerate(steps, start=1):
-        rows = math.prod(map(F.col, tables), start=F.lit(1).cast("bigint"))
-        results.append(
-            F.struct(
-                F.lit(step).alias("step"),
-                F.zeroifnull(F.sum(rows)).alias("row_count"),
-                F.count_if(rows > 0).alias("record_count"),
-            )
-        )
-    return child_counts.agg(F.array(*results).alias("steps")).select(F.inline("steps"))
+
+    def size_after(step: int, tables: Sequence[str]) -> dict[str, Column]:
+        rows = product(map(F.col, tables))
+        return {"step": F.lit(step), "row_count": total(rows), "record_count": F.count_if(rows > 0)}
+
+    return summary_rows(child_counts, starmap(size_after, enumerate(steps, start=1)))

@@ -12,6 +12,7 @@ from vitrine.operators.columns import dedupe_columns, rename_columns
 from vitrine.operators.skew import find_hot_keys
 from vitrine.session import run_together, shuffle_partitions
 
+# The joins in which copying the lookup side's rows can't show in the result.
 LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -20,17 +21,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join many `rows` to a `lookup` side that has one row, or few, per key.
 
-    The rows of a hot key, null included, are split by the columns `spread_by`, and only that
-    key's lookup row is copied to each part.
+    The rows of a hot key, null included, are salted by the columns `spread_by`, and only that
+    key's lookup row is copied for each salt.
     """
     if how not in LOOKUP_KINDS:
         raise ValueError(f"how must be one of {LOOKUP_KINDS}, got {how!r}")
     hot = find_hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
-    split = rows.withColumn("_part", hot.own_part(spread_by))
-    copied = lookup.withColumn("_part", hot.every_part())
-    return split.join(copied, [*on, "_part"], how).drop("_part")
+    salted = rows.withColumn("_salt", hot.own_salt(spread_by))
+    copied = lookup.withColumn("_salt", hot.every_salt())
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(
@@ -43,32 +44,30 @@ def many_to_many_join(
 ) -> DataFrame:
     """Inner join in which a key may be hot on either side or on both.
 
-    A hot key's output is cut into a grid of cells that different tasks produce. Other columns
-    that both sides have get the suffixes `_x` and `_y`.
+    Each side has its own salt, which cuts a hot key's output into a grid of cells that different
+    tasks produce. Other columns that both sides have get the suffixes `_x` and `_y`.
     """
     spark = left.sparkSession
     hot_left, hot_right = run_together(spark, lambda side: find_hot_keys(side, on), [left, right])
     if not hot_left and not hot_right:
         return join_with_suffixes(left, right, on)
-    cell = [*on, "_left_part", "_right_part"]
-    left_cells = left.withColumn("_left_part", hot_left.own_part(spread_left_by))
-    left_cells = left_cells.withColumn("_right_part", hot_right.every_part())
-    right_cells = right.withColumn("_right_part", hot_right.own_part(spread_right_by))
-    right_cells = right_cells.withColumn("_left_part", hot_left.every_part())
+    left = left.withColumn("_left_salt", hot_left.own_salt(spread_left_by))
+    left = left.withColumn("_right_salt", hot_right.every_salt())
+    right = right.withColumn("_right_salt", hot_right.own_salt(spread_right_by))
+    right = right.withColumn("_left_salt", hot_left.every_salt())
+    cell = [*on, "_left_salt", "_right_salt"]
     # A fixed task count stops adaptive execution from merging cells whose input looks small.
     tasks = shuffle_partitions(spark)
-    joined = join_with_suffixes(
-        left_cells.repartition(tasks, *cell), right_cells.repartition(tasks, *cell), cell
-    )
-    return joined.drop("_left_part", "_right_part")
+    left, right = left.repartition(tasks, *cell), right.repartition(tasks, *cell)
+    return join_with_suffixes(left, right, cell).drop("_left_salt", "_right_salt")
 
 
 def join_with_suffixes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join in which the other columns that both sides have get `_x` and `_y`."""
     clashes = (set(left.columns) & set(right.columns)) - set(on)
-    return rename_columns(left, {name: f"{name}_x" for name in clashes}).join(
-        rename_columns(right, {name: f"{name}_y" for name in clashes}), list(on)
-    )
+    left = rename_columns(left, {name: f"{name}_x" for name in clashes})
+    right = rename_columns(right, {name: f"{name}_y" for name in clashes})
+    return left.join(right, list(on))
 
 
 def zip_by_position(frames: Sequence[DataFrame], position: str) -> DataFrame:

@@ -7,6 +7,7 @@ rewrites the large table in one scan without shuffling it.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitrine.operators.dedupe import keep_last
 from vitrine.scratch import stage
@@ -19,20 +20,20 @@ def newer_rows(
 
     `stored` has one row per key. The added column `is_new` marks the keys that it lacks.
     """
-    rank = f"struct({', '.join(version)})"
-    stored_ranks = stored.selectExpr(*key, f"{rank} AS _stored")
+    rank = F.struct(*version)
     return stage(
         keep_last(incoming, key, version)
-        .join(stored_ranks, list(key), "left")
-        .where(f"_stored IS NULL OR {rank} > _stored")
-        .selectExpr("* EXCEPT (_stored)", "_stored IS NULL AS is_new")
+        .join(stored.select(*key, rank.alias("_stored_rank")), list(key), "left")
+        .withColumn("is_new", F.isnull("_stored_rank"))
+        .where(F.col("is_new") | (rank > F.col("_stored_rank")))
+        .drop("_stored_rank")
     )
 
 
 def delete_by_key(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that match no row of `keys`. A key with a null in it matches nothing."""
-    doomed = stage(keys.dropna().distinct())
-    return stored.join(doomed, keys.columns, "left_anti").select(*stored.columns)
+    deleted = stage(keys.dropna().distinct())
+    return stored.join(deleted, keys.columns, "left_anti").select(*stored.columns)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,18 +1,17 @@
 """Flattening of objects and unnesting of lists. Nothing here shuffles."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.operators.columns import quoted
+from vitrine.operators.columns import named, quoted
 
 
 def flatten_struct(df: DataFrame, column: str) -> DataFrame:
     """Replace an object column by its fields, one level deep."""
-    return df.selectExpr(
-        *(f"{quoted(name)}.*" if name == column else quoted(name) for name in df.columns)
-    )
+    return df.select(*(quoted(name) + (".*" if name == column else "") for name in df.columns))
 
 
 def flatten_deep(df: DataFrame, separator: str = ".") -> DataFrame:
@@ -20,49 +19,35 @@ def flatten_deep(df: DataFrame, separator: str = ".") -> DataFrame:
 
     Lists stay whole, and everything below a null object is null.
     """
-    return df.selectExpr(
-        *(
-            f"{'.'.join(map(quoted, path))} AS {quoted(separator.join(path))}"
-            for path in _leaf_paths(df.schema)
-        )
-    )
+    paths = list(_leaf_paths(df.schema))
+    leaves = df.select(*(".".join(map(quoted, path)) for path in paths))
+    return leaves.toDF(*(separator.join(path) for path in paths))
 
 
-def explode_array(df: DataFrame, elements: str) -> DataFrame:
-    """One row per `element` of a list expression, with its `position` and all parent columns.
+def explode_array(df: DataFrame, items: Column) -> DataFrame:
+    """One row per `element` of a list, with its `position` and all columns of its parent.
 
     A null or empty list gives one row in which both are null.
     """
     # Evaluated apart from the generator, a higher-order function can't take it out of codegen.
-    listed = df.selectExpr("*", f"{elements} AS _elements")
-    exploded = listed.selectExpr("*", "posexplode_outer(_elements) AS (position, element)")
-    return exploded.drop("_elements")
+    listed = df.withColumn("_items", items)
+    exploded = listed.select("*", F.posexplode_outer("_items").alias("position", "element"))
+    return exploded.drop("_items")
 
 
-def only_fields(objects: str, fields: Sequence[str]) -> str:
-    """SQL for a list of objects cut down to `fields`.
+def explode_present(df: DataFrame, items: Column) -> DataFrame:
+    """Like `explode_array`, but with rows for the non-null elements only.
 
-    Spark prunes a Parquet scan to fields named this way, but not to fields that a lambda uses.
+    From a plain inner explode Spark infers a filter that computes the list a second time.
     """
-    return f"arrays_zip({', '.join(f'{objects}.{field}' for field in fields)})"
+    return explode_array(df, items).where("element IS NOT NULL")
 
 
-def never_empty(elements: str) -> str:
-    """SQL for a list, or for a single null element in place of a null or empty one."""
-    return f"if(array_size({elements}) > 0, {elements}, array(NULL))"
-
-
-def grandchildren(outer: str, inner: str, parent_fields: Sequence[str] = ()) -> str:
-    """SQL for the `inner` lists of the objects in list `outer`, joined into one list.
-
-    Each entry has `parent_position`, `child_position`, the `child` itself and the parent's
-    `parent_fields`. A parent without children gets one null child.
-    """
-    parents = only_fields(outer, [inner, *parent_fields])
-    inherited = "".join(f", parent.{field} AS {field}" for field in parent_fields)
-    return f"""flatten(transform({parents}, (parent, parent_position) -> transform(
-        {never_empty(f"parent.{inner}")},
-        (child, child_position) -> struct(parent_position, child_position, child{inherited}))))"""
+def stack_lists(df: DataFrame, lists: Mapping[str, Column], *shown: str) -> DataFrame:
+    """One row per non-null `value` in any of several lists, with that list's name as `field`."""
+    stacked = df.select(*shown, *named(lists)).unpivot(list(shown), list(lists), "field", "_items")
+    values = stacked.select(*shown, "field", F.explode_outer("_items").alias("value"))
+    return values.where("value IS NOT NULL")
 
 
 def _leaf_paths(schema: StructType) -> Iterator[tuple[str, ...]]:

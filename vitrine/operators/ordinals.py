@@ -1,20 +1,24 @@
 """Table-wide numbering that never brings the table into one task.
 
-The order is cut into ranges of similar size. A narrow pass totals each range, and after one
-shuffle a window inside each range counts on from the totals before it. A row's range is a pure
-function of its key, so a retried task gives the same numbers and nothing needs a checkpoint.
+A window over a whole table runs in a single task. Here the order is cut into ranges of similar
+size instead. A pass over the narrow columns totals each range, and after one shuffle a window
+inside each range counts on from the totals before it.
 
-The input is read more than once; `stage` it first if it is costly to compute.
+`repartitionByRange` draws new bounds each time a plan runs, so its ranges can only be totalled
+after the whole table is written out. With the bounds fixed beforehand, a row's range is a pure
+function of its key: both passes, and any retried task, agree without a checkpoint.
+
+The order columns are read more than once; `stage` the input if it is costly to compute.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from vitrine.operators.columns import quoted
+from vitrine.functions.arrays import integer_list
 from vitrine.session import shuffle_partitions
 
 MIN_RANGE_ROWS = 250
@@ -24,51 +28,26 @@ MAX_RANGES = 2**16
 KEYS_PER_RANGE = 16
 
 
-def cut_order(df: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
-    """Cut an order into ranges of similar size; give the rows with their range, and the count.
-
-    Cuts use all the order columns, so they also fall inside a dominant leading value. A row finds
-    its range by descending a binary tree of cuts. That keeps the ranges in order wherever the cuts
-    fall, so they affect only the balance of the work and never a result.
-    """
-    keys = df.select(*order)
-    cuts = _spaced_keys(keys)
-    key, key_type = f"struct({', '.join(order)})", keys.schema.simpleString()
-    depth = len(cuts).bit_length()
-    # Each level is a column of its own; a loop in one expression would leave code generation.
-    nodes = ["0 AS _node0"]
-    for level in range(depth):
-        stride = 2 ** (depth - level)
-        pivots = _list_literal(f"[{','.join(cuts[stride // 2 - 1 :: stride])}]", key_type)
-        node = f"_node{level}"
-        nodes.append(f"2 * {node} + if({pivots}[{node}] <= {key}, 1, 0) AS _node{level + 1}")
-    descended = df.selectExpr("*", *nodes)
-    ranged = descended.selectExpr(*map(quoted, df.columns), f"_node{depth} AS {name}")
-    return ranged, len(cuts) + 1
-
-
-def running_offsets(df: DataFrame, order: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
-    """Add, under each name in `weights`, the sum of that SQL expression over all earlier rows.
+def running_offsets(
+    df: DataFrame, order: Sequence[str], weights: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name in `weights`, the sum of that weight over all earlier rows.
 
     `order` must identify a row, and weights must not be null.
     """
-    ranged, ranges = cut_order(df, order, "_range")
-    weighted = ranged.selectExpr(
-        "*", *(f"bigint({weight}) AS {name}" for name, weight in weights.items())
-    )
-    starts = _range_starts(weighted, list(weights), ranges)
-    so_far = f"PARTITION BY _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    offsets = (
-        f"""{_list_literal(json.dumps(starts[name]), "bigint")}[_range]
-            + sum({name}) OVER ({so_far}) - {name} AS {name}"""
+    weighted = df.withColumns({"_range": range_number(df, order), **weights})
+    starts = _range_starts(weighted, list(weights))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offsets = {
+        name: F.get(integer_list(starts[name]), "_range") + F.sum(name).over(so_far) - F.col(name)
         for name in weights
-    )
-    return weighted.selectExpr(*map(quoted, df.columns), *offsets)
+    }
+    return weighted.withColumns(offsets).drop("_range")
 
 
 def row_ordinal(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows from 0 without gaps. `order` must identify a row."""
-    return running_offsets(df, order, {name: "1"})
+    return running_offsets(df, order, {name: F.lit(1)})
 
 
 def head(df: DataFrame, order: Sequence[Column | str], n: int, first: int = 0) -> DataFrame:
@@ -77,29 +56,43 @@ def head(df: DataFrame, order: Sequence[Column | str], n: int, first: int = 0) -
     return df.orderBy(*order).limit(n).select(position.alias("position"), "*")
 
 
-def _spaced_keys(keys: DataFrame) -> list[str]:
-    """Keys, as JSON, that lie about equally many rows apart; one fewer than a power of two."""
+def range_number(df: DataFrame, order: Sequence[str]) -> Column:
+    """A number below `MAX_RANGES` that never falls along `order` and splits `df` about evenly.
+
+    Bounds hold all the order columns, so they also fall inside a dominant leading value. Where
+    they fall affects only the balance of the work, never a result.
+    """
+    keys = df.select(*order)
+    found = _range_bounds(keys)
+    bounds = F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(keys.schema.toNullable()))
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_beyond = F.get(bounds, passed + step - 1) <= F.struct(*order)
+        return F.when(is_beyond, passed + step).otherwise(passed)
+
+    # A binary search for the number of bounds that the row has passed.
+    steps = [2**power for power in range(len(found).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _range_bounds(keys: DataFrame) -> list[str]:
+    """Keys that lie about equally many rows apart, in order and as JSON."""
     rows = keys.count()
     tasks = shuffle_partitions(keys.sparkSession)
-    wanted = min(rows // MIN_RANGE_ROWS, RANGES_PER_TASK * tasks, MAX_RANGES)
-    if wanted < 2:
+    ranges = min(rows // MIN_RANGE_ROWS, RANGES_PER_TASK * tasks, MAX_RANGES)
+    if ranges < 2:
         return []
-    ranges = 2 ** (wanted.bit_length() - 1)
     drawn = keys.sample(ranges * KEYS_PER_RANGE / rows, seed=0).dropna()
-    in_order = sorted(drawn.selectExpr("*", "to_json(struct(*))").collect())
+    in_order = sorted(drawn.select("*", F.to_json(F.struct("*"))).collect())
     return [in_order[len(in_order) * cut // ranges][-1] for cut in range(1, ranges) if in_order]
 
 
-def _range_starts(weighted: DataFrame, names: list[str], ranges: int) -> dict[str, list[int]]:
+def _range_starts(weighted: DataFrame, names: list[str]) -> dict[str, list[int]]:
     """For each weight, its total over the ranges before each range."""
-    totals = {name: [0] * ranges for name in names}
-    if ranges > 1:
-        for number, *sums in weighted.groupBy("_range").sum(*names).collect():
-            for name, total in zip(names, sums, strict=True):
-                totals[name][number] = total
-    return {name: list(accumulate(totals[name][:-1], initial=0)) for name in names}
-
-
-def _list_literal(json_list: str, element_type: str) -> str:
-    """SQL for a list that is one node in the plan, however long. Hex needs no escaping."""
-    return f"from_json(string(X'{json_list.encode().hex()}'), 'array<{element_type}>')"
+    totals = {number: sums for number, *sums in weighted.groupBy("_range").sum(*names).collect()}
+    nothing = [0] * len(names)
+    in_order = [totals.get(number, nothing) for number in range(max(totals, default=0))]
+    return {
+        name: list(accumulate((sums[place] for sums in in_order), initial=0))
+        for place, name in enumerate(names)
+    }

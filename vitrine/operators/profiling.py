@@ -1,52 +1,63 @@
 """Exact profiles of tables. Each gives its full set of rows for an empty table too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.columns import quoted, union_labelled
+from vitrine.operators.columns import named, quoted, union_labelled
 
 
-def measure_tables(tables: Mapping[str, DataFrame], *measures: str) -> DataFrame:
-    """One row per `table_name` with the given SQL aggregates."""
-    measured = {name: table.selectExpr(*measures) for name, table in tables.items()}
-    return union_labelled(measured, "table_name")
+def total(value: Column | str) -> Column:
+    """A sum that is 0, not null, when there is nothing to add."""
+    return F.zeroifnull(F.sum(value))
+
+
+def summary_rows(df: DataFrame, rows: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """Compute several rows of named aggregates and constants in one pass over `df`."""
+    summary = F.array(*(F.struct(*named(row)) for row in rows))
+    return df.agg(summary.alias("rows")).select(F.inline("rows"))
+
+
+def measure_tables(tables: Mapping[str, DataFrame], *measures: Column) -> DataFrame:
+    """One row per `table_name` with the given aggregates."""
+    return union_labelled({name: df.agg(*measures) for name, df in tables.items()}, "table_name")
 
 
 def null_counts(df: DataFrame) -> DataFrame:
     """Per `column_name`: its `data_type`, the `row_count` and its `null_count`, in one pass."""
-    nulls = ", ".join(f"count_if({quoted(name)} IS NULL)" for name in df.columns)
-    totals = df.selectExpr("count(*) AS row_count", f"array({nulls}) AS nulls")
-    types = [data_type for _, data_type in df.dtypes]
-    return totals.selectExpr("row_count", "posexplode(nulls) AS (place, null_count)").select(
-        F.get(F.lit(df.columns), "place").alias("column_name"),
-        F.get(F.lit(types), "place").alias("data_type"),
-        "row_count",
-        "null_count",
+    row_count = F.count("*")
+    profiles = (
+        {
+            "column_name": F.lit(name),
+            "data_type": F.lit(data_type),
+            "row_count": row_count,
+            "null_count": row_count - F.count(quoted(name)),
+        }
+        for name, data_type in df.dtypes
     )
+    return summary_rows(df, profiles)
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Per scalar `column_name`: `row_count`, `filled_count` and the exact `distinct_count`.
 
-    Cells are shuffled as narrow (column, value) pairs, so the cost is linear in the table's width.
+    Several `count_distinct` in one aggregation would shuffle a full-width row per cell. Narrow
+    (column, value) pairs keep the cost linear in the table's width.
     """
-    cells = ", ".join(f"string({quoted(name)})" for name in df.columns)
-    values = (
-        df.selectExpr(f"posexplode(array({cells})) AS (place, value)")
-        .groupBy("place", "value")
-        .count()
-    )
-    every_column = df.sparkSession.range(0, len(df.columns), numPartitions=1).selectExpr(
+    cells = F.array(*(F.col(quoted(name)).cast("string") for name in df.columns))
+    values = df.select(F.posexplode(cells).alias("place", "value"))
+    every_column = df.sparkSession.range(len(df.columns), numPartitions=1).selectExpr(
         "int(id) AS place", "string(NULL) AS value", "0L AS count"
     )
     return (
-        values.unionByName(every_column)
+        values.groupBy("place", "value")
+        .count()
+        .unionByName(every_column)
         .groupBy(F.get(F.lit(df.columns), "place").alias("column_name"))
         .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(if(value IS NULL, 0, count)) AS filled_count"),
-            F.expr("count(value) AS distinct_count"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.nvl2("value", "count", F.lit(0))).alias("filled_count"),
+            F.count("value").alias("distinct_count"),
         )
     )

@@ -1,21 +1,21 @@
-"""Splitting of hot keys, so that no task receives a key's whole group.
+"""Salting of hot keys, so that no task receives a key's whole group.
 
-Adaptive execution can't do this where one side of a join comes straight out of an aggregation,
+Adaptive execution can't split a key where one side of a join comes straight out of an aggregation,
 nor where a small input multiplies into a large output. Both are common in the models.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.columns import quoted
+from vitrine.functions.arrays import integer_list
 from vitrine.session import shuffle_partitions
 
-ROWS_PER_PART = 1_000
-PARTS_PER_TASK = 4
+ROWS_PER_SALT = 1_000
+SALTS_PER_TASK = 4
 # Every key outside the heaviest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 MEASURED_SHARE = 0.05
@@ -23,52 +23,47 @@ MEASURED_SHARE = 0.05
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The number of parts for each hot key, by the key's hash. Every other key has one part.
+    """The number of salts for each hot key, by the key's hash. Every other key has one salt.
 
     The numbers only steer rows to tasks: a missed or mistaken key changes no result.
     """
 
     key: Sequence[str]
-    parts: dict[int, int]
+    salts: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.parts)
+        return bool(self.salts)
 
-    def own_part(self, spread_by: Sequence[str]) -> Column:
-        """The one part of its key that a row belongs to; the same in a retried task."""
-        return F.pmod(F.xxhash64(*spread_by), F.expr(self._part_count())).cast("int")
+    def own_salt(self, spread_by: Sequence[str]) -> Column:
+        """The one salt of a row. It is a hash, so a retried task gives the row the same one."""
+        return F.pmod(F.xxhash64(*spread_by), self._salt_count())
 
-    def every_part(self) -> Column:
-        """A generator that repeats a row for each part of its key."""
-        return F.expr(f"explode(sequence(0, {self._part_count()} - 1))")
+    def every_salt(self) -> Column:
+        """A generator that repeats a row for each salt of its key."""
+        return F.explode(F.sequence(F.lit(0), self._salt_count() - 1))
 
-    def _part_count(self) -> str:
-        if not self.parts:
-            return "1"
-        key_hash = _key_hash(self.key)
-        hashes = ", ".join(f"{value}L" for value in self.parts)
-        counts = ", ".join(f"{value}L, {count}" for value, count in self.parts.items())
-        return f"if({key_hash} IN ({hashes}), map({counts})[{key_hash}], 1)"
+    def _salt_count(self) -> Column:
+        salts = F.map_from_arrays(integer_list(self.salts), integer_list(self.salts.values()))
+        return F.coalesce(F.try_element_at(salts, _key_hash(self.key)), F.lit(1))
 
 
 def find_hot_keys(df: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Estimate the heaviest keys in one pass over the key columns."""
-    seen_per_part = ROWS_PER_PART * MEASURED_SHARE
-    max_parts = PARTS_PER_TASK * shuffle_partitions(df.sparkSession)
+    """Estimate the heaviest keys, null included, in one pass over the key columns."""
+    seen_per_salt = ROWS_PER_SALT * MEASURED_SHARE
+    max_salts = SALTS_PER_TASK * shuffle_partitions(df.sparkSession)
     heaviest = (
-        df.selectExpr(f"{_key_hash(key)} AS key_hash")
+        df.select(_key_hash(key).alias("key_hash"))
         .sample(MEASURED_SHARE, seed=0)
         .groupBy("key_hash")
         .count()
-        .where(f"count > {seen_per_part}")
+        .where(F.col("count") > seen_per_salt)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return HotKeys(
-        key, {value: min(math.ceil(seen / seen_per_part), max_parts) for value, seen in heaviest}
-    )
+    salts = {value: min(math.ceil(seen / seen_per_salt), max_salts) for value, seen in heaviest}
+    return HotKeys(key, salts)
 
 
-def _key_hash(key: Sequence[str]) -> str:
+def _key_hash(key: Sequence[str]) -> Column:
     """Hash a key as text, so that an int and a bigint side of a join agree."""
-    return f"xxhash64({', '.join(f'string({quoted(name)})' for name in key)})"
+    return F.xxhash64(*(F.col(name).cast("string") for name in key))

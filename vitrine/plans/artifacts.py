@@ -6,34 +6,84 @@ list, are numbered across the catalogue in record order before anything is filte
 empty list uses up one number.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
-
-from vitrine.functions.arrays import first_element, first_element_field
+from pyspark.sql import functions as F
+
+from vitrine.functions.arrays import (
+    first_element,
+    first_element_field,
+    grandchildren,
+    select_fields,
+)
 from vitrine.functions.text import default_if_null
 from vitrine.functions.times import epoch_to_timestamp
 from vitrine.operators.ordinals import running_offsets
-from vitrine.schema import FREETEXT, INDEXED, MEDIA, RECORD_ORDER, RECORD_SCHEMA
-from vitrine.scratch import stage
+from vitrine.schema import FREETEXT, INDEXED, MEDIA, MEDIA_FIELDS, RECORD_ORDER, RECORD_SCHEMA
 
 # What the models store for a missing credit line.
 BLANK_CREDIT_LINE = " "
 
-TEXT_LISTS = ("notes", "physicalDescription", "name", "setName", "creditLine")
 
-# The levels at which rows are numbered, and how many numbers an artifact uses up at each.
-RECORD = "record"
-RESOURCES = "resources"
-NUMBERS_USED = {
-    RECORD: "1",
-    # Measuring a list by one short field spares the scan its long texts.
-    **{name: f"greatest(array_size({name}.label), 1)" for name in TEXT_LISTS},
-    "media": "greatest(array_size(media.type), 1)",
-    RESOURCES: """greatest(
-        aggregate(media.resources, 0L, (total, files) -> total + greatest(array_size(files), 1)),
-        1)""",
-}
+class Level(StrEnum):
+    """What is numbered: the records, or the elements of the list of that name."""
+
+    RECORD = "record"
+    NOTES = "notes"
+    PHYSICAL = "physicalDescription"
+    NAMES = "name"
+    SETS = "setName"
+    CREDITS = "creditLine"
+    MEDIA = "media"
+    RESOURCES = "resources"
+
+    @property
+    def start(self) -> str:
+        """The column in which `number_artifacts` puts an artifact's first number."""
+        return "main_id" if self is Level.RECORD else f"{self}_start"
+
+    def numbers_used(self) -> Column:
+        """How many numbers an artifact uses up.
+
+        A list is measured by one short field, which spares the scan its long texts.
+        """
+
+        def at_least_one(items: Column | str) -> Column:
+            return F.greatest(F.array_size(items), F.lit(1))
+
+        match self:
+            case Level.RECORD:
+                return F.lit(1)
+            case Level.MEDIA:
+                return at_least_one("media.type")
+            case Level.RESOURCES:
+                used = F.aggregate("media.resources", F.lit(0), lambda n, x: n + at_least_one(x))
+                return F.greatest(used, F.lit(1))
+            case _:
+                return at_least_one(f"{self}.label")
+
+    def elements(self, fields: Collection[str] = ()) -> Column:
+        """An artifact's elements in the order of their numbers, each with at least `fields`.
+
+        A record counts as its own only element. A resource also offers the fields of the media
+        element that holds it, and that element's place as `parent_position`.
+        """
+        match self:
+            case Level.RECORD:
+                return F.array(F.lit(0))
+            case Level.MEDIA:
+                return select_fields("media", fields)
+            case Level.RESOURCES:
+                of_media = [name for name in fields if name in MEDIA_FIELDS]
+                of_resource = [name for name in fields if name not in MEDIA_FIELDS]
+                return grandchildren("media", "resources", of_media, of_resource)
+            case _:
+                return F.col(self.value)
+
+
+TEXT_LEVELS = (Level.NOTES, Level.PHYSICAL, Level.NAMES, Level.SETS, Level.CREDITS)
 
 
 def to_artifacts(records: DataFrame) -> DataFrame:
@@ -46,13 +96,13 @@ def to_artifacts(records: DataFrame) -> DataFrame:
     return records.select(
         *(name for name in records.columns if name not in RECORD_SCHEMA.names),
         "id",
-        records["unitCode"].alias("unitcode"),
+        F.col("unitCode").alias("unitcode"),
         "type",
         "url",
         "hash",
-        records["docSignature"].alias("docsignature"),
-        epoch_to_timestamp("timestamp").alias("timestamp"),
-        records["lastTimeUpdated"].alias("lasttimeupdated"),
+        F.col("docSignature").alias("docsignature"),
+        epoch_to_timestamp(F.col("timestamp")).alias("timestamp"),
+        F.col("lastTimeUpdated").alias("lasttimeupdated"),
         "title",
         single_value("identifier").alias("identifier"),
         default_if_null(single_value("creditLine"), BLANK_CREDIT_LINE).alias("credit_line"),
@@ -63,29 +113,16 @@ def to_artifacts(records: DataFrame) -> DataFrame:
         first_element(f"{INDEXED}.object_type").alias("object_type"),
         first_element(f"{INDEXED}.place").alias("place"),
         first_element(f"{INDEXED}.usage_flag").alias("usage_flag"),
-        *(f"{FREETEXT}.{name}" for name in TEXT_LISTS),
+        *(f"{FREETEXT}.{level}" for level in TEXT_LEVELS),
         MEDIA,
     )
 
 
-def first_number(level: str) -> str:
-    """The column that holds an artifact's first number at a level."""
-    return "main_id" if level == RECORD else f"{level}_start"
-
-
 def number_artifacts(
-    artifacts: DataFrame, levels: Iterable[str], order: Sequence[str] = RECORD_ORDER
+    artifacts: DataFrame, levels: Iterable[Level], order: Sequence[str] = RECORD_ORDER
 ) -> DataFrame:
-    """Add each level's `first_number`, all in one shuffle. Levels already numbered cost nothing."""
-    missing = {
-        first_number(level): NUMBERS_USED[level]
-        for level in levels
-        if first_number(level) not in artifacts.columns
-    }
-    return running_offsets(artifacts, order, missing) if missing else artifacts
-
-
-def stage_numbered(artifacts: DataFrame, levels: Iterable[str]) -> DataFrame:
-    """Number artifacts once for several tables. Ones that are numbered already pass through."""
-    numbered = number_artifacts(artifacts, levels)
-    return artifacts if numbered is artifacts else stage(numbered)
+    """Add each level's `start`, all in one shuffle. Levels already numbered cost nothing."""
+    missing = [level for level in levels if level.start not in artifacts.columns]
+    if not missing:
+        return artifacts
+    return running_offsets(artifacts, order, {lv.start: lv.numbers_used() for lv in missing})

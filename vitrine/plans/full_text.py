@@ -2,28 +2,29 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vitrine.operators.columns import union_labelled
-from vitrine.operators.constraints import exceeds_bytes
+from vitrine.functions.conditions import any_of
+from vitrine.operators.columns import named, union_all, union_labelled
 from vitrine.plans import star
-from vitrine.plans.artifacts import RECORD, first_number, number_artifacts
+from vitrine.plans.artifacts import Level, number_artifacts
 from vitrine.plans.table import ModelTable
 
 # The declared width of `content` in the two long-text dimensions.
 MAX_BYTES = 10_000
-_OVERLONG = exceeds_bytes("element.content", MAX_BYTES)
+
+
+def _fits(element: Column) -> Column:
+    return F.octet_length(element["content"]) <= MAX_BYTES
+
 
 DIMENSIONS = tuple(
-    replace(table, condition=f"NOT {_OVERLONG}") if table in star.LONG_TEXT_DIMENSIONS else table
+    replace(table, condition=_fits) if table in star.LONG_TEXT_DIMENSIONS else table
     for table in star.DIMENSIONS
 )
-
-
-def overlong_texts(artifacts: DataFrame) -> DataFrame:
-    """The refused dimension rows: `table_name`, `row_id`, `main_id`, `label` and `content`."""
-    levels = [RECORD, *(table.level for table in star.LONG_TEXT_DIMENSIONS)]
-    return _overlong_rows(number_artifacts(_list_overlong(artifacts), levels))
+# Per long-text dimension, the column in which `_with_overlong` lists its refused elements.
+_OVERLONG = {table: f"overlong_{table.name}" for table in star.LONG_TEXT_DIMENSIONS}
 
 
 def build(artifacts: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -32,34 +33,40 @@ def build(artifacts: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     The refusals are `overlong_texts` and, per record with such a text, one entry for the fact;
     `row_count` tells how many rows each entry stands for.
     """
-    affected = " OR ".join(f"array_size({t.name}) > 0" for t in star.LONG_TEXT_DIMENSIONS)
-    lost = f"if({affected}, {star.fact_row_count()} - {star.fact_row_count(DIMENSIONS)}, 0)"
-    listed = star.list_places(_list_overlong(artifacts), DIMENSIONS)
-    numbered = number_artifacts(listed.selectExpr("*", f"{lost} AS row_count"), star.LEVELS)
-    tables = {star.FACT: star.combine_places(numbered)}
+    is_affected = any_of(F.array_size(column) > 0 for column in _OVERLONG.values())
+    lost_facts = F.when(is_affected, star.fact_row_count() - star.fact_row_count(DIMENSIONS))
+    listed = star.with_positions(_with_overlong(artifacts), DIMENSIONS)
+    numbered = number_artifacts(listed.withColumn("row_count", lost_facts), Level)
+
+    tables = {star.FACT: star.expand_fact(numbered)}
     tables |= {table.name: table.build(numbered) for table in DIMENSIONS}
-    lost_facts = numbered.where("row_count > 0").selectExpr(
-        f"'{star.FACT}' AS table_name", "main_id", "row_count"
-    )
-    texts = _overlong_rows(numbered).selectExpr("*", "1L AS row_count")
-    return tables, texts.unionByName(lost_facts, allowMissingColumns=True)
+    refused_texts = _overlong_rows(numbered).withColumn("row_count", F.lit(1))
+    refused_facts = numbered.select(F.lit(star.FACT).alias("table_name"), "main_id", "row_count")
+    return tables, union_all([refused_texts, refused_facts.where("row_count > 0")])
+
+
+def overlong_texts(artifacts: DataFrame) -> DataFrame:
+    """The refused dimension rows: `table_name`, `row_id`, `main_id`, `label` and `content`."""
+    levels = [Level.RECORD, *(table.level for table in _OVERLONG)]
+    return _overlong_rows(number_artifacts(_with_overlong(artifacts), levels))
+
+
+def _with_overlong(artifacts: DataFrame) -> DataFrame:
+    """Pick out the overlong elements before numbering, so that no other text is shuffled."""
+
+    def overlong(table: ModelTable) -> Column:
+        def row(element: Column, position: Column) -> Column:
+            return F.struct(position.alias("position"), *named(table.values(element)))
 
+        return replace(table, condition=lambda element: ~_fits(element)).map_kept(row)
 
-def _list_overlong(artifacts: DataFrame) -> DataFrame:
-    """Pick out the overlong elements before numbering, so that only they are shuffled."""
-    row = "struct(position, element.label, element.content)"
-    lists = (
-        f"{replace(table, condition=_OVERLONG).row_list(row)} AS {table.name}"
-        for table in star.LONG_TEXT_DIMENSIONS
-    )
-    return artifacts.selectExpr("*", *lists)
+    return artifacts.withColumns({column: overlong(table) for table, column in _OVERLONG.items()})
 
 
 def _overlong_rows(numbered: DataFrame) -> DataFrame:
     def rows(table: ModelTable) -> DataFrame:
-        start = first_number(table.level)
-        return numbered.selectExpr("main_id", start, f"inline({table.name})").selectExpr(
-            f"{start} + position AS row_id", "main_id", "label", "content"
-        )
+        row_id = F.col(table.level.start) + F.col("position")
+        elements = numbered.select("main_id", table.level.start, F.inline(_OVERLONG[table]))
+        return elements.select(row_id.alias("row_id"), "main_id", *table.fields)
 
-    return union_labelled({t.name: rows(t) for t in star.LONG_TEXT_DIMENSIONS}, "table_name")
+    return union_labelled({table.name: rows(table) for table in _OVERLONG}, "table_name")

@@ -3,34 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.dedupe import distinct_values
 from vitrine.operators.joins import lookup_join
-from vitrine.operators.nested import explode_array
-from vitrine.operators.ordinals import row_ordinal
-from vitrine.plans.artifacts import RECORD, number_artifacts
+from vitrine.plans.artifacts import Level, number_artifacts
 from vitrine.plans.star import DIM_MANUFACTURER
-from vitrine.scratch import stage
 
 
 def maker_mentions(artifacts: DataFrame) -> DataFrame:
     """One row per record and distinct `maker` in it. A record's weights sum to 1."""
-    listed = artifacts.withColumn("makers", F.expr(DIM_MANUFACTURER.row_list("element.content")))
-    numbered = number_artifacts(listed, [RECORD]).selectExpr(
-        "main_id", "makers", "array_size(array_distinct(makers)) AS maker_count"
-    )
-    mentions = """transform(array_distinct(makers), maker -> struct(
-        maker, array_size(makers) - array_size(array_remove(makers, maker)) AS mention_count))"""
+    listed = artifacts.withColumn("makers", DIM_MANUFACTURER.kept_elements()["content"])
     return (
-        explode_array(numbered, mentions)
-        .where("element IS NOT NULL")
-        .selectExpr("main_id", "position", "element.*", "1D / maker_count AS weight")
+        number_artifacts(listed, [Level.RECORD])
+        .withColumn("weight", 1 / F.nullifzero(F.array_size(F.array_distinct("makers"))))
+        .select("main_id", "weight", F.posexplode("makers").alias("position", "maker"))
+        .groupBy("main_id", "maker", "weight")
+        .agg(F.min("position").alias("position"), F.count("*").cast("int").alias("mention_count"))
     )
 
 
 def maker_dimension(mentions: DataFrame) -> DataFrame:
     """Each distinct `maker`, with a gap-free `maker_key` in order of first appearance."""
-    first_seen = mentions.groupBy("maker").agg(F.min(F.struct("main_id", "position")).alias("at"))
-    makers = stage(first_seen.select("maker", "at.*"))
-    return row_ordinal(makers, ["main_id", "position"], "maker_key").select("maker_key", "maker")
+    makers = distinct_values(mentions, "maker", ["main_id", "position"], "maker_key")
+    return makers.select("maker_key", "maker")
 
 
 def maker_bridge(mentions: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -11,13 +11,20 @@ The tables are built as the records give them; `vitrine.plans.screening` applies
 
 from dataclasses import dataclass
 
-from vitrine.plans.artifacts import RECORD, RESOURCES
-from vitrine.plans.table import ModelTable, unchanged
+from vitrine.plans.artifacts import Level
+from vitrine.plans.table import ModelTable, lower_cased
+from vitrine.schema import MEDIA_FIELDS
 
 
 @dataclass(frozen=True, eq=False)
 class NormalizedTable(ModelTable):
-    """A table with constraints. Its foreign key has the name of its parent's primary key."""
+    """A table with constraints.
+
+    Attributes:
+        primary_key: the column that is filled and unique, if there is one.
+        parent: the table that this one refers to, by a column named like its primary key.
+        int32_columns: the columns that are stored as 32-bit integers.
+    """
 
     primary_key: str | None = None
     parent: "NormalizedTable | None" = None
@@ -33,87 +40,93 @@ class NormalizedTable(ModelTable):
         """The columns that may not be null: all but the foreign key."""
         return [name for name in self.columns if name != self.foreign_key]
 
+    @property
+    def may_lack(self) -> list[str]:
+        """The required columns in which a built row can still have a null."""
+        if self.drops_incomplete:
+            return []
+        return [name for name in self.required if name not in self.keys]
+
+
+HEADER = ("id", "unitcode", "type", "url", "hash", "docsignature", "timestamp", "lasttimeupdated")
 
 MAIN_TABLE = NormalizedTable(
     "main_table",
-    level=RECORD,
-    values=unchanged(
-        "id", "unitcode", "type", "url", "hash", "docsignature", "timestamp", "lasttimeupdated"
-    ),
+    Level.RECORD,
+    inherited=HEADER,
     drops_incomplete=False,
     primary_key="id",
 )
 
 ITEM_DESCRIPTION = NormalizedTable(
     "item_description",
-    level=RECORD,
-    values=unchanged("identifier", "id", "credit_line", "data_source", "restriction_rights"),
+    Level.RECORD,
+    inherited=("identifier", "id", "credit_line", "data_source", "restriction_rights"),
     drops_incomplete=False,
     primary_key="identifier",
     parent=MAIN_TABLE,
 )
 
+# Despite its name, this table holds the notes.
 OBJ_TYPE = NormalizedTable(
     "obj_type",
-    level="notes",
-    keys={"obj_id": "notes"},
-    values={
-        "identifier": "identifier",
-        "object_description_type": "element.label",
-        "object_description": "element.content",
-    },
+    Level.NOTES,
+    keys={"obj_id": Level.NOTES},
+    inherited=("identifier",),
+    fields={"object_description_type": "label", "object_description": "content"},
     primary_key="obj_id",
     parent=ITEM_DESCRIPTION,
 )
 
 PHYSICAL_DESCRIPTION = NormalizedTable(
     "physical_description",
-    level="physicalDescription",
-    keys={"pd_id": "physicalDescription"},
-    values={
-        "identifier": "identifier",
-        "description_type": "element.label",
-        "description": "element.content",
-    },
+    Level.PHYSICAL,
+    keys={"pd_id": Level.PHYSICAL},
+    inherited=("identifier",),
+    fields={"description_type": "label", "description": "content"},
     drops_incomplete=False,
     primary_key="pd_id",
     parent=ITEM_DESCRIPTION,
 )
 
+# Makers, owners and other names; `type` is their role.
 HISTORY = NormalizedTable(
     "history",
-    level="name",
-    keys={"history_id": "name"},
-    values={"identifier": "identifier", "type": "element.label", "description": "element.content"},
+    Level.NAMES,
+    keys={"history_id": Level.NAMES},
+    inherited=("identifier",),
+    fields={"type": "label", "description": "content"},
     primary_key="history_id",
     parent=ITEM_DESCRIPTION,
 )
 
-MEDIA_FIELDS = ("type", "guid", "idsId", "thumbnail", "content")
-
 MEDIA = NormalizedTable(
     "media",
-    level="media",
-    keys={"media_id": "media"},
-    values={"id": "id"} | {name.lower(): f"element.{name}" for name in MEDIA_FIELDS},
-    condition="type IS NOT NULL",
-    media_fields=MEDIA_FIELDS,
+    Level.MEDIA,
+    keys={"media_id": Level.MEDIA},
+    inherited=("id",),
+    fields=lower_cased(*MEDIA_FIELDS),
+    needs_columns=("type",),
     primary_key="media_id",
     parent=MAIN_TABLE,
 )
 
+# A file doesn't need a complete media element, so this table can hold orphans.
 MEDIA_RESOURCE = NormalizedTable(
     "media_resource",
-    level=RESOURCES,
-    keys={"resource_id": RESOURCES, "media_id": "media"},
-    values={name: f"element.child.{name}" for name in ("label", "width", "height", "url")},
+    Level.RESOURCES,
+    keys={"resource_id": Level.RESOURCES, "media_id": Level.MEDIA},
+    fields=lower_cased("label", "width", "height", "url"),
     primary_key="resource_id",
     parent=MEDIA,
     int32_columns=("width", "height"),
 )
 
 ORIGIN = NormalizedTable(
-    "origin", level=RECORD, values=unchanged("id", "location_type", "location"), parent=MAIN_TABLE
+    "origin",
+    Level.RECORD,
+    inherited=("id", "location_type", "location"),
+    parent=MAIN_TABLE,
 )
 
 # Each generation refers only to the one before it.

@@ -1,7 +1,7 @@
 """Older table layouts that pair rows by number instead of by key.
 
 They set unrelated rows side by side. They exist so that tables built this way can be reproduced
-and compared during a migration; new work should use `star` and `serving`.
+and compared during a migration; new work should use `normalized`, `star` and `serving`.
 """
 
 from dataclasses import replace
@@ -9,15 +9,53 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.columns import fill_missing, rename_columns
+from vitrine.functions.conditions import all_present
+from vitrine.operators.columns import fill_missing, named, rename_columns
 from vitrine.operators.joins import zip_by_position
-from vitrine.operators.ordinals import row_ordinal
+from vitrine.operators.nested import explode_array
+from vitrine.operators.ordinals import row_ordinal, running_offsets
 from vitrine.plans import star
-from vitrine.plans.artifacts import number_artifacts
+from vitrine.plans.artifacts import BLANK_CREDIT_LINE, Level, number_artifacts
+from vitrine.plans.normalized import ITEM_DESCRIPTION
 from vitrine.plans.serving import serving_descriptions, serving_media
 from vitrine.plans.star import DIM_MEDIA, DIM_MEDIA_RESOURCE
+from vitrine.schema import FREETEXT, RECORD_ORDER
 from vitrine.scratch import stage
 
+# The item description's columns, with the list that each comes from.
+_DESCRIPTION_LISTS = {
+    "identifier": "identifier",
+    "credit_line": "creditLine",
+    "data_source": "dataSource",
+    "restriction_rights": "objectRights",
+}
+
+
+def descriptions_by_position(records: DataFrame) -> DataFrame:
+    """The item descriptions with element number k of each list beside record number k.
+
+    A single list with two elements shifts the values of every later record. `row_no` is k, and
+    `own_values` tells whether all four values really come from the record that they stand beside.
+    """
+    lists = {name: F.col(f"{FREETEXT}.{of}.content") for name, of in _DESCRIPTION_LISTS.items()}
+    sizes = {f"{name}_start": F.greatest(F.array_size(name), F.lit(1)) for name in lists}
+    listed = records.select(*RECORD_ORDER, "id", *named(lists))
+    numbered = stage(running_offsets(listed, RECORD_ORDER, {"main_id": F.lit(1), **sizes}))
+
+    def values(name: str) -> DataFrame:
+        row_no = F.col(f"{name}_start") + F.zeroifnull("position")
+        return explode_array(numbered, F.col(name)).select(
+            row_no.alias("row_no"),
+            F.col("element").alias(name),
+            F.when(row_no == F.col("main_id"), True).alias(f"own_{name}"),
+        )
+
+    ids = numbered.selectExpr("main_id AS row_no", "id")
+    rows = zip_by_position([ids, *map(values, lists)], "row_no")
+    own_values = all_present(f"own_{name}" for name in lists).alias("own_values")
+    described = rows.select("row_no", *ITEM_DESCRIPTION.columns, own_values)
+    return described.fillna(BLANK_CREDIT_LINE, "credit_line")
+
 
 def resources_by_position(artifacts: DataFrame) -> DataFrame:
     """The resource dimension with file number k under media number k.
@@ -25,14 +63,14 @@ def resources_by_position(artifacts: DataFrame) -> DataFrame:
     `own_parent` tells whether that media element really holds the file.
     """
     numbered = number_artifacts(artifacts, DIM_MEDIA_RESOURCE.keys.values())
-    files = replace(DIM_MEDIA_RESOURCE, media_fields=()).build(numbered).drop("main_id")
+    files = replace(DIM_MEDIA_RESOURCE, needs_fields=()).build(numbered).drop("main_id")
     renumbered = rename_columns(files, {"resources_id": "media_id", "media_id": "parent_id"})
     media = DIM_MEDIA.build(numbered).select("media_id", "main_id")
     return renumbered.join(media, "media_id").selectExpr(
         "media_id AS resources_id",
         "media_id",
         "main_id",
-        *DIM_MEDIA_RESOURCE.values,
+        *DIM_MEDIA_RESOURCE.fields,
         "parent_id = media_id AS own_parent",
     )
 
@@ -40,17 +78,16 @@ def resources_by_position(artifacts: DataFrame) -> DataFrame:
 def fact_by_position(artifacts: DataFrame) -> DataFrame:
     """The fact over `resources_by_position`.
 
-    A record's files there are those of its media numbers that found a complete file, so a record
-    never has more of them than media.
+    A record's files there are those of its media numbers that found a complete file, so the list
+    that is collected for a record is never longer than its own list of media.
     """
-    files = resources_by_position(artifacts).groupBy("main_id").agg(
-        F.sort_array(F.collect_list("resources_id")).alias("file_ids")
-    )
     others = [table for table in star.DIMENSIONS if table is not DIM_MEDIA_RESOURCE]
-    levels = [table.level for table in others]
-    numbered = number_artifacts(star.list_places(artifacts, others), levels)
-    paired = numbered.join(stage(files), "main_id")
-    return star.combine_places(paired.selectExpr("*", "0L AS resources_start", "file_ids AS resources_place"))
+    numbered = number_artifacts(star.with_positions(artifacts, others), Level)
+    file_numbers = F.sort_array(F.collect_list("resources_id")).alias(DIM_MEDIA_RESOURCE.name)
+    files = resources_by_position(numbered).groupBy("main_id").agg(file_numbers)
+    # The lists hold finished keys, which are positions counted from the start of the catalogue.
+    paired = numbered.withColumn(Level.RESOURCES.start, F.lit(0)).join(stage(files), "main_id")
+    return star.expand_fact(paired)
 
 
 def items_by_position(artifacts: DataFrame) -> DataFrame:

@@ -7,17 +7,18 @@ rather than building that product and discarding nearly all of it.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import first_element, first_element_field
 from vitrine.functions.text import strip_apostrophes
-from vitrine.operators.columns import keep_columns, union_all
+from vitrine.operators.columns import keep_columns, named, union_all
 from vitrine.operators.dedupe import keep_first
 from vitrine.operators.joins import lookup_join, many_to_many_join
-from vitrine.operators.nested import explode_array
+from vitrine.operators.nested import explode_present, flatten_struct
 from vitrine.operators.ordinals import running_offsets
-from vitrine.plans.artifacts import NUMBERS_USED, RESOURCES, first_number, number_artifacts
-from vitrine.plans.normalized import HISTORY, MEDIA_FIELDS, OBJ_TYPE, PHYSICAL_DESCRIPTION
+from vitrine.plans.artifacts import Level, number_artifacts
+from vitrine.plans.normalized import HISTORY, OBJ_TYPE, PHYSICAL_DESCRIPTION
 from vitrine.plans.table import ModelTable
 from vitrine.schema import RECORD_ORDER
 from vitrine.scratch import stage
@@ -25,22 +26,24 @@ from vitrine.scratch import stage
 # A complete file inside a complete media element of a record with an id and a type.
 SERVED_FILES = ModelTable(
     "served_files",
-    level=RESOURCES,
-    keys={"resource_id": RESOURCES},
-    values={
-        "thumbnail": "element.thumbnail",
-        "idsid": "element.idsId",
-        "guid": "element.guid",
-        "content": "element.content",
-        "label": "element.child.label",
-        "media_url": "element.child.url",
-        "width": "element.child.width",
-        "height": "element.child.height",
+    Level.RESOURCES,
+    keys={"resource_id": Level.RESOURCES},
+    fields={
+        "thumbnail": "thumbnail",
+        "idsid": "idsId",
+        "guid": "guid",
+        "content": "content",
+        "label": "label",
+        "media_url": "url",
+        "width": "width",
+        "height": "height",
     },
-    condition="id IS NOT NULL AND type IS NOT NULL",
-    media_fields=MEDIA_FIELDS,
+    needs_columns=("id", "type"),
+    needs_fields=("type",),
 )
 
+# The four parts of a description row. `type_x` is the record's type; `type_y` is a name's role
+# and `description_y` the name itself.
 _HEADER = (
     "id",
     "unitcode",
@@ -58,14 +61,15 @@ _HEADER = (
 _NOTE = ("obj_id", "object_description_type")
 _PHYSICAL = ("pd_id", "description_type")
 _NAME = ("history_id", "type_y", "description_y")
-_DESCRIBING_TABLES = (OBJ_TYPE, PHYSICAL_DESCRIPTION, HISTORY)
 DESCRIPTION_COLUMNS = (*_HEADER, *_NOTE, *_PHYSICAL, *_NAME)
+# Per describing table, the column with the position of an artifact's first row in it.
+_FIRST_POSITIONS = {OBJ_TYPE: "note_at", PHYSICAL_DESCRIPTION: "physical_at", HISTORY: "name_at"}
 
 ITEMS = "serving_items"
 ITEM_KEY = ("identifier", "media_url")
-ITEM_COLUMNS = tuple(dict.fromkeys([*ITEM_KEY, "id", *SERVED_FILES.values, *DESCRIPTION_COLUMNS]))
-# The order of files across the catalogue; `position` is a file's place within its record.
-FILE_ORDER = (*RECORD_ORDER, "position")
+ITEM_COLUMNS = tuple(dict.fromkeys([*ITEM_KEY, "id", *SERVED_FILES.fields, *DESCRIPTION_COLUMNS]))
+# The order of files across the catalogue.
+FILE_ORDER = (*RECORD_ORDER, "file_position")
 
 
 def serving_media(artifacts: DataFrame) -> DataFrame:
@@ -73,29 +77,24 @@ def serving_media(artifacts: DataFrame) -> DataFrame:
 
     For the sake of existing consumers, the media element's number is called `resources_id`.
     """
-    counts = {"files_before": SERVED_FILES.row_count, "media_before": NUMBERS_USED["media"]}
-    values = ", ".join(SERVED_FILES.select_list())
-    files = SERVED_FILES.row_list(f"struct(element.parent_position, {values})")
-    return (
-        explode_array(running_offsets(artifacts, RECORD_ORDER, counts), files)
-        .where("element IS NOT NULL")
-        .selectExpr(
-            "files_before + position AS media_id",
-            "media_before + element.parent_position AS resources_id",
-            "id",
-            *(f"element.{name}" for name in SERVED_FILES.values),
-        )
+    counts = {"files_before": SERVED_FILES.row_count(), "media_before": Level.MEDIA.numbers_used()}
+    counted = running_offsets(artifacts, RECORD_ORDER, counts)
+    return explode_present(counted, SERVED_FILES.kept_elements()).select(
+        F.expr("files_before + position AS media_id"),
+        F.expr("media_before + element.parent_position AS resources_id"),
+        "id",
+        *named(SERVED_FILES.values(F.col("element"))),
     )
 
 
 def serving_descriptions(artifacts: DataFrame, *extra: str) -> DataFrame:
     """Per identifier, every physical description with every name, under one header and note.
 
-    The extra column `first_pd_id` orders identifiers by their earliest record.
+    The `extra` column `first_pd_id` orders identifiers by their earliest record.
     """
-    numbered = number_artifacts(_with_first_rows(artifacts), [t.level for t in _DESCRIBING_TABLES])
-    leads = _first_descriptions(numbered, [*_HEADER, *_NOTE, "pd_id"]).drop(*RECORD_ORDER)
-    described = lookup_join(
+    numbered = _own_descriptions(artifacts, DESCRIPTION_COLUMNS)
+    leads = _first_per_identifier(numbered, [*_HEADER, *_NOTE, "pd_id"]).drop(*RECORD_ORDER)
+    physical = lookup_join(
         PHYSICAL_DESCRIPTION.build(numbered).drop("description"),
         leads.withColumnRenamed("pd_id", "first_pd_id"),
         ["identifier"],
@@ -109,7 +108,7 @@ def serving_descriptions(artifacts: DataFrame, *extra: str) -> DataFrame:
         strip_apostrophes("description").alias("description_y"),
     )
     return many_to_many_join(
-        stage(described),
+        stage(physical),
         names,
         ["identifier"],
         spread_left_by=["pd_id"],
@@ -123,12 +122,10 @@ def serving_items(artifacts: DataFrame, columns: Sequence[str] = ITEM_COLUMNS) -
     `columns` may be any of `ITEM_COLUMNS` and `FILE_ORDER`. The others stay out of the shuffles,
     and only the lists whose keys are asked for are numbered.
     """
-    levels = [table.level for table in _DESCRIBING_TABLES if table.row_key in columns]
-    numbered = number_artifacts(_with_first_rows(artifacts), levels)
-    by_identifier = _first_descriptions(numbered, {"id", *columns})
+    by_identifier = _first_per_identifier(_own_descriptions(artifacts, columns), {"id", *columns})
     by_id = keep_first(by_identifier, ["id"], RECORD_ORDER).drop(*RECORD_ORDER)
     needed = {"media_url", *FILE_ORDER, *columns}
-    files = artifacts.where("id IS NOT NULL").selectExpr("id", *RECORD_ORDER, _file_list(needed))
+    files = artifacts.dropna(subset="id").select("id", *RECORD_ORDER, _file_list(needed))
     described = lookup_join(files, by_id, ["id"], "inner", spread_by=RECORD_ORDER)
     candidates = keep_columns(_one_row_per_file(described), needed)
     return keep_first(candidates, ["media_url"], FILE_ORDER).select(*columns)
@@ -138,100 +135,108 @@ def standalone_items(artifacts: DataFrame, *extra: str) -> DataFrame:
     """The item candidates that each artifact would give as a catalogue of its own.
 
     No row meets another, so this also runs on a stream. A URL that an artifact lists twice comes
-    twice, and its item is the one with the lower `position`.
+    twice, and its item is the one with the lower `file_position`.
     """
-    from_zero = (f"0L AS {first_number(table.level)}" for table in _DESCRIBING_TABLES)
+    from_zero = {table.level.start: F.lit(0).cast("bigint") for table in _FIRST_POSITIONS}
     described = (
-        _with_keys(_with_first_rows(artifacts).selectExpr("*", *from_zero))
-        .where("note_at IS NOT NULL AND name_at IS NOT NULL")
-        .selectExpr(*DESCRIPTION_COLUMNS, _file_list(ITEM_COLUMNS), *extra)
+        _own_descriptions(artifacts.withColumns(from_zero), DESCRIPTION_COLUMNS)
+        .dropna(subset=["note_at", "name_at"])
+        .select(*DESCRIPTION_COLUMNS, _file_list(ITEM_COLUMNS), *extra)
     )
-    return _one_row_per_file(described).select(*ITEM_COLUMNS, "position", *extra)
+    return _one_row_per_file(described).select(*ITEM_COLUMNS, "file_position", *extra)
 
 
 def look_up(items: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer requests by full key, or by `identifier` alone where their `media_url` is null.
 
     Gives `request_id`, `found` and the item's columns; a request without a match gives one row
-    with only its own `identifier`.
+    with only its own `identifier`. The two kinds of request are joined apart, since one join on
+    `identifier` would pair every full-key request with all items of a hot identifier.
     """
     requests = stage(requests.select("request_id", *ITEM_KEY).distinct())
     items = items.withColumn("found", F.lit(True))
     spread = ["request_id"]
+
     by_key = requests.where("media_url IS NOT NULL")
     single = lookup_join(by_key, items, ITEM_KEY, "left", spread_by=spread)
+
     by_identifier = requests.where("media_url IS NULL").drop("media_url")
     several = many_to_many_join(
         by_identifier, items, ["identifier"], spread_left_by=spread, spread_right_by=["media_url"]
     )
     identifiers = items.select("identifier").distinct()
     unknown = lookup_join(by_identifier, identifiers, ["identifier"], "left_anti", spread_by=spread)
-    return union_all([single, several, unknown]).withColumns(
-        {"found": F.isnotnull("found"), "media_url": F.expr("if(found, media_url, NULL)")}
+
+    answers = union_all([single, several, unknown])
+    return answers.withColumns(
+        {"found": F.isnotnull("found"), "media_url": F.when(F.col("found"), F.col("media_url"))}
     )
 
 
-def _file_list(columns: Collection[str]) -> str:
-    """SQL for the column `files`: an artifact's served files, with those of `columns` they have."""
-    values = ", ".join(SERVED_FILES.select_list(columns))
-    return f"{SERVED_FILES.row_list(f'struct(position, {values})')} AS files"
+def _file_list(columns: Collection[str]) -> Column:
+    """The column `files`: an artifact's served files, with those of `columns` that they have."""
+
+    def file(element: Column, position: Column) -> Column:
+        values = SERVED_FILES.values(element).items()
+        wanted = (value.alias(name) for name, value in values if name in columns)
+        return F.struct(position.alias("file_position"), *wanted)
+
+    return SERVED_FILES.map_kept(file).alias("files")
 
 
 def _one_row_per_file(described: DataFrame) -> DataFrame:
-    # From an inner explode Spark would infer a filter that computes the list a second time.
-    files = described.selectExpr("* EXCEPT (files)", "inline_outer(files)")
-    return files.where("media_url IS NOT NULL")
-
-
-def _with_first_rows(artifacts: DataFrame) -> DataFrame:
-    """Add each artifact's own description but for its keys, and where its first rows stand."""
-    located = artifacts.selectExpr(
-        "*",
-        "type AS type_x",
-        f"get({OBJ_TYPE.row_list('position')}, 0) AS note_at",
-        f"get({HISTORY.row_list('position')}, 0) AS name_at",
-        "notes.label[note_at] AS object_description_type",
-        "get(physicalDescription.label, 0) AS description_type",
-        "name.label[name_at] AS type_y",
-        "name.content[name_at] AS description_y",
-    )
-    cleaned = ("title", "credit_line", "description_y")
-    return located.withColumns({name: strip_apostrophes(name) for name in cleaned})
+    return flatten_struct(explode_present(described, F.col("files")), "element")
 
 
-def _with_keys(numbered: DataFrame) -> DataFrame:
-    """Add the keys of the first rows, for the lists that are numbered."""
-    places = {OBJ_TYPE: "note_at", PHYSICAL_DESCRIPTION: "0", HISTORY: "name_at"}
-    keys = (
-        f"{first_number(table.level)} + {place} AS {table.row_key}"
-        for table, place in places.items()
-        if first_number(table.level) in numbered.columns
+def _own_descriptions(artifacts: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Add the description row that an artifact gives by itself, with the keys among `columns`."""
+    located = artifacts.withColumns(
+        {
+            "note_at": first_element(OBJ_TYPE.kept_positions()),
+            "physical_at": F.lit(0),
+            "name_at": first_element(HISTORY.kept_positions()),
+        }
     )
-    return numbered.selectExpr("*", *keys)
+    described = located.withColumns(
+        {
+            "type_x": F.col("type"),
+            "title": strip_apostrophes("title"),
+            "credit_line": strip_apostrophes("credit_line"),
+            "object_description_type": F.get("notes.label", "note_at"),
+            "description_type": first_element_field("physicalDescription", "label"),
+            "type_y": F.get("name.label", "name_at"),
+            "description_y": strip_apostrophes(F.get("name.content", "name_at")),
+        }
+    )
+    keyed = {table: at for table, at in _FIRST_POSITIONS.items() if table.row_key in columns}
+    keys = {table.row_key: F.col(table.level.start) + F.col(at) for table, at in keyed.items()}
+    return number_artifacts(described, [table.level for table in keyed]).withColumns(keys)
 
 
-def _first_descriptions(numbered: DataFrame, columns: Collection[str]) -> DataFrame:
+def _first_per_identifier(described: DataFrame, columns: Collection[str]) -> DataFrame:
     """Per identifier that has a note and a name: `columns` of its first description row.
 
     Each part comes from the earliest of the identifier's records that has it, and the columns of
     `RECORD_ORDER` from the earliest of all.
     """
-    place = f"struct({', '.join(RECORD_ORDER)})"
+    place = F.struct(*RECORD_ORDER)
+
+    def wanted(part: Sequence[str]) -> list[str]:
+        return [name for name in part if name in columns]
 
-    def earliest(marks: Sequence[str], part: Sequence[str]) -> str:
-        fields = ", ".join([*marks, *(name for name in part if name in columns)])
-        return f"min_by(struct({fields}), if({marks[0]} IS NULL, NULL, {place}))"
+    def earliest_with(position: str, part: Sequence[str]) -> Column:
+        return F.min_by(F.struct(position, *wanted(part)), F.when(F.isnotnull(position), place))
 
+    header = F.struct(*RECORD_ORDER, *wanted(_HEADER), *wanted(_PHYSICAL))
     return (
-        _with_keys(numbered)
-        .where("identifier IS NOT NULL")
+        described.dropna(subset="identifier")
         .groupBy("identifier")
         .agg(
-            F.expr(earliest(RECORD_ORDER, [*_HEADER, *_PHYSICAL])).alias("header"),
-            F.expr(earliest(["note_at"], _NOTE)).alias("note"),
-            F.expr(earliest(["name_at"], _NAME)).alias("named"),
+            F.min_by(header, place).alias("header"),
+            earliest_with("note_at", _NOTE).alias("first_note"),
+            earliest_with("name_at", _NAME).alias("first_name"),
         )
-        .dropna(subset=["note", "named"])
-        .select("header.*", "note.*", "named.*")
+        .dropna(subset=["first_note", "first_name"])
+        .select("header.*", "first_note.*", "first_name.*")
         .drop("note_at", "name_at")
     )

@@ -7,62 +7,51 @@ All of those rows come from the artifact's own lists, which is why the fact need
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import truncate_text
-from vitrine.operators.fanout import fan_out
-from vitrine.operators.nested import flatten_struct, grandchildren
+from vitrine.operators.columns import named
+from vitrine.operators.fanout import fan_out, product
+from vitrine.operators.nested import flatten_struct
 from vitrine.operators.skew import find_hot_keys
-from vitrine.plans.artifacts import RECORD, RESOURCES, first_number, number_artifacts
-from vitrine.plans.table import ModelTable, unchanged
+from vitrine.plans.artifacts import Level, number_artifacts
+from vitrine.plans.table import ModelTable, lower_cased
 from vitrine.schema import RECORD_ORDER
 
 # The width to which the published form cuts long texts.
 PUBLISHED_CHARS = 250
 
 
-def _text_dimension(name: str, key: str, source: str) -> ModelTable:
-    return ModelTable(
-        name,
-        level=source,
-        keys={key: source, "main_id": RECORD},
-        values={"label": "element.label", "content": "element.content"},
-    )
-
+def _text_dimension(name: str, key: str, level: Level) -> ModelTable:
+    keys = {key: level, "main_id": Level.RECORD}
+    return ModelTable(name, level, keys, fields=lower_cased("label", "content"))
 
-_MEDIA_FIELDS = ("thumbnail", "idsId", "guid", "type")
 
 DIM_MEDIA = ModelTable(
     "dim_media",
-    level="media",
-    keys={"media_id": "media", "main_id": RECORD},
-    values={name.lower(): f"element.{name}" for name in _MEDIA_FIELDS},
-    media_fields=_MEDIA_FIELDS,
+    Level.MEDIA,
+    keys={"media_id": Level.MEDIA, "main_id": Level.RECORD},
+    fields=lower_cased("thumbnail", "idsId", "guid", "type"),
 )
 DIM_MEDIA_RESOURCE = ModelTable(
     "dim_media_resource",
-    level=RESOURCES,
-    keys={"resources_id": RESOURCES, "media_id": "media", "main_id": RECORD},
-    values={
-        "width": "double(element.child.width)",
-        "height": "double(element.child.height)",
-        "label": "element.child.label",
-        "url": "element.child.url",
-        "dimensions": "element.child.dimensions",
-    },
-    media_fields=_MEDIA_FIELDS,
+    Level.RESOURCES,
+    keys={"resources_id": Level.RESOURCES, "media_id": Level.MEDIA, "main_id": Level.RECORD},
+    fields=lower_cased("width", "height", "label", "url", "dimensions"),
+    types={"width": "double", "height": "double"},
+    needs_fields=tuple(DIM_MEDIA.fields.values()),
 )
-DIM_PHYSICAL_DESC = _text_dimension("dim_physical_desc", "phys_desc_id", "physicalDescription")
-DIM_MANUFACTURER = _text_dimension("dim_manufacturer", "manufacturer_id", "name")
-DIM_SETNAME = _text_dimension("dim_setname", "setname_id", "setName")
-DIM_CREDITLINE = _text_dimension("dim_creditline", "creditline_id", "creditLine")
-DIM_NOTES = _text_dimension("dim_notes", "notes_id", "notes")
+DIM_PHYSICAL_DESC = _text_dimension("dim_physical_desc", "phys_desc_id", Level.PHYSICAL)
+DIM_MANUFACTURER = _text_dimension("dim_manufacturer", "manufacturer_id", Level.NAMES)
+DIM_SETNAME = _text_dimension("dim_setname", "setname_id", Level.SETS)
+DIM_CREDITLINE = _text_dimension("dim_creditline", "creditline_id", Level.CREDITS)
+DIM_NOTES = _text_dimension("dim_notes", "notes_id", Level.NOTES)
 DIM_INVTY_DESC = ModelTable(
     "dim_invty_desc",
-    level=RECORD,
-    keys={"invty_desc_id": RECORD, "main_id": RECORD},
-    values=unchanged("title", "object_type", "place", "usage_flag"),
+    Level.RECORD,
+    keys={"invty_desc_id": Level.RECORD, "main_id": Level.RECORD},
+    inherited=("title", "object_type", "place", "usage_flag"),
 )
 
 DIMENSIONS = (
@@ -76,96 +65,98 @@ DIMENSIONS = (
     DIM_INVTY_DESC,
 )
 LONG_TEXT_DIMENSIONS = (DIM_NOTES, DIM_PHYSICAL_DESC)
-LEVELS = tuple(table.level for table in DIMENSIONS)
 
 FACT = "fact_artifact"
-FACT_HEADER = ("id", "main_id", "url", "hash", "docsignature", "timestamp", "lasttimeupdated", "title")
-FACT_COLUMNS = (*FACT_HEADER, *(table.row_key for table in DIMENSIONS))
+TABLE_NAMES = (*(dimension.name for dimension in DIMENSIONS), FACT)
+_HEADER = ("id", "main_id", "url", "hash", "docsignature", "timestamp", "lasttimeupdated", "title")
+FACT_COLUMNS = (*_HEADER, *(dimension.row_key for dimension in DIMENSIONS))
 
 
 def record_index(records: DataFrame) -> DataFrame:
     """Each record's `main_id`, place, id and title, and which of the three sections it has."""
 
-    def has(section: str, short_list: str) -> str:
+    def has(section: str, short_list: str) -> Column:
         # The second test decides nothing, but naming one field lets the scan skip all the others.
-        return f"{section} IS NOT NULL OR array_size({section}.{short_list}) <=> 0"
+        return F.isnotnull(section) | F.array_size(f"{section}.{short_list}").eqNullSafe(0)
 
-    index = flatten_struct(records, "content").selectExpr(
+    index = flatten_struct(records, "content").select(
         *RECORD_ORDER,
         "id",
         "title",
-        f"{has('freetext', 'identifier.label')} AS has_freetext",
-        f"{has('descriptiveNonRepeating', 'online_media.media.type')} AS has_descriptive",
-        f"{has('indexedStructured', 'usage_flag')} AS has_indexed",
+        has("freetext", "identifier.label").alias("has_freetext"),
+        has("descriptiveNonRepeating", "online_media.media.type").alias("has_descriptive"),
+        has("indexedStructured", "usage_flag").alias("has_indexed"),
     )
-    return number_artifacts(index, [RECORD]).select("main_id", *index.columns)
+    return number_artifacts(index, [Level.RECORD]).select("main_id", *index.columns)
 
 
-def publish(table: ModelTable, rows: DataFrame) -> DataFrame:
+def publish(dimension: ModelTable, rows: DataFrame) -> DataFrame:
     """A dimension as the warehouse shows it: without `main_id`, and with long texts cut."""
-    if table in LONG_TEXT_DIMENSIONS:
+    if dimension in LONG_TEXT_DIMENSIONS:
         rows = rows.withColumn("content", truncate_text("content", PUBLISHED_CHARS))
     return rows.drop("main_id")
 
 
-def fact_row_count(dimensions: Sequence[ModelTable] = DIMENSIONS) -> str:
-    """SQL for the number of fact rows that an artifact gives."""
-    return " * ".join(table.row_count for table in dimensions)
-
-
-def dimension_counts(artifacts: DataFrame, *extra: str) -> DataFrame:
-    """Per artifact, `extra` columns and its row count in each dimension, under that name."""
-    return artifacts.selectExpr(*extra, *(f"{dim.row_count} AS {dim.name}" for dim in DIMENSIONS))
-
-
 def published_tables(artifacts: DataFrame) -> dict[str, DataFrame]:
-    """The fact and the eight published dimensions, by name.
+    """The fact, laid out as `expand_fact` says, and the eight published dimensions, by name.
 
     They share one numbering, and each reads and shuffles only its own columns.
     """
-    numbered = number_artifacts(list_places(artifacts), LEVELS)
+    numbered = number_artifacts(with_positions(artifacts), Level)
     dimensions = {table.name: publish(table, table.build(numbered)) for table in DIMENSIONS}
-    return {FACT: combine_places(numbered)} | dimensions
+    return {FACT: expand_fact(numbered)} | dimensions
 
 
 def fact_artifact(artifacts: DataFrame) -> DataFrame:
     """The fact, in which each media row meets all of its artifact's files."""
-    return combine_places(number_artifacts(list_places(artifacts), LEVELS))
+    return expand_fact(number_artifacts(with_positions(artifacts), Level))
 
 
 def linked_fact(artifacts: DataFrame) -> DataFrame:
     """The part of the fact in which a file stands with the media element that holds it."""
-    owners = f"{grandchildren('media', 'resources')}.parent_position"
-    listed = list_places(artifacts).withColumns(
-        {"media_place": F.array(F.lit(0)), "file_owners": F.expr(owners)}
-    )
-    return combine_places(number_artifacts(listed, LEVELS), "file_owners[resources_place]")
+    others = [dimension for dimension in DIMENSIONS if dimension is not DIM_MEDIA]
+    holders = Level.RESOURCES.elements()["parent_position"]
+    listed = with_positions(artifacts, others).withColumn("holders", holders)
+    combinations = _combine(number_artifacts(listed, Level), others)
+    own_media = F.get("holders", DIM_MEDIA_RESOURCE.name)
+    return _fact_rows(combinations.withColumn(DIM_MEDIA.name, own_media))
 
 
-def list_places(artifacts: DataFrame, dimensions: Sequence[ModelTable] = DIMENSIONS) -> DataFrame:
-    """Add, as `<level>_place`, the positions of the artifact's rows in each dimension.
+def with_positions(
+    artifacts: DataFrame, dimensions: Sequence[ModelTable] = DIMENSIONS
+) -> DataFrame:
+    """Add, under each dimension's name, the positions of the elements that give it a row.
 
-    Reducing the lists to positions before numbering keeps their texts out of every shuffle.
+    Reducing the lists to positions before numbering keeps their texts out of the fact's shuffles.
     """
-    places = (f"{table.row_list('position')} AS {table.level}_place" for table in dimensions)
-    return artifacts.selectExpr("*", *places)
+    return artifacts.withColumns({table.name: table.kept_positions() for table in dimensions})
 
 
-def combine_places(numbered: DataFrame, media_place: str = "media_place") -> DataFrame:
-    """Expand numbered artifacts into a fact row per combination of their places.
+def expand_fact(numbered: DataFrame) -> DataFrame:
+    """Expand numbered artifacts `with_positions` into one fact row per combination.
 
-    Rows are distributed by `id` and sorted by `main_id`, `invty_desc_id` and `notes_id`. An id with
-    very many records or combinations is dealt out over several tasks.
+    Rows come out distributed by `id` and sorted by `main_id`, `invty_desc_id` and `notes_id`, ready
+    to be written. An id with very many records or combinations is spread over several tasks.
     """
-    places = {level: f"{level}_place" for level in (DIM_NOTES.level, *LEVELS)}
-    combinations = fan_out(
+    return _fact_rows(_combine(numbered, DIMENSIONS))
+
+
+def fact_row_count(dimensions: Sequence[ModelTable] = DIMENSIONS) -> Column:
+    """The number of fact rows that an artifact gives."""
+    return product(dimension.row_count() for dimension in dimensions)
+
+
+def _combine(numbered: DataFrame, dimensions: Sequence[ModelTable]) -> DataFrame:
+    # `invty_desc_id` equals `main_id`, so with the notes as first list the sort order is complete.
+    notes_first = sorted(dimensions, key=lambda dimension: dimension.level is not Level.NOTES)
+    return fan_out(
         numbered.withColumn("lasttimeupdated", F.col("lasttimeupdated").cast("double")),
-        list(places.values()),
-        distribute_by=["id", find_hot_keys(numbered, ["id"]).own_part(["main_id"])],
+        [dimension.name for dimension in notes_first],
+        distribute_by=["id", find_hot_keys(numbered, ["id"]).own_salt(["main_id"])],
         sort_by=["main_id"],
     )
-    places[DIM_MEDIA.level] = media_place
-    return combinations.selectExpr(
-        *FACT_HEADER,
-        *(f"{first_number(dim.level)} + {places[dim.level]} AS {dim.row_key}" for dim in DIMENSIONS),
-    )
+
+
+def _fact_rows(combinations: DataFrame) -> DataFrame:
+    keys = {table.row_key: F.col(table.level.start) + F.col(table.name) for table in DIMENSIONS}
+    return combinations.select(*_HEADER, *named(keys))

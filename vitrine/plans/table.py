@@ -1,108 +1,125 @@
 """The definition of a model table, from which both its rows and its per-artifact view follow."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vitrine.operators.nested import explode_array, grandchildren, never_empty, only_fields
-from vitrine.plans.artifacts import RECORD, RESOURCES, first_number, number_artifacts
+from vitrine.functions.arrays import never_empty
+from vitrine.functions.conditions import all_present
+from vitrine.operators.columns import named
+from vitrine.operators.nested import explode_array
+from vitrine.plans.artifacts import Level, number_artifacts
 
 
 @dataclass(frozen=True, eq=False)
 class ModelTable:
     """A table with one row per artifact, or per element of one of its lists.
 
-    Values are SQL over the artifact's columns and the list's `element`. At the resource level the
-    file is `element.child`, next to the `media_fields` of its media element. Since the same SQL
-    serves after an explode and inside a lambda, a table can be counted, or reduced to its first
-    row, within each artifact and without being built.
+    `build` gives the rows. The same definition also tells which elements of a single artifact
+    become rows, so a table can be counted, or reduced to its first row, without being built.
 
     Attributes:
-        level: `RECORD`, `RESOURCES`, or the name of an artifact's list.
+        name: the name under which the table is stored.
+        level: what a row stands for.
         keys: each key column, with the level whose numbers it holds.
-        values: each other column, with its SQL.
-        condition: SQL for what else a row must satisfy.
-        media_fields: the fields that the row's media element must have; no others are read.
-        drops_incomplete: whether a row with a missing value is left out.
+        inherited: the artifact's columns that every row repeats.
+        fields: each further column, with the element's field that it shows.
+        types: the columns of `fields` that are converted, with their new type.
+        drops_incomplete: whether a row with a null in it is left out.
+        needs_columns: columns of the artifact that aren't shown, but mustn't be null either.
+        needs_fields: the same for fields of the element.
+        condition: what else an element must satisfy.
     """
 
     name: str
-    level: str
-    values: Mapping[str, str]
-    keys: Mapping[str, str] = field(default_factory=dict)
-    condition: str = "true"
-    media_fields: tuple[str, ...] = ()
+    level: Level
+    keys: Mapping[str, Level] = field(default_factory=dict)
+    inherited: tuple[str, ...] = ()
+    fields: Mapping[str, str] = field(default_factory=dict)
+    types: Mapping[str, str] = field(default_factory=dict)
     drops_incomplete: bool = True
+    needs_columns: tuple[str, ...] = ()
+    needs_fields: tuple[str, ...] = ()
+    condition: Callable[[Column], Column] | None = None
 
     @property
     def columns(self) -> list[str]:
         """The table's column names."""
-        return [*self.keys, *self.values]
+        return [*self.keys, *self.inherited, *self.fields]
 
     @property
     def row_key(self) -> str:
         """The number that identifies a row: the first key, or else the artifact's number."""
-        return next(iter(self.keys), first_number(RECORD))
+        return next(iter(self.keys), Level.RECORD.start)
+
+    def build(self, artifacts: DataFrame, *extra: Column | str) -> DataFrame:
+        """The table, followed by `extra` columns of the artifact, `element` or its `position`."""
+        rows = self._rows(number_artifacts(artifacts, self.keys.values()))
+        keys = {name: self._number(level) for name, level in self.keys.items()}
+        return rows.select(*named(keys | self.values(F.col("element"))), *extra)
+
+    def build_without_keys(self, artifacts: DataFrame, *extra: Column | str) -> DataFrame:
+        """Like `build`, but without the numbering and its shuffle; this also works on a stream."""
+        return self._rows(artifacts).select(*named(self.values(F.col("element"))), *extra)
+
+    def values(self, element: Column) -> dict[str, Column]:
+        """The columns, keys aside, of the row that an element gives."""
+        values = {name: F.col(name) for name in self.inherited}
+        values |= {name: element[source] for name, source in self.fields.items()}
+        return values | {name: values[name].cast(to) for name, to in self.types.items()}
+
+    def is_kept(self, element: Column) -> Column:
+        """Whether an element gives a row."""
+        needed = []
+        if self.drops_incomplete:
+            needed += [*self.inherited, *self.needs_columns]
+            needed += [element[name] for name in self._element_fields]
+        complete = all_present(needed)
+        return complete & self.condition(element) if self.condition else complete
+
+    def elements(self) -> Column:
+        """Per artifact, the list of elements that could give a row."""
+        elements = self.level.elements(self._element_fields)
+        return elements if self.drops_incomplete else never_empty(elements)
+
+    def kept_elements(self) -> Column:
+        """Per artifact, the list of elements that give a row; it may be null if none does."""
+        return F.filter(self.elements(), self.is_kept)
+
+    def kept_positions(self) -> Column:
+        """Per artifact, the places of `kept_elements` among `elements`."""
+        return self.map_kept(lambda _, position: position)
+
+    def map_kept(self, value: Callable[[Column, Column], Column]) -> Column:
+        """Per artifact, the list of a non-null `value` of each kept element and its position."""
+
+        def value_if_kept(element: Column, position: Column) -> Column:
+            return F.when(self.is_kept(element), value(element, position))
+
+        return F.array_compact(F.transform(self.elements(), value_if_kept))
+
+    def row_count(self) -> Column:
+        """Per artifact, the number of rows that it gives."""
+        return F.greatest(F.array_size(self.kept_elements()), F.lit(0)).cast("bigint")
 
     @property
-    def elements(self) -> str:
-        """SQL for the list with one element per row that an artifact could give."""
-        if self.level == RECORD:
-            return "array(0)"
-        if self.level == RESOURCES:
-            return grandchildren("media", "resources", self.media_fields)
-        if self.media_fields:
-            return only_fields("media", self.media_fields)
-        return self.level if self.drops_incomplete else never_empty(self.level)
-
-    @property
-    def is_kept(self) -> str:
-        """SQL for whether a row belongs to the table."""
-        if not self.drops_incomplete:
-            return self.condition
-        inherited = (f"element.{name}" for name in self.media_fields)
-        needed = dict.fromkeys([*self.values.values(), *inherited])
-        return " AND ".join([self.condition, *(f"{value} IS NOT NULL" for value in needed)])
-
-    @property
-    def row_count(self) -> str:
-        """SQL for the number of rows that an artifact gives."""
-        return f"greatest(array_size(filter({self.elements}, element -> {self.is_kept})), 0L)"
-
-    def row_list(self, value: str) -> str:
-        """SQL for the list of a non-null `value` over an artifact's kept elements.
-
-        `value` may use `element` and its `position`.
-        """
-        return f"""array_compact(transform(
-            {self.elements}, (element, position) -> if({self.is_kept}, {value}, NULL)))"""
-
-    def select_list(self, only: Collection[str] | None = None) -> list[str]:
-        """SQL for the values under their names: all of them, or those among `only`."""
-        return [f"{sql} AS {name}" for name, sql in self.values.items() if only is None or name in only]
-
-    def build(self, artifacts: DataFrame, *extra: str) -> DataFrame:
-        """The table, followed by `extra` SQL columns."""
-        numbered = number_artifacts(artifacts, self.keys.values())
-        keys = [f"{self._number(level)} AS {name}" for name, level in self.keys.items()]
-        return self._rows(numbered).selectExpr(*keys, *self.select_list(), *extra)
-
-    def build_without_keys(self, artifacts: DataFrame, *extra: str) -> DataFrame:
-        """The table's values and `extra` SQL columns, which takes no shuffle."""
-        return self._rows(artifacts).selectExpr(*self.select_list(), *extra)
+    def _element_fields(self) -> list[str]:
+        return [*self.fields.values(), *self.needs_fields]
 
     def _rows(self, artifacts: DataFrame) -> DataFrame:
-        rows = artifacts if self.level == RECORD else explode_array(artifacts, self.elements)
-        return rows.where(self.is_kept)
+        is_list = self.level is not Level.RECORD
+        rows = explode_array(artifacts, self.elements()) if is_list else artifacts
+        return rows.where(self.is_kept(F.col("element")))
 
-    def _number(self, level: str) -> str:
-        if level == RECORD:
-            return first_number(RECORD)
-        place = "coalesce(position, 0)" if level == self.level else "element.parent_position"
-        return f"{first_number(level)} + {place}"
+    def _number(self, level: Level) -> Column:
+        if level is Level.RECORD:
+            return F.col(level.start)
+        position = "position" if level is self.level else "element.parent_position"
+        return F.col(level.start) + F.col(position)
 
 
-def unchanged(*names: str) -> dict[str, str]:
-    """Values that are the artifact's columns of the same names."""
-    return {name: name for name in names}
+def lower_cased(*fields: str) -> dict[str, str]:
+    """Fields that are shown under their own names, in lower case."""
+    return {name.lower(): name for name in fields}

@@ -1,67 +1,39 @@
 """Versions of a record: its rows in the catalogue and those that the publisher delivered later."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.arrays import distinct_present
-from vitrine.operators.columns import union_all
+from vitrine.functions.arrays import distinct_present, join_lists, or_empty
+from vitrine.operators.columns import add_missing_columns, union_all
 from vitrine.operators.dedupe import keep_last
-from vitrine.operators.ordinals import cut_order
-from vitrine.schema import FILE_URLS, RECORD_ORDER
+from vitrine.operators.periods import validity_periods
+from vitrine.schema import DELIVERY_ORDER, DELIVERY_SCHEMA, MEDIA, ORIGIN_SCHEMA, RECORD_ORDER
 from vitrine.scratch import stage
 
-DELIVERY_ORDER = ("received_at", "delivery_id")
 # A catalogue row has no delivery columns, and null is lowest: it arrives before any delivery.
 ARRIVAL_ORDER = (*DELIVERY_ORDER, *RECORD_ORDER)
+# The newest version was edited last, or of several at one instant, arrived last.
 VERSION_ORDER = ("lastTimeUpdated", *ARRIVAL_ORDER)
-ARRIVAL_TYPES = dict(zip(ARRIVAL_ORDER, ("timestamp_ntz", "bigint", "string", "bigint"), strict=True))
 
 
 def as_versions(records: DataFrame) -> DataFrame:
     """Catalogue or delivered records that have an id, with all columns of `VERSION_ORDER`."""
-    absent = {
-        name: F.lit(None).cast(data_type)
-        for name, data_type in ARRIVAL_TYPES.items()
-        if name not in records.columns
-    }
-    return records.where("id IS NOT NULL").withColumns(absent)
+    return add_missing_columns(records.where("id IS NOT NULL"), [*DELIVERY_SCHEMA, *ORIGIN_SCHEMA])
 
 
 def version_history(catalogue: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each id's successive contents, by `hash`, with the period in which each was valid.
 
     Edits are ordered by `lastTimeUpdated`, so a late delivery falls into place; of several at one
-    instant the last arrival counts. An id with very many edits is cut into stretches. Windows run
-    inside a stretch, or across one summary row per stretch, never across a whole id.
+    instant the last arrival counts.
     """
     versions = union_all(map(as_versions, (catalogue, deliveries))).selectExpr(
-        "id", "lastTimeUpdated AS valid_from", "hash", "title", *ARRIVAL_ORDER
-    )
-    instant = ["id", "valid_from"]
-    edits = keep_last(versions.dropna(subset="valid_from"), instant, ARRIVAL_ORDER)
-    edits = stage(edits.drop(*ARRIVAL_ORDER))
-    edits, _ = cut_order(edits, instant, "stretch")
-
-    # Only a stretch's first and last id can go on in another. So these two tables have at most
-    # two rows per stretch, and the number of stretches is capped.
-    ends = edits.groupBy("stretch").agg(F.expr("array(min(id), max(id)) AS ids"))
-    at_borders = edits.join(F.broadcast(ends.selectExpr("explode(ids) AS id")), "id", "left_semi")
-    borders = F.broadcast(_stretch_borders(_runs(at_borders)))
-    inside = _inside_stretch()
-    return (
-        _runs(edits)
-        .join(borders, ["id", "stretch"], "left")
-        .where("versions_before IS NULL OR valid_from >= first_change")
-        .select(
-            "id",
-            (F.zeroifnull("versions_before") + F.row_number().over(inside)).alias("version_no"),
-            "hash",
-            "title",
-            "valid_from",
-            F.coalesce(F.lead("valid_from").over(inside), "next_change").alias("valid_to"),
-        )
-        .withColumn("is_current", F.isnull("valid_to"))
+        "id", "hash", "title", "lastTimeUpdated AS valid_from", *ARRIVAL_ORDER
     )
+    edits = keep_last(versions.where("valid_from IS NOT NULL"), ["id", "valid_from"], ARRIVAL_ORDER)
+    periods = validity_periods(stage(edits.drop(*ARRIVAL_ORDER)), "id", "valid_from", "hash")
+    history = periods.select("id", "version_no", "hash", "title", "valid_from", "valid_to")
+    return history.withColumn("is_current", F.isnull("valid_to"))
 
 
 def change_report(catalogue: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -71,62 +43,25 @@ def change_report(catalogue: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
 
     def newest(records: DataFrame) -> DataFrame:
-        urls = distinct_present(F.expr(FILE_URLS)).alias("urls")
+        urls = distinct_present(join_lists(f"{MEDIA}.resources")["url"]).alias("urls")
         versions = as_versions(records).select("id", "hash", "title", urls, *VERSION_ORDER)
         return keep_last(versions, ["id"], VERSION_ORDER)
 
     pairs = newest(deliveries).alias("sent").join(newest(catalogue).alias("held"), "id", "left")
-    return pairs.withColumn("held_urls", F.expr("coalesce(held.urls, array())")).selectExpr(
+    # Inside a struct, a null compares as the lowest value.
+    is_older = F.struct("sent.lastTimeUpdated") < F.struct("held.lastTimeUpdated")
+    status = (
+        F.when(F.isnull("held.file_key"), "new")
+        .when(is_older, "stale")
+        .when(F.equal_null("sent.hash", "held.hash"), "same")
+        .otherwise("changed")
+    )
+    held_urls = or_empty("held.urls")
+    return pairs.select(
         "id",
         "sent.delivery_id",
-        """CASE WHEN held.file_key IS NULL THEN 'new'
-            WHEN struct(sent.lastTimeUpdated) < struct(held.lastTimeUpdated) THEN 'stale'
-            WHEN sent.hash <=> held.hash THEN 'same' ELSE 'changed' END AS status""",
-        "NOT sent.title <=> held.title AS title_changed",
-        "array_size(array_except(sent.urls, held_urls)) AS urls_added",
-        "array_size(array_except(held_urls, sent.urls)) AS urls_removed",
-    )
-
-
-def _inside_stretch() -> WindowSpec:
-    return Window.partitionBy("id", "stretch").orderBy("valid_from")
-
-
-def _runs(edits: DataFrame) -> DataFrame:
-    """The first edit of each run of equal hashes inside a stretch."""
-    repeats = F.lag(F.struct("hash")).over(_inside_stretch()).eqNullSafe(F.struct("hash"))
-    return edits.withColumn("repeats", repeats).where("NOT repeats")
-
-
-def _stretch_borders(runs: DataFrame) -> DataFrame:
-    """What each stretch must know about the rest of its id.
-
-    A stretch's first run of equal hashes is no change if it continues the previous stretch's last.
-    """
-    across = Window.partitionBy("id").orderBy("stretch")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy("id").orderBy(F.desc("stretch"))
-    later = later.rowsBetween(Window.unboundedPreceding, -1)
-    summaries = (
-        runs.withColumn("next_start", F.lead("valid_from").over(_inside_stretch()))
-        .groupBy("id", "stretch")
-        .agg(
-            F.expr("count(*) AS runs"),
-            F.expr("min(valid_from) AS first_start"),
-            F.expr("min(next_start) AS second_start"),
-            F.expr("min_by(struct(hash), valid_from) AS first_hash"),
-            F.expr("max_by(struct(hash), valid_from) AS last_hash"),
-        )
-    )
-    return (
-        summaries.withColumn("continues", F.lag("last_hash").over(across) == F.col("first_hash"))
-        .withColumn("first_change", F.expr("if(continues, second_start, first_start)"))
-        .withColumn("versions", F.expr("if(continues, runs - 1, runs)"))
-        .select(
-            "id",
-            "stretch",
-            "first_change",
-            F.coalesce(F.sum("versions").over(earlier), F.lit(0)).alias("versions_before"),
-            F.min("first_change").over(later).alias("next_change"),
-        )
+        status.alias("status"),
+        (~F.equal_null("sent.title", "held.title")).alias("title_changed"),
+        F.array_size(F.array_except("sent.urls", held_urls)).alias("urls_added"),
+        F.array_size(F.array_except(held_urls, "sent.urls")).alias("urls_removed"),
     )

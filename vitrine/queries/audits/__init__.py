@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.analytics import audits, sizing
+from vitrine.plans.serving import serving_items
 from vitrine.queries.inputs import artifacts, catalogue
 from vitrine.schema import RECORD_ORDER
 
@@ -39,9 +40,14 @@ def check_single_valued(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.multi_valued_lists(catalogue(spark, data_dir))
 
 
+def check_item_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the serving items whose key or body a key-value store would refuse for its size."""
+    return audits.item_sizes(serving_items(artifacts(spark, data_dir)))
+
+
 def shared_media_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find file URLs under several ids, all but one of which lose them in the serving table."""
-    return audits.shared_urls(catalogue(spark, data_dir))
+    return audits.shared_urls(artifacts(spark, data_dir))
 
 
 def reconcile_models(spark: SparkSession, data_dir: str) -> DataFrame:

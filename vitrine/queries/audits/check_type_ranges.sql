@@ -1,6 +1,7 @@
 -- uses: numbered_resources
 SELECT
-    file_key, line_no, 'width' AS column_name, media_position, resource_position, file.width AS value
+    file_key, line_no, 'width' AS column_name, media_position, resource_position,
+    file.width AS value
 FROM numbered_resources WHERE file.width NOT BETWEEN -2147483648 AND 2147483647
 UNION ALL
 SELECT file_key, line_no, 'height', media_position, resource_position, file.height

@@ -1,7 +1,8 @@
 -- uses: norm_media_resource, fact_artifact, serving_items
 WITH reached(id, model) AS (
     SELECT id, 'records' FROM numbered_records
-    UNION ALL SELECT id, 'normalized' FROM norm_media_resource JOIN numbered_resources USING (resource_id)
+    UNION ALL SELECT id, 'normalized'
+    FROM norm_media_resource JOIN numbered_resources USING (resource_id)
     UNION ALL SELECT id, 'star' FROM dim_media_resource JOIN numbered_records USING (main_id)
     UNION ALL SELECT id, 'fact' FROM fact_artifact
     UNION ALL SELECT id, 'serving' FROM serving_items

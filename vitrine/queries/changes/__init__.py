@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.jobs import incremental
 from vitrine.plans import versions
-from vitrine.plans.serving import ITEM_KEY
+from vitrine.plans.serving import ITEM_KEY, ITEMS
 from vitrine.queries.inputs import catalogue, deliveries, new_warehouse
 
 
@@ -22,7 +22,8 @@ def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalogue by id and merge the deliveries in, keeping each newest version."""
     warehouse = new_warehouse(spark)
     incremental.store_current_records(catalogue(spark, data_dir), warehouse)
-    return incremental.merge_deliveries(deliveries(spark, data_dir), warehouse).selectExpr(
+    incremental.merge_deliveries(deliveries(spark, data_dir), warehouse)
+    return warehouse.read(incremental.CURRENT_RECORDS).selectExpr(
         "id",
         "unitCode AS unitcode",
         "hash",
@@ -37,14 +38,16 @@ def append_notes_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the notes dimension and append new artifacts' notes without changing any key."""
     warehouse = new_warehouse(spark)
     incremental.store_notes_dimension(catalogue(spark, data_dir), warehouse)
-    return incremental.append_new_notes(deliveries(spark, data_dir), warehouse)
+    incremental.append_new_notes(deliveries(spark, data_dir), warehouse)
+    return warehouse.read(incremental.STABLE_NOTES)
 
 
 def replace_changed_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each id's media and replace them where a delivery is newer, removals included."""
     warehouse = new_warehouse(spark)
     incremental.store_current_media(catalogue(spark, data_dir), warehouse)
-    media = incremental.replace_delivered_media(deliveries(spark, data_dir), warehouse)
+    incremental.replace_delivered_media(deliveries(spark, data_dir), warehouse)
+    media = warehouse.read(incremental.CURRENT_MEDIA)
     return media.select("id", "position", "type", "guid", "thumbnail", "delivery_id")
 
 
@@ -52,6 +55,6 @@ def upsert_serving_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the keyed table and upsert the items of the delivered records."""
     warehouse = new_warehouse(spark)
     incremental.store_items(catalogue(spark, data_dir), warehouse)
-    items = incremental.upsert_delivered_items(deliveries(spark, data_dir), warehouse)
-    shown = ["id", "title", "restriction_rights", "width", "height", "lasttimeupdated", "delivery_id"]
-    return items.select(*ITEM_KEY, *shown)
+    incremental.upsert_delivered_items(deliveries(spark, data_dir), warehouse)
+    shown = ["id", "title", "restriction_rights", "width", "height", "lasttimeupdated"]
+    return warehouse.read(ITEMS).select(*ITEM_KEY, *shown, "delivery_id")

@@ -10,7 +10,8 @@ WITH firsts AS (
         (SELECT count(*) FROM catalog_records)
             + dense_rank() OVER (ORDER BY received_at, delivery_id) - 1 AS main_id,
         note.label, note.content
-    FROM firsts LEFT JOIN unnest(firsts.content.freetext.notes) WITH ORDINALITY n(note, place) ON true
+    FROM firsts
+    LEFT JOIN unnest(firsts.content.freetext.notes) WITH ORDINALITY n(note, place) ON true
 )
 SELECT *, false AS appended FROM dim_notes
 UNION ALL

@@ -2,4 +2,6 @@
 -- uses: record_versions
 SELECT *
 FROM record_versions
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY lastTimeUpdated DESC NULLS LAST, arrival DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY lastTimeUpdated DESC NULLS LAST, arrival DESC
+) = 1

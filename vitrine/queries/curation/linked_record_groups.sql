@@ -4,7 +4,9 @@ WITH RECURSIVE ties(main_id, kind, value) AS (
     UNION SELECT main_id, 'identifier', identifier FROM numbered_records
     UNION SELECT main_id, 'guid', medium.guid FROM numbered_media
 ), stars AS (
-    SELECT main_id AS a, min(main_id) OVER (PARTITION BY kind, value) AS b FROM ties WHERE value != ''
+    SELECT main_id AS a, min(main_id) OVER (PARTITION BY kind, value) AS b
+    FROM ties
+    WHERE value != ''
 ), links AS (
     SELECT a, b FROM stars UNION SELECT b, a FROM stars
 ), reach(main_id, origin) AS (

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.jobs.intake import take_in
 from vitrine.plans.artifacts import to_artifacts
 from vitrine.scratch import scratch_folder
-from vitrine.session import spread
+from vitrine.session import use_all_cores
+from vitrine.sinks.database import URL_SETTING, Database
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.sources.tables import read_table
 
@@ -32,7 +33,7 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_records(data_dir: str, warehouse: Warehouse) -> DataFrame:
     """The records among the landed lines; bad lines go to the warehouse's quarantine."""
-    return take_in(spread(landed_lines(warehouse.spark, data_dir)), warehouse)
+    return take_in(use_all_cores(landed_lines(warehouse.spark, data_dir)), warehouse)
 
 
 def landed_artifacts(data_dir: str, warehouse: Warehouse) -> DataFrame:
@@ -40,6 +41,12 @@ def landed_artifacts(data_dir: str, warehouse: Warehouse) -> DataFrame:
     return to_artifacts(landed_records(data_dir, warehouse))
 
 
+def session_database(spark: SparkSession) -> Database:
+    """The database that the session's settings name; without them, an embedded scratch one."""
+    is_named = spark.conf.get(URL_SETTING, None) is not None
+    return Database.from_session(spark) if is_named else Database.embedded(spark)
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse that lasts until the application ends."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

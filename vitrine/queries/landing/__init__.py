@@ -1,6 +1,7 @@
 """The publisher's files, the landing folder, and the weekly run that starts from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.jobs.landing import LandingRule, land_files, plan_landing, refresh_landing
 from vitrine.jobs.weekly import WeeklyRun
@@ -15,9 +16,9 @@ TECH_UNIT = LandingRule(prefix="metadata/catalog/tech", unit_folder="tech")
 
 def list_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files under the source prefix, with their size and where landing would put them."""
-    return plan_landing(_source_objects(spark, data_dir), TECH_UNIT).selectExpr(
-        "object_key", "folder", "name", "bigint(length(body)) AS size_bytes", "selected", "target_key"
-    )
+    planned = plan_landing(_source_objects(spark, data_dir), TECH_UNIT)
+    size = F.octet_length("body").cast("bigint").alias("size_bytes")
+    return planned.select("object_key", "folder", "name", size, "selected", "target_key")
 
 
 def decode_text_objects(spark: SparkSession, data_dir: str) -> DataFrame:

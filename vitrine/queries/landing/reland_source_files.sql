@@ -6,7 +6,8 @@ WITH earlier AS (
 )
 SELECT
     target_key,
-    CASE WHEN text IS NULL THEN 'new' WHEN source_key IS NULL THEN 'stale' ELSE 'replaced' END AS status,
+    CASE WHEN text IS NULL THEN 'new' WHEN source_key IS NULL THEN 'stale'
+        ELSE 'replaced' END AS status,
     coalesce(landed.size_bytes, strlen(text)) AS size_bytes,
     coalesce(landed.md5, md5(text)) AS md5
 FROM earlier FULL JOIN land_source_files landed USING (target_key)

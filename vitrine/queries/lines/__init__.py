@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vitrine.functions.arrays import element_count, first_element_field
 from vitrine.functions.paths import starts_like
 from vitrine.jobs.intake import BAD_LINES, stage_by_unit
 from vitrine.queries.inputs import landed_lines, landed_records, new_warehouse
 from vitrine.schema import FREETEXT, MEDIA, RECORD_ORDER, RECORD_SCHEMA
-from vitrine.session import spread
+from vitrine.session import use_all_cores
 from vitrine.sources import json_lines
 from vitrine.sources.json_shape import discover_shape
 
@@ -18,7 +17,7 @@ LOOSE_TEXT_PATTERN = ".*.txt"
 
 
 def read_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the landed lines with the record schema, and show each record's header and list sizes."""
+    """Parse the landed lines with the record schema; show each record's header and list sizes."""
     records = landed_records(data_dir, new_warehouse(spark))
     return records.select(
         *RECORD_ORDER,
@@ -45,13 +44,13 @@ def match_text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every path and kind of value in the landed records, to spot schema drift."""
-    return discover_shape(spread(json_lines.shard_lines(landed_lines(spark, data_dir))))
+    return discover_shape(use_all_cores(json_lines.shard_lines(landed_lines(spark, data_dir))))
 
 
 def union_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack files of differing layouts by field name, numbered in listing order."""
-    fields = StructType.fromDDL("id string, docSignature string, version string, published boolean")
-    stacked = json_lines.union_shards(json_lines.shard_lines(landed_lines(spark, data_dir)), fields)
+    lines = json_lines.shard_lines(landed_lines(spark, data_dir))
+    stacked = json_lines.union_shards(lines, ["id", "docSignature", "version"], ["published"])
     return stacked.drop("line_no").withColumnRenamed("docSignature", "docsignature")
 
 

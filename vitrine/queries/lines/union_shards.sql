@@ -5,6 +5,7 @@ SELECT
     value ->> 'id' AS id,
     value ->> 'docSignature' AS docsignature,
     value ->> 'version' AS version,
-    if(json_type(value, 'published') = 'BOOLEAN', (value ->> 'published') = 'true', NULL) AS published
+    if(json_type(value, 'published') = 'BOOLEAN', (value ->> 'published') = 'true', NULL)
+        AS published
 FROM judged_lines
 WHERE json_type(value) = 'OBJECT'

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.jobs.refresh import REJECTED_ROWS, refresh_database, refresh_normalized
-from vitrine.plans import normalized
-from vitrine.plans.screening import screen
-from vitrine.queries.inputs import artifacts, landed_artifacts, new_warehouse
-from vitrine.sinks.database import Database
+from vitrine.jobs import refresh
+from vitrine.jobs.database import refresh_normalized_database
+from vitrine.plans import normalized, positional
+from vitrine.plans.screening import Screening
+from vitrine.queries.inputs import (
+    artifacts,
+    catalogue,
+    landed_artifacts,
+    new_warehouse,
+    session_database,
+)
 
 PREVIEW_ROWS = 1_500
 
@@ -22,6 +28,11 @@ def norm_item_description(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized.ITEM_DESCRIPTION.build(artifacts(spark, data_dir))
 
 
+def item_description_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the older item descriptions that pair by row number, and flag the shifted rows."""
+    return positional.descriptions_by_position(catalogue(spark, data_dir))
+
+
 def norm_obj_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of complete notes."""
     return normalized.OBJ_TYPE.build(artifacts(spark, data_dir))
@@ -55,20 +66,21 @@ def norm_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 def norm_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that break a constraint, or whose parent does, and list them."""
     warehouse = new_warehouse(spark)
-    warehouse.replace(REJECTED_ROWS, screen(artifacts(spark, data_dir)).rejected())
-    return warehouse.read(REJECTED_ROWS).drop("id")
+    refresh.quarantine_rejected(Screening(artifacts(spark, data_dir)), warehouse, strict=False)
+    return warehouse.read(refresh.REJECTED_ROWS).drop("id")
 
 
 def load_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the eight tables from the landed lines; report rows built, rejected and loaded."""
     warehouse = new_warehouse(spark)
-    return refresh_normalized(landed_artifacts(data_dir, warehouse), warehouse)
+    refresh.refresh_normalized(landed_artifacts(data_dir, warehouse), warehouse)
+    return refresh.normalized_report(warehouse)
 
 
 def load_normalized_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the eight tables in the session's database, and read one of them back."""
-    database, warehouse = Database.from_session(spark), new_warehouse(spark)
-    refresh_database(landed_artifacts(data_dir, warehouse), database, warehouse)
+    database, warehouse = session_database(spark), new_warehouse(spark)
+    refresh_normalized_database(landed_artifacts(data_dir, warehouse), database, warehouse)
     table = normalized.PHYSICAL_DESCRIPTION
     return database.read(table.name, split_by=table.primary_key).select(*table.columns)
 

@@ -15,7 +15,8 @@ WITH header_faults AS (
     SELECT id FROM headers WHERE reason IS NULL
 ), item_faults AS (
     SELECT main_id, identifier,
-        CASE WHEN identifier IS NULL OR data_source IS NULL OR restriction_rights IS NULL THEN 'null'
+        CASE WHEN identifier IS NULL OR data_source IS NULL OR restriction_rights IS NULL
+            THEN 'null'
             WHEN id IS NOT NULL AND id NOT IN (FROM ids) THEN 'orphan' END AS fault
     FROM numbered_descriptions
 ), items AS (
@@ -48,6 +49,8 @@ UNION ALL
 SELECT 'media', media_id, main_id, reason FROM pictures
 UNION ALL
 SELECT 'media_resource', resource_id, main_id,
-    CASE WHEN least(width, height) < -2147483648 OR greatest(width, height) > 2147483647 THEN 'range'
-        WHEN r.media_id NOT IN (SELECT media_id FROM pictures WHERE reason IS NULL) THEN 'orphan' END
+    CASE WHEN least(width, height) < -2147483648 OR greatest(width, height) > 2147483647
+        THEN 'range'
+        WHEN r.media_id NOT IN (SELECT media_id FROM pictures WHERE reason IS NULL)
+        THEN 'orphan' END
 FROM norm_media_resource r JOIN numbered_resources USING (resource_id)

@@ -8,7 +8,7 @@ from vitrine.operators.dedupe import distinct_values
 from vitrine.operators.profiling import distinct_counts, null_counts
 from vitrine.plans.normalized import HISTORY
 from vitrine.plans.serving import FILE_ORDER, ITEM_COLUMNS, serving_items
-from vitrine.queries.inputs import artifacts, catalogue
+from vitrine.queries.inputs import artifacts
 from vitrine.scratch import stage
 
 CANDIDATE_KEYS = ("id", "hash", "docsignature")
@@ -47,7 +47,9 @@ def serving_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_roles_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the roles of the history table in the order in which they first appear."""
-    return distinct_values(HISTORY.build(artifacts(spark, data_dir)), "type", "history_id")
+    history = HISTORY.build(artifacts(spark, data_dir))
+    roles = distinct_values(history, "type", ["history_id"], "position")
+    return roles.withColumnRenamed("history_id", "first_history_id")
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +66,4 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names, sets and file URLs that are frequent enough to skew a load."""
-    return sketches.frequent_values(catalogue(spark, data_dir), HOT_SHARE)
+    return sketches.frequent_values(artifacts(spark, data_dir), HOT_SHARE)

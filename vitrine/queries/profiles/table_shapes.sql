@@ -1,5 +1,6 @@
 -- uses: norm_main_table, norm_item_description, norm_origin, serving_items, fact_artifact
-SELECT 'norm_main_table' AS table_name, count(*) AS row_count, 8 AS column_count FROM norm_main_table
+SELECT 'norm_main_table' AS table_name, count(*) AS row_count, 8 AS column_count
+FROM norm_main_table
 UNION ALL SELECT 'norm_item_description', count(*), 5 FROM norm_item_description
 UNION ALL SELECT 'norm_obj_type', count(*), 4 FROM norm_obj_type
 UNION ALL SELECT 'norm_physical_description', count(*), 4 FROM norm_physical_description

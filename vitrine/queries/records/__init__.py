@@ -37,11 +37,8 @@ def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def freetext_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest the eight labelled lists into one long table; an empty list keeps one null row."""
     lists = catalogue(spark, data_dir).select(*RECORD_ORDER, "id", f"{FREETEXT}.*")
-    named = ", ".join(f"'{name}', {name}" for name in LABELLED_LISTS)
-    stacked = lists.select(
-        *RECORD_ORDER, "id", F.expr(f"stack({len(LABELLED_LISTS)}, {named}) AS (field, entries)")
-    )
-    entries = explode_array(stacked, "entries")
+    stacked = lists.unpivot([*RECORD_ORDER, "id"], list(LABELLED_LISTS), "field", "entries")
+    entries = explode_array(stacked, F.col("entries"))
     return entries.select(*RECORD_ORDER, "id", "field", "position", "element.*")
 
 

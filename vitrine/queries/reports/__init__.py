@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.analytics import reports
 from vitrine.plans import normalized
-from vitrine.plans.screening import screen
+from vitrine.plans.screening import Screening
 from vitrine.queries.inputs import artifacts
 from vitrine.schema import RECORD_ORDER
 
@@ -43,8 +43,9 @@ def largest_image_per_artifact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artifact_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reassemble one row per loaded item, with its notes, names and files as ordered lists."""
-    screening = screen(artifacts(spark, data_dir))
-    return reports.detail_pages({table.name: screening.accepted(table) for table in normalized.TABLES})
+    screening = Screening(artifacts(spark, data_dir))
+    loaded = {table.name: screening.accepted(table) for table in normalized.TABLES}
+    return reports.detail_pages(loaded)
 
 
 def physical_description_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The keyed serving table: its two sides, its items, and the jobs that store and use them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.jobs.incremental import delete_items, store_items
 from vitrine.jobs.refresh import refresh_serving
@@ -36,15 +37,16 @@ def serving_items_positional(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the keyed table from the landed lines, and scan it back."""
     warehouse = new_warehouse(spark)
-    return refresh_serving(landed_artifacts(data_dir, warehouse), warehouse)
+    refresh_serving(landed_artifacts(data_dir, warehouse), warehouse)
+    return warehouse.read(serving.ITEMS)
 
 
 def export_item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the items as JSON documents for a key-value store, and parse the export again."""
     warehouse, items = new_warehouse(spark), serving_items(spark, data_dir)
     export_documents(items, warehouse, ITEM_DOCUMENTS)
-    nulls = " + ".join(f"int(item.{name} IS NULL)" for name in items.columns)
-    return read_documents(warehouse, ITEM_DOCUMENTS, items.schema).selectExpr(
+    nulls = sum(F.isnull(f"item.{name}").cast("int") for name in items.columns)
+    return read_documents(warehouse, ITEM_DOCUMENTS, items.schema).select(
         "item.identifier",
         "item.media_url",
         "document",
@@ -52,7 +54,7 @@ def export_item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "item.description_y",
         "item.width",
         "item.lasttimeupdated",
-        f"{nulls} AS null_count",
+        nulls.alias("null_count"),
     )
 
 
@@ -60,8 +62,8 @@ def delete_items_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the keyed table, withdraw the requested keys, and list the items that are left."""
     warehouse = new_warehouse(spark)
     store_items(catalogue(spark, data_dir), warehouse)
-    remaining = delete_items(read_table(spark, data_dir, "delete_requests"), warehouse)
-    return remaining.select(*serving.ITEM_KEY, "id", "title", "width", "height")
+    delete_items(read_table(spark, data_dir, "delete_requests"), warehouse)
+    return warehouse.read(serving.ITEMS).select(*serving.ITEM_KEY, "id", "title", "width", "height")
 
 
 def lookup_items(spark: SparkSession, data_dir: str) -> DataFrame:

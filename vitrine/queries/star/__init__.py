@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.analytics import sizing
-from vitrine.jobs.refresh import refresh_makers, refresh_star, refresh_star_full_text
+from vitrine.jobs import refresh
 from vitrine.operators.columns import union_labelled
 from vitrine.plans import positional, star
 from vitrine.plans.table import ModelTable
@@ -66,7 +66,8 @@ def publish_text_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.replace(table.name, star.publish(table, table.build(source)))
         return table.name, warehouse.read(table.name).withColumnRenamed(table.row_key, "row_id")
 
-    return union_labelled(dict(run_together(spark, publish, star.LONG_TEXT_DIMENSIONS)), "table_name")
+    published = dict(run_together(spark, publish, star.LONG_TEXT_DIMENSIONS))
+    return union_labelled(published, "table_name")
 
 
 def fact_artifact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,18 +105,27 @@ def fact_missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizing.missing_dimensions(artifacts(spark, data_dir))
 
 
+def unreachable_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per dimension, the rows that no query through the fact can reach."""
+    return sizing.dimension_reach(artifacts(spark, data_dir))
+
+
 def maker_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a dimension of distinct makers with a weighted bridge to the records; list the bridge."""
-    return refresh_makers(artifacts(spark, data_dir), new_warehouse(spark))
+    """Store the distinct makers with a weighted bridge to the records, and list the bridge."""
+    warehouse = new_warehouse(spark)
+    refresh.refresh_makers(artifacts(spark, data_dir), warehouse)
+    return warehouse.read(refresh.BRIDGE_MAKER)
 
 
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the published star schema from the landed lines, and measure each stored table."""
     warehouse = new_warehouse(spark)
-    return refresh_star(landed_artifacts(data_dir, warehouse), warehouse)
+    refresh.refresh_star(landed_artifacts(data_dir, warehouse), warehouse)
+    return refresh.star_report(warehouse)
 
 
 def load_star_full_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the star schema with whole texts from the landed lines, rejecting overlong ones."""
     warehouse = new_warehouse(spark)
-    return refresh_star_full_text(landed_artifacts(data_dir, warehouse), warehouse)
+    refresh.refresh_star_full_text(landed_artifacts(data_dir, warehouse), warehouse)
+    return refresh.full_text_report(warehouse)

@@ -44,7 +44,7 @@ def stream_weekly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all, late and incomplete deliveries per week and unit."""
     warehouse = new_warehouse(spark)
     deliveries.monitor_weekly_quality(_deliveries(spark, data_dir), warehouse).awaitTermination()
-    return deliveries.weekly_quality(warehouse).read()
+    return deliveries.weekly_quality(warehouse)
 
 
 def stream_keyed_puts_and_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

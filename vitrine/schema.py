@@ -1,19 +1,26 @@
 """The declared shape of a catalogue record. Every field, list and list element may be null."""
 
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
-# Records are ordered, and their keys numbered, by the file and line that they came from.
-RECORD_ORDER = ("file_key", "line_no")
+# The paths of a record's main parts.
+FREETEXT = "content.freetext"
+INDEXED = "content.indexedStructured"
+MEDIA = "content.descriptiveNonRepeating.online_media.media"
 
 # The lists of {label, content} under content.freetext; the first four should hold one element.
 SINGLE_VALUED_LISTS = ("identifier", "creditLine", "dataSource", "objectRights")
 LABELLED_LISTS = (*SINGLE_VALUED_LISTS, "notes", "physicalDescription", "name", "setName")
 
-# SQL for the parts of a record.
-FREETEXT = "content.freetext"
-INDEXED = "content.indexedStructured"
-MEDIA = "content.descriptiveNonRepeating.online_media.media"
-FILE_URLS = f"flatten(array_compact({MEDIA}.resources)).url"
+# The text fields of a media element, which is one picture. Its `resources` are the picture's files.
+MEDIA_FIELDS = ("type", "guid", "idsId", "thumbnail", "content")
 
 _TEXT = StringType()
 _INTEGER = LongType()
@@ -26,14 +33,7 @@ def struct_of(**fields: DataType) -> StructType:
 
 _LABELLED = ArrayType(struct_of(label=_TEXT, content=_TEXT))
 _RESOURCE = struct_of(label=_TEXT, url=_TEXT, width=_INTEGER, height=_INTEGER, dimensions=_TEXT)
-_MEDIUM = struct_of(
-    type=_TEXT,
-    guid=_TEXT,
-    idsId=_TEXT,
-    thumbnail=_TEXT,
-    content=_TEXT,
-    resources=ArrayType(_RESOURCE),
-)
+_MEDIUM = struct_of(**dict.fromkeys(MEDIA_FIELDS, _TEXT), resources=ArrayType(_RESOURCE))
 
 RECORD_SCHEMA = struct_of(
     id=_TEXT,
@@ -56,3 +56,11 @@ RECORD_SCHEMA = struct_of(
         ),
     ),
 )
+
+# Where a record came from. Records are ordered, and their keys numbered, by these columns.
+ORIGIN_SCHEMA = struct_of(file_key=_TEXT, line_no=_INTEGER)
+RECORD_ORDER = tuple(ORIGIN_SCHEMA.names)
+
+# When, and in which sending, a record was delivered after the catalogue.
+DELIVERY_SCHEMA = struct_of(received_at=TimestampNTZType(), delivery_id=_INTEGER)
+DELIVERY_ORDER = tuple(DELIVERY_SCHEMA.names)

@@ -1,11 +1,14 @@
 """The Spark session and the few things that the library asks of it."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Good defaults. Results don't depend on them, so the library also runs in a session of your own.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -35,13 +38,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores before costly per-row work, if it has too few splits.
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Repartition a scan before costly per-row work, if it has fewer splits than there are cores.
 
-    A table of any size has more splits than cores, and is left alone.
+    A large table has enough splits already, and is left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def run_together[T, R](
@@ -49,5 +52,13 @@ def run_together[T, R](
 ) -> list[R]:
     """Run an independent Spark action per item, so that one's last tasks overlap with the next."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with each task, so executors need no installed copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

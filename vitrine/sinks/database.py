@@ -1,31 +1,38 @@
 """Tables with enforced constraints in a relational database, reached over JDBC."""
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from vitrine.scratch import scratch_folder
-from vitrine.session import is_local
+from vitrine.session import is_local, run_together
 
 SETTINGS_PREFIX = "spark.vitrine.jdbc."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
 DEFAULT_CONNECTIONS = 8
-ROWS_PER_ROUND_TRIP = 10_000
+ROWS_PER_BATCH = 10_000
 FILL_ATTEMPTS = 3
-SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
+SQL_TYPES = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE PRECISION",
+    "timestamp_ntz": "TIMESTAMP",
+}
 
 
 @dataclass(frozen=True)
-class TableDefinition:
-    """A table and its constraints. The foreign key refers to the primary key of `parent`."""
+class DatabaseTable:
+    """A table's rows and constraints. The foreign key refers to the primary key of `parent`."""
 
     name: str
-    schema: StructType
-    required: Collection[str]
+    rows: DataFrame
+    required: Collection[str] = ()
     primary_key: str | None = None
     foreign_key: str | None = None
     parent: str | None = None
@@ -33,38 +40,41 @@ class TableDefinition:
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a database stores long text, and whether it takes 'a' and 'a ' for the same key."""
+    """How a database stores long text and compares text keys.
+
+    Attributes:
+        text_type: the type of a text column without a length limit.
+        exact_key_type: for a database that takes 'a' and 'a ' for the same key, the type of a
+            derived column that adds an end mark to a text key and bears its constraint.
+    """
 
     text_type: str
-    ignores_trailing_spaces: bool
+    exact_key_type: str | None = None
 
-    def create_table(self, table: TableDefinition) -> str:
+    def create_table(self, table: DatabaseTable) -> str:
         """The statement that creates a table with its constraints."""
-        parts = []
-        for field in table.schema:
-            is_text = field.dataType == StringType()
-            sql_type = self.text_type if is_text else SQL_TYPES[field.dataType.simpleString()]
-            required = " NOT NULL" if field.name in table.required else ""
-            parts.append(f'"{field.name}" {sql_type}{required}')
-        keys = {name: name for name in (table.primary_key, table.foreign_key) if name}
-        for name in keys:
-            if self.ignores_trailing_spaces and table.schema[name].dataType == StringType():
-                # The database derives a copy with an end mark, which makes the spaces count.
-                keys[name] = f"{name}_exact"
-                parts.append(
-                    f'"{keys[name]}" VARCHAR(32672) '
-                    f"""GENERATED ALWAYS AS (CAST("{name}" || '|' AS VARCHAR(32672)))"""
-                )
+        types = SQL_TYPES | {"string": self.text_type}
+        parts = [
+            f'"{name}" {types[data_type]}' + (" NOT NULL" if name in table.required else "")
+            for name, data_type in table.rows.dtypes
+        ]
+        constrained = {name: name for name in (table.primary_key, table.foreign_key) if name}
+        for name in constrained:
+            if self.exact_key_type and table.rows.schema[name].dataType == StringType():
+                constrained[name] = f"{name}_exact"
+                marked = f"""CAST("{name}" || '|' AS {self.exact_key_type})"""
+                parts.append(f'"{name}_exact" {self.exact_key_type} GENERATED ALWAYS AS ({marked})')
         if table.primary_key:
-            parts.append(f'PRIMARY KEY ("{keys[table.primary_key]}")')
+            parts.append(f'PRIMARY KEY ("{constrained[table.primary_key]}")')
         if table.foreign_key:
-            parts.append(f'FOREIGN KEY ("{keys[table.foreign_key]}") REFERENCES "{table.parent}"')
+            column = constrained[table.foreign_key]
+            parts.append(f'FOREIGN KEY ("{column}") REFERENCES "{table.parent}"')
         return f'CREATE TABLE "{table.name}" ({", ".join(parts)})'
 
 
 DIALECTS = {
-    "postgresql": Dialect("TEXT", ignores_trailing_spaces=False),
-    "derby": Dialect("CLOB", ignores_trailing_spaces=True),
+    "postgresql": Dialect("TEXT"),
+    "derby": Dialect("CLOB", exact_key_type="VARCHAR(32672)"),
 }
 
 
@@ -88,55 +98,54 @@ class Database:
         self._dialect = DIALECTS[product]
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
+    def from_session(cls, spark: SparkSession) -> Self:
         """The database that the settings `spark.vitrine.jdbc.*` name.
 
-        They are `url`, `connections`, and JDBC properties such as `user` and `password`. A local
-        session without them gets an embedded scratch database, which only its own process sees.
+        They are `url`, `connections`, and JDBC properties such as `user` and `password`.
         """
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if url := settings.pop("url", None):
-            connections = int(settings.pop("connections", DEFAULT_CONNECTIONS))
-            return cls(spark, url, settings, connections)
+        if "url" not in settings:
+            raise ValueError(f"set {URL_SETTING} to the database's JDBC URL")
+        url, connections = settings.pop("url"), settings.pop("connections", DEFAULT_CONNECTIONS)
+        return cls(spark, url, settings, int(connections))
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Self:
+        """A scratch Derby database for trying things out. Only its own process can see it."""
         if not is_local(spark):
-            raise ValueError(f"set {SETTINGS_PREFIX}url to a database that the executors can reach")
+            raise ValueError(f"set {URL_SETTING} to a database that the executors can reach")
         folder = scratch_folder(spark, "database").removeprefix("file:")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/catalogue;create=true", connections=1)
 
-    def create(self, table: TableDefinition) -> None:
-        """Create an empty table with its constraints."""
-        self._execute(self._dialect.create_table(table))
-
-    def drop(self, table: str) -> None:
-        """Drop a table if it exists. Tables that refer to it must go first."""
-        with self._connection() as connection:
-            tables = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
-            exists = tables.next()
-        if exists:
-            self._execute(f'DROP TABLE "{table}"')
-
-    def fill(self, table: str, rows: DataFrame) -> int:
-        """Insert `rows` into an empty table exactly once, and return their number.
+    def reload(self, generations: Sequence[Sequence[DatabaseTable]]) -> dict[str, int]:
+        """Drop, create and fill tables, and return the rows written to each.
 
-        Each task is one transaction. One whose executor is lost just after its commit runs again,
-        and then doubles rows or trips a key; so the table is counted and, if need be, refilled.
+        A table may refer to tables of earlier generations; those of one generation load together.
         """
-        expected = rows.count()
-        refusal = None
-        for _ in range(FILL_ATTEMPTS):
-            try:
-                self._insert(table, rows)
-            except Py4JJavaError as error:
-                refusal = error
-            if self._number(f'SELECT COUNT(*) FROM "{table}"') == expected:
-                return expected
-            self._execute(f'DELETE FROM "{table}"')
-        raise RuntimeError(f"the database did not take the {expected} rows of {table}") from refusal
+        tables = [table for generation in generations for table in generation]
+        for table in reversed(tables):
+            if self._exists(table.name):
+                self._execute(f'DROP TABLE "{table.name}"')
+        for table in tables:
+            self._execute(self._dialect.create_table(table))
+        written = []
+        for generation in generations:
+            written += run_together(self.spark, self._fill, generation)
+        return {table.name: count for table, count in zip(tables, written, strict=True)}
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Insert rows by column name, with one transaction per task."""
+        writer = rows.coalesce(self._connections).write
+        writer.jdbc(self._url, f'"{table}"', "append", self._options())
+
+    def count(self, table: str) -> int:
+        """The number of rows in a table."""
+        return self._number(f'SELECT COUNT(*) FROM "{table}"')
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """Scan a whole table in parallel, by ranges of the integer column `split_by`."""
@@ -150,12 +159,33 @@ class Database:
             properties=self._options(),
         )
 
-    def _insert(self, table: str, rows: DataFrame) -> None:
-        rows.coalesce(self._connections).write.jdbc(self._url, f'"{table}"', "append", self._options())
+    def _fill(self, table: DatabaseTable) -> int:
+        """Insert the rows into their empty table exactly once, and return their number.
+
+        A task whose executor is lost just after its commit runs again, and then doubles rows or
+        trips a key. So the table is counted and, if need be, emptied and filled again.
+        """
+        expected = table.rows.count()
+        refusal = None
+        for _ in range(FILL_ATTEMPTS):
+            try:
+                self.append(table.name, table.rows)
+            except Py4JJavaError as error:
+                refusal = error
+            if self.count(table.name) == expected:
+                return expected
+            self._execute(f'DELETE FROM "{table.name}"')
+        raise RuntimeError(f"the database did not take the rows of {table.name}") from refusal
 
     def _options(self) -> dict[str, str]:
-        batch = str(ROWS_PER_ROUND_TRIP)
-        return {"batchsize": batch, "fetchsize": batch, "preferTimestampNTZ": "true"} | self._properties
+        batch = str(ROWS_PER_BATCH)
+        defaults = {"batchsize": batch, "fetchsize": batch, "preferTimestampNTZ": "true"}
+        return defaults | self._properties
+
+    def _exists(self, table: str) -> bool:
+        with self._connection() as connection:
+            found = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
+            return found.next()
 
     def _execute(self, sql: str) -> None:
         with self._connection() as connection:
@@ -170,6 +200,7 @@ class Database:
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
+        """A plain connection, for the statements that Spark's JDBC source can't send."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self._properties.items():

@@ -1,7 +1,7 @@
 """Writing of plain files under exact names, on the executors.
 
 A file is written under a draft name and then moved into place. Nobody sees half a file, and a
-retried task just writes the same bytes again.
+retried task just writes the same bytes again. Each function returns once all files are written.
 """
 
 import posixpath
@@ -15,77 +15,82 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vitrine.filesystems import SharedPath, arrow_folder, ship_with_tasks
+from vitrine.filesystems import SharedPath, arrow_folder
 from vitrine.scratch import stage
-from vitrine.session import shuffle_partitions
+from vitrine.session import ship_with_tasks, shuffle_partitions
 
 # Drafts that a stopped run left behind stay in this subfolder, apart from the finished files.
 DRAFTS = ".drafts"
+# Small files are bound by the store's latency, so each task keeps several writes under way.
 WRITES_PER_TASK = 4
 BLOCK_BYTES = 8 * 2**20
-MANIFEST = pa.schema({"file_key": pa.string(), "size_bytes": pa.int64()})
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's `body` to its `file_key`.
-
-    Returns the other columns, with `size_bytes`, once all files are written.
-    """
-    return _run(files, "body", partial(_write_each, _uri(files, folder), "body", None))
+    """Write each row's `body` to its `file_key`; return the other columns and `size_bytes`."""
+    write = partial(_write_bodies, SharedPath(files.sparkSession, folder).uri)
+    return _run(files, write, reported=files.drop("body"))
 
 
 def copy_files(files: DataFrame, source_folder: str, folder: str) -> DataFrame:
-    """Stream each row's `source_key` to its `file_key`, whatever its size.
-
-    Returns the rows, with `size_bytes`, once all files are written.
-    """
-    copy = partial(_write_each, _uri(files, folder), "_origin", _uri(files, source_folder))
-    shared_out = files.repartition(shuffle_partitions(files.sparkSession), "file_key")
-    return _run(shared_out.selectExpr("*", "source_key AS _origin"), "_origin", copy)
+    """Stream each row's `source_key` to its `file_key`; return the rows with `size_bytes`."""
+    spark = files.sparkSession
+    copy = partial(_copy, SharedPath(spark, source_folder).uri, SharedPath(spark, folder).uri)
+    return _run(files.repartition(shuffle_partitions(spark), "file_key"), copy, reported=files)
 
 
 def write_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write each `file_key`'s lines in `line_no` order, each followed by a line feed.
 
-    Lines stream from a sort that can spill, so no file is held in memory. Returns the manifest.
+    A file has one writer, but its lines stream from a sort that can spill, so it is never held in
+    memory. Returns the manifest.
     """
-    encoded = lines.selectExpr("file_key", "line_no", r"binary(concat(line, '\n')) AS line")
-    in_order = encoded.repartition("file_key").sortWithinPartitions("file_key", "line_no")
-    return _run(in_order.drop("line_no"), "line", partial(_write_runs, _uri(lines, folder)))
+    write = partial(_write_sorted_lines, SharedPath(lines.sparkSession, folder).uri)
+    in_order = lines.repartition("file_key").sortWithinPartitions("file_key", "line_no")
+    encoded = F.concat("line", F.lit("\n")).cast("binary").alias("line")
+    return _run(in_order.select("file_key", encoded), write, reported=lines.select("file_key"))
 
 
-def _uri(df: DataFrame, folder: str) -> str:
-    return SharedPath(df.sparkSession, folder).uri
+def _run(files: DataFrame, write: Callable[[Batches], Batches], reported: DataFrame) -> DataFrame:
+    """Write now, and stage the report so that reading it doesn't write again."""
+    return stage(files.mapInArrow(write, reported.schema.toNullable().add("size_bytes", "long")))
 
 
-def _run(files: DataFrame, content: str, write: Callable[[Batches], Batches]) -> DataFrame:
-    schema = files.drop(content).selectExpr("*", "0L AS size_bytes").schema
-    return stage(files.mapInArrow(write, schema.toNullable()))
+def _write_bodies(root: str, batches: Batches) -> Batches:
+    folder = _open_for_writing(root)
 
+    def write(key: pa.Scalar, body: pa.Scalar) -> int:
+        return _publish(folder, key.as_py(), [body.as_py()])
+
+    with ThreadPoolExecutor(WRITES_PER_TASK) as pool:
+        for batch in batches:
+            sizes = pa.array(pool.map(write, batch["file_key"], batch["body"]), pa.int64())
+            yield batch.drop_columns("body").append_column("size_bytes", sizes)
 
-def _write_each(root: str, content: str, source_root: str | None, batches: Batches) -> Batches:
-    folder = _open_for_writing(root)
-    source = source_root and arrow_folder(source_root)
 
-    def write(key: pa.Scalar, value: pa.Scalar) -> int:
-        blocks = _read_blocks(source, value.as_py()) if source else [value.as_py()]
-        return _publish(folder, key.as_py(), blocks)
+def _copy(source_root: str, root: str, batches: Batches) -> Batches:
+    source, folder = arrow_folder(source_root), _open_for_writing(root)
+
+    def copy(file: dict[str, str]) -> int:
+        with source.open_input_stream(file["source_key"], compression=None) as stream:
+            return _publish(folder, file["file_key"], iter(partial(stream.read, BLOCK_BYTES), b""))
 
     with ThreadPoolExecutor(WRITES_PER_TASK) as pool:
         for batch in batches:
-            sizes = pa.array(pool.map(write, batch["file_key"], batch[content]), pa.int64())
-            yield batch.drop_columns(content).append_column("size_bytes", sizes)
+            sizes = pa.array(pool.map(copy, batch.to_pylist()), pa.int64())
+            yield batch.append_column("size_bytes", sizes)
 
 
-def _write_runs(root: str, batches: Batches) -> Batches:
+def _write_sorted_lines(root: str, batches: Batches) -> Batches:
     folder = _open_for_writing(root)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for key, run in groupby(rows, itemgetter(0)):
-        size = _publish(folder, key, map(itemgetter(1), run))
-        yield pa.record_batch([[key], [size]], MANIFEST)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for key, file_rows in groupby(rows, itemgetter("file_key")):
+        size = _publish(folder, key, (row["line"] for row in file_rows))
+        yield pa.record_batch({"file_key": [key], "size_bytes": [size]})
 
 
 def _open_for_writing(root: str) -> fs.FileSystem:
@@ -94,12 +99,8 @@ def _open_for_writing(root: str) -> fs.FileSystem:
     return folder
 
 
-def _read_blocks(folder: fs.FileSystem, key: str) -> Iterator[bytes]:
-    with folder.open_input_stream(key, compression=None) as stream:
-        yield from iter(partial(stream.read, BLOCK_BYTES), b"")
-
-
 def _publish(folder: fs.FileSystem, key: str, blocks: Iterable[bytes]) -> int:
+    """Write one file and return its size."""
     if {"", ".", ".."} & set(key.split("/")):
         raise ValueError(f"{key!r} does not name a file inside the folder")
     draft = f"{DRAFTS}/{uuid4().hex}"

@@ -4,8 +4,8 @@ Spark's overwrite mode deletes a table before it writes the new one, so a stop i
 it. Here every write goes to a new subfolder of ordinary files, which counts only once its marker
 file exists:
 
-    <root>/<table>/00000001-full-<id>/    the whole table
-    <root>/<table>/00000002-more-<id>/    rows appended to it
+    <root>/<table>/00000001-full-<id>/            the whole table
+    <root>/<table>/00000002-more-<id>[-<batch>]/  rows appended to it
 
 Nothing is deleted; `superseded` names the subfolders that a retention policy may remove. A table
 takes one writer at a time.
@@ -14,7 +14,7 @@ takes one writer at a time.
 import json
 import posixpath
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +24,27 @@ from vitrine.filesystems import SharedPath
 from vitrine.operators.columns import conform_to_schema
 
 MARKER = "_layout.json"
+_FULL, _MORE = "full", "more"
 
 
 class _Write(NamedTuple):
+    """A finished write, as its subfolder's name describes it."""
+
     number: int
-    is_full: bool
-    batch: str
     folder: str
+    kind: str
+    batch: int | None
+
+    @classmethod
+    def from_marker(cls, marker: str) -> Self:
+        folder = posixpath.dirname(marker)
+        number, kind, _, *batch = posixpath.basename(folder).split("-")
+        return cls(int(number), folder, kind, int(batch[0]) if batch else None)
 
 
 class _Layout(NamedTuple):
+    """What a marker file says about its subfolder's files."""
+
     schema: StructType
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
@@ -46,6 +57,10 @@ class Warehouse:
         self.spark = spark
         self.root = SharedPath(spark, root).uri
 
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+        return sorted({write.folder.split("/")[-2] for write in self._writes("*")})
+
     def exists(self, table: str) -> bool:
         """Tell whether any write to the table has finished."""
         return bool(self._writes(table))
@@ -58,10 +73,15 @@ class Warehouse:
         layout = self._layout(folders[0])
         return self.spark.read.load(folders, layout.file_format, layout.schema)
 
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to `spark.sql` under its name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table)
+
     def create(self, table: str, schema: StructType, *, reset: bool = False) -> None:
         """Create an empty typed table. An existing one is kept, unless `reset` is set."""
         if reset or not self.exists(table):
-            self._finish(self._next_folder(table, self._writes(table), "full"), _Layout(schema))
+            self._finish(self._next_folder(table, _FULL), _Layout(schema))
 
     def replace(
         self,
@@ -72,7 +92,7 @@ class Warehouse:
         partition_by: Sequence[str] = (),
     ) -> None:
         """Replace the table's rows and schema. `df` may itself read the table."""
-        folder = self._next_folder(table, self._writes(table), "full")
+        folder = self._next_folder(table, _FULL)
         df.write.save(folder, file_format, partitionBy=list(partition_by) or None)
         self._finish(folder, _Layout(df.schema, file_format, partition_by))
 
@@ -86,40 +106,32 @@ class Warehouse:
         layout = self._layout(writes[-1].folder) if writes else _Layout(df.schema.toNullable())
         if layout.partition_by:
             raise ValueError(f"the partitioned table {table} can only be replaced")
-        label = "" if batch is None else str(batch)
-        folder = next((write.folder for write in writes if label and write.batch == label), None)
-        if folder is None:
-            folder = self._next_folder(table, writes, "more" if writes else "full", label)
+        folder = {write.batch: write.folder for write in writes}.get(batch)
+        if batch is None or folder is None:
+            folder = self._next_folder(table, _MORE if writes else _FULL, batch)
             conform_to_schema(df, layout.schema).write.save(folder, layout.file_format)
             self._finish(folder, layout)
         return self.spark.read.load(folder, layout.file_format, layout.schema)
 
     def folders(self, table: str) -> list[str]:
         """The subfolders that make up the table: its last full write and the appends since."""
-        return self._split(table)[1]
+        writes = self._writes(table)
+        return [write.folder for write in writes[_last_full(writes) :]]
 
     def superseded(self, table: str) -> list[str]:
         """The finished subfolders that a later full write has replaced."""
-        return self._split(table)[0]
-
-    def _split(self, table: str) -> tuple[list[str], list[str]]:
         writes = self._writes(table)
-        current = max((place for place, write in enumerate(writes) if write.is_full), default=0)
-        folders = [write.folder for write in writes]
-        return folders[:current], folders[current:]
+        return [write.folder for write in writes[: _last_full(writes)]]
 
     def _writes(self, table: str) -> list[_Write]:
-        writes = []
-        for marker in SharedPath(self.spark, f"{self.root}/{table}/*/{MARKER}").matches():
-            folder = posixpath.dirname(marker)
-            number, kind, _, *batch = posixpath.basename(folder).split("-", 3)
-            writes.append(_Write(int(number), kind == "full", "".join(batch), folder))
-        return sorted(writes)
-
-    def _next_folder(self, table: str, writes: list[_Write], kind: str, batch: str = "") -> str:
-        number = writes[-1].number + 1 if writes else 1
-        name = "-".join(filter(None, [f"{number:08d}", kind, uuid4().hex[:12], batch]))
-        return f"{self.root}/{table}/{name}"
+        markers = SharedPath(self.spark, f"{self.root}/{table}/*/{MARKER}").matches()
+        return sorted(map(_Write.from_marker, markers))
+
+    def _next_folder(self, table: str, kind: str, batch: int | None = None) -> str:
+        """A new name each time, so that what a stopped write left behind is never in the way."""
+        number = max((write.number for write in self._writes(table)), default=0) + 1
+        folder = f"{self.root}/{table}/{number:08d}-{kind}-{uuid4().hex[:12]}"
+        return folder if batch is None else f"{folder}-{batch}"
 
     def _finish(self, folder: str, layout: _Layout) -> None:
         marker = layout._asdict() | {"schema": layout.schema.toNullable().jsonValue()}
@@ -128,3 +140,7 @@ class Warehouse:
     def _layout(self, folder: str) -> _Layout:
         marker = json.loads(SharedPath(self.spark, f"{folder}/{MARKER}").read_text())
         return _Layout(**marker | {"schema": StructType.fromJson(marker["schema"])})
+
+
+def _last_full(writes: list[_Write]) -> int:
+    return max((place for place, write in enumerate(writes) if write.kind == _FULL), default=0)

@@ -11,12 +11,13 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from vitrine.filesystems import SharedPath, arrow_folder, ship_with_tasks
+from vitrine.filesystems import SharedPath, arrow_folder
 from vitrine.operators.columns import union_all
 from vitrine.scratch import stage
-from vitrine.session import shuffle_partitions
+from vitrine.session import ship_with_tasks, shuffle_partitions
 
 SPLIT_BYTES = 64 * 2**20
 BLOCK_BYTES = 2**20
@@ -29,24 +30,25 @@ def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
 
     The tree is walked level by level, and each level's subfolders are shared among the tasks.
     """
-    list_entries = partial(_list_entries, SharedPath(spark, folder).uri, prefix)
-    pending = spark.range(0, 1, numPartitions=1).selectExpr("'' AS file_key")
-    levels = []
-    while True:
-        entries = stage(pending.mapInArrow(list_entries, "file_key string, size_bytes bigint"))
-        levels.append(entries.where("size_bytes IS NOT NULL"))
-        subfolders = entries.where("size_bytes IS NULL")
-        if not (count := subfolders.count()):
-            return union_all(levels)
-        pending = subfolders.repartition(min(count, shuffle_partitions(spark)), "file_key")
+    root = SharedPath(spark, folder)
+    entries = spark.sql("SELECT '' AS file_key, bigint(NULL) AS size_bytes")
+    levels = [entries]
+    subfolders = int(root.exists())
+    while subfolders:
+        tasks = min(subfolders, shuffle_partitions(spark))
+        pending = entries.where("size_bytes IS NULL").repartition(tasks, "file_key")
+        entries = stage(pending.mapInArrow(partial(_list, root.uri, prefix), entries.schema))
+        subfolders = entries.where("size_bytes IS NULL").count()
+        levels.append(entries)
+    return union_all(levels).where("size_bytes IS NOT NULL")
 
 
 def digest_files(manifest: DataFrame, folder: str) -> DataFrame:
     """Read every file and add its measured `size_bytes` and `md5` to the manifest's columns."""
     spark = manifest.sparkSession
     files = manifest.drop("size_bytes").repartition(shuffle_partitions(spark), "file_key")
-    schema = files.selectExpr("*", "0L AS size_bytes", "'' AS md5").schema
-    return files.mapInArrow(partial(_digest, SharedPath(spark, folder).uri), schema.toNullable())
+    schema = files.schema.toNullable().add("size_bytes", "long").add("md5", "string")
+    return files.mapInArrow(partial(_digest, SharedPath(spark, folder).uri), schema)
 
 
 def read_lines(manifest: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -57,66 +59,60 @@ def read_lines(manifest: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES)
     """
     spark = manifest.sparkSession
     root, tasks = SharedPath(spark, folder).uri, shuffle_partitions(spark)
-    splits = manifest.selectExpr(
-        "file_key",
-        "size_bytes",
-        f"explode(if(size_bytes > 0, sequence(0, size_bytes - 1, {split_bytes}), NULL)) AS start",
-    )
-    first_splits = splits.where("start = 0").selectExpr("file_key", "start", "1L AS first_line")
+    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes))
+    splits = manifest.where("size_bytes > 0").select("file_key", F.explode(starts).alias("start"))
+
+    count_before = partial(_count_previous_split, root, split_bytes)
+    lines_before = F.sum("lines").over(Window.partitionBy("file_key").orderBy("start"))
     later_splits = (
         splits.where("start > 0")
-        .select("file_key", "start")
         .repartition(tasks, "file_key", "start")
-        .mapInArrow(
-            partial(_count_previous_lines, root, split_bytes),
-            "file_key string, start bigint, previous_lines bigint",
-        )
-        .selectExpr(
-            "file_key",
-            "start",
-            "1 + sum(previous_lines) OVER (PARTITION BY file_key ORDER BY start) AS first_line",
-        )
+        .mapInArrow(count_before, "file_key string, start bigint, lines bigint")
+        .select("file_key", "start", lines_before.alias("lines_before"))
     )
+    first_splits = splits.where("start = 0").withColumn("lines_before", F.lit(0))
+
+    read = partial(_read_splits, root, split_bytes)
     return (
         first_splits.unionByName(later_splits)
         .repartition(tasks, "file_key", "start")
-        .mapInArrow(
-            partial(_read_splits, root, split_bytes), "file_key string, line_no bigint, line binary"
-        )
-        .selectExpr("file_key", "line_no", "string(line) AS line")
+        .mapInArrow(read, "file_key string, line_no bigint, line binary")
+        .withColumn("line", F.col("line").cast("string"))
     )
 
 
 def describe_text(objects: DataFrame) -> DataFrame:
     """Decode each object's whole `body` as UTF-8 and tell what a line reader would meet.
 
-    Adds `valid_utf8`, `char_count` (null unless valid), `ends_with_newline` and `line_count`.
+    Replaces the body by `valid_utf8`, `char_count` (null unless valid), `ends_with_newline` and
+    `line_count`.
     """
-    line_feeds = r"octet_length(body) - octet_length(replace(string(body), '\n'))"
-    return objects.selectExpr(
-        "*", "is_valid_utf8(string(body)) AS valid_utf8", "endswith(body, X'0A') AS closed"
-    ).selectExpr(
-        "* EXCEPT (body, closed)",
-        "if(valid_utf8, bigint(char_length(string(body))), NULL) AS char_count",
-        "closed AS ends_with_newline",
-        f"bigint({line_feeds}) + if(closed OR body = X'', 0, 1) AS line_count",
-    )
+    text, size = F.col("body").cast("string"), F.octet_length("body")
+    is_valid, is_closed = F.is_valid_utf8(text), text.endswith("\n")
+    line_feeds = size - F.octet_length(F.replace(text, F.lit("\n")))
+    open_last_line = (size > 0) & ~is_closed
+    measures = {
+        "valid_utf8": is_valid,
+        "char_count": F.when(is_valid, F.char_length(text).cast("bigint")),
+        "ends_with_newline": is_closed,
+        "line_count": line_feeds + open_last_line.cast("bigint"),
+    }
+    return objects.withColumns(measures).drop("body")
+
+
+def _list(root: str, prefix: str, batches: Batches) -> Batches:
+    """The files and subfolders of each folder that can match the prefix; a folder has no size."""
+
+    def can_match(entry: fs.FileInfo) -> bool:
+        leads_there = not entry.is_file and prefix.startswith(f"{entry.path}/")
+        return leads_there or entry.path.startswith(prefix)
 
-
-def _list_entries(root: str, prefix: str, batches: Batches) -> Batches:
-    """The files and subfolders of each folder; a subfolder has no size."""
     folder = arrow_folder(root)
     for batch in batches:
         for key in batch["file_key"].to_pylist():
-            entries = [
-                entry
-                for entry in folder.get_file_info(fs.FileSelector(key, allow_not_found=True))
-                if entry.path.startswith(prefix)
-                or (not entry.is_file and prefix.startswith(f"{entry.path}/"))
-            ]
-            if entries:
-                sizes = pa.array([entry.size for entry in entries], pa.int64())
+            if entries := list(filter(can_match, folder.get_file_info(fs.FileSelector(key)))):
                 keys = [entry.path for entry in entries]
+                sizes = pa.array([entry.size for entry in entries], pa.int64())
                 yield pa.record_batch({"file_key": keys, "size_bytes": sizes})
 
 
@@ -132,37 +128,41 @@ def _digest(root: str, batches: Batches) -> Batches:
         yield measured.append_column("md5", pa.array(digests, pa.string()))
 
 
-def _count_previous_lines(root: str, split_bytes: int, batches: Batches) -> Batches:
+def _count_previous_split(root: str, split_bytes: int, batches: Batches) -> Batches:
     folder = arrow_folder(root)
     for batch in batches:
         counts = [
             len(_lines_from(folder, split["file_key"], split["start"] - split_bytes, split_bytes))
             for split in batch.to_pylist()
         ]
-        yield batch.append_column("previous_lines", pa.array(counts, pa.int64()))
+        yield batch.append_column("lines", pa.array(counts, pa.int64()))
 
 
 def _read_splits(root: str, split_bytes: int, batches: Batches) -> Batches:
     folder = arrow_folder(root)
     for batch in batches:
-        for key, start, first in zip(*batch.to_pydict().values(), strict=True):
-            if lines := _lines_from(folder, key, start, split_bytes):
-                numbers = range(first, first + len(lines))
-                yield pa.record_batch(
-                    {"file_key": [key] * len(lines), "line_no": numbers, "line": lines}
-                )
+        for split in batch.to_pylist():
+            if lines := _lines_from(folder, split["file_key"], split["start"], split_bytes):
+                first = split["lines_before"] + 1
+                keys, numbers = [split["file_key"]] * len(lines), range(first, first + len(lines))
+                yield pa.record_batch({"file_key": keys, "line_no": numbers, "line": lines})
 
 
 def _lines_from(folder: fs.FileSystem, key: str, start: int, length: int) -> list[bytes]:
     """The whole lines that begin in a range of bytes."""
     with folder.open_input_file(key) as file:
-        file.seek(max(start - 1, 0))
-        text = file.read(length + 1).partition(b"\n")[2] if start else file.read(length)
+        if start:
+            # The line that is under way at the start belongs to an earlier range.
+            file.seek(start - 1)
+            _, _, text = file.read(length + 1).partition(b"\n")
+        else:
+            text = file.read(length)
         if not text:
             return []
         parts = [text]
         while not parts[-1].endswith(b"\n") and (block := file.read(BLOCK_BYTES)):
-            parts.append(b"".join(block.partition(b"\n")[:2]))
+            rest_of_line, line_feed, _ = block.partition(b"\n")
+            parts.append(rest_of_line + line_feed)
     return b"".join(parts).removesuffix(b"\n").split(b"\n")
 
 

@@ -1,7 +1,7 @@
 """Discovery of the structure of JSON Lines, for noticing new fields and conflicting types."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import Any
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.filesystems import ship_with_tasks
+from vitrine.session import ship_with_tasks
 
 KINDS = {
     dict: "object",
@@ -19,6 +19,7 @@ KINDS = {
     bool: "boolean",
     type(None): "null",
 }
+_TOTALS = "file_key string, path string, kind string, values bigint, lines bigint"
 
 
 def discover_shape(lines: DataFrame) -> DataFrame:
@@ -28,9 +29,7 @@ def discover_shape(lines: DataFrame) -> DataFrame:
     conflicting kinds and count nothing. Each task totals its lines per file, so that totals are
     shuffled in place of the hundred or so values of every line.
     """
-    per_file = lines.select("file_key", "line").mapInArrow(
-        _count_paths, "file_key string, path string, kind string, values bigint, lines bigint"
-    )
+    per_file = lines.select("file_key", F.col("line").cast("binary")).mapInArrow(_total, _TOTALS)
     return per_file.groupBy("path", "kind").agg(
         F.sum("values").alias("value_count"),
         F.sum("lines").alias("line_count"),
@@ -38,37 +37,41 @@ def discover_shape(lines: DataFrame) -> DataFrame:
     )
 
 
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values, lines = Counter(), Counter()
-        for file_key, line in zip(*batch.to_pydict().values(), strict=True):
-            found = [(file_key, path, kind) for path, kind in _walk(_as_object(line))]
-            values.update(found)
-            lines.update(set(found))
-        if values:
-            file_keys, paths, kinds = zip(*values, strict=True)
-            yield pa.record_batch(
-                {
-                    "file_key": file_keys,
-                    "path": [path.encode(errors="replace").decode() for path in paths],
-                    "kind": kinds,
-                    "values": list(values.values()),
-                    "lines": [lines[place] for place in values],
-                }
-            )
+        values, lines = defaultdict(Counter), defaultdict(Counter)
+        for row in batch.to_pylist():
+            found = list(_walk(_as_object(row["line"])))
+            values[row["file_key"]].update(found)
+            lines[row["file_key"]].update(set(found))
+        totals = [
+            {
+                "file_key": file_key,
+                # JSON can spell a lone surrogate, which UTF-8 can't hold.
+                "path": path.encode(errors="replace").decode(),
+                "kind": kind,
+                "values": count,
+                "lines": lines[file_key][path, kind],
+            }
+            for file_key, counts in values.items()
+            for (path, kind), count in counts.items()
+        ]
+        if totals:
+            yield pa.RecordBatch.from_pylist(totals)
 
 
-def _as_object(line: str) -> dict[str, Any]:
+def _as_object(line: bytes) -> dict[str, Any]:
     """The line's object; an empty one if the line is anything else."""
     try:
         # `int` refuses NaN and Infinity, which aren't standard JSON.
-        value = json.loads(line, parse_int=float, parse_constant=int)
+        value = json.loads(line.decode(), parse_int=float, parse_constant=int)
     except (ValueError, RecursionError):
         return {}
     return value if isinstance(value, dict) else {}
 
 
 def _walk(record: dict[str, Any]) -> Iterator[tuple[str, str]]:
+    """The path and kind of every value inside an object."""
     pending = list(record.items())
     while pending:
         path, value = pending.pop()

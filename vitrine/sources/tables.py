@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampNTZType
 
-from vitrine.schema import RECORD_SCHEMA, struct_of
+from vitrine.schema import DELIVERY_SCHEMA, ORIGIN_SCHEMA, RECORD_SCHEMA, struct_of
 
-_ORIGIN = struct_of(file_key=StringType(), line_no=LongType())
-_DELIVERY = struct_of(delivery_id=LongType(), received_at=TimestampNTZType())
+_OBJECT = struct_of(object_key=StringType(), last_modified=TimestampNTZType(), body=BinaryType())
 _REQUEST = struct_of(
     request_id=LongType(),
     requested_at=TimestampNTZType(),
@@ -14,12 +13,10 @@ _REQUEST = struct_of(
     media_url=StringType(),
 )
 INPUT_SCHEMAS = {
-    "source_objects": struct_of(
-        object_key=StringType(), last_modified=TimestampNTZType(), body=BinaryType()
-    ),
-    "landed_lines": StructType([*_ORIGIN, *struct_of(line=StringType())]),
-    "catalog_records": StructType([*_ORIGIN, *RECORD_SCHEMA]),
-    "record_deliveries": StructType([*_DELIVERY, *RECORD_SCHEMA]),
+    "source_objects": _OBJECT,
+    "landed_lines": StructType([*ORIGIN_SCHEMA, *struct_of(line=StringType())]),
+    "catalog_records": StructType([*ORIGIN_SCHEMA, *RECORD_SCHEMA]),
+    "record_deliveries": StructType([*DELIVERY_SCHEMA, *RECORD_SCHEMA]),
     "delete_requests": _REQUEST,
     "lookup_requests": _REQUEST,
 }

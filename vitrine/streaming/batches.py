@@ -1,9 +1,9 @@
-"""What the streaming jobs share: restartable micro-batches, and keyed tables that they upsert into."""
+"""What the streaming jobs share: restartable micro-batches, and the tables that they feed."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.dedupe import keep_last
@@ -26,7 +26,6 @@ def start_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(scratch_scope()(store))
-        .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/progress/{job}")
         .trigger(**trigger)
         .start()
@@ -45,7 +44,7 @@ class KeyedTable:
     warehouse: Warehouse
     name: str
     key: Sequence[str]
-    version: Sequence[str]
+    version: Sequence[Column | str]
     max_appends: int = 32
 
     def upsert(self, rows: DataFrame, batch: int) -> None:

@@ -1,34 +1,34 @@
 """Tables kept current from the stream of delivered records.
 
-A delivery may come again, and any time late. So these jobs set no watermark and drop nothing;
-each result is the same for every arrival order and batch size.
+A delivery may come again, and any time late, so no watermark could ever release Spark's own
+state. These jobs keep none: what they must remember is in their stored tables, and executor memory
+doesn't grow with the stream's age. Each result is the same for every arrival order and batch size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitrine.functions.conditions import all_present
 from vitrine.functions.times import timestamp_to_epoch, week_start
 from vitrine.operators.columns import union_all
 from vitrine.plans.artifacts import to_artifacts
-from vitrine.plans.normalized import MAIN_TABLE, MEDIA_RESOURCE
+from vitrine.plans.normalized import HEADER, MEDIA_RESOURCE
 from vitrine.plans.serving import ITEM_COLUMNS, ITEM_KEY, standalone_items
-from vitrine.plans.versions import DELIVERY_ORDER
+from vitrine.schema import DELIVERY_ORDER
 from vitrine.scratch import stage
-from vitrine.session import shuffle_partitions
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.streaming.batches import KeyedTable, start_batches
 
 MEDIA_FILES = "delivered_media_files"
 MEDIA_FILE_KEY = ("delivery_id", "media_position", "resource_position")
+DELIVERY_LOG = "delivery_log"
+BATCH_QUALITY = "delivery_quality_by_batch"
 LATE_AFTER_SECONDS = 7 * 24 * 60 * 60
 
 
-def latest_records(warehouse: Warehouse) -> KeyedTable:
-    """The newest delivered version of each id, as a whole record."""
-    return KeyedTable(warehouse, "latest_records", ["id"], ["lastTimeUpdated", *DELIVERY_ORDER])
-
-
 def maintain_latest_records(
     deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -36,88 +36,107 @@ def maintain_latest_records(
     return latest_records(warehouse).follow(deliveries.where("id IS NOT NULL"), interval)
 
 
+def latest_records(warehouse: Warehouse) -> KeyedTable:
+    """The newest delivered version of each id, as a whole record."""
+    return KeyedTable(warehouse, "record_changes", ["id"], ["lastTimeUpdated", *DELIVERY_ORDER])
+
+
 def append_media_files(
     deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each delivery's complete image files, once, to `delivered_media_files`.
-
-    The table itself is the memory of what came before. A batch reads only its key columns,
-    and only the row groups that overlap the batch's ids.
-    """
+    """Append each delivery's complete image files, once, to `delivered_media_files`."""
     files = MEDIA_RESOURCE.build_without_keys(
         to_artifacts(deliveries),
         "id",
         "delivery_id",
-        "element.parent_position AS media_position",
-        "element.child_position AS resource_position",
+        F.col("element.parent_position").alias("media_position"),
+        F.col("element.child_position").alias("resource_position"),
     )
     warehouse.create(MEDIA_FILES, files.schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        arrived = stage(batch.distinct())
-        lowest, highest = arrived.selectExpr("min(delivery_id)", "max(delivery_id)").first()
-        nearby = warehouse.read(MEDIA_FILES).where(F.col("delivery_id").between(lowest, highest))
-        unseen = arrived.join(nearby, list(MEDIA_FILE_KEY), "left_anti")
-        warehouse.append(MEDIA_FILES, unseen, batch=number)
+        _append_unseen(batch, number, warehouse, MEDIA_FILES, MEDIA_FILE_KEY)
 
     return start_batches(files, warehouse, MEDIA_FILES, store, interval)
 
 
-def weekly_quality(warehouse: Warehouse) -> KeyedTable:
-    """Delivery counts per week and unit. Counts only grow, so the greatest is the current one."""
-    return KeyedTable(warehouse, "weekly_quality", ["week_start", "unitcode"], ["delivery_count"])
-
-
 def monitor_weekly_quality(
     deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Count all, late and incomplete deliveries into `weekly_quality`, each delivery once.
+    """Enter each delivery once in `delivery_log`, and count it towards `weekly_quality`.
 
     A delivery is late if it came over a week after its edit, and incomplete if its header has a
-    null. The ids seen so far live in Spark's state store.
+    null.
     """
-    deadline = timestamp_to_epoch("received_at") - LATE_AFTER_SECONDS
-    has_null = " OR ".join(f"{name} IS NULL" for name in MAIN_TABLE.required)
-    flags = deliveries.select(
+    received = F.col("received_at")
+    is_late = F.col("lastTimeUpdated") < timestamp_to_epoch(received) - LATE_AFTER_SECONDS
+    entries = deliveries.select(
         "delivery_id",
-        week_start("received_at").alias("week_start"),
+        week_start(received).alias("week_start"),
         F.col("unitCode").alias("unitcode"),
-        (F.col("lastTimeUpdated") < deadline).alias("late"),
-        F.expr(has_null).alias("incomplete"),
-        (F.spark_partition_id() % shuffle_partitions(warehouse.spark)).alias("lane"),
-    )
-    # Streaming deduplication has no partial step, so a flood of copies is first thinned in lanes.
-    once = flags.dropDuplicates(["delivery_id", "lane"]).dropDuplicates(["delivery_id"])
-    counts = once.groupBy("week_start", "unitcode").agg(
-        F.count("*").alias("delivery_count"),
-        F.count_if("late").alias("late_count"),
-        F.count_if("incomplete").alias("incomplete_count"),
+        is_late.alias("late"),
+        (~all_present(HEADER)).alias("incomplete"),
     )
-    return weekly_quality(warehouse).follow(counts, interval)
-
+    warehouse.create(DELIVERY_LOG, entries.schema)
+    warehouse.create(BATCH_QUALITY, _count_quality(entries).schema)
 
-def item_changes(warehouse: Warehouse) -> KeyedTable:
-    """The last put or delete of each item key in event time; at one instant the delete wins.
+    def store(batch: DataFrame, number: int) -> None:
+        unseen = _append_unseen(batch, number, warehouse, DELIVERY_LOG, ["delivery_id"])
+        warehouse.append(BATCH_QUALITY, _count_quality(unseen), batch=number)
 
-    Deletes stay stored, so that an older put that arrives late can't bring its item back.
-    """
-    version = ["received_at", "deleted", "delivery_id", "-position"]
-    return KeyedTable(warehouse, "item_changes", ITEM_KEY, version)
+    return start_batches(entries, warehouse, DELIVERY_LOG, store, interval)
 
 
-def live_items(warehouse: Warehouse) -> DataFrame:
-    """The items whose last change is a put, with its `received_at` and `delivery_id`."""
-    changes = item_changes(warehouse).read()
-    return changes.where("NOT deleted").select(*ITEM_COLUMNS, *DELIVERY_ORDER)
+def weekly_quality(warehouse: Warehouse) -> DataFrame:
+    """All, late and incomplete deliveries so far, per `week_start` and `unitcode`."""
+    counts = ("delivery_count", "late_count", "incomplete_count")
+    weeks = warehouse.read(BATCH_QUALITY).groupBy("week_start", "unitcode")
+    return weeks.agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def apply_puts_and_deletes(
     deliveries: DataFrame, requests: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Put the items of delivered records into `item_changes`, and delete the requested keys."""
+    """Put the items of delivered records into `live_items`, and delete the requested keys."""
     puts = standalone_items(to_artifacts(deliveries), *DELIVERY_ORDER)
     deletes = requests.dropna(subset=ITEM_KEY).selectExpr(
         *ITEM_KEY, "requested_at AS received_at", "true AS deleted"
     )
     changes = union_all([puts.withColumn("deleted", F.lit(False)), deletes])
-    return item_changes(warehouse).follow(changes, interval)
+    return _item_changes(warehouse).follow(changes, interval)
+
+
+def live_items(warehouse: Warehouse) -> DataFrame:
+    """The items whose last change is a put, with its `received_at` and `delivery_id`."""
+    changes = _item_changes(warehouse).read()
+    return changes.where("NOT deleted").select(*ITEM_COLUMNS, *DELIVERY_ORDER)
+
+
+def _item_changes(warehouse: Warehouse) -> KeyedTable:
+    """The last put or delete of each item key in event time; at one instant the delete wins.
+
+    Deletes stay stored, so that an older put that arrives late can't bring its item back.
+    """
+    version = ["received_at", "deleted", "delivery_id", -F.col("file_position")]
+    return KeyedTable(warehouse, "item_changes", ITEM_KEY, version)
+
+
+def _append_unseen(
+    batch: DataFrame, number: int, warehouse: Warehouse, table: str, key: Sequence[str]
+) -> DataFrame:
+    """Append one copy of each row whose `key` the table lacks, and return those rows.
+
+    Of the table, only the key columns are read, and only where they overlap the batch's ids.
+    """
+    arrived = stage(batch.distinct())
+    lowest, highest = arrived.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    nearby = warehouse.read(table).where(F.col("delivery_id").between(lowest, highest))
+    return warehouse.append(table, arrived.join(nearby, list(key), "left_anti"), batch=number)
+
+
+def _count_quality(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("week_start", "unitcode").agg(
+        F.count("*").alias("delivery_count"),
+        F.count_if("late").alias("late_count"),
+        F.count_if("incomplete").alias("incomplete_count"),
+    )

@@ -2,29 +2,29 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from vitrine.schema import RECORD_ORDER, RECORD_SCHEMA
-from vitrine.session import run_together, spread
+from vitrine.schema import ORIGIN_SCHEMA, RECORD_SCHEMA, struct_of
+from vitrine.session import use_all_cores
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.sources.json_lines import parse_lines, shard_lines
 from vitrine.streaming.batches import start_batches
 
 RECORDS = "ingested_records"
 BAD_LINES = "ingested_bad_lines"
+_FAULT_SCHEMA = struct_of(reason=StringType(), line=StringType())
 
 
 def ingest_lines(
     lines: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append each non-blank line, exactly once, to `ingested_records` or `ingested_bad_lines`."""
-    origin = lines.select(*RECORD_ORDER).schema.fields
-    warehouse.create(RECORDS, StructType([*origin, *RECORD_SCHEMA]))
-    warehouse.create(BAD_LINES, StructType([*origin]).add("reason", "string").add("line", "string"))
+    warehouse.create(RECORDS, StructType([*ORIGIN_SCHEMA, *RECORD_SCHEMA]))
+    warehouse.create(BAD_LINES, StructType([*ORIGIN_SCHEMA, *_FAULT_SCHEMA]))
 
     def store(batch: DataFrame, number: int) -> None:
-        parsed = parse_lines(spread(batch), RECORD_SCHEMA)
-        outputs = [(RECORDS, parsed.records), (BAD_LINES, parsed.bad_lines)]
-        run_together(warehouse.spark, lambda output: warehouse.append(*output, batch=number), outputs)
+        parsed = parse_lines(use_all_cores(batch), RECORD_SCHEMA)
+        warehouse.append(RECORDS, parsed.records, batch=number)
+        warehouse.append(BAD_LINES, parsed.bad_lines, batch=number)
 
     return start_batches(shard_lines(lines), warehouse, RECORDS, store, interval)
