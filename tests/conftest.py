@@ -4,21 +4,32 @@ from pathlib import Path
 import pytest
 
 from tests import made_up
+from vitrine.plans.artifacts import to_artifacts
 from vitrine.session import build_session
 from vitrine.sinks.warehouse import Warehouse
 
+# The tests are many short jobs, which run faster without the JVM's optimizing compiler.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone far from UTC exposes any result that depends on the session's.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
+    # The second number lets a failed task run again, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -29,6 +40,30 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture(scope="session")
+def frame(spark, tmp_path_factory):
+    """Make a scan of one input table from its name and rows."""
+
+    def make(table, rows):
+        path = tmp_path_factory.mktemp("frame") / f"{table}.parquet"
+        made_up.write_table(path, table, rows)
+        return spark.read.parquet(str(path))
+
+    return make
+
+
+@pytest.fixture(scope="session")
+def catalogue(frame):
+    """Make a catalogue of one file from records."""
+    return lambda records: frame("catalog_records", made_up.catalogue(records))
+
+
+@pytest.fixture(scope="session")
+def artifacts(catalogue):
+    """Make artifacts from records."""
+    return lambda records: to_artifacts(catalogue(records))
+
+
 @pytest.fixture(scope="session")
 def supplied_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -42,3 +77,9 @@ def dirty_tables(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["supplied", "dirty", "empty"])
+def data_dir(request):
+    """Each of the three folders of input tables in turn."""
+    return request.getfixturevalue(f"{request.param}_tables")

@@ -1,4 +1,4 @@
-"""Input that is made up for the tests: single records, and whole tables that are dirty on purpose."""
+"""Input that is made up for the tests: single records, and tables that are dirty on purpose."""
 
 import json
 import random
@@ -9,36 +9,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from vitrine.schema import LABELLED_LISTS, RECORD_SCHEMA
-
-_RECORD = list(to_arrow_schema(RECORD_SCHEMA))
-_TIME = pa.timestamp("us")
-_ORIGIN = [("file_key", pa.string()), ("line_no", pa.int64())]
-_REQUEST = [
-    ("request_id", pa.int64()),
-    ("requested_at", _TIME),
-    ("identifier", pa.string()),
-    ("media_url", pa.string()),
-]
-SCHEMAS = {
-    "source_objects": [("object_key", pa.string()), ("last_modified", _TIME), ("body", pa.binary())],
-    "landed_lines": [*_ORIGIN, ("line", pa.string())],
-    "catalog_records": [*_ORIGIN, *_RECORD],
-    "record_deliveries": [("delivery_id", pa.int64()), ("received_at", _TIME), *_RECORD],
-    "delete_requests": _REQUEST,
-    "lookup_requests": _REQUEST,
-}
+from vitrine.schema import LABELLED_LISTS
+from vitrine.sources.tables import INPUT_SCHEMAS
+
 SUNDAY = datetime(2024, 1, 7)
 
 
+def arrow_table(table: str, rows) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_SCHEMAS[table]))
+
+
 def write_table(path: Path, table: str, rows) -> None:
-    pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[table])), path)
+    pq.write_table(arrow_table(table, rows), path)
 
 
 def write_tables(folder: Path, **rows) -> str:
     """Write all input tables, empty where no rows are given, and return their folder."""
     folder.mkdir(exist_ok=True)
-    for table in SCHEMAS:
+    for table in INPUT_SCHEMAS:
         write_table(folder / f"{table}.parquet", table, rows.get(table, []))
     return str(folder)
 
@@ -48,7 +36,8 @@ def entries(label, *contents):
 
 
 def file(url, **changes):
-    return {"label": "Large", "url": url, "width": 40, "height": 30, "dimensions": "40x30"} | changes
+    size = {"width": 40, "height": 30, "dimensions": "40x30"}
+    return {"label": "Large", "url": url, **size} | changes
 
 
 def picture(name, *files, **changes):
@@ -106,6 +95,14 @@ def lines(texts, file_key="a.txt"):
     return [{"file_key": file_key, "line_no": n, "line": t} for n, t in enumerate(texts, start=1)]
 
 
+def objects(bodies):
+    return [{"object_key": key, "last_modified": SUNDAY, "body": bodies[key]} for key in bodies]
+
+
+def json_lines(records):
+    return "".join(f"{json.dumps(row)}\n" for row in records).encode()
+
+
 def delivery(delivery_id, row, hours=0):
     return {"delivery_id": delivery_id, "received_at": SUNDAY + timedelta(hours=hours), **row}
 
@@ -244,15 +241,12 @@ def dirty_tables(seed):
         for name in dirt.random.sample([*names, "index.txt", "new.txt", ""], 8)
     }
     bodies["metadata/catalog/tech/empty.txt"] = b""
+    landed = []
+    for name in [*names, "deep/er/b.txt", "txt"]:
+        landed += lines([*Dirt.BAD_LINES, *(dirt.line() for _ in range(50))], f"metadata/{name}")
     return {
-        "source_objects": [
-            {"object_key": key, "last_modified": SUNDAY, "body": body} for key, body in bodies.items()
-        ],
-        "landed_lines": [
-            row
-            for name in [*names, "deep/er/b.txt", "txt"]
-            for row in lines([*Dirt.BAD_LINES, *(dirt.line() for _ in range(50))], f"metadata/{name}")
-        ][::-1],
+        "source_objects": objects(bodies),
+        "landed_lines": landed[::-1],
         "catalog_records": [
             {"file_key": dirt.pick(names), "line_no": place, **row}
             for place, row in zip(places, records, strict=True)

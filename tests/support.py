@@ -1,34 +1,34 @@
-"""Helpers for comparing results and inspecting plans."""
+"""Helpers for comparing results, inspecting plans and interrupting jobs."""
 
-import importlib
-import inspect
-import pkgutil
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from tests.made_up import SCHEMAS
-from vitrine import queries
+from vitrine.filesystems import SharedPath
 from vitrine.queries.equivalent_sql import equivalent_sql
+from vitrine.sources.tables import INPUT_SCHEMAS
 
+# What a join or an aggregation meets once its input is large.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
 
-def named_queries():
-    """Every public function of the query packages, by name."""
-    packages = (info.name for info in pkgutil.iter_modules(queries.__path__) if info.ispkg)
-    modules = (importlib.import_module(f"{queries.__name__}.{name}") for name in packages)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+
+class Stopped(Exception):
+    """Stands for the application ending in the middle of a job."""
 
 
 def run_sql(sql, data_dir) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for table in INPUT_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return pa.table(connection.sql(sql))
 
@@ -56,6 +56,42 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def largest_task_share(df):
+    """The share of the rows that the busiest task of the last stage produces."""
+    counts = rows(df.groupBy(F.spark_partition_id()).count(), "count")
+    return max(counts) / sum(counts)
+
+
+def stored_files(warehouse, table):
+    """The rows of each of a table's Parquet files, in the order in which they are stored."""
+    folders = (Path(folder.removeprefix("file:")) for folder in warehouse.folders(table))
+    return [pq.read_table(path).to_pylist() for at in folders for path in at.glob("*.parquet")]
+
+
+def write_tree(folder, bodies):
+    for key, body in bodies.items():
+        (folder / key).parent.mkdir(parents=True, exist_ok=True)
+        (folder / key).write_bytes(body)
+    return str(folder)
+
+
+def read_tree(folder):
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {path.relative_to(folder).as_posix(): path.read_bytes() for path in files}
+
+
+def stop_before_finishing(table):
+    """Stop whatever writes a warehouse table, after its files are written but before they count."""
+    write_text = SharedPath.write_text
+
+    def stopping(path, text):
+        if f"/{table}/" in path.uri:
+            raise Stopped(table)
+        write_text(path, text)
+
+    return patch.object(SharedPath, "write_text", stopping)
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

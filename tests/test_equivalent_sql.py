@@ -2,14 +2,13 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, named_queries
+from tests.support import assert_matches_sql
 from vitrine.queries.equivalent_sql import has_equivalent_sql
+from vitrine.queries.registry import named_queries
 
 QUERIES = {name: query for name, query in named_queries().items() if has_equivalent_sql(name)}
 
 
-@pytest.mark.parametrize("tables", ["supplied_tables", "dirty_tables", "empty_tables"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_query_matches_its_sql(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.operators.columns import named, quoted
+from vitrine.operators.columns import quoted
 
 
 def flatten_struct(df: DataFrame, column: str) -> DataFrame:
@@ -45,7 +45,9 @@ def explode_present(df: DataFrame, items: Column) -> DataFrame:
 
 def stack_lists(df: DataFrame, lists: Mapping[str, Column], *shown: str) -> DataFrame:
     """One row per non-null `value` in any of several lists, with that list's name as `field`."""
-    stacked = df.select(*shown, *named(lists)).unpivot(list(shown), list(lists), "field", "_items")
+    # `unpivot` would take from the first list alone whether elements can be null.
+    rows = (F.struct(F.lit(name).alias("field"), lists[name].alias("_items")) for name in lists)
+    stacked = df.select(*shown, F.inline(F.array(*rows)))
     values = stacked.select(*shown, "field", F.explode_outer("_items").alias("value"))
     return values.where("value IS NOT NULL")
 

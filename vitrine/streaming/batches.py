@@ -10,6 +10,8 @@ from vitrine.operators.dedupe import keep_last
 from vitrine.scratch import scratch_scope
 from vitrine.sinks.warehouse import Warehouse
 
+MAX_APPENDS = 32
+
 
 def start_batches(
     stream: DataFrame,
@@ -37,7 +39,7 @@ class KeyedTable:
     """A stored table that shows, for each key, the row with the highest `version`.
 
     An upsert appends just its batch's winners, so its cost follows the batch and not the table.
-    Readers settle the appended rows, and every `max_appends` upserts they are folded in for good.
+    Readers settle the appended rows, and every `MAX_APPENDS` upserts they are folded in for good.
     The highest version is the same in any order of arrival, and with any repeats.
     """
 
@@ -45,12 +47,11 @@ class KeyedTable:
     name: str
     key: Sequence[str]
     version: Sequence[Column | str]
-    max_appends: int = 32
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store a batch of rows."""
         self.warehouse.append(self.name, keep_last(rows, self.key, self.version), batch=batch)
-        if len(self.warehouse.folders(self.name)) > self.max_appends:
+        if len(self.warehouse.folders(self.name)) > MAX_APPENDS:
             self.warehouse.replace(self.name, self.read())
 
     def read(self) -> DataFrame:

@@ -22,6 +22,8 @@ from vitrine.scratch import stage
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.streaming.batches import KeyedTable, start_batches
 
+RECORD_CHANGES = "record_changes"
+ITEM_CHANGES = "item_changes"
 MEDIA_FILES = "delivered_media_files"
 MEDIA_FILE_KEY = ("delivery_id", "media_position", "resource_position")
 DELIVERY_LOG = "delivery_log"
@@ -38,7 +40,7 @@ def maintain_latest_records(
 
 def latest_records(warehouse: Warehouse) -> KeyedTable:
     """The newest delivered version of each id, as a whole record."""
-    return KeyedTable(warehouse, "record_changes", ["id"], ["lastTimeUpdated", *DELIVERY_ORDER])
+    return KeyedTable(warehouse, RECORD_CHANGES, ["id"], ["lastTimeUpdated", *DELIVERY_ORDER])
 
 
 def append_media_files(
@@ -118,7 +120,7 @@ def _item_changes(warehouse: Warehouse) -> KeyedTable:
     Deletes stay stored, so that an older put that arrives late can't bring its item back.
     """
     version = ["received_at", "deleted", "delivery_id", -F.col("file_position")]
-    return KeyedTable(warehouse, "item_changes", ITEM_KEY, version)
+    return KeyedTable(warehouse, ITEM_CHANGES, ITEM_KEY, version)
 
 
 def _append_unseen(
