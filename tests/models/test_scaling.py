@@ -46,7 +46,8 @@ def skewed_tables(tmp_path_factory):
         changes = [{"id": "hot"}, {"media": [picture("hot", file("hot"))]}, {}][number % 3]
         return record(number, lastTimeUpdated=number, hash=str(number // 7), **changes)
 
-    records = [*map(skewed_record, range(3_000)), record("wide", name=entries("Maker", *"abc" * 99))]
+    many_names = record("wide", name=entries("Maker", "a", "b", "c") * 99)
+    records = [*map(skewed_record, range(3_000)), many_names]
     lookups = [made_up.request(n, "A-1" if n % 3 else f"A-{n}", None) for n in range(3_000)]
     return made_up.write_tables(
         tmp_path_factory.mktemp("skewed"),

@@ -55,7 +55,8 @@ def test_dropped_elements_and_empty_lists_leave_gaps_in_the_keys(example, tables
 
 
 def test_tables_with_a_row_per_record(example):
-    assert rows(normalized.MAIN_TABLE.build(example), "timestamp")[0] == datetime(2022, 4, 15, 5, 20)
+    times = rows(normalized.MAIN_TABLE.build(example), "timestamp")
+    assert times == [datetime(2022, 4, 15, 5, 20)] * 3
     credit_lines = rows(normalized.ITEM_DESCRIPTION.build(example), "identifier", "credit_line")
     assert credit_lines == [("A-0", "O'Dell gift"), ("A-1", " "), ("A-2", "Purchase")]
     assert rows(normalized.ORIGIN.build(example)) == [("id-0", "Country", "Peru")]

@@ -32,7 +32,9 @@ def test_reloading_gives_the_same_tables(database, family):
 
 
 @pytest.mark.parametrize(
-    "row", ["1L, 'a', 'x'", "3L, 'a  ', 'x'", "3L, 'a', string(NULL)"], ids=["key", "orphan", "null"]
+    "row",
+    ["1L, 'a', 'x'", "3L, 'a  ', 'x'", "3L, 'a', string(NULL)"],
+    ids=["repeat", "orphan", "null"],
 )
 def test_the_database_enforces_the_constraints(spark, database, family, row):
     database.reload(family)

@@ -5,7 +5,7 @@ from pyspark.errors import PythonException
 
 from tests import made_up
 from tests.support import read_tree, rows, write_tree
-from vitrine.sinks.files import copy_files, write_files, write_lines
+from vitrine.sinks.files import LINES_PER_PIECE, copy_files, write_files, write_lines
 from vitrine.sources.files import digest_files, list_files, read_lines
 
 # Made up for the tests: names and bodies that Spark's own file sources would skip or change.
@@ -63,11 +63,13 @@ def test_copies_are_exact_and_leave_no_drafts(folder, manifest, tmp_path):
     assert read_tree(tmp_path) == AWKWARD_FILES
 
 
-def test_lines_are_written_in_the_order_of_their_numbers(frame, tmp_path):
-    lines = made_up.lines(["é", "", "c"], "x/a.txt") + made_up.lines(["d"], "b.txt")
+def test_lines_are_written_in_the_order_of_their_numbers_across_pieces(frame, tmp_path):
+    texts = {"x/short.txt": ["é", "", "c"], "long.txt": list(map(str, range(12 * LINES_PER_PIECE)))}
+    lines = [line for key in texts for line in made_up.lines(texts[key], key)]
     written = write_lines(frame("landed_lines", lines[::-1]), str(tmp_path))
-    assert read_tree(tmp_path) == {"x/a.txt": "é\n\nc\n".encode(), "b.txt": b"d\n"}
-    assert rows(written) == [("b.txt", 2), ("x/a.txt", 6)]
+    bodies = {key: "\n".join([*texts[key], ""]).encode() for key in texts}
+    assert read_tree(tmp_path) == bodies
+    assert dict(rows(written)) == {key: len(body) for key, body in bodies.items()}
 
 
 @pytest.mark.parametrize("key", ["../escaped", "/escaped"])

@@ -10,14 +10,13 @@ from vitrine.queries.serving import export_item_documents
 from vitrine.sinks.keyed import write_keyed
 
 
-def test_a_hash_key_lies_in_one_file_sorted_by_range_key(spark, warehouse):
-    items = spark.range(500).selectExpr("id % 50 AS hash_key", "-id AS range_key")
+def test_files_hold_sorted_ranges_of_keys_and_share_a_hot_hash_key(spark, warehouse):
+    items = spark.range(2_000).selectExpr("least(id % 100, 50) AS hash_key", "-id AS range_key")
     with settings(spark, AS_IF_LARGE):
         write_keyed(items, warehouse, "t", "hash_key", "range_key")
     files = [[tuple(row.values()) for row in file] for file in stored_files(warehouse, "t")]
-    assert len(files) > 1
-    assert all(keys == sorted(keys) for keys in files)
-    assert sum(len(dict(keys)) for keys in files) == 50
+    assert [key for keys in sorted(files) for key in keys] == rows(items)
+    assert max(map(len, files)) < 250
 
 
 @pytest.mark.parametrize("values", ["('a', 'x'), ('a', 'x')", "('a', 'x'), ('a', NULL)"])

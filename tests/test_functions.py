@@ -80,7 +80,7 @@ def test_words_are_found_in_any_script(apply):
 
 
 def test_fingerprints_tell_all_kinds_of_nothing_apart(apply):
-    values = ("NULL", "array()", "array(NULL)", "array(struct(NULL AS a))", "array(struct('' AS a))")
+    values = ("NULL", "array()", "array(NULL)", "array(struct(NULL))", "array(struct(''))")
     assert len(set(map(bytes, apply(text.fingerprint, *values)))) == len(values)
 
 

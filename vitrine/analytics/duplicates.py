@@ -60,7 +60,7 @@ def _profiles(artifacts: DataFrame) -> DataFrame:
         return F.nullif(F.array_join(words(text), " "), F.lit(""))
 
     def word_pair(word: Column, place: Column) -> Column:
-        return F.xxhash64(word, F.get("words", place + 1))
+        return F.hash(word, F.get("words", place + 1))
 
     version = ["lasttimeupdated", *RECORD_ORDER]
     wording = words("title", "notes.content", "physicalDescription.content")

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.filesystems import SharedPath, arrow_folder
-from vitrine.scratch import stage
+from vitrine.functions.text import fingerprint
+from vitrine.scratch import scratch_folder, stage
 from vitrine.session import ship_with_tasks, shuffle_partitions
 
 # Drafts that a stopped run left behind stay in this subfolder, apart from the finished files.
@@ -26,6 +27,7 @@ DRAFTS = ".drafts"
 # Small files are bound by the store's latency, so each task keeps several writes under way.
 WRITES_PER_TASK = 4
 BLOCK_BYTES = 8 * 2**20
+LINES_PER_PIECE = 2_048
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -46,13 +48,27 @@ def copy_files(files: DataFrame, source_folder: str, folder: str) -> DataFrame:
 def write_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write each `file_key`'s lines in `line_no` order, each followed by a line feed.
 
-    A file has one writer, but its lines stream from a sort that can spill, so it is never held in
-    memory. Returns the manifest.
+    Pieces of a bounded number of lines are put together and written in parallel, however large
+    their file. Its one writer then only strings their bytes together. Returns the manifest.
     """
-    write = partial(_write_sorted_lines, SharedPath(lines.sparkSession, folder).uri)
-    in_order = lines.repartition("file_key").sortWithinPartitions("file_key", "line_no")
-    encoded = F.concat("line", F.lit("\n")).cast("binary").alias("line")
-    return _run(in_order.select("file_key", encoded), write, reported=lines.select("file_key"))
+    spark = lines.sparkSession
+    line = F.struct("line_no", F.concat("line", F.lit("\n")).alias("text"))
+    body = F.array_join(F.sort_array(F.collect_list(line))["text"], "").cast("binary")
+    piece = F.floor(F.col("line_no") / LINES_PER_PIECE)
+    pieces = (
+        lines.groupBy(F.col("file_key").alias("target_key"), piece.alias("piece"))
+        .agg(body.alias("body"))
+        .withColumn("file_key", F.hex(fingerprint("target_key", "piece")))
+    )
+    scratch = scratch_folder(spark, "pieces")
+    in_order = (
+        write_files(pieces, scratch)
+        .selectExpr("target_key AS file_key", "file_key AS source_key", "piece")
+        .repartition(shuffle_partitions(spark), "file_key")
+        .sortWithinPartitions("file_key", "piece")
+    )
+    concatenate = partial(_concatenate, scratch, SharedPath(spark, folder).uri)
+    return _run(in_order, concatenate, reported=lines.select("file_key"))
 
 
 def _run(files: DataFrame, write: Callable[[Batches], Batches], reported: DataFrame) -> DataFrame:
@@ -76,8 +92,7 @@ def _copy(source_root: str, root: str, batches: Batches) -> Batches:
     source, folder = arrow_folder(source_root), _open_for_writing(root)
 
     def copy(file: dict[str, str]) -> int:
-        with source.open_input_stream(file["source_key"], compression=None) as stream:
-            return _publish(folder, file["file_key"], iter(partial(stream.read, BLOCK_BYTES), b""))
+        return _publish(folder, file["file_key"], _blocks(source, file["source_key"]))
 
     with ThreadPoolExecutor(WRITES_PER_TASK) as pool:
         for batch in batches:
@@ -85,12 +100,18 @@ def _copy(source_root: str, root: str, batches: Batches) -> Batches:
             yield batch.append_column("size_bytes", sizes)
 
 
-def _write_sorted_lines(root: str, batches: Batches) -> Batches:
-    folder = _open_for_writing(root)
+def _concatenate(source_root: str, root: str, batches: Batches) -> Batches:
+    source, folder = arrow_folder(source_root), _open_for_writing(root)
     rows = (row for batch in batches for row in batch.to_pylist())
-    for key, file_rows in groupby(rows, itemgetter("file_key")):
-        size = _publish(folder, key, (row["line"] for row in file_rows))
-        yield pa.record_batch({"file_key": [key], "size_bytes": [size]})
+    for key, pieces in groupby(rows, itemgetter("file_key")):
+        blocks = (block for piece in pieces for block in _blocks(source, piece["source_key"]))
+        yield pa.record_batch({"file_key": [key], "size_bytes": [_publish(folder, key, blocks)]})
+
+
+def _blocks(folder: fs.FileSystem, key: str) -> Iterator[bytes]:
+    with folder.open_input_stream(key, compression=None) as stream:
+        while block := stream.read(BLOCK_BYTES):
+            yield block
 
 
 def _open_for_writing(root: str) -> fs.FileSystem:
@@ -104,7 +125,7 @@ def _publish(folder: fs.FileSystem, key: str, blocks: Iterable[bytes]) -> int:
     if {"", ".", ".."} & set(key.split("/")):
         raise ValueError(f"{key!r} does not name a file inside the folder")
     draft = f"{DRAFTS}/{uuid4().hex}"
-    with folder.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
+    with folder.open_output_stream(draft, compression=None) as stream:
         size = sum(stream.write(block) for block in blocks)
     if parent := posixpath.dirname(key):
         folder.create_dir(parent)

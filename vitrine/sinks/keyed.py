@@ -12,9 +12,10 @@ from vitrine.sinks.warehouse import Warehouse
 def group_items(items: DataFrame, hash_key: str, range_key: str) -> DataFrame:
     """Lay items out grouped by `hash_key` and sorted by `range_key`.
 
-    Rebalancing, unlike repartitioning, lets Spark spread an oversized hash key over several files.
+    Each file gets one range of the key pair. So a hot hash key spreads over neighbouring files,
+    and a lookup skips all other files by their Parquet statistics.
     """
-    return items.hint("rebalance", hash_key).sortWithinPartitions(hash_key, range_key)
+    return items.orderBy(hash_key, range_key)
 
 
 def write_keyed(

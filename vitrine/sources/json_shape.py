@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import ship_with_tasks
+from vitrine.session import ship_with_tasks, shuffle_partitions
 
 KINDS = {
     dict: "object",
@@ -19,6 +19,7 @@ KINDS = {
     bool: "boolean",
     type(None): "null",
 }
+LINES_PER_BLOCK = 1_024
 _TOTALS = "file_key string, path string, kind string, values bigint, lines bigint"
 
 
@@ -26,11 +27,17 @@ def discover_shape(lines: DataFrame) -> DataFrame:
     """Count the values, lines and files per `path` and `kind` over all lines that are objects.
 
     A path joins names with '.' and marks list elements with '[]'. Schema inference would merge
-    conflicting kinds and count nothing. Each task totals its lines per file, so that totals are
-    shuffled in place of the hundred or so values of every line.
+    conflicting kinds and count nothing. Neighbouring lines of a file are brought together and
+    totalled, which is cheaper than shuffling the hundred or so values of every line.
     """
-    per_file = lines.select("file_key", F.col("line").cast("binary")).mapInArrow(_total, _TOTALS)
-    return per_file.groupBy("path", "kind").agg(
+    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
+    totals = (
+        lines.repartition(shuffle_partitions(lines.sparkSession), "file_key", block)
+        .sortWithinPartitions("file_key")
+        .select("file_key", F.col("line").cast("binary"))
+        .mapInArrow(_total, _TOTALS)
+    )
+    return totals.groupBy("path", "kind").agg(
         F.sum("values").alias("value_count"),
         F.sum("lines").alias("line_count"),
         F.count_distinct("file_key").alias("file_count"),
