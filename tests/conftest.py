@@ -8,9 +8,9 @@ from vitrine.plans.artifacts import to_artifacts
 from vitrine.session import build_session
 from vitrine.sinks.warehouse import Warehouse
 
-# The tests are many short jobs, which run faster without the JVM's optimizing compiler.
+# Thousands of short jobs run faster with a steady heap and room for all their generated code.
 JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+    "-XX:+UseParallelGC -Xms3g -Xmn1g -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
     " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
 )
 
@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -59,7 +59,7 @@ def test_digests_are_those_of_the_bytes(folder, manifest):
 
 
 def test_copies_are_exact_and_leave_no_drafts(folder, manifest, tmp_path):
-    copy_files(manifest.selectExpr("file_key", "file_key AS source_key"), folder, str(tmp_path))
+    copy_files(manifest.selectExpr("*", "file_key AS source_key"), folder, str(tmp_path))
     assert read_tree(tmp_path) == AWKWARD_FILES
 
 

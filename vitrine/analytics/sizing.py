@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.conditions import all_labels
 from vitrine.operators.columns import union_all
 from vitrine.operators.fanout import join_cardinality, product
+from vitrine.operators.joins import lookup_join
 from vitrine.operators.ordinals import head
 from vitrine.operators.profiling import summary_rows, total
 from vitrine.plans import normalized, serving, star
@@ -92,6 +93,31 @@ def dimension_reach(artifacts: DataFrame) -> DataFrame:
     return summary_rows(_with_star_counts(artifacts), map(reach, _DIMENSIONS))
 
 
+def unserved_files(artifacts: DataFrame) -> DataFrame:
+    """The normalized model's files that give no serving item, each with the first `reason`.
+
+    It is `incomplete` if the file's record or media element lacks a value, `undescribed` if its id
+    has no description row, and otherwise `url_taken` by an earlier file.
+    """
+    described = serving.first_descriptions(artifacts, []).withColumn("is_described", F.lit(True))
+    flagged = artifacts.withColumn("is_complete", serving.SERVED_FILES.kept_flags())
+    reason = (
+        F.when(~F.get("is_complete", "position"), "incomplete")
+        .when(F.isnull("is_described"), "undescribed")
+        .otherwise("url_taken")
+    )
+    files = normalized.MEDIA_RESOURCE.build_without_keys(
+        lookup_join(flagged, described, ["id"], "left", spread_by=RECORD_ORDER),
+        *RECORD_ORDER,
+        F.col("position").alias("file_position"),
+        "id",
+        reason.alias("reason"),
+    )
+    served = serving.serving_items(artifacts, serving.FILE_ORDER)
+    unserved = files.join(served, served.columns, "left_anti")
+    return unserved.select(*serving.FILE_ORDER, "id", "url", "reason")
+
+
 def reconcile(artifacts: DataFrame) -> DataFrame:
     """Per id, its records and what of them reaches each of the three models."""
     built = _with_star_counts(artifacts.dropna(subset="id")).select(

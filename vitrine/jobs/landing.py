@@ -54,7 +54,7 @@ def land_files(
         if not SharedPath(spark, source).exists():
             raise FileNotFoundError(f"no source folder {source}")
         objects = list_files(spark, source, rule.prefix).withColumnRenamed("file_key", "object_key")
-        return copy_files(_winners(_selected(objects, rule)), source, landing)
+        return copy_files(_winners(_selected(objects, rule, "size_bytes")), source, landing)
     # Clashes are settled on keys alone; while they are few, no body is shuffled to drop them.
     keys = _selected(source, rule)
     losers = stage(keys.join(_winners(keys), "source_key", "left_anti").select("source_key"))

@@ -70,7 +70,8 @@ def range_number(df: DataFrame, order: Sequence[str]) -> Column:
         is_beyond = F.get(bounds, passed + step - 1) <= F.struct(*order)
         return F.when(is_beyond, passed + step).otherwise(passed)
 
-    # A binary search for the number of bounds that the row has passed.
+    # A binary search for the number of bounds that the row has passed. It is one expression,
+    # because a chain of projections would keep Spark from pruning nested fields out of the scan.
     steps = [2**power for power in range(len(found).bit_length(), -1, -1)]
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
@@ -79,10 +80,9 @@ def _range_bounds(keys: DataFrame) -> list[str]:
     """Keys that lie about equally many rows apart, in order and as JSON."""
     rows = keys.count()
     tasks = shuffle_partitions(keys.sparkSession)
-    ranges = min(rows // MIN_RANGE_ROWS, RANGES_PER_TASK * tasks, MAX_RANGES)
-    if ranges < 2:
-        return []
-    drawn = keys.sample(ranges * KEYS_PER_RANGE / rows, seed=0).dropna()
+    ranges = min(max(rows // MIN_RANGE_ROWS, 2), RANGES_PER_TASK * tasks, MAX_RANGES)
+    wanted = ranges * KEYS_PER_RANGE
+    drawn = keys.sample(wanted / max(rows, wanted), seed=0).dropna()
     in_order = sorted(drawn.select("*", F.to_json(F.struct("*"))).collect())
     return [in_order[len(in_order) * cut // ranges][-1] for cut in range(1, ranges) if in_order]
 

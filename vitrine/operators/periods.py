@@ -16,14 +16,8 @@ def validity_periods(df: DataFrame, key: str, time: str, value: str) -> DataFram
     `key` and `time` must be filled and identify a row, and `df` is read more than once. Adds
     `version_no`, from 1 for each key, and `valid_to`, the time of its next change or null.
     """
-    rows = df.withColumns(
-        {
-            "_key": F.col(key),
-            "_time": F.col(time),
-            "_value": F.struct(value),
-            "_stretch": range_number(df, [key, time]),
-        }
-    )
+    rows = df.withColumns({"_key": F.col(key), "_time": F.col(time), "_value": F.struct(value)})
+    rows = rows.withColumn("_stretch", range_number(df, [key, time]))
     # Only a stretch's first and last key can go on in another. So both broadcast tables have at
     # most two rows per stretch, and `range_number` bounds the number of stretches.
     ends = rows.groupBy("_stretch").agg(F.array(F.min("_key"), F.max("_key")).alias("keys"))

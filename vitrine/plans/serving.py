@@ -116,17 +116,22 @@ def serving_descriptions(artifacts: DataFrame, *extra: str) -> DataFrame:
     ).select(*DESCRIPTION_COLUMNS, *extra)
 
 
+def first_descriptions(artifacts: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Per `id` that has description rows, those of `columns` that its first one has."""
+    by_identifier = _first_per_identifier(_own_descriptions(artifacts, columns), {"id", *columns})
+    return keep_first(by_identifier, ["id"], RECORD_ORDER).drop(*RECORD_ORDER)
+
+
 def serving_items(artifacts: DataFrame, columns: Sequence[str] = ITEM_COLUMNS) -> DataFrame:
     """One item per file URL; a shared URL goes to the earliest file whose id is described.
 
     `columns` may be any of `ITEM_COLUMNS` and `FILE_ORDER`. The others stay out of the shuffles,
     and only the lists whose keys are asked for are numbered.
     """
-    by_identifier = _first_per_identifier(_own_descriptions(artifacts, columns), {"id", *columns})
-    by_id = keep_first(by_identifier, ["id"], RECORD_ORDER).drop(*RECORD_ORDER)
     needed = {"media_url", *FILE_ORDER, *columns}
     files = artifacts.dropna(subset="id").select("id", *RECORD_ORDER, _file_list(needed))
-    described = lookup_join(files, by_id, ["id"], "inner", spread_by=RECORD_ORDER)
+    descriptions = first_descriptions(artifacts, columns)
+    described = lookup_join(files, descriptions, ["id"], "inner", spread_by=RECORD_ORDER)
     candidates = keep_columns(_one_row_per_file(described), needed)
     return keep_first(candidates, ["media_url"], FILE_ORDER).select(*columns)
 

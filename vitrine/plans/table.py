@@ -88,6 +88,10 @@ class ModelTable:
         """Per artifact, the list of elements that give a row; it may be null if none does."""
         return F.filter(self.elements(), self.is_kept)
 
+    def kept_flags(self) -> Column:
+        """Per artifact, whether each of its `elements` gives a row."""
+        return F.transform(self.elements(), self.is_kept)
+
     def kept_positions(self) -> Column:
         """Per artifact, the places of `kept_elements` among `elements`."""
         return self.map_kept(lambda _, position: position)

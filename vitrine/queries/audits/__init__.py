@@ -50,6 +50,11 @@ def shared_media_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.shared_urls(artifacts(spark, data_dir))
 
 
+def unserved_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the image files that silently fall out of the serving table, each with the reason."""
+    return sizing.unserved_files(artifacts(spark, data_dir))
+
+
 def reconcile_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare per id how many rows reach the normalized, star and serving models."""
     return sizing.reconcile(artifacts(spark, data_dir))

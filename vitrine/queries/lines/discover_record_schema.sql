@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: classified_lines
 SELECT
     replace(regexp_replace(node.fullkey[3:], '\[\d+\]', '[]', 'g'), '"', '') AS path,
     CASE WHEN node.type = 'VARCHAR' THEN 'string'
@@ -7,6 +7,6 @@ SELECT
     count(*) AS value_count,
     count(DISTINCT (file_key, line_no)) AS line_count,
     count(DISTINCT file_key) AS file_count
-FROM judged_lines, json_tree(judged_lines.value) node
-WHERE json_type(judged_lines.value) = 'OBJECT' AND node.fullkey != '$'
+FROM classified_lines, json_tree(classified_lines.value) node
+WHERE json_type(classified_lines.value) = 'OBJECT' AND node.fullkey != '$'
 GROUP BY 1, 2

@@ -1,5 +1,5 @@
 -- The good landed lines as typed records.
--- uses: judged_lines
+-- uses: classified_lines
 SELECT file_key, line_no, unnest(from_json(value, replace('{
     "id": "TEXT", "unitCode": "TEXT", "type": "TEXT", "url": "TEXT", "hash": "TEXT",
     "docSignature": "TEXT", "timestamp": "BIGINT", "lastTimeUpdated": "BIGINT", "title": "TEXT",
@@ -22,5 +22,5 @@ SELECT file_key, line_no, unnest(from_json(value, replace('{
         }
     }
 }', 'LABELLED', '[{"label": "TEXT", "content": "TEXT"}]')))
-FROM judged_lines
+FROM classified_lines
 WHERE reason IS NULL

@@ -1,2 +1,2 @@
--- uses: judged_lines
-SELECT file_key, line_no, reason, line FROM judged_lines WHERE reason IS NOT NULL
+-- uses: classified_lines
+SELECT file_key, line_no, reason, line FROM classified_lines WHERE reason IS NOT NULL

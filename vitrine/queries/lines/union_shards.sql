@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: classified_lines
 SELECT
     row_number() OVER (ORDER BY file_key, line_no) - 1 AS row_no,
     file_key,
@@ -7,5 +7,5 @@ SELECT
     value ->> 'version' AS version,
     if(json_type(value, 'published') = 'BOOLEAN', (value ->> 'published') = 'true', NULL)
         AS published
-FROM judged_lines
+FROM classified_lines
 WHERE json_type(value) = 'OBJECT'

@@ -1,4 +1,4 @@
--- uses: landed_records as catalog_records, row_verdicts
+-- uses: landed_records as catalog_records, screened_rows
 SELECT
     table_name,
     count(row_id) AS rows_built,
@@ -8,5 +8,5 @@ FROM unnest([
     'main_table', 'item_description', 'obj_type', 'physical_description', 'history', 'media',
     'media_resource', 'origin'
 ]) t(table_name)
-LEFT JOIN row_verdicts USING (table_name)
+LEFT JOIN screened_rows USING (table_name)
 GROUP BY table_name

@@ -1,4 +1,4 @@
--- uses: row_verdicts
+-- uses: screened_rows
 SELECT table_name, row_id, file_key, line_no, reason
-FROM row_verdicts JOIN numbered_records USING (main_id)
+FROM screened_rows JOIN numbered_records USING (main_id)
 WHERE reason IS NOT NULL

@@ -1,6 +1,6 @@
--- uses: row_verdicts
+-- uses: screened_rows
 WITH loaded AS (
-    SELECT table_name, row_id FROM row_verdicts WHERE reason IS NULL
+    SELECT table_name, row_id FROM screened_rows WHERE reason IS NULL
 ), texts AS (
     SELECT
         identifier,

@@ -2,5 +2,5 @@
 SELECT
     file_key, count(*) - count(reason) AS record_count, count(reason) AS bad_count,
     max(lastTimeUpdated) AS last_updated
-FROM judged_lines LEFT JOIN landed_records USING (file_key, line_no)
+FROM classified_lines LEFT JOIN landed_records USING (file_key, line_no)
 GROUP BY file_key

@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh generates more classes than the default cache holds, and uses many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Loading the ICU case tables takes each JVM seconds; its own mappings serve as well here.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column costs more than planning a small query.

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from vitrine.filesystems import SharedPath, arrow_folder
 from vitrine.functions.text import fingerprint
 from vitrine.scratch import scratch_folder, stage
-from vitrine.session import ship_with_tasks, shuffle_partitions
+from vitrine.session import ship_with_tasks
+from vitrine.sources.files import Batches, tasks_for
 
 # Drafts that a stopped run left behind stay in this subfolder, apart from the finished files.
 DRAFTS = ".drafts"
@@ -29,8 +30,6 @@ WRITES_PER_TASK = 4
 BLOCK_BYTES = 8 * 2**20
 LINES_PER_PIECE = 2_048
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row's `body` to its `file_key`; return the other columns and `size_bytes`."""
@@ -39,10 +38,11 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def copy_files(files: DataFrame, source_folder: str, folder: str) -> DataFrame:
-    """Stream each row's `source_key` to its `file_key`; return the rows with `size_bytes`."""
+    """Stream each row's `source_key` to its `file_key`, and measure its `size_bytes` anew."""
     spark = files.sparkSession
     copy = partial(_copy, SharedPath(spark, source_folder).uri, SharedPath(spark, folder).uri)
-    return _run(files.repartition(shuffle_partitions(spark), "file_key"), copy, reported=files)
+    shared_out = files.repartition(tasks_for(files), "file_key").drop("size_bytes")
+    return _run(shared_out, copy, reported=shared_out)
 
 
 def write_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -61,10 +61,10 @@ def write_lines(lines: DataFrame, folder: str) -> DataFrame:
         .withColumn("file_key", F.hex(fingerprint("target_key", "piece")))
     )
     scratch = scratch_folder(spark, "pieces")
+    written = write_files(pieces, scratch)
     in_order = (
-        write_files(pieces, scratch)
-        .selectExpr("target_key AS file_key", "file_key AS source_key", "piece")
-        .repartition(shuffle_partitions(spark), "file_key")
+        written.selectExpr("target_key AS file_key", "file_key AS source_key", "piece")
+        .repartition(tasks_for(written), "file_key")
         .sortWithinPartitions("file_key", "piece")
     )
     concatenate = partial(_concatenate, scratch, SharedPath(spark, folder).uri)

@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 from vitrine.filesystems import SharedPath, arrow_folder
 from vitrine.operators.columns import union_all
+from vitrine.operators.profiling import total
 from vitrine.scratch import stage
 from vitrine.session import ship_with_tasks, shuffle_partitions
 
+BYTES_PER_TASK = 512 * 2**20
+# Opening a file takes about as long as reading this much.
+OPEN_COST_BYTES = 2**20
 SPLIT_BYTES = 64 * 2**20
 BLOCK_BYTES = 2**20
 
@@ -43,12 +47,21 @@ def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     return union_all(levels).where("size_bytes IS NOT NULL")
 
 
+def tasks_for(manifest: DataFrame) -> int:
+    """The number of tasks that reading a manifest's files calls for.
+
+    Left to itself, Spark would size the tasks by the few bytes of the manifest.
+    """
+    (work,) = manifest.agg(total(F.col("size_bytes") + OPEN_COST_BYTES)).first()
+    return max(work // BYTES_PER_TASK, manifest.sparkSession.sparkContext.defaultParallelism)
+
+
 def digest_files(manifest: DataFrame, folder: str) -> DataFrame:
     """Read every file and add its measured `size_bytes` and `md5` to the manifest's columns."""
-    spark = manifest.sparkSession
-    files = manifest.drop("size_bytes").repartition(shuffle_partitions(spark), "file_key")
+    root = SharedPath(manifest.sparkSession, folder).uri
+    files = manifest.repartition(tasks_for(manifest), "file_key").drop("size_bytes")
     schema = files.schema.toNullable().add("size_bytes", "long").add("md5", "string")
-    return files.mapInArrow(partial(_digest, SharedPath(spark, folder).uri), schema)
+    return files.mapInArrow(partial(_digest, root), schema)
 
 
 def read_lines(manifest: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -57,8 +70,7 @@ def read_lines(manifest: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES)
     A last line needs no line feed, and bytes that aren't UTF-8 pass unchanged. Several tasks read a
     large file; a first pass counts its line feeds so that each knows its first line's number.
     """
-    spark = manifest.sparkSession
-    root, tasks = SharedPath(spark, folder).uri, shuffle_partitions(spark)
+    root, tasks = SharedPath(manifest.sparkSession, folder).uri, tasks_for(manifest)
     starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes))
     splits = manifest.where("size_bytes > 0").select("file_key", F.explode(starts).alias("start"))
 

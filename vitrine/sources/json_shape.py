@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import ship_with_tasks, shuffle_partitions
+from vitrine.session import ship_with_tasks
 
 KINDS = {
     dict: "object",
@@ -32,7 +32,7 @@ def discover_shape(lines: DataFrame) -> DataFrame:
     """
     block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
     totals = (
-        lines.repartition(shuffle_partitions(lines.sparkSession), "file_key", block)
+        lines.repartition("file_key", block)
         .sortWithinPartitions("file_key")
         .select("file_key", F.col("line").cast("binary"))
         .mapInArrow(_total, _TOTALS)

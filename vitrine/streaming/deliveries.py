@@ -128,12 +128,14 @@ def _append_unseen(
 ) -> DataFrame:
     """Append one copy of each row whose `key` the table lacks, and return those rows.
 
-    Of the table, only the key columns are read, and only where they overlap the batch's ids.
+    Of the table, only the key columns are read, and only where they overlap the batch's ids. While
+    the batch is small, the semi join filters them without a shuffle.
     """
     arrived = stage(batch.distinct())
     lowest, highest = arrived.agg(F.min("delivery_id"), F.max("delivery_id")).first()
     nearby = warehouse.read(table).where(F.col("delivery_id").between(lowest, highest))
-    return warehouse.append(table, arrived.join(nearby, list(key), "left_anti"), batch=number)
+    seen = nearby.join(arrived, list(key), "left_semi")
+    return warehouse.append(table, arrived.join(seen, list(key), "left_anti"), batch=number)
 
 
 def _count_quality(entries: DataFrame) -> DataFrame:
