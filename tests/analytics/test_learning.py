@@ -39,6 +39,15 @@ def test_held_out_types_are_predicted_well(spark, supplied_tables):
     assert len(sides) == len(dict(sides))
 
 
+def test_a_flood_of_copies_upsets_neither_the_split_nor_the_model(artifacts, tmp_path):
+    records = list(records_on_topics(1_000))
+    flooded = artifacts(records + [records[0]] * 500)
+    held_out = object_types.train_and_predict(flooded, f"{tmp_path}/model").where("held_out")
+    outcomes = rows(held_out, "label", "predicted")
+    assert 0.19 <= len(outcomes) / 1_500 <= 0.2
+    assert all(label == predicted for label, predicted in outcomes)
+
+
 def test_a_saved_model_types_later_records(artifacts, tmp_path):
     object_types.train_and_predict(artifacts(records_on_topics(90)), f"{tmp_path}/model")
     later = [record(n, notes=entries("Note", n), object_type=None) for n in ("Kiln clay", "a WING")]

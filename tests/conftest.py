@@ -80,7 +80,7 @@ def empty_tables(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["supplied", "dirty", "empty"])
+@pytest.fixture(scope="module", params=["supplied", "dirty", "empty"])
 def data_dir(request):
     """Each of the three folders of input tables in turn."""
     return request.getfixturevalue(f"{request.param}_tables")

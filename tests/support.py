@@ -1,6 +1,5 @@
 """Helpers for comparing results, inspecting plans and interrupting jobs."""
 
-from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -8,6 +7,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.filesystems import SharedPath
@@ -38,9 +38,9 @@ def assert_matches_sql(df, name, data_dir):
     actual, expected = df.toArrow(), run_sql(equivalent_sql(name), data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    got, wanted = _multiset(actual), _multiset(expected)
-    surplus, missing = list(got - wanted), list(wanted - got)
-    assert (surplus[:3], missing[:3]) == ([], [])
+    assert len(actual) == len(expected)
+    for got, wanted in zip(_in_order(actual), _in_order(expected), strict=True):
+        assert got == wanted or got == tuple(map(_close_to, wanted))
 
 
 def rows(df, *columns):
@@ -107,11 +107,14 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
-def _multiset(table):
-    def comparable(value):
-        if isinstance(value, float):
-            return float(f"{value:.11e}")
-        return repr(value) if isinstance(value, list) else value
+def _in_order(table):
+    """The rows, ordered by their exact values before those that the order of a sum can shift."""
 
-    columns = (map(comparable, column.to_pylist()) for column in table.columns)
-    return Counter(zip(*columns, strict=True))
+    def order(row):
+        return repr([value for value in row if not isinstance(value, float)]), repr(row)
+
+    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=order)
+
+
+def _close_to(value):
+    return pytest.approx(value, rel=1e-12, abs=0) if isinstance(value, float) else value

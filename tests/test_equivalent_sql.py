@@ -1,5 +1,7 @@
 """Every named query returns what its plain SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -7,8 +9,23 @@ from vitrine.queries.equivalent_sql import has_equivalent_sql
 from vitrine.queries.registry import named_queries
 
 QUERIES = {name: query for name, query in named_queries().items() if has_equivalent_sql(name)}
+QUERIES_AT_ONCE = 5
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Start the selected comparisons ahead; on small tables, one alone leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

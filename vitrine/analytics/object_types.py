@@ -11,12 +11,14 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import integer_list
 from vitrine.functions.text import words
 from vitrine.schema import RECORD_ORDER
 from vitrine.scratch import stage
 from vitrine.session import use_all_cores
 
 HELD_OUT_SHARE = 0.2
+SPLIT_BUCKETS = 1_000
 # The model has one weight per type and feature; with many types, fewer features keep it in bounds.
 MAX_WEIGHTS = 2**22
 MAX_FEATURES = 2**16
@@ -26,39 +28,49 @@ MAX_TYPES = 2**14
 def train_and_predict(artifacts: DataFrame, model_path: str) -> DataFrame:
     """Train on the catalogue, save the model at a new `model_path`, and predict for every record.
 
-    Later records get their type from `predict(to_examples(...), PipelineModel.load(model_path))`.
+    Records that are `held_out` of training show how good the predictions are. Later records get
+    their type from `predict(to_examples(...), PipelineModel.load(model_path))`.
     """
-    examples = stage(to_examples(use_all_cores(artifacts)))
-    model = train(examples)
+    examples = hold_out(stage(to_examples(use_all_cores(artifacts))))
+    model = train(examples.where("NOT held_out"))
     if model is not None:
         model.save(model_path)
     return predict(examples, model)
 
 
 def to_examples(artifacts: DataFrame) -> DataFrame:
-    """Per record: its place, its `label`, its `tokens`, and whether it is `held_out` of training.
-
-    The split follows a hash of the id, so that copies and versions of a record stay on one side.
-    """
-    identity = F.when(F.isnull("id"), F.xxhash64(*RECORD_ORDER)).otherwise(F.xxhash64("id"))
-    in_test_share = F.abs(identity / 2.0**63) < HELD_OUT_SHARE
+    """Per record: its place and `id`, its object type as `label`, and its `tokens`."""
     tokens = F.concat(
         _tagged("title", words("title")),
         words("notes.content"),
         _tagged("physical", words("physicalDescription.content")),
     )
-    return artifacts.select(
-        *RECORD_ORDER,
-        F.col("object_type").alias("label"),
-        (F.isnotnull("object_type") & in_test_share).alias("held_out"),
-        tokens.alias("tokens"),
-    )
+    label = F.col("object_type").alias("label")
+    return artifacts.select(*RECORD_ORDER, "id", label, F.array_distinct(tokens).alias("tokens"))
+
+
+def hold_out(examples: DataFrame) -> DataFrame:
+    """Mark about `HELD_OUT_SHARE` of the labelled examples as `held_out`.
+
+    Ids are hashed into buckets, so that a record's copies and versions stay on one side. Buckets
+    are then taken by their measured size, which keeps the share even if one id dominates.
+    """
+    identity = F.when(F.isnull("id"), F.xxhash64(*RECORD_ORDER)).otherwise(F.xxhash64("id"))
+    bucket, is_labelled = F.pmod(identity, SPLIT_BUCKETS), F.isnotnull("label")
+    sizes = dict(examples.where(is_labelled).groupBy(bucket).count().collect())
+    chosen, room = [], HELD_OUT_SHARE * sum(sizes.values())
+    for number, size in sorted(sizes.items()):
+        if size <= room:
+            chosen.append(number)
+            room -= size
+    is_chosen = F.array_contains(integer_list(chosen), bucket)
+    return examples.withColumn("held_out", is_labelled & is_chosen)
 
 
 def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a model on the labelled examples that aren't held out; None if there are none."""
-    training = examples.where("label IS NOT NULL AND NOT held_out")
-    labels = sorted(label for (label,) in training.select("label").distinct().take(MAX_TYPES + 1))
+    """Fit a model on the labelled examples, counting copies once; None if there are none."""
+    labelled = examples.dropna(subset="label").select("label", "tokens")
+    labels = sorted(label for (label,) in labelled.select("label").distinct().take(MAX_TYPES + 1))
     if not labels:
         return None
     if len(labels) > MAX_TYPES:
@@ -72,7 +84,7 @@ def train(examples: DataFrame) -> PipelineModel | None:
         ),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(training))
+    return Pipeline(stages=stages).fit(indexer.transform(labelled.distinct()))
 
 
 def predict(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

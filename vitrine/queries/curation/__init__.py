@@ -20,7 +20,7 @@ def maker_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_object_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn object types from the descriptions, save the model, and predict each record's."""
     model_path = f"{scratch_folder(spark, 'model')}/object_types"
-    return object_types.train_and_predict(artifacts(spark, data_dir), model_path)
+    return object_types.train_and_predict(artifacts(spark, data_dir), model_path).drop("id")
 
 
 def cluster_artifact_themes(spark: SparkSession, data_dir: str) -> DataFrame:
