@@ -44,6 +44,13 @@ def test_the_names_of_a_catalogue(spark, data_dir):
     assert rows(maker_spelling_groups(spark, data_dir)) == groups_by_all_pairs(names[0].to_pylist())
 
 
+def test_a_typo_at_the_end_of_a_very_long_name_is_found(artifacts):
+    stem = "".join(random.Random(11).choices("abcdefgh", k=30_000))
+    names = [f"{stem}x", f"{stem}y", f"{stem}zz"]
+    found = spelling_groups(artifacts([record(1, name=entries("Maker", *names))]))
+    assert rows(found, "group_size") == [1, 2, 2]
+
+
 def test_near_misses_around_the_length_limit(artifacts):
     # Made-up names, misspelt on purpose.
     draw = random.Random(8)

@@ -1,6 +1,7 @@
 """What must hold for the models to work on a large cluster: lean plans, balance and retries."""
 
 import re
+import time
 
 import pytest
 from pyspark import TaskContext
@@ -12,9 +13,11 @@ from tests.support import (
     assert_matches_sql,
     executed_plan,
     largest_task_share,
+    rows,
     settings,
 )
 from vitrine.operators import skew
+from vitrine.plans.screening import Screening
 from vitrine.queries.registry import named_queries
 
 QUERIES = named_queries()
@@ -114,6 +117,14 @@ def test_no_task_gets_a_third_of_the_rows(spark, skewed_tables, name):
         assert largest_task_share(QUERIES[name](spark, skewed_tables).where("main_id >= 0")) < 0.25
 
 
+def test_screening_a_record_with_very_many_media_does_not_take_quadratic_time(artifacts):
+    media = [picture(n, file(f"u{n}"), guid=None if n == 7 else "g") for n in range(40_000)]
+    started = time.monotonic()
+    rejected = Screening(artifacts([record(1, media=media)])).rejected()
+    assert rows(rejected, "table_name", "row_id", "reason") == [("media_resource", 7, "orphan")]
+    assert time.monotonic() - started < 120
+
+
 @pytest.mark.parametrize("name", ["norm_media_resource", "fact_artifact"])
 def test_tasks_that_fail_and_run_again_give_the_same_keys(spark, skewed_tables, name):
     def fail_first_attempt(batches):

@@ -1,16 +1,19 @@
 """Exact groups of linked records and of a name's spellings, found without comparing pairs."""
 
+import hashlib
+import operator
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import fingerprint, squeeze_blanks
+from vitrine.functions.text import squeeze_blanks
 from vitrine.operators.components import group_by_shared_keys
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.nested import stack_lists
 from vitrine.plans.artifacts import Level, number_artifacts
 from vitrine.scratch import stage
+from vitrine.session import ship_with_tasks
 
 # Shorter names that differ by one letter are too often different names.
 MIN_TYPO_LENGTH = 8
@@ -50,29 +53,36 @@ def spelling_groups(artifacts: DataFrame) -> DataFrame:
         .withColumn("form", squeeze_blanks(fold("spelling")))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    typo_keys = F.udf(_typo_keys, "array<binary>", useArrow=True)
+    keys = stage(spellings.select("node", F.explode(typo_keys("form")).alias("key")))
     commonest = F.min_by("spelling", F.struct(-F.col("mention_count"), "spelling"))
-    keys = stage(_typo_keys(spellings))
     grouped = _with_group_totals(spellings, keys, commonest.alias("commonest"))
     canonical = F.coalesce("commonest", "spelling").alias("canonical")
     return grouped.select("spelling", "mention_count", canonical, "group_size")
 
 
-def _typo_keys(spellings: DataFrame) -> DataFrame:
+def _typo_keys(form: str) -> list[bytes]:
     """Keys that two forms share exactly when they are equal or one edit apart.
 
-    A key is the text before and after one gap, which lies either between two code points (an even
-    `gap`) or in place of one (an odd `gap`). A replacement leaves the same gap in both forms; an
-    insertion leaves the gap that the shorter form has between its neighbours. A short form has no
-    gap and is its own only key.
+    A key is the digests of the text before and after one gap, which lies either between two code
+    points or in place of one. A replacement leaves the same gap in both forms; an insertion leaves
+    the gap that the shorter form has between its neighbours. A short form has no gaps.
     """
-    length = F.char_length("form")
-    gaps = F.when(length >= MIN_TYPO_LENGTH, F.sequence(F.lit(0), 2 * length))
-    gapped = spellings.withColumn("gap", F.explode_outer(gaps)).selectExpr(
-        "node",
-        "if(gap IS NULL, form, left(form, int(gap DIV 2))) AS before",
-        "substr(form, int((gap + 1) DIV 2) + 1) AS after",
-    )
-    return gapped.select("node", fingerprint("before", "after").alias("key"))
+    before = _prefix_digests(form)
+    if len(form) < MIN_TYPO_LENGTH:
+        return before[-1:]
+    after = _prefix_digests(form[::-1])[::-1]
+    return [*map(operator.add, before, after), *map(operator.add, before, after[1:])]
+
+
+def _prefix_digests(text: str) -> list[bytes]:
+    """A digest of each prefix, from the empty one on, in time linear in the text's length."""
+    state = hashlib.blake2b(digest_size=16)
+    digests = [state.digest()]
+    for character in text:
+        state.update(character.encode())
+        digests.append(state.digest())
+    return digests
 
 
 def _with_group_totals(nodes: DataFrame, holdings: DataFrame, *totals: Column) -> DataFrame:
@@ -83,3 +93,6 @@ def _with_group_totals(nodes: DataFrame, holdings: DataFrame, *totals: Column) -
     several = groups.where("group_size > 1")
     sized = lookup_join(members, several, ["component"], "left", spread_by=["node"])
     return sized.fillna(1, "group_size")
+
+
+ship_with_tasks(__name__)

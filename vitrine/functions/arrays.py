@@ -1,7 +1,7 @@
 """Expressions over lists. A null or empty list is never an error."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,6 +76,14 @@ def grandchildren(
     return F.flatten(F.transform(select_fields(path, [inner, *parent_fields]), entries))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, for a value that is needed inside a lambda.
+
+    Spark may inline even a named column into a lambda, and then computes it for every element.
+    """
+    return first_element(F.transform(F.array(value), use))
+
+
 def integer_list(values: Iterable[int]) -> Column:
     """A constant list of bigints. `lit` would put one node per element into the plan."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
