@@ -134,3 +134,12 @@ def test_tasks_that_fail_and_run_again_give_the_same_keys(spark, skewed_tables,
 
     result = QUERIES[name](spark, skewed_tables)
     assert_matches_sql(result.mapInArrow(fail_first_attempt, result.schema), name, skewed_tables)
+
+
+@pytest.mark.parametrize("name", ["fact_artifact", "serving_items", "record_version_history"])
+def test_shuffles_that_are_lost_with_an_executor_come_out_the_same(spark, skewed_tables, name):
+    result = QUERIES[name](spark, skewed_tables)
+    result.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(result, name, skewed_tables)

@@ -54,6 +54,11 @@ def test_dropped_elements_and_empty_lists_leave_gaps_in_the_keys(example, tables
         assert rows(table.build(example), table.row_key) == keys
 
 
+@pytest.mark.parametrize("table", [*normalized.TABLES, *star.DIMENSIONS], ids=lambda t: t.name)
+def test_a_table_is_built_in_its_declared_types(example, table):
+    assert table.build(example).schema.toNullable() == table.schema
+
+
 def test_tables_with_a_row_per_record(example):
     times = rows(normalized.MAIN_TABLE.build(example), "timestamp")
     assert times == [datetime(2022, 4, 15, 5, 20)] * 3

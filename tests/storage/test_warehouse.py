@@ -51,9 +51,11 @@ def test_a_stopped_write_changes_nothing(spark, warehouse, write, finally_stored
     with stop_before_finishing("t"), pytest.raises(Stopped):
         getattr(warehouse, write)("t", spark.range(7, 8))
     assert rows(warehouse.read("t"), "id") == [0]
+    assert warehouse.superseded("t") == []
 
     getattr(warehouse, write)("t", spark.range(7, 8))
     assert rows(warehouse.read("t"), "id") == finally_stored
+    assert len(warehouse.superseded("t")) + len(warehouse.folders("t")) == 3
 
 
 def test_tables_can_be_queried_with_sql(spark, warehouse):

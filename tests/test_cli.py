@@ -3,6 +3,7 @@ import pytest
 from tests.made_up import json_lines, record
 from tests.support import assert_matches_sql, settings, write_tree
 from vitrine import cli
+from vitrine.jobs.incremental import STABLE_NOTES
 from vitrine.queries.registry import named_queries
 from vitrine.sinks.database import URL_SETTING
 from vitrine.streaming.deliveries import weekly_quality
@@ -32,6 +33,14 @@ def test_a_query_is_shown_or_stored_whole(run, dirty_tables, warehouse):
     assert_matches_sql(warehouse.read("norm_origin"), "norm_origin", dirty_tables)
 
 
+def test_an_update_stores_the_catalogue_only_the_first_time(run, dirty_tables, warehouse):
+    for _ in range(2):
+        run("update", "notes", data=dirty_tables, warehouse=warehouse.root)
+    assert_matches_sql(warehouse.read(STABLE_NOTES), "append_notes_dimension", dirty_tables)
+    assert warehouse.folders(STABLE_NOTES)[0] in run("tables", warehouse=warehouse.root)
+    assert run("tables", "--superseded", warehouse=warehouse.root) == ""
+
+
 def test_a_stream_catches_up_and_stops(run, dirty_tables, warehouse):
     run("stream", "quality", data=dirty_tables, warehouse=warehouse.root)
     assert_matches_sql(weekly_quality(warehouse), "stream_weekly_quality", dirty_tables)

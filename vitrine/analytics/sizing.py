@@ -33,7 +33,7 @@ def model_shapes(artifacts: DataFrame) -> DataFrame:
     counted = artifacts.withColumns({name: table.row_count() for name, table in tables.items()})
     tables |= {table.name: table for table in star.DIMENSIONS}
     shapes = [shape(name, total(name), len(table.columns)) for name, table in tables.items()]
-    shapes.append(shape(star.FACT, total("fact_rows"), len(star.FACT_COLUMNS)))
+    shapes.append(shape(star.FACT, total("fact_rows"), len(star.FACT_SCHEMA)))
 
     items = serving.serving_items(artifacts, ["media_url"])
     item_shape = shape(serving.ITEMS, F.count("*"), len(serving.ITEM_COLUMNS))

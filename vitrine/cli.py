@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from vitrine.jobs.database import refresh_normalized_database, refresh_star_database
+from vitrine.jobs.incremental import UPDATES
 from vitrine.jobs.landing import LandingRule
 from vitrine.jobs.weekly import STAGES, WeeklyRun, landed_artifacts
 from vitrine.queries.registry import named_queries
@@ -61,6 +62,11 @@ def _database(args: Namespace) -> None:
         print(f"{table}: {count} rows")
 
 
+def _update(args: Namespace) -> None:
+    """Apply deliveries or delete requests to stored tables; the first run stores the catalogue."""
+    UPDATES[args.job].run(args.data, Warehouse(build_session(), args.warehouse))
+
+
 def _stream(args: Namespace) -> None:
     """Keep warehouse tables current from growing input tables."""
     spark = build_session()
@@ -76,6 +82,14 @@ def _sql(args: Namespace) -> None:
     _show(spark.sql(args.statement), args.rows)
 
 
+def _tables(args: Namespace) -> None:
+    """List the folders that hold the warehouse's tables, for other tools to read."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    for table in warehouse.tables():
+        for folder in warehouse.superseded(table) if args.superseded else warehouse.folders(table):
+            print(table, folder, sep="\t")
+
+
 def _query(args: Namespace) -> None:
     """Run a named query on a folder of input tables."""
     spark = build_session()
@@ -124,6 +138,9 @@ def _parser() -> ArgumentParser:
     database = command("database", _database, "--warehouse", "--run-id", "--strict")
     database.add_argument("model", choices=["normalized", "star"])
 
+    update = command("update", _update, "--data", "--warehouse")
+    update.add_argument("job", choices=UPDATES)
+
     stream = command("stream", _stream, "--data", "--warehouse")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
@@ -131,6 +148,9 @@ def _parser() -> ArgumentParser:
     sql = command("sql", _sql, "--warehouse", "--rows")
     sql.add_argument("statement")
 
+    tables = command("tables", _tables, "--warehouse")
+    tables.add_argument("--superseded", action="store_true", help="list those no longer needed")
+
     query = command("query", _query, "--data", "--rows")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--save-to", help="warehouse in which to store the whole result")

@@ -4,6 +4,9 @@ Each `store_` function writes a table's starting state. Each other job can be re
 the same input again, also after a stop, changes nothing more.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from vitrine.schema import DELIVERY_ORDER, DELIVERY_SCHEMA
 from vitrine.scratch import scratch_scope, stage
 from vitrine.sinks.keyed import group_items
 from vitrine.sinks.warehouse import Warehouse
+from vitrine.sources.tables import read_table
 
 CURRENT_RECORDS = "current_records"
 CURRENT_MEDIA = "current_media"
@@ -125,6 +129,37 @@ def delete_items(requests: DataFrame, warehouse: Warehouse) -> None:
     _replace_items(delete_by_key(warehouse.read(ITEMS), requests.select(*ITEM_KEY)), warehouse)
 
 
+class Update(NamedTuple):
+    """An incremental job with what it needs to start from nothing.
+
+    Attributes:
+        store: writes the starting state from the catalogue.
+        stored_last: the table whose existence shows that `store` has finished.
+        apply: applies changes to that state.
+        changes: the input table that holds the changes.
+    """
+
+    store: Callable[[DataFrame, Warehouse], None]
+    stored_last: str
+    apply: Callable[[DataFrame, Warehouse], None]
+    changes: str = "record_deliveries"
+
+    def run(self, data_dir: str, warehouse: Warehouse) -> None:
+        """Apply the changes in a folder of input tables, storing the catalogue first if need be."""
+        if not warehouse.exists(self.stored_last):
+            self.store(read_table(warehouse.spark, data_dir, "catalog_records"), warehouse)
+        self.apply(read_table(warehouse.spark, data_dir, self.changes), warehouse)
+
+
+UPDATES = {
+    "records": Update(store_current_records, CURRENT_RECORDS, merge_deliveries),
+    "media": Update(store_current_media, MEDIA_VERSIONS, replace_delivered_media),
+    "notes": Update(store_notes_dimension, NOTES_LEDGER, append_new_notes),
+    "items": Update(store_items, ITEMS, upsert_delivered_items),
+    "deletions": Update(store_items, ITEMS, delete_items, changes="delete_requests"),
+}
+
+
 def _replace_items(items: DataFrame, warehouse: Warehouse) -> None:
     warehouse.replace(ITEMS, group_items(items, *ITEM_KEY))
 

@@ -11,9 +11,11 @@ The tables are built as the records give them; `vitrine.plans.screening` applies
 
 from dataclasses import dataclass
 
+from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType
+
 from vitrine.plans.artifacts import Level
 from vitrine.plans.table import ModelTable, lower_cased
-from vitrine.schema import MEDIA_FIELDS
+from vitrine.schema import MEDIA_FIELDS, struct_of
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,6 +32,12 @@ class NormalizedTable(ModelTable):
     parent: "NormalizedTable | None" = None
     int32_columns: tuple[str, ...] = ()
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The declared types of the loaded table, whose sizes are narrower than the built ones."""
+        types = {column.name: column.dataType for column in self.schema}
+        return struct_of(**types | dict.fromkeys(self.int32_columns, IntegerType()))
+
     @property
     def foreign_key(self) -> str | None:
         """The column that refers to the parent."""
@@ -54,6 +62,7 @@ MAIN_TABLE = NormalizedTable(
     "main_table",
     Level.RECORD,
     inherited=HEADER,
+    types={"timestamp": TimestampNTZType(), "lasttimeupdated": LongType()},
     drops_incomplete=False,
     primary_key="id",
 )
@@ -117,6 +126,7 @@ MEDIA_RESOURCE = NormalizedTable(
     Level.RESOURCES,
     keys={"resource_id": Level.RESOURCES, "media_id": Level.MEDIA},
     fields=lower_cased("label", "width", "height", "url"),
+    types={"width": LongType(), "height": LongType()},
     primary_key="resource_id",
     parent=MEDIA,
     int32_columns=("width", "height"),

@@ -9,15 +9,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
 from vitrine.functions.text import truncate_text
-from vitrine.operators.columns import named
+from vitrine.operators.columns import conform_to_schema
 from vitrine.operators.fanout import fan_out, product
 from vitrine.operators.nested import flatten_struct
 from vitrine.operators.skew import find_hot_keys
 from vitrine.plans.artifacts import Level, number_artifacts
 from vitrine.plans.table import ModelTable, lower_cased
-from vitrine.schema import RECORD_ORDER
+from vitrine.schema import RECORD_ORDER, struct_of
 
 # The width to which the published form cuts long texts.
 PUBLISHED_CHARS = 250
@@ -39,7 +40,7 @@ DIM_MEDIA_RESOURCE = ModelTable(
     Level.RESOURCES,
     keys={"resources_id": Level.RESOURCES, "media_id": Level.MEDIA, "main_id": Level.RECORD},
     fields=lower_cased("width", "height", "label", "url", "dimensions"),
-    types={"width": "double", "height": "double"},
+    types={"width": DoubleType(), "height": DoubleType()},
     needs_fields=tuple(DIM_MEDIA.fields.values()),
 )
 DIM_PHYSICAL_DESC = _text_dimension("dim_physical_desc", "phys_desc_id", Level.PHYSICAL)
@@ -68,8 +69,17 @@ LONG_TEXT_DIMENSIONS = (DIM_NOTES, DIM_PHYSICAL_DESC)
 
 FACT = "fact_artifact"
 TABLE_NAMES = (*(dimension.name for dimension in DIMENSIONS), FACT)
-_HEADER = ("id", "main_id", "url", "hash", "docsignature", "timestamp", "lasttimeupdated", "title")
-FACT_COLUMNS = (*_HEADER, *(dimension.row_key for dimension in DIMENSIONS))
+FACT_SCHEMA = struct_of(
+    id=StringType(),
+    main_id=LongType(),
+    url=StringType(),
+    hash=StringType(),
+    docsignature=StringType(),
+    timestamp=TimestampNTZType(),
+    lasttimeupdated=DoubleType(),
+    title=StringType(),
+    **{dimension.row_key: LongType() for dimension in DIMENSIONS},
+)
 
 
 def record_index(records: DataFrame) -> DataFrame:
@@ -150,7 +160,7 @@ def _combine(numbered: DataFrame, dimensions: Sequence[ModelTable]) -> DataFrame
     # `invty_desc_id` equals `main_id`, so with the notes as first list the sort order is complete.
     notes_first = sorted(dimensions, key=lambda dimension: dimension.level is not Level.NOTES)
     return fan_out(
-        numbered.withColumn("lasttimeupdated", F.col("lasttimeupdated").cast("double")),
+        numbered,
         [dimension.name for dimension in notes_first],
         distribute_by=["id", find_hot_keys(numbered, ["id"]).own_salt(["main_id"])],
         sort_by=["main_id"],
@@ -159,4 +169,4 @@ def _combine(numbered: DataFrame, dimensions: Sequence[ModelTable]) -> DataFrame
 
 def _fact_rows(combinations: DataFrame) -> DataFrame:
     keys = {table.row_key: F.col(table.level.start) + F.col(table.name) for table in DIMENSIONS}
-    return combinations.select(*_HEADER, *named(keys))
+    return conform_to_schema(combinations.withColumns(keys).select(FACT_SCHEMA.names), FACT_SCHEMA)

@@ -5,12 +5,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from vitrine.functions.arrays import never_empty
 from vitrine.functions.conditions import all_present
 from vitrine.operators.columns import named
 from vitrine.operators.nested import explode_array
 from vitrine.plans.artifacts import Level, number_artifacts
+from vitrine.schema import struct_of
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,7 +28,7 @@ class ModelTable:
         keys: each key column, with the level whose numbers it holds.
         inherited: the artifact's columns that every row repeats.
         fields: each further column, with the element's field that it shows.
-        types: the columns of `fields` that are converted, with their new type.
+        types: the type of each column that is neither a key nor text.
         drops_incomplete: whether a row with a null in it is left out.
         needs_columns: columns of the artifact that aren't shown, but mustn't be null either.
         needs_fields: the same for fields of the element.
@@ -38,7 +40,7 @@ class ModelTable:
     keys: Mapping[str, Level] = field(default_factory=dict)
     inherited: tuple[str, ...] = ()
     fields: Mapping[str, str] = field(default_factory=dict)
-    types: Mapping[str, str] = field(default_factory=dict)
+    types: Mapping[str, DataType] = field(default_factory=dict)
     drops_incomplete: bool = True
     needs_columns: tuple[str, ...] = ()
     needs_fields: tuple[str, ...] = ()
@@ -49,6 +51,12 @@ class ModelTable:
         """The table's column names."""
         return [*self.keys, *self.inherited, *self.fields]
 
+    @property
+    def schema(self) -> StructType:
+        """The table's declared columns and types."""
+        types = dict.fromkeys(self.keys, LongType()) | dict(self.types)
+        return struct_of(**{name: types.get(name, StringType()) for name in self.columns})
+
     @property
     def row_key(self) -> str:
         """The number that identifies a row: the first key, or else the artifact's number."""

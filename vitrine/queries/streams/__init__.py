@@ -36,7 +36,7 @@ def stream_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest delivered version of every artifact."""
     warehouse = new_warehouse(spark)
     deliveries.maintain_latest_records(_deliveries(spark, data_dir), warehouse).awaitTermination()
-    latest = to_artifacts(deliveries.latest_records(warehouse).read())
+    latest = to_artifacts(deliveries.latest_records(warehouse))
     return latest.select("id", "delivery_id", "lasttimeupdated", "hash", "title", "identifier")
 
 

@@ -28,7 +28,7 @@ _FULL, _MORE = "full", "more"
 
 
 class _Write(NamedTuple):
-    """A finished write, as its subfolder's name describes it."""
+    """A write, as its subfolder's name describes it."""
 
     number: int
     folder: str
@@ -36,8 +36,7 @@ class _Write(NamedTuple):
     batch: int | None
 
     @classmethod
-    def from_marker(cls, marker: str) -> Self:
-        folder = posixpath.dirname(marker)
+    def from_folder(cls, folder: str) -> Self:
         number, kind, _, *batch = posixpath.basename(folder).split("-")
         return cls(int(number), folder, kind, int(batch[0]) if batch else None)
 
@@ -116,16 +115,20 @@ class Warehouse:
     def folders(self, table: str) -> list[str]:
         """The subfolders that make up the table: its last full write and the appends since."""
         writes = self._writes(table)
-        return [write.folder for write in writes[_last_full(writes) :]]
+        last_full = max((write.number for write in writes if write.kind == _FULL), default=0)
+        return [write.folder for write in writes if write.number >= last_full]
 
     def superseded(self, table: str) -> list[str]:
-        """The finished subfolders that a later full write has replaced."""
-        writes = self._writes(table)
-        return [write.folder for write in writes[: _last_full(writes)]]
+        """The subfolders that a later write has replaced, or that a stopped one left behind."""
+        current = self.folders(table)
+        latest = _Write.from_folder(current[-1]).number if current else 0
+        others = set(SharedPath(self.spark, f"{self.root}/{table}/*").matches()) - set(current)
+        return sorted(folder for folder in others if _Write.from_folder(folder).number <= latest)
 
     def _writes(self, table: str) -> list[_Write]:
+        """The finished writes, in order."""
         markers = SharedPath(self.spark, f"{self.root}/{table}/*/{MARKER}").matches()
-        return sorted(map(_Write.from_marker, markers))
+        return sorted(_Write.from_folder(posixpath.dirname(marker)) for marker in markers)
 
     def _next_folder(self, table: str, kind: str, batch: int | None = None) -> str:
         """A new name each time, so that what a stopped write left behind is never in the way."""
@@ -140,7 +143,3 @@ class Warehouse:
     def _layout(self, folder: str) -> _Layout:
         marker = json.loads(SharedPath(self.spark, f"{folder}/{MARKER}").read_text())
         return _Layout(**marker | {"schema": StructType.fromJson(marker["schema"])})
-
-
-def _last_full(writes: list[_Write]) -> int:
-    return max((place for place, write in enumerate(writes) if write.kind == _FULL), default=0)

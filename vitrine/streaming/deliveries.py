@@ -35,12 +35,12 @@ def maintain_latest_records(
     deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert deliveries that have an id into `latest_records`."""
-    return latest_records(warehouse).follow(deliveries.where("id IS NOT NULL"), interval)
+    return _record_changes(warehouse).follow(deliveries.where("id IS NOT NULL"), interval)
 
 
-def latest_records(warehouse: Warehouse) -> KeyedTable:
+def latest_records(warehouse: Warehouse) -> DataFrame:
     """The newest delivered version of each id, as a whole record."""
-    return KeyedTable(warehouse, RECORD_CHANGES, ["id"], ["lastTimeUpdated", *DELIVERY_ORDER])
+    return _record_changes(warehouse).read()
 
 
 def append_media_files(
@@ -114,6 +114,10 @@ def live_items(warehouse: Warehouse) -> DataFrame:
     return changes.where("NOT deleted").select(*ITEM_COLUMNS, *DELIVERY_ORDER)
 
 
+def _record_changes(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, RECORD_CHANGES, ["id"], ["lastTimeUpdated", *DELIVERY_ORDER])
+
+
 def _item_changes(warehouse: Warehouse) -> KeyedTable:
     """The last put or delete of each item key in event time; at one instant the delete wins.
 
