@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests import made_up
-from tests.support import read_tree, rows, write_tree
+from tests.support import largest_task_share, read_tree, rows, write_tree
 from vitrine.sinks.files import LINES_PER_PIECE, copy_files, write_files, write_lines
 from vitrine.sources.files import digest_files, list_files, read_lines
 
@@ -53,6 +53,13 @@ def test_lines_and_their_numbers_do_not_depend_on_the_split_size(folder, manifes
     )
 
 
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    folder = write_tree(tmp_path, {"large.txt": (b"x" * 999 + b"\n") * 20_000})
+    lines = read_lines(list_files(spark, folder), folder)
+    assert rows(lines, "line_no") == list(range(1, 20_001))
+    assert largest_task_share(lines) < 0.8
+
+
 def test_digests_are_those_of_the_bytes(folder, manifest):
     expected = {key: hashlib.md5(body).hexdigest() for key, body in AWKWARD_FILES.items()}
     assert dict(rows(digest_files(manifest, folder), "file_key", "md5")) == expected

@@ -80,11 +80,11 @@ def _profiles(artifacts: DataFrame) -> DataFrame:
 
 
 def _clues(profiles: DataFrame) -> DataFrame:
-    """One row per `id` and clue: its kind as `field`, and its `value`."""
+    """One row per `id` and clue: its kind as `field`, and a hash of it as `value`."""
 
     def band(number: int) -> Column:
         seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
-        return F.hex(F.xxhash64(*(F.min(F.xxhash64("shingle", F.lit(seed))) for seed in seeds)))
+        return F.xxhash64(*(F.min(F.xxhash64("shingle", F.lit(seed))) for seed in seeds))
 
     bands = (
         profiles.select("id", F.explode("shingles").alias("shingle"))
@@ -92,19 +92,20 @@ def _clues(profiles: DataFrame) -> DataFrame:
         .agg(F.array(*map(band, range(BANDS))).alias("bands"))
     )
     fields = stack_lists(profiles, {clue: F.col(clue) for clue in CLUE_STRENGTHS}, "id")
-    return fields.where("value != ''").union(stack_lists(bands, {WORDING: F.col("bands")}, "id"))
+    hashed = fields.where("value != ''").withColumn("value", F.xxhash64("value"))
+    return hashed.union(stack_lists(bands, {WORDING: F.col("bands")}, "id"))
 
 
 def _candidate_pairs(clues: DataFrame) -> DataFrame:
     """Per pair and kind of clue that links it, the number of ids that have its rarest such clue."""
     shared = (
-        clues.groupBy("field", "value")
+        clues.groupBy("value", "field")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
     rarest = (F.min(F.when(F.col("field") == clue, F.col("holders"))).alias(clue) for clue in CLUES)
     return (
-        lookup_join(clues, shared, ["field", "value"], "inner", spread_by=["id"])
+        lookup_join(clues, shared, ["value", "field"], "inner", spread_by=["id"])
         .where("id != first_id")
         .selectExpr("first_id AS id", "id AS other_id", "field", "holders")
         .groupBy("id", "other_id")

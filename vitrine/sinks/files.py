@@ -21,7 +21,7 @@ from vitrine.filesystems import SharedPath, arrow_folder
 from vitrine.functions.text import fingerprint
 from vitrine.scratch import scratch_folder, stage
 from vitrine.session import ship_with_tasks
-from vitrine.sources.files import Batches, tasks_for
+from vitrine.sources.files import Batches, measure_workload
 
 # Drafts that a stopped run left behind stay in this subfolder, apart from the finished files.
 DRAFTS = ".drafts"
@@ -41,7 +41,7 @@ def copy_files(files: DataFrame, source_folder: str, folder: str) -> DataFrame:
     """Stream each row's `source_key` to its `file_key`, and measure its `size_bytes` anew."""
     spark = files.sparkSession
     copy = partial(_copy, SharedPath(spark, source_folder).uri, SharedPath(spark, folder).uri)
-    shared_out = files.repartition(tasks_for(files), "file_key").drop("size_bytes")
+    shared_out = files.repartition(measure_workload(files).tasks, "file_key").drop("size_bytes")
     return _run(shared_out, copy, reported=shared_out)
 
 
@@ -64,7 +64,7 @@ def write_lines(lines: DataFrame, folder: str) -> DataFrame:
     written = write_files(pieces, scratch)
     in_order = (
         written.selectExpr("target_key AS file_key", "file_key AS source_key", "piece")
-        .repartition(tasks_for(written), "file_key")
+        .repartition(measure_workload(written).tasks, "file_key")
         .sortWithinPartitions("file_key", "piece")
     )
     concatenate = partial(_concatenate, scratch, SharedPath(spark, folder).uri)

@@ -8,6 +8,7 @@ DataFrame with each file's `file_key`, relative to the folder, and its `size_byt
 import hashlib
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,12 +24,20 @@ from vitrine.session import ship_with_tasks, shuffle_partitions
 BYTES_PER_TASK = 512 * 2**20
 # Opening a file takes about as long as reading this much.
 OPEN_COST_BYTES = 2**20
-SPLIT_BYTES = 64 * 2**20
+SPLITS_PER_TASK = 8
+MAX_SPLIT_BYTES = 64 * 2**20
 BLOCK_BYTES = 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
 
+class Workload(NamedTuple):
+    """How many tasks a set of files calls for, and how much of one file a task should take."""
+
+    tasks: int
+    split_bytes: int
+
+
 def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """The manifest of all files whose key starts with `prefix`; a missing folder has none.
 
@@ -47,30 +56,32 @@ def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     return union_all(levels).where("size_bytes IS NOT NULL")
 
 
-def tasks_for(manifest: DataFrame) -> int:
-    """The number of tasks that reading a manifest's files calls for.
-
-    Left to itself, Spark would size the tasks by the few bytes of the manifest.
-    """
-    (work,) = manifest.agg(total(F.col("size_bytes") + OPEN_COST_BYTES)).first()
-    return max(work // BYTES_PER_TASK, manifest.sparkSession.sparkContext.defaultParallelism)
+def measure_workload(manifest: DataFrame) -> Workload:
+    """Size the work on a manifest's files; Spark would go by the few bytes of the manifest."""
+    files, size = manifest.agg(F.count("*"), total("size_bytes")).first()
+    cores = manifest.sparkSession.sparkContext.defaultParallelism
+    tasks = max((size + files * OPEN_COST_BYTES) // BYTES_PER_TASK, cores)
+    split_bytes = size // (tasks * SPLITS_PER_TASK)
+    return Workload(tasks, min(max(split_bytes, OPEN_COST_BYTES), MAX_SPLIT_BYTES))
 
 
 def digest_files(manifest: DataFrame, folder: str) -> DataFrame:
     """Read every file and add its measured `size_bytes` and `md5` to the manifest's columns."""
     root = SharedPath(manifest.sparkSession, folder).uri
-    files = manifest.repartition(tasks_for(manifest), "file_key").drop("size_bytes")
+    files = manifest.repartition(measure_workload(manifest).tasks, "file_key").drop("size_bytes")
     schema = files.schema.toNullable().add("size_bytes", "long").add("md5", "string")
     return files.mapInArrow(partial(_digest, root), schema)
 
 
-def read_lines(manifest: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_lines(manifest: DataFrame, folder: str, split_bytes: int | None = None) -> DataFrame:
     """Split files at line feeds into `file_key`, `line_no` from 1, and `line`.
 
     A last line needs no line feed, and bytes that aren't UTF-8 pass unchanged. Several tasks read a
     large file; a first pass counts its line feeds so that each knows its first line's number.
     """
-    root, tasks = SharedPath(manifest.sparkSession, folder).uri, tasks_for(manifest)
+    root = SharedPath(manifest.sparkSession, folder).uri
+    workload = measure_workload(manifest)
+    split_bytes = split_bytes or workload.split_bytes
     starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes))
     splits = manifest.where("size_bytes > 0").select("file_key", F.explode(starts).alias("start"))
 
@@ -78,7 +89,7 @@ def read_lines(manifest: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES)
     lines_before = F.sum("lines").over(Window.partitionBy("file_key").orderBy("start"))
     later_splits = (
         splits.where("start > 0")
-        .repartition(tasks, "file_key", "start")
+        .repartition(workload.tasks, "file_key", "start")
         .mapInArrow(count_before, "file_key string, start bigint, lines bigint")
         .select("file_key", "start", lines_before.alias("lines_before"))
     )
@@ -87,7 +98,7 @@ def read_lines(manifest: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES)
     read = partial(_read_splits, root, split_bytes)
     return (
         first_splits.unionByName(later_splits)
-        .repartition(tasks, "file_key", "start")
+        .repartition(workload.tasks, "file_key", "start")
         .mapInArrow(read, "file_key string, line_no bigint, line binary")
         .withColumn("line", F.col("line").cast("string"))
     )
