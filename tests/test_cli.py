@@ -46,16 +46,19 @@ def test_a_stream_catches_up_and_stops(run, dirty_tables, warehouse):
     assert_matches_sql(weekly_quality(warehouse), "stream_weekly_quality", dirty_tables)
 
 
-def test_from_published_files_to_sql_and_a_database(spark, run, tmp_path, warehouse):
+def test_from_published_files_to_sql_an_export_and_a_database(spark, run, tmp_path, warehouse):
     source = write_tree(tmp_path / "source", {"tech/a.txt": json_lines([record(1)])})
     this_run = {"warehouse": warehouse.root, "run_id": "week-1"}
     files = {"source": source, "landing": tmp_path / "landing", "unit_folder": "tech"}
-    for stage in ("landing", "star"):
+    for stage in ("landing", "star", "serving"):
         run("weekly", stage=stage, **this_run, **files)
 
     statement = "SELECT title, content FROM fact_artifact JOIN dim_notes USING (notes_id)"
     assert "|Title 1| note 1|" in run("sql", statement, warehouse=warehouse.root)
 
+    export = run("export", warehouse=warehouse.root).strip()
+    assert spark.read.json(export).first()["media_url"] == "u-1"
+
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
     with settings(spark, {URL_SETTING: "jdbc:derby:memory:cli;create=true"}):
         assert "main_table: 1 rows" in run("database", "normalized", "--strict", **this_run)

@@ -14,9 +14,11 @@ from vitrine.jobs.database import refresh_normalized_database, refresh_star_data
 from vitrine.jobs.incremental import UPDATES
 from vitrine.jobs.landing import LandingRule
 from vitrine.jobs.weekly import STAGES, WeeklyRun, landed_artifacts
+from vitrine.plans.serving import ITEM_DOCUMENTS, ITEMS
 from vitrine.queries.registry import named_queries
 from vitrine.session import build_session
 from vitrine.sinks.database import Database
+from vitrine.sinks.keyed import export_documents
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.sources.tables import stream_table
 from vitrine.streaming import deliveries, lines
@@ -62,6 +64,13 @@ def _database(args: Namespace) -> None:
         print(f"{table}: {count} rows")
 
 
+def _export(args: Namespace) -> None:
+    """Export the stored serving items as JSON Lines for a key-value store, and print the folder."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    export_documents(warehouse.read(ITEMS), warehouse, ITEM_DOCUMENTS)
+    print(*warehouse.folders(ITEM_DOCUMENTS))
+
+
 def _update(args: Namespace) -> None:
     """Apply deliveries or delete requests to stored tables; the first run stores the catalogue."""
     UPDATES[args.job].run(args.data, Warehouse(build_session(), args.warehouse))
@@ -138,6 +147,8 @@ def _parser() -> ArgumentParser:
     database = command("database", _database, "--warehouse", "--run-id", "--strict")
     database.add_argument("model", choices=["normalized", "star"])
 
+    command("export", _export, "--warehouse")
+
     update = command("update", _update, "--data", "--warehouse")
     update.add_argument("job", choices=UPDATES)
 

@@ -77,7 +77,10 @@ def range_number(df: DataFrame, order: Sequence[str]) -> Column:
 
 
 def _range_bounds(keys: DataFrame) -> list[str]:
-    """Keys that lie about equally many rows apart, in order and as JSON."""
+    """Keys that lie about equally many rows apart, in order and as JSON.
+
+    They are picked from a draw of `KEYS_PER_RANGE` keys per range, whatever the table's size.
+    """
     rows = keys.count()
     tasks = shuffle_partitions(keys.sparkSession)
     ranges = min(max(rows // MIN_RANGE_ROWS, 2), RANGES_PER_TASK * tasks, MAX_RANGES)
@@ -88,7 +91,7 @@ def _range_bounds(keys: DataFrame) -> list[str]:
 
 
 def _range_starts(weighted: DataFrame, names: list[str]) -> dict[str, list[int]]:
-    """For each weight, its total over the ranges before each range."""
+    """For each weight, its total over the ranges before each of the at most `MAX_RANGES`."""
     totals = {number: sums for number, *sums in weighted.groupBy("_range").sum(*names).collect()}
     nothing = [0] * len(names)
     in_order = [totals.get(number, nothing) for number in range(max(totals, default=0))]

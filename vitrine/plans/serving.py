@@ -66,6 +66,7 @@ DESCRIPTION_COLUMNS = (*_HEADER, *_NOTE, *_PHYSICAL, *_NAME)
 _FIRST_POSITIONS = {OBJ_TYPE: "note_at", PHYSICAL_DESCRIPTION: "physical_at", HISTORY: "name_at"}
 
 ITEMS = "serving_items"
+ITEM_DOCUMENTS = "item_documents"
 ITEM_KEY = ("identifier", "media_url")
 ITEM_COLUMNS = tuple(dict.fromkeys([*ITEM_KEY, "id", *SERVED_FILES.fields, *DESCRIPTION_COLUMNS]))
 # The order of files across the catalogue.
@@ -195,27 +196,34 @@ def _one_row_per_file(described: DataFrame) -> DataFrame:
 
 def _own_descriptions(artifacts: DataFrame, columns: Collection[str]) -> DataFrame:
     """Add the description row that an artifact gives by itself, with the keys among `columns`."""
-    located = artifacts.withColumns(
-        {
-            "note_at": first_element(OBJ_TYPE.kept_positions()),
-            "physical_at": F.lit(0),
-            "name_at": first_element(HISTORY.kept_positions()),
-        }
-    )
-    described = located.withColumns(
-        {
-            "type_x": F.col("type"),
-            "title": strip_apostrophes("title"),
-            "credit_line": strip_apostrophes("credit_line"),
-            "object_description_type": F.get("notes.label", "note_at"),
-            "description_type": first_element_field("physicalDescription", "label"),
-            "type_y": F.get("name.label", "name_at"),
-            "description_y": strip_apostrophes(F.get("name.content", "name_at")),
-        }
-    )
+
+    def first_row(table: ModelTable, *fields: str) -> Column:
+        def row(element: Column, position: Column) -> Column:
+            return F.struct(position.alias("at"), *(element[name].alias(name) for name in fields))
+
+        return first_element(table.map_kept(row))
+
+    # The lists are reduced before numbering, so that its shuffle carries none of their texts.
+    firsts = {
+        "own_note": first_row(OBJ_TYPE, "label"),
+        "own_name": first_row(HISTORY, "label", "content"),
+        "description_type": first_element_field("physicalDescription", "label"),
+    }
     keyed = {table: at for table, at in _FIRST_POSITIONS.items() if table.row_key in columns}
+    numbered = number_artifacts(artifacts.withColumns(firsts), [table.level for table in keyed])
+    values = {
+        "type_x": F.col("type"),
+        "title": strip_apostrophes("title"),
+        "credit_line": strip_apostrophes("credit_line"),
+        "note_at": F.col("own_note.at"),
+        "object_description_type": F.col("own_note.label"),
+        "physical_at": F.lit(0),
+        "name_at": F.col("own_name.at"),
+        "type_y": F.col("own_name.label"),
+        "description_y": strip_apostrophes("own_name.content"),
+    }
     keys = {table.row_key: F.col(table.level.start) + F.col(at) for table, at in keyed.items()}
-    return number_artifacts(described, [table.level for table in keyed]).withColumns(keys)
+    return numbered.withColumns(values).withColumns(keys)
 
 
 def _first_per_identifier(described: DataFrame, columns: Collection[str]) -> DataFrame:

@@ -11,8 +11,6 @@ from vitrine.scratch import stage
 from vitrine.sinks.keyed import export_documents, read_documents
 from vitrine.sources.tables import read_table
 
-ITEM_DOCUMENTS = "item_documents"
-
 
 def serving_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the description side: per identifier, every physical description with every name."""
@@ -44,9 +42,9 @@ def load_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the items as JSON documents for a key-value store, and parse the export again."""
     warehouse, items = new_warehouse(spark), serving_items(spark, data_dir)
-    export_documents(items, warehouse, ITEM_DOCUMENTS)
+    export_documents(items, warehouse, serving.ITEM_DOCUMENTS)
     nulls = sum(F.isnull(f"item.{name}").cast("int") for name in items.columns)
-    return read_documents(warehouse, ITEM_DOCUMENTS, items.schema).select(
+    return read_documents(warehouse, serving.ITEM_DOCUMENTS, items.schema).select(
         "item.identifier",
         "item.media_url",
         "document",

@@ -43,7 +43,7 @@ class Dialect:
     """How a database stores long text and compares text keys.
 
     Attributes:
-        text_type: the type of a text column without a length limit.
+        text_type: the widest type for a text column.
         exact_key_type: for a database that takes 'a' and 'a ' for the same key, the type of a
             derived column that adds an end mark to a text key and bears its constraint.
     """
@@ -74,6 +74,7 @@ class Dialect:
 
 DIALECTS = {
     "postgresql": Dialect("TEXT"),
+    "redshift": Dialect("VARCHAR(65535)"),
     "derby": Dialect("CLOB", exact_key_type="VARCHAR(32672)"),
 }
 
