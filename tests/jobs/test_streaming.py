@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, stop_before_finishing
 from vitrine.queries import streams
+from vitrine.sources.tables import stream_table
 from vitrine.streaming import deliveries, lines
 
 STREAMED_TABLES = ("landed_lines", "record_deliveries", "delete_requests")
@@ -24,7 +25,9 @@ def arrive(dirty_tables, tmp_path):
             order = random.Random(6).sample(range(len(table)), len(table))
             folder = tmp_path / "input" / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(table.take(order[part::PARTS]), folder / f"{part}.parquet")
+            # Spark skips names that start with '_', so it never sees half a file.
+            pq.write_table(table.take(order[part::PARTS]), folder / "_arriving")
+            (folder / "_arriving").rename(folder / f"{part}.parquet")
         return str(tmp_path / "input")
 
     return add
@@ -49,3 +52,20 @@ def test_batches_and_restarts_lose_and_double_nothing(
     with stop_before_finishing(last_written), pytest.raises(StreamingQueryException):
         query(spark, arrive(1))
     assert_matches_sql(query(spark, arrive(2)), query.__name__, dirty_tables)
+
+
+def test_a_stream_with_an_interval_picks_up_files_while_it_runs(
+    spark, dirty_tables, warehouse, arrive
+):
+    source = stream_table(spark, arrive(0), "record_deliveries")
+    running = deliveries.monitor_weekly_quality(source, warehouse, interval="100 milliseconds")
+    try:
+        for part in range(1, PARTS):
+            running.processAllAvailable()
+            arrive(part)
+        # The first call may be answered by a look at the folder that began before the last file.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(deliveries.weekly_quality(warehouse), "stream_weekly_quality", dirty_tables)

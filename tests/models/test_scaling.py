@@ -70,6 +70,8 @@ def test_plans_stay_in_the_jvm_and_shuffle_sparingly(spark, supplied_tables, nam
     plan = executed_plan(QUERIES[name](spark, supplied_tables))
     assert plan.count("Exchange ") <= SHUFFLES[name]
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Arrow", plan)
+    # Range bounds and salts must be parsed once, while planning, and not for every row.
+    assert "from_json" not in plan
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,8 @@ inside each range counts on from the totals before it.
 after the whole table is written out. With the bounds fixed beforehand, a row's range is a pure
 function of its key: both passes, and any retried task, agree without a checkpoint.
 
-The order columns are read more than once; `stage` the input if it is costly to compute.
+The narrow passes run when a function is called, and the numbering when its result is used. So
+`stage` an input that is costly to compute, or that could change in between.
 """
 
 from collections.abc import Mapping, Sequence
