@@ -2,14 +2,12 @@ import random
 from itertools import pairwise
 
 import pyarrow as pa
-import pytest
 
 from tests.support import rows
 from vitrine.operators.components import connected_components, group_by_shared_keys
 
 
-@pytest.mark.parametrize("finish_edges", [20, 10_000], ids=["contracted", "finished at once"])
-def test_chains_stars_and_pairs_get_their_lowest_node(spark, finish_edges):
+def test_chains_stars_and_pairs_get_their_lowest_node(spark):
     nodes = random.Random(3).sample(range(-5_000, 5_000), 700)
     chain, star, paired = nodes[:300], nodes[300:600], nodes[600:]
     pairs = list(zip(paired[::2], paired[1::2], strict=True))
@@ -17,7 +15,7 @@ def test_chains_stars_and_pairs_get_their_lowest_node(spark, finish_edges):
     table = spark.createDataFrame(pa.table(list(zip(*edges, strict=True)), ["node", "other"]))
 
     expected = sorted((node, min(group)) for group in (chain, star, *pairs) for node in group)
-    assert rows(connected_components(table, finish_edges)) == expected
+    assert rows(connected_components(table)) == expected
 
 
 def test_keys_link_their_holders_through_one_another(spark):
@@ -26,3 +24,7 @@ def test_keys_link_their_holders_through_one_another(spark):
         AS t(node, key)"""
     )
     assert rows(group_by_shared_keys(holdings)) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_a_graph_of_loops_has_no_components(spark):
+    assert rows(connected_components(spark.sql("SELECT 1L AS node, 1L AS other"))) == []

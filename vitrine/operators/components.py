@@ -5,18 +5,11 @@ of the nodes whatever the graph's shape, so even one long chain takes logarithmi
 Every pass is staged, which keeps the plans short and survives the loss of executors.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.joins import lookup_join
 from vitrine.scratch import stage
-from vitrine.session import ship_with_tasks
-
-# Once no more edges than this are left (1.6 MB), one task ends the work faster than further passes.
-FINISH_EDGES = 100_000
 
 
 def group_by_shared_keys(holdings: DataFrame) -> DataFrame:
@@ -35,20 +28,20 @@ def group_by_shared_keys(holdings: DataFrame) -> DataFrame:
     return connected_components(links.select("node", "other"))
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of bigint edges (`node`, `other`) with their component's lowest node.
 
     An edge from a node to itself is ignored.
     """
     merges = []
     edges = _stage_simple_graph(edges)
-    while edges.count() > finish_edges:
+    while not edges.isEmpty():
         leaders = stage(_choose_leaders(edges, ranking=len(merges) // 2))
         edges = _stage_simple_graph(_move_to_leaders(edges, leaders))
         merges.append(leaders)
-    labels = stage(edges.repartition(1).mapInArrow(_union_find, "node bigint, component bigint"))
     if not merges:
-        return labels
+        return edges.withColumnRenamed("other", "component")
+    labels = merges.pop().selectExpr("node", "leader AS component")
     for leaders in reversed(merges):
         labels = stage(_inherit_labels(leaders, labels))
     return stage(_label_by_lowest_node(labels))
@@ -76,13 +69,15 @@ def _choose_leaders(edges: DataFrame, ranking: int) -> DataFrame:
 
 
 def _move_to_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace both ends of each edge by their leaders."""
+    """Replace both ends of each edge by their leaders.
+
+    Both inputs are staged, so adaptive execution splits the rows of a node with many edges.
+    """
 
     def move_and_swap(pairs: DataFrame) -> DataFrame:
-        led = lookup_join(pairs, leaders, ["node"], "inner", spread_by=["other"])
-        return led.selectExpr("other AS node", "leader AS other")
+        return pairs.join(leaders, "node").selectExpr("other AS node", "leader AS other")
 
-    return move_and_swap(stage(move_and_swap(edges).distinct()))
+    return move_and_swap(move_and_swap(edges))
 
 
 def _inherit_labels(leaders: DataFrame, labels: DataFrame) -> DataFrame:
@@ -96,23 +91,3 @@ def _label_by_lowest_node(labels: DataFrame) -> DataFrame:
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
     joined = lookup_join(labels, lowest, ["component"], "inner", spread_by=["node"])
     return joined.selectExpr("node", "lowest AS component")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for ends in zip(batch["node"].to_pylist(), batch["other"].to_pylist(), strict=True):
-            low, high = sorted(map(root, ends))
-            parent[high] = low
-    if parent:
-        yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
-
-
-ship_with_tasks(__name__)
