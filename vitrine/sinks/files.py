@@ -28,9 +28,35 @@ DRAFTS = ".drafts"
 # Small files are bound by the store's latency, so each task keeps several writes under way.
 WRITES_PER_TASK = 4
 BLOCK_BYTES = 8 * 2**20
+BUFFER_BYTES = 2**16
 LINES_PER_PIECE = 2_048
 
 
+class FileWriter:
+    """Publishes whole files in one folder, from inside a task."""
+
+    def __init__(self, root: str):
+        self._folder = arrow_folder(root)
+        self._subfolders: set[str] = set()
+
+    def publish(self, key: str, blocks: Iterable[bytes]) -> int:
+        """Write one file and return its size."""
+        if {"", ".", ".."} & set(key.split("/")):
+            raise ValueError(f"{key!r} does not name a file inside the folder")
+        draft = self._with_parent(f"{DRAFTS}/{uuid4().hex}")
+        with self._folder.open_output_stream(draft, None, BUFFER_BYTES) as stream:
+            size = sum(stream.write(block) for block in blocks)
+        self._folder.move(draft, self._with_parent(key))
+        return size
+
+    def _with_parent(self, key: str) -> str:
+        """Create a key's subfolder, unless this writer has already."""
+        if (parent := posixpath.dirname(key)) and parent not in self._subfolders:
+            self._folder.create_dir(parent)
+            self._subfolders.add(parent)
+        return key
+
+
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row's `body` to its `file_key`; return the other columns and `size_bytes`."""
     write = partial(_write_bodies, SharedPath(files.sparkSession, folder).uri)
@@ -77,10 +103,10 @@ def _run(files: DataFrame, write: Callable[[Batches], Batches], reported: DataFr
 
 
 def _write_bodies(root: str, batches: Batches) -> Batches:
-    folder = _open_for_writing(root)
+    writer = FileWriter(root)
 
     def write(key: pa.Scalar, body: pa.Scalar) -> int:
-        return _publish(folder, key.as_py(), [body.as_py()])
+        return writer.publish(key.as_py(), [body.as_py()])
 
     with ThreadPoolExecutor(WRITES_PER_TASK) as pool:
         for batch in batches:
@@ -89,10 +115,10 @@ def _write_bodies(root: str, batches: Batches) -> Batches:
 
 
 def _copy(source_root: str, root: str, batches: Batches) -> Batches:
-    source, folder = arrow_folder(source_root), _open_for_writing(root)
+    source, writer = arrow_folder(source_root), FileWriter(root)
 
     def copy(file: dict[str, str]) -> int:
-        return _publish(folder, file["file_key"], _blocks(source, file["source_key"]))
+        return writer.publish(file["file_key"], _blocks(source, file["source_key"]))
 
     with ThreadPoolExecutor(WRITES_PER_TASK) as pool:
         for batch in batches:
@@ -101,11 +127,11 @@ def _copy(source_root: str, root: str, batches: Batches) -> Batches:
 
 
 def _concatenate(source_root: str, root: str, batches: Batches) -> Batches:
-    source, folder = arrow_folder(source_root), _open_for_writing(root)
+    source, writer = arrow_folder(source_root), FileWriter(root)
     rows = (row for batch in batches for row in batch.to_pylist())
     for key, pieces in groupby(rows, itemgetter("file_key")):
         blocks = (block for piece in pieces for block in _blocks(source, piece["source_key"]))
-        yield pa.record_batch({"file_key": [key], "size_bytes": [_publish(folder, key, blocks)]})
+        yield pa.record_batch({"file_key": [key], "size_bytes": [writer.publish(key, blocks)]})
 
 
 def _blocks(folder: fs.FileSystem, key: str) -> Iterator[bytes]:
@@ -114,23 +140,4 @@ def _blocks(folder: fs.FileSystem, key: str) -> Iterator[bytes]:
             yield block
 
 
-def _open_for_writing(root: str) -> fs.FileSystem:
-    folder = arrow_folder(root)
-    folder.create_dir(DRAFTS)
-    return folder
-
-
-def _publish(folder: fs.FileSystem, key: str, blocks: Iterable[bytes]) -> int:
-    """Write one file and return its size."""
-    if {"", ".", ".."} & set(key.split("/")):
-        raise ValueError(f"{key!r} does not name a file inside the folder")
-    draft = f"{DRAFTS}/{uuid4().hex}"
-    with folder.open_output_stream(draft, compression=None) as stream:
-        size = sum(stream.write(block) for block in blocks)
-    if parent := posixpath.dirname(key):
-        folder.create_dir(parent)
-    folder.move(draft, key)
-    return size
-
-
 ship_with_tasks(__name__)
