@@ -1,31 +1,39 @@
 """Pairs of ids that probably describe one artifact, scored for a curator to check.
 
-Ids that share a clue are each paired with the lowest id that has it. That keeps pairs linear in
-the records even when a placeholder stands in a third of them; the curator sees a group of copies
-as its first id with each of the others. Similar wording is a clue too, through MinHash bands.
+A score adds up the evidence for and against a pair. It can pass one half only with a telling clue
+or with similar wording, so those are the blocks in which all pairs are scored. Similar wording is
+found through MinHash bands.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.conditions import all_labels
 from vitrine.functions.text import words
+from vitrine.operators.columns import union_all
 from vitrine.operators.dedupe import keep_last
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import lookup_join, many_to_many_join
 from vitrine.operators.nested import stack_lists
 from vitrine.schema import RECORD_ORDER
 from vitrine.scratch import stage
 from vitrine.session import use_all_cores
 
-# How likely two ids are one artifact if they alone share such a clue. Wording is measured instead.
-CLUE_STRENGTHS = {"accession": 0.6, "picture": 0.45, "signature": 0.3, "title_and_maker": 0.3}
-WORDING = "wording"
-CLUES = (*CLUE_STRENGTHS, WORDING)
+# Evidence is in log odds. Unlike wording counts against a pair as part of the starting odds.
+STARTING_ODDS = -4.5
+CLUE_EVIDENCE = {"accession": 3.5, "picture": 2.75, "signature": 1.0}
+SAME_WORDING_EVIDENCE = 8.0
+# What an equal and a different value count, where both ids have one.
+FIELD_EVIDENCE = {"plain_title": (1.0, -1.0), "maker": (0.5, -0.5), "number": (0.0, -0.5)}
 MIN_SCORE = 0.5
-# Texts that have 70% of their word pairs in common share a band 97 times in 100.
-BANDS = 8
+
+WORDING = "wording"
+# Ids that share one of these are a group: each is the same artifact as every other.
+IDENTITIES = ("description", "accession_and_picture")
+CLUES = (*CLUE_EVIDENCE, *IDENTITIES, WORDING)
+# A value that more ids than this hold is a placeholder or a stock phrase, and tells nothing alone.
+COMMON_HOLDERS = 100
+# Texts that have 60% of their word pairs in common share a band 98 times in 100.
+BANDS = 16
 HASHES_PER_BAND = 3
 # Counted as unshared in every comparison, so that two bare titles don't pass for a full match.
 ASSUMED_DIFFERENCES = 4
@@ -35,26 +43,28 @@ def match_duplicates(artifacts: DataFrame, min_score: float = MIN_SCORE) -> Data
     """Pairs of `id` and a greater `other_id`, compared by their newest versions.
 
     Gives both titles, the shared `clues`, the `similarity` of the wording and the `score`, both
-    from 0 to 1.
+    from 0 to 1. If both ids are in one group, `group_id` is its lowest id. The pairs of a group
+    of more than `COMMON_HOLDERS` ids aren't spelled out: each member stands with the lowest id.
     """
     profiles = stage(_profiles(artifacts))
     pairs = stage(_candidate_pairs(stage(_clues(profiles))))
-    texts = profiles.select("id", "title", "shingles")
-    other_texts = texts.toDF("other_id", "other_title", "other_shingles")
+    compared = profiles.select("id", "title", "shingles", *FIELD_EVIDENCE)
+    others = compared.toDF(*(f"other_{name}" for name in compared.columns))
+    shown = ["id", "other_id", "title", "other_title"]
     scored = (
-        lookup_join(pairs, texts, ["id"], "inner", spread_by=["other_id"])
-        .join(other_texts, "other_id")
+        lookup_join(pairs, compared, ["id"], "inner", spread_by=["other_id"])
+        .join(others, "other_id")
         .withColumn("similarity", _similarity("shingles", "other_shingles"))
-        .withColumn("clues", all_labels({clue: F.isnotnull(clue) for clue in CLUES}))
+        .withColumn("clues", all_labels({clue: F.col(clue) for clue in CLUES}))
         .withColumn("score", _score())
-        .select("id", "other_id", "title", "other_title", "clues", "similarity", "score")
+        .select(*shown, "clues", "similarity", "score", "group_id")
     )
     # Filtered after staging, or Spark would move the filter into the join and score twice.
     return stage(scored).where(F.col("score") >= min_score)
 
 
 def _profiles(artifacts: DataFrame) -> DataFrame:
-    """Per id: its `title`, a list of values for each clue, and its hashed word pairs."""
+    """Per id: the values that are compared, and its hashed word pairs."""
 
     def plain(text: Column | str) -> Column:
         return F.nullif(F.array_join(words(text), " "), F.lit(""))
@@ -64,15 +74,15 @@ def _profiles(artifacts: DataFrame) -> DataFrame:
 
     version = ["lasttimeupdated", *RECORD_ORDER]
     wording = words("title", "notes.content", "physicalDescription.content")
-    title_and_maker = F.concat(plain("title"), F.lit("/"), plain(F.get("name.content", 0)))
     worded = use_all_cores(artifacts.dropna(subset="id")).withColumn("words", wording)
     profiles = worded.select(
         "id",
         "title",
-        F.array(plain("identifier")).alias("accession"),
-        F.array_distinct("media.guid").alias("picture"),
-        F.array("docsignature").alias("signature"),
-        F.array(title_and_maker).alias("title_and_maker"),
+        "docsignature",
+        plain("title").alias("plain_title"),
+        plain(F.get("name.content", 0)).alias("maker"),
+        plain("identifier").alias("number"),
+        F.array_remove(F.array_distinct("media.guid"), "").alias("pictures"),
         F.array_distinct(F.transform("words", word_pair)).alias("shingles"),
         *version,
     )
@@ -80,36 +90,64 @@ def _profiles(artifacts: DataFrame) -> DataFrame:
 
 
 def _clues(profiles: DataFrame) -> DataFrame:
-    """One row per `id` and clue: its kind as `field`, and a hash of it as `value`."""
+    """One row per `id` and clue: its kind as `field`, and a hash of it as `value`.
+
+    Each row also has hashes of the id's title and maker, `heading`, and of its whole `description`.
+    """
 
     def band(number: int) -> Column:
         seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
         return F.xxhash64(*(F.min(F.xxhash64("shingle", F.lit(seed))) for seed in seeds))
 
+    def with_number(picture: Column) -> Column:
+        return F.concat("number", F.lit("/"), picture)
+
+    owner = ["id", "heading", "description"]
+    profiles = profiles.withColumn("heading", F.xxhash64("plain_title", "maker"))
+    profiles = profiles.withColumn("description", F.xxhash64("heading", "shingles"))
+    values = {
+        "accession": F.array("number"),
+        "picture": F.col("pictures"),
+        "signature": F.array("docsignature"),
+        "description": F.array(F.when(F.array_size("shingles") > 0, F.hex("description"))),
+        "accession_and_picture": F.transform("pictures", with_number),
+    }
     bands = (
-        profiles.select("id", F.explode("shingles").alias("shingle"))
-        .groupBy("id")
+        profiles.select(*owner, F.explode("shingles").alias("shingle"))
+        .groupBy(*owner)
         .agg(F.array(*map(band, range(BANDS))).alias("bands"))
     )
-    fields = stack_lists(profiles, {clue: F.col(clue) for clue in CLUE_STRENGTHS}, "id")
+    fields = stack_lists(profiles, values, *owner)
     hashed = fields.where("value != ''").withColumn("value", F.xxhash64("value"))
-    return hashed.union(stack_lists(bands, {WORDING: F.col("bands")}, "id"))
+    return hashed.union(stack_lists(bands, {WORDING: F.col("bands")}, *owner))
 
 
 def _candidate_pairs(clues: DataFrame) -> DataFrame:
-    """Per pair and kind of clue that links it, the number of ids that have its rarest such clue."""
-    shared = (
-        clues.groupBy("value", "field")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("holders"))
-        .where("holders > 1")
+    """Each pair to score, with its `group_id` and a flag for each kind of clue that links it."""
+    clue = ["value", "field"]
+    group_id = F.when(F.col("field").isin(*IDENTITIES), F.min("id")).alias("group_id")
+    shared = clues.groupBy(*clue).agg(group_id, F.count("*").alias("holders")).where("holders > 1")
+    held = stage(lookup_join(clues, shared, clue, "inner", spread_by=["id"]))
+
+    telling = held.where(F.col("holders") <= COMMON_HOLDERS).select(*clue, "id", "group_id")
+    # Common wording is split by title and maker, and there one id stands for each description.
+    stock_phrases = (
+        held.where((F.col("holders") > COMMON_HOLDERS) & (F.col("field") == WORDING))
+        .groupBy(F.xxhash64("value", "heading").alias("value"), "field", "description")
+        .agg(F.min("id").alias("id"))
     )
-    rarest = (F.min(F.when(F.col("field") == clue, F.col("holders"))).alias(clue) for clue in CLUES)
+    blocks = stage(union_all([telling, stock_phrases.drop("description")]))
+    others = blocks.selectExpr(*clue, "id AS other_id")
+    within_blocks = many_to_many_join(
+        blocks, others, clue, spread_left_by=["id"], spread_right_by=["other_id"]
+    )
+    with_lowest = held.selectExpr("group_id AS id", "id AS other_id", "field", "group_id")
+    flags = (F.bool_or(F.col("field") == name).alias(name) for name in CLUES)
     return (
-        lookup_join(clues, shared, ["value", "field"], "inner", spread_by=["id"])
-        .where("id != first_id")
-        .selectExpr("first_id AS id", "id AS other_id", "field", "holders")
+        union_all([within_blocks, with_lowest])
+        .where("id < other_id")
         .groupBy("id", "other_id")
-        .agg(*rarest)
+        .agg(*flags, F.min("group_id").alias("group_id"))
     )
 
 
@@ -120,8 +158,16 @@ def _similarity(left: str, right: str) -> Column:
 
 
 def _score() -> Column:
-    """The chance that not all the evidence misleads. A clue counts less the more ids share it."""
-    clue_doubts = (
-        1 - F.zeroifnull(strength / (F.col(clue) - 1)) for clue, strength in CLUE_STRENGTHS.items()
-    )
-    return 1 - math.prod(clue_doubts, start=1 - F.pow("similarity", 2))
+    """The chance that all the evidence gives."""
+
+    def clue(name: str) -> Column:
+        in_both = F.col("accession_and_picture") & (name != "signature")
+        return F.when(F.col(name) | in_both, CLUE_EVIDENCE[name]).otherwise(0)
+
+    def field(name: str) -> Column:
+        is_equal, (for_it, against_it) = F.col(name) == F.col(f"other_{name}"), FIELD_EVIDENCE[name]
+        return F.when(is_equal, for_it).when(~is_equal, against_it).otherwise(0)
+
+    wording = SAME_WORDING_EVIDENCE * F.pow("similarity", 2)
+    odds = STARTING_ODDS + wording + sum(map(clue, CLUE_EVIDENCE)) + sum(map(field, FIELD_EVIDENCE))
+    return 1 / (1 + F.exp(-odds))
