@@ -1,78 +1,72 @@
 """Themes learned from titles, notes and materials, as proposals for new sets.
 
-Records become TF-IDF vectors over a vocabulary of bounded size, and are grouped by k-means with
-cosine distance. Only the vocabulary and the themes' centres leave the executors.
+Records become TF-IDF vectors over all their words, however rare, and are grouped by k-means with
+cosine similarity. Words are hashed into features, so there is no vocabulary to bound.
 """
 
-import math
-
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import words
+from vitrine.operators.clustering import cluster_numbers
+from vitrine.operators.joins import lookup_join
 from vitrine.schema import RECORD_ORDER
 from vitrine.scratch import stage
 from vitrine.session import use_all_cores
 
 THEMES = 16
-VOCABULARY_SIZE = 2_048
+FEATURES = 2**17
 # A word in more of the records than this, or in only one, says nothing about a theme.
 MAX_WORD_SHARE = 0.5
-ITERATIONS = 15
 TERMS_PER_THEME = 6
 
 
-def find_themes(artifacts: DataFrame, themes: int = THEMES) -> DataFrame:
+def find_themes(artifacts: DataFrame, themes: int = THEMES, features: int = FEATURES) -> DataFrame:
     """Per record: its place, `id` and `title`, its `theme` number and that theme's leading `terms`.
 
-    A record without any word of the vocabulary has no theme.
+    A record without any telling word has no theme.
     """
     materials = F.filter("physicalDescription", lambda entry: entry["label"] == "Materials")
     tokens = F.array_distinct(words("title", "notes.content", materials["content"]))
     shown = [*RECORD_ORDER, "id", "title"]
     documents = stage(use_all_cores(artifacts).select(*shown, tokens.alias("tokens")))
-    no_theme = [*shown, "int(NULL) AS theme", "CAST(NULL AS ARRAY<STRING>) AS terms"]
-    weights = _word_weights(documents)
-    if not weights:
-        return documents.selectExpr(*no_theme)
-
-    vectors = stage(_vectorizer(weights).transform(documents).select(*shown, "features"))
-    is_worded = F.array_size(F.unwrap_udt("features")["values"]) > 0
-    worded = vectors.where(is_worded)
-    model = KMeans(
-        k=themes, distanceMeasure="cosine", maxIter=ITERATIONS, seed=0, predictionCol="theme"
-    ).fit(worded)
-    terms = F.lit([_leading_terms(centre, list(weights)) for centre in model.clusterCenters()])
-    themed = model.transform(worded).select(*shown, "theme", F.get(terms, "theme").alias("terms"))
-    return themed.unionByName(vectors.where(~is_worded).selectExpr(*no_theme))
-
-
-def _vectorizer(weights: dict[str, float]) -> PipelineModel:
-    presence = CountVectorizerModel.from_vocabulary(list(weights), "tokens", "present")
-    weighting = ElementwiseProduct(
-        scalingVec=list(weights.values()), inputCol="present", outputCol="features"
-    )
-    return PipelineModel([presence, weighting])
 
+    vectors = stage(_vectors(documents, features))
+    theme = cluster_numbers(vectors, "vector", themes, features)
+    themed = stage(vectors.withColumn("theme", theme))
+    placed = documents.join(themed, list(RECORD_ORDER), "left")
+    terms = F.broadcast(stage(_leading_terms(themed)))
+    return placed.join(terms, "theme", "left").select(*shown, "theme", "terms")
 
-def _leading_terms(centre: np.ndarray, vocabulary: list[str]) -> list[str]:
-    heaviest = np.argsort(-centre, kind="stable")[:TERMS_PER_THEME]
-    return [vocabulary[place] for place in heaviest if centre[place] > 0]
 
-
-def _word_weights(documents: DataFrame) -> dict[str, float]:
-    """The most widespread telling words, with their inverse document frequency."""
+def _vectors(documents: DataFrame, features: int) -> DataFrame:
+    """Each record's telling `words`, and the `vector` of their inverse document frequencies."""
     total = documents.count()
-    commonest = (
-        documents.selectExpr("explode(tokens) AS word")
-        .groupBy("word")
+    uses = documents.select(*RECORD_ORDER, F.explode("tokens").alias("word"))
+    weights = stage(
+        uses.groupBy("word")
         .count()
         .where(F.col("count").between(2, total * MAX_WORD_SHARE) & F.col("word").rlike(r"\p{L}{2}"))
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
+        .select("word", F.log(total / F.col("count")).alias("weight"))
+    )
+    entry = F.struct(F.pmod(F.xxhash64("word"), F.lit(features)).alias("feature"), "weight")
+    return (
+        lookup_join(uses, weights, ["word"], "inner", spread_by=RECORD_ORDER)
+        .groupBy(*RECORD_ORDER)
+        .agg(F.sort_array(F.collect_list(F.struct("word", entry.alias("entry")))).alias("found"))
+        .selectExpr(*RECORD_ORDER, "found.word AS words", "found.entry AS vector")
+    )
+
+
+def _leading_terms(themed: DataFrame) -> DataFrame:
+    """One row per `theme`, with the words that weigh most in it as `terms`."""
+    heaviest_first = Window.partitionBy("theme").orderBy(F.desc("weight"), "word")
+    return (
+        themed.select("theme", F.inline(F.arrays_zip("words", "vector.weight")))
+        .groupBy("theme", F.col("words").alias("word"))
+        .agg((F.count("*") * F.max("weight")).alias("weight"))
+        .withColumn("rank", F.row_number().over(heaviest_first))
+        .where(F.col("rank") <= TERMS_PER_THEME)
+        .groupBy("theme")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("terms"))
     )
-    return {word: math.log(total / count) for word, count in commonest}
