@@ -2,8 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-
-from pyspark.ml import PipelineModel
+from itertools import combinations
 
 from tests.made_up import entries, file, picture, record
 from tests.support import rows
@@ -48,11 +47,24 @@ def test_a_flood_of_copies_upsets_neither_the_split_nor_the_model(artifacts, tmp
     assert all(label == predicted for label, predicted in outcomes)
 
 
-def test_a_saved_model_types_later_records(artifacts, tmp_path):
+def test_hundreds_of_types_are_told_apart(artifacts, tmp_path):
+    draw = random.Random(12)
+    vocabularies = [[f"w{draw.randrange(1_500)}" for _ in range(6)] for _ in range(500)]
+    notes = (" ".join(draw.sample(vocabularies[n % 500], 4)) for n in range(4_000))
+    records = [
+        record(n, title="Object", notes=entries("Note", note), object_type=[f"type {n % 500}"])
+        for n, note in enumerate(notes)
+    ]
+    found = object_types.train_and_predict(artifacts(records), f"{tmp_path}/model")
+    hits = [label == guess for label, guess in rows(found.where("held_out"), "label", "predicted")]
+    assert sum(hits) / len(hits) >= 0.9
+
+
+def test_a_saved_model_types_later_records(spark, artifacts, tmp_path):
     object_types.train_and_predict(artifacts(records_on_topics(90)), f"{tmp_path}/model")
     later = [record(n, notes=entries("Note", n), object_type=None) for n in ("Kiln clay", "a WING")]
     examples = object_types.to_examples(artifacts(later))
-    predicted = object_types.predict(examples, PipelineModel.load(f"{tmp_path}/model"))
+    predicted = object_types.predict(examples, spark.read.parquet(f"{tmp_path}/model"))
     assert rows(predicted, "line_no", "predicted") == [(1, "Ceramics"), (2, "Aircraft")]
 
 
@@ -78,6 +90,24 @@ def test_themes_recover_the_planted_topics(artifacts):
         assert counts[frozenset(TOPICS[topic])] >= 0.95 * counts.total()
 
 
+def test_a_theme_of_rare_words_is_found_in_any_partitioning(artifacts):
+    draw = random.Random(13)
+
+    def described(number):
+        topic = "rare" if number % 15 == 0 else "abc"[number % 3]
+        chosen = draw.sample(range(800), 10 if topic == "rare" else 60)
+        note = " ".join(f"{topic}x{n}" for n in chosen)
+        return record(number, title=topic[0], notes=entries("Note", note))
+
+    planted = artifacts([described(number) for number in range(1_500)])
+    runs = (themes.find_themes(planted.repartition(tasks), 4) for tasks in (2, 5))
+    found = [rows(run, "id", "title", "theme") for run in runs]
+    assert found[0] == found[1]
+    leading = Counter(row[1:] for row in found[0]).most_common(4)
+    assert len({theme for (_, theme), _ in leading}) == 4
+    assert sum(count for _, count in leading) >= 1_490
+
+
 def test_every_record_gets_one_type_row_and_one_theme_row(spark, data_dir):
     places = rows(catalogue(spark, data_dir), *RECORD_ORDER)
     for query in (curation.predict_object_type, curation.cluster_artifact_themes):
@@ -102,6 +132,32 @@ def test_planted_duplicates_are_found_and_a_placeholder_pairs_nobody(artifacts):
     assert found == sorted([*expected, ("id-20", "id-renumbered-20")])
 
 
+def test_every_pair_within_a_block_is_scored_and_disagreement_counts(artifacts):
+    def unlike(key, **changes):
+        return record(key, notes=entries("Note", f"{key}1 {key}2 {key}3"), **changes)
+
+    notes = entries("Note", " ".join(f"w{n}" for n in range(40)))
+    number, other_number, photo = entries("No", "7"), entries("No", "8"), [picture("photo")]
+    records = [record(key, title="Hat", notes=notes) for key in "abcd"]
+    records += [unlike(key, identifier=number, media=photo) for key in "efg"]
+    records += [unlike("h", identifier=other_number)]
+    records += [record(key, title="Cap", identifier=other_number) for key in "ij"]
+
+    expected = [*combinations("abcd", 2), *combinations("efg", 2), ("i", "j")]
+    found = rows(duplicates.match_duplicates(artifacts(records)), "id", "other_id")
+    assert found == [(f"id-{left}", f"id-{right}") for left, right in expected]
+
+
+def test_placeholders_in_a_third_of_the_records_stay_linear(artifacts):
+    stock = {"title": "Untitled", "notes": entries("Note", " ".join(f"w{n}" for n in range(30)))}
+    kinds = [stock, {"media": [picture("placeholder")]}, {}]
+    records = [record(f"{n:04}", physicalDescription=[], **kinds[n % 3]) for n in range(1_500)]
+    scored = duplicates.match_duplicates(artifacts(records), min_score=0)
+    assert scored.count() < 1_500
+    found = rows(scored.where("score >= 0.5"), "id", "other_id", "group_id")
+    assert found == [("id-0000", f"id-{n:04}", "id-0000") for n in range(3, 1_500, 3)]
+
+
 def test_each_pair_of_different_ids_is_scored_once(spark, data_dir):
     pairs = rows(curation.match_duplicate_artifacts(spark, data_dir), "id", "other_id", "score")
     assert len({pair[:2] for pair in pairs}) == len(pairs)

@@ -1,41 +1,40 @@
 """Suggesting an object type for records that lack one, and so fall out of the fact table.
 
-The model is complement naive Bayes (Rennie et al., 2003) over hashed words, which copes with types
-of very different sizes. It trains in a single distributed pass, and since it only adds up whole
-counts it comes out the same however the rows are partitioned.
+The model is a sparse form of complement naive Bayes (Rennie et al., 2003), which copes with types
+of very different sizes. It is a table of weights per word and type, and predicting is a join, so
+neither the words nor the types are limited. Weights are whole numbers, which makes the result the
+same however the rows are partitioned.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import integer_list
 from vitrine.functions.text import words
+from vitrine.operators.joins import lookup_join
+from vitrine.operators.profiling import total
 from vitrine.schema import RECORD_ORDER
 from vitrine.scratch import stage
 from vitrine.session import use_all_cores
 
 HELD_OUT_SHARE = 0.2
 SPLIT_BUCKETS = 1_000
-# The model has one weight per type and feature; with many types, fewer features keep it in bounds.
-MAX_WEIGHTS = 2**22
-MAX_FEATURES = 2**16
-MAX_TYPES = 2**14
+WEIGHT_SCALE = 10**6
+# A word that a type uses hardly more than its share is no evidence for it.
+MIN_EVIDENCE = 0.01
+# The model's row for this token names the commonest type, which a record without evidence gets.
+NO_TOKEN = ""
 
 
 def train_and_predict(artifacts: DataFrame, model_path: str) -> DataFrame:
     """Train on the catalogue, save the model at a new `model_path`, and predict for every record.
 
     Records that are `held_out` of training show how good the predictions are. Later records get
-    their type from `predict(to_examples(...), PipelineModel.load(model_path))`.
+    their type from `predict(to_examples(...), spark.read.parquet(model_path))`.
     """
     examples = hold_out(stage(to_examples(use_all_cores(artifacts))))
-    model = train(examples.where("NOT held_out"))
-    if model is not None:
-        model.save(model_path)
-    return predict(examples, model)
+    train(examples.where("NOT held_out")).write.parquet(model_path)
+    return predict(examples, artifacts.sparkSession.read.parquet(model_path))
 
 
 def to_examples(artifacts: DataFrame) -> DataFrame:
@@ -67,31 +66,42 @@ def hold_out(examples: DataFrame) -> DataFrame:
     return examples.withColumn("held_out", is_labelled & is_chosen)
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a model on the labelled examples, counting copies once; None if there are none."""
-    labelled = examples.dropna(subset="label").select("label", "tokens")
-    labels = sorted(label for (label,) in labelled.select("label").distinct().take(MAX_TYPES + 1))
-    if not labels:
-        return None
-    if len(labels) > MAX_TYPES:
-        raise ValueError(f"more than {MAX_TYPES} object types; map them to broader classes first")
-    indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="label_index")
-    features = min(MAX_FEATURES, MAX_WEIGHTS // len(labels))
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),
-        NaiveBayes(
-            modelType="complement", labelCol="label_index", probabilityCol="", rawPredictionCol=""
-        ),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(labelled.distinct()))
-
-
-def predict(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Replace the examples' `tokens` by the `predicted` type, which is null without a model."""
-    if model is None:
-        return examples.drop("tokens").withColumn("predicted", F.lit(None).cast("string"))
-    return model.transform(examples).drop("tokens", "features", "prediction")
+def train(examples: DataFrame) -> DataFrame:
+    """The `weight` of each `token` for each `label` that it speaks for. Copies count once."""
+
+    def missed_elsewhere(own: str, everyone: Column) -> Column:
+        return F.log((everyone + 1) / (everyone - F.col(own) + 1))
+
+    labelled = examples.dropna(subset="label").select("label", "tokens").distinct()
+    uses = labelled.select("label", F.explode(F.array_append("tokens", NO_TOKEN)).alias("token"))
+    counts = stage(uses.groupBy("token", "label").count())
+    per_token = counts.groupBy("token").agg(F.sum("count").alias("token_uses"))
+    per_label = counts.groupBy("label").agg(F.sum("count").alias("label_uses"))
+    expected = missed_elsewhere("label_uses", F.lit(counts.agg(total("count")).first()[0]))
+    evidence = missed_elsewhere("count", F.col("token_uses")) - expected
+    weights = (
+        lookup_join(counts, per_label, ["label"], "inner", spread_by=["token"])
+        .join(per_token, "token")
+        .where((evidence >= MIN_EVIDENCE) & (F.col("token") != NO_TOKEN))
+        .select("token", "label", (evidence * WEIGHT_SCALE).cast("bigint").alias("weight"))
+    )
+    commonest = counts.where(F.col("token") == NO_TOKEN).orderBy(F.desc("count"), "label").limit(1)
+    return weights.union(commonest)
+
+
+def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace the examples' `tokens` by the `predicted` type, which is null for an empty model."""
+    commonest = model.where(F.col("token") == NO_TOKEN).agg(F.min("label")).first()[0]
+    uses = examples.select(*RECORD_ORDER, F.explode("tokens").alias("token"))
+    best = (
+        lookup_join(uses, model, ["token"], "inner", spread_by=RECORD_ORDER)
+        .groupBy(*RECORD_ORDER, "label")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy(*RECORD_ORDER)
+        .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("predicted"))
+    )
+    typed = examples.drop("tokens").join(best, list(RECORD_ORDER), "left")
+    return typed.withColumn("predicted", F.coalesce("predicted", F.lit(commonest)))
 
 
 def _tagged(tag: str, tokens: Column) -> Column:
