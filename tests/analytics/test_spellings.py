@@ -7,10 +7,10 @@ from collections import Counter
 from itertools import combinations
 from os.path import commonprefix
 
-from tests.made_up import entries, record
+from tests.made_up import catalogue, entries, record, write_tables
 from tests.support import rows, run_sql
 from vitrine.analytics.grouping import spelling_groups
-from vitrine.queries.curation import maker_spelling_groups
+from vitrine.queries.curation import linked_record_groups, maker_spelling_groups
 
 
 def form_of(spelling):
@@ -51,6 +51,17 @@ def test_a_typo_at_the_end_of_a_very_long_name_is_found(artifacts):
     assert rows(found, "group_size") == [1, 2, 2]
 
 
+def test_a_long_chain_is_one_group_of_spellings_and_of_records(spark, tmp_path):
+    def link(n):
+        name = entries("Maker", "a" * n + "b" * (300 - n))
+        return record(n, name=name, id=f"id-{n // 2}", identifier=entries("No", f"{(n + 1) // 2}"))
+
+    records = map(link, random.Random(14).sample(range(300), 300))
+    folder = write_tables(tmp_path, catalog_records=catalogue(records))
+    for query in (maker_spelling_groups, linked_record_groups):
+        assert rows(query(spark, folder), "group_size") == [300] * 300
+
+
 def test_near_misses_around_the_length_limit(artifacts):
     # Made-up names, misspelt on purpose.
     draw = random.Random(8)

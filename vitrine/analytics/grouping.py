@@ -1,22 +1,21 @@
 """Exact groups of linked records and of a name's spellings, found without comparing pairs."""
 
-import hashlib
-import operator
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import computed_once
 from vitrine.functions.text import squeeze_blanks
 from vitrine.operators.components import group_by_shared_keys
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.nested import stack_lists
 from vitrine.plans.artifacts import Level, number_artifacts
 from vitrine.scratch import stage
-from vitrine.session import ship_with_tasks
 
 # Shorter names that differ by one letter are too often different names.
 MIN_TYPO_LENGTH = 8
+DIGEST_BLOCK_CHARS = 256
 
 
 def linked_records(artifacts: DataFrame) -> DataFrame:
@@ -53,36 +52,56 @@ def spelling_groups(artifacts: DataFrame) -> DataFrame:
         .withColumn("form", squeeze_blanks(fold("spelling")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    typo_keys = F.udf(_typo_keys, "array<binary>", useArrow=True)
-    keys = stage(spellings.select("node", F.explode(typo_keys("form")).alias("key")))
+    keys = stage(spellings.select("node", F.explode(_gap_keys(F.col("form"))).alias("key")))
     commonest = F.min_by("spelling", F.struct(-F.col("mention_count"), "spelling"))
     grouped = _with_group_totals(spellings, keys, commonest.alias("commonest"))
     canonical = F.coalesce("commonest", "spelling").alias("canonical")
     return grouped.select("spelling", "mention_count", canonical, "group_size")
 
 
-def _typo_keys(form: str) -> list[bytes]:
+def _gap_keys(form: Column) -> Column:
     """Keys that two forms share exactly when they are equal or one edit apart.
 
     A key is the digests of the text before and after one gap, which lies either between two code
     points or in place of one. A replacement leaves the same gap in both forms; an insertion leaves
     the gap that the shorter form has between its neighbours. A short form has no gaps.
     """
-    before = _prefix_digests(form)
-    if len(form) < MIN_TYPO_LENGTH:
-        return before[-1:]
-    after = _prefix_digests(form[::-1])[::-1]
-    return [*map(operator.add, before, after), *map(operator.add, before, after[1:])]
 
+    def join(before: Column, after: Column) -> Column:
+        return F.concat(before, after)
 
-def _prefix_digests(text: str) -> list[bytes]:
-    """A digest of each prefix, from the empty one on, in time linear in the text's length."""
-    state = hashlib.blake2b(digest_size=16)
-    digests = [state.digest()]
-    for character in text:
-        state.update(character.encode())
-        digests.append(state.digest())
-    return digests
+    def around_gaps(sides: Column) -> Column:
+        before, after = sides[0], sides[1]
+        skipping_one = F.slice(after, 2, F.length(form))
+        keys = (F.zip_with(before, rest, join) for rest in (after, skipping_one))
+        return F.array_compact(F.concat(*keys))
+
+    sides = F.array(_prefix_digests(form), F.reverse(_prefix_digests(F.reverse(form))))
+    is_short = F.length(form) < MIN_TYPO_LENGTH
+    return F.when(is_short, F.array(_digest(form))).otherwise(computed_once(sides, around_gaps))
+
+
+def _prefix_digests(text: Column) -> Column:
+    """A digest of each prefix, from the empty one on.
+
+    The text before a block is digested once for all prefixes that end in it, which keeps even a
+    very long text cheap.
+    """
+
+    def ending_in(block: Column) -> Column:
+        lengths = F.sequence(F.lit(0), F.length(block[1]))
+        return F.transform(lengths, lambda n: _digest(F.concat(block[0], F.left(block[1], n))))
+
+    def block_at(start: Column) -> Column:
+        own_text = F.substr(text, start + 1, F.lit(DIGEST_BLOCK_CHARS - 1))
+        return F.array(F.md5(F.left(text, start)), own_text)
+
+    starts = F.sequence(F.lit(0), F.length(text), F.lit(DIGEST_BLOCK_CHARS))
+    return F.flatten(F.transform(F.transform(starts, block_at), ending_in))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
 
 
 def _with_group_totals(nodes: DataFrame, holdings: DataFrame, *totals: Column) -> DataFrame:
@@ -93,6 +112,3 @@ def _with_group_totals(nodes: DataFrame, holdings: DataFrame, *totals: Column) -
     several = groups.where("group_size > 1")
     sized = lookup_join(members, several, ["component"], "left", spread_by=["node"])
     return sized.fillna(1, "group_size")
-
-
-ship_with_tasks(__name__)
