@@ -1,93 +1,119 @@
-"""Discovery of the structure of JSON Lines, for noticing new fields and conflicting types."""
+"""Discovery of the structure of JSON Lines, for noticing new fields and conflicting types.
+
+Lines are opened level by level as variants and totalled before any shuffle. Only what a variant
+refuses, and values below the opened levels, are walked in Python.
+"""
 
-import json
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from typing import Any
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.columns import union_all
+from vitrine.scratch import stage
 from vitrine.session import ship_with_tasks
+from vitrine.sources.json_lines import is_one_object
+from vitrine.sources.json_outliers import KINDS, may_exceed_limits, walk
 
-KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-LINES_PER_BLOCK = 1_024
-_TOTALS = "file_key string, path string, kind string, values bigint, lines bigint"
+OPENED_LEVELS = 10
+# Which lines of such a block have a value is kept as the bits of one number.
+LINES_PER_BLOCK = 64
+ROWS_PER_BATCH = 256
+_FINDING = "file_key string, block bigint, lines bigint, path string, kind string, values bigint"
 
 
 def discover_shape(lines: DataFrame) -> DataFrame:
     """Count the values, lines and files per `path` and `kind` over all lines that are objects.
 
     A path joins names with '.' and marks list elements with '[]'. Schema inference would merge
-    conflicting kinds and count nothing. Neighbouring lines of a file are brought together and
-    totalled, which is cheaper than shuffling the hundred or so values of every line.
+    conflicting kinds and count nothing.
     """
-    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
-    totals = (
-        lines.repartition("file_key", block)
-        .sortWithinPartitions("file_key")
-        .select("file_key", F.col("line").cast("binary"))
-        .mapInArrow(_total, _TOTALS)
+    totals = stage(_total(_find_values(lines), "unopened"))
+    unopened = totals.where("unopened IS NOT NULL")
+    if not unopened.isEmpty():
+        walked = unopened.mapInArrow(_walk_unopened, _FINDING)
+        totals = _total(union_all([totals.where("unopened IS NULL"), walked]))
+    return (
+        totals.where("path IS NOT NULL")
+        .groupBy("path", "kind")
+        .agg(
+            F.sum("values").alias("value_count"),
+            F.sum(F.bit_count("lines")).alias("line_count"),
+            F.count_distinct("file_key").alias("file_count"),
+        )
+    )
+
+
+def _find_values(lines: DataFrame) -> DataFrame:
+    """One row per value with its `path` and `kind`, or else with its `unopened` text."""
+    line = F.col("line")
+    parsed = lines.where(F.is_valid_utf8(line)).select(
+        "*", F.explode(F.array(F.struct(is_one_object(line), F.try_parse_json(line)))).alias("read")
     )
-    return totals.groupBy("path", "kind").agg(
-        F.sum("values").alias("value_count"),
-        F.sum("lines").alias("line_count"),
-        F.count_distinct("file_key").alias("file_count"),
+    is_object, variant = F.col("read.col1"), F.col("read.col2")
+    is_refused = F.when(is_object, variant.isNull()).otherwise(may_exceed_limits(line))
+    values = parsed.select(
+        "file_key",
+        "line_no",
+        F.lit(None).cast("string").alias("path"),
+        F.when(is_object, variant).alias("inner"),
+        F.when(is_refused, line).alias("refused"),
+        F.array().cast("array<struct<path: string, kind: string>>").alias("seen"),
     )
+    for _ in range(OPENED_LEVELS):
+        values = _open_one_level(values)
+    return values.selectExpr(
+        "file_key",
+        f"floor(line_no / {LINES_PER_BLOCK}) AS block",
+        f"shiftleft(1L, int(pmod(line_no, {LINES_PER_BLOCK}))) AS lines",
+        "coalesce(refused, to_json(inner)) AS rest",
+        "inline(if(isnull(refused) AND isnull(inner), seen,"
+        " array_append(seen, struct(path, string(NULL) AS kind))))",
+    ).selectExpr("* EXCEPT (rest)", "if(isnull(kind), rest, NULL) AS unopened", "1L AS values")
 
 
-def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values, lines = defaultdict(Counter), defaultdict(Counter)
-        for row in batch.to_pylist():
-            found = list(_walk(_as_object(row["line"])))
-            values[row["file_key"]].update(found)
-            lines[row["file_key"]].update(set(found))
-        totals = [
-            {
-                "file_key": file_key,
-                # JSON can spell a lone surrogate, which UTF-8 can't hold.
-                "path": path.encode(errors="replace").decode(),
-                "kind": kind,
-                "values": count,
-                "lines": lines[file_key][path, kind],
-            }
-            for file_key, counts in values.items()
-            for (path, kind), count in counts.items()
-        ]
-        if totals:
-            yield pa.RecordBatch.from_pylist(totals)
-
-
-def _as_object(line: bytes) -> dict[str, Any]:
-    """The line's object; an empty one if the line is anything else."""
-    try:
-        # `int` refuses NaN and Infinity, which aren't standard JSON.
-        value = json.loads(line.decode(), parse_int=float, parse_constant=int)
-    except (ValueError, RecursionError):
-        return {}
-    return value if isinstance(value, dict) else {}
-
-
-def _walk(record: dict[str, Any]) -> Iterator[tuple[str, str]]:
-    """The path and kind of every value inside an object."""
-    pending = list(record.items())
-    while pending:
-        path, value = pending.pop()
-        kind = KINDS[type(value)]
-        yield path, kind
-        if kind == "object":
-            pending += [(f"{path}.{name}", field) for name, field in value.items()]
-        elif kind == "array":
-            pending += [(f"{path}[]", element) for element in value]
+def _open_one_level(values: DataFrame) -> DataFrame:
+    """Replace each `inner` value by its members. The first of them lists it as `seen`.
+
+    A value without members is seen too, and its row then passes the remaining levels unchanged.
+    """
+    kinds = " ".join(f"WHEN '{first_sign}' THEN '{kind}'" for first_sign, kind in KINDS.items())
+    kind = f"""CASE
+        WHEN pos IS NOT NULL THEN if(key IS NULL, 'array', 'object')
+        WHEN schema_of_variant(inner) = 'STRING' THEN 'string'
+        ELSE CASE left(ltrim('"', to_json(inner)), 1) {kinds} ELSE 'number' END END"""
+    members = values.sparkSession.tvf.variant_explode_outer(F.col("inner").outer())
+    return values.lateralJoin(members).selectExpr(
+        "file_key",
+        "line_no",
+        "refused",
+        "CASE WHEN key IS NOT NULL THEN concat_ws('.', path, key)"
+        " WHEN pos IS NOT NULL THEN path || '[]' END AS path",
+        "value AS inner",
+        "CASE WHEN pos > 0 THEN array() WHEN inner IS NULL THEN seen"
+        f" ELSE array_append(seen, struct(path, {kind} AS kind)) END AS seen",
+    )
+
+
+def _total(findings: DataFrame, *also_by: str) -> DataFrame:
+    return findings.groupBy("file_key", "block", "path", "kind", *also_by).agg(
+        F.bit_or("lines").alias("lines"), F.sum("values").alias("values")
+    )
+
+
+def _walk_unopened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [field.split()[0] for field in _FINDING.split(", ")]
+    findings = (
+        # JSON can spell a lone surrogate, which UTF-8 can't hold.
+        row | {"path": path.encode(errors="replace").decode(), "kind": kind}
+        for batch in batches
+        for row in batch.to_pylist()
+        for path, kind in walk(row.pop("unopened"), row["path"])
+    )
+    for rows in batched(findings, ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(rows).select(names)
 
 
 ship_with_tasks(__name__)
