@@ -6,10 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, stop_before_finishing
+from tests import made_up
+from tests.made_up import delivery, record, request
+from tests.support import assert_matches_sql, rows, stop_before_finishing
 from vitrine.queries import streams
 from vitrine.sources.tables import stream_table
 from vitrine.streaming import deliveries, lines
+from vitrine.streaming.batches import IDS_PER_RANGE, take_unseen
 
 STREAMED_TABLES = ("landed_lines", "record_deliveries", "delete_requests")
 PARTS = 3
@@ -38,16 +41,16 @@ def arrive(dirty_tables, tmp_path):
     [
         (streams.stream_ingest_lines, lines.BAD_LINES),
         (streams.stream_media_files, deliveries.MEDIA_FILES),
-        (streams.stream_latest_records, deliveries.RECORD_CHANGES),
+        (streams.stream_latest_records, deliveries.LATEST_RECORDS),
         (streams.stream_weekly_quality, deliveries.BATCH_QUALITY),
-        (streams.stream_keyed_puts_and_deletes, deliveries.ITEM_CHANGES),
+        (streams.stream_keyed_puts_and_deletes, f"{deliveries.LIVE_ITEMS}_deletions"),
     ],
 )
 def test_batches_and_restarts_lose_and_double_nothing(
     spark, dirty_tables, warehouse, arrive, monkeypatch, query, last_written
 ):
     monkeypatch.setattr(streams, "new_warehouse", lambda _: warehouse)
-    monkeypatch.setattr("vitrine.streaming.batches.MAX_APPENDS", 2)
+    monkeypatch.setattr("vitrine.sinks.warehouse.MERGE_FANOUT", 2)
     query(spark, arrive(0))
     with stop_before_finishing(last_written), pytest.raises(StreamingQueryException):
         query(spark, arrive(1))
@@ -69,3 +72,34 @@ def test_a_stream_with_an_interval_picks_up_files_while_it_runs(
     finally:
         running.stop()
     assert_matches_sql(deliveries.weekly_quality(warehouse), "stream_weekly_quality", dirty_tables)
+
+
+def test_plain_sql_sees_one_row_per_live_key_and_untouched_parts_stay(spark, warehouse, tmp_path):
+    def run_batch(number, **arrivals):
+        for table in ("record_deliveries", "delete_requests"):
+            (folder := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            made_up.write_table(folder / f"{number}.parquet", table, arrivals.get(table, []))
+        sources = (stream_table(spark, str(tmp_path), table) for table in STREAMED_TABLES[1:])
+        deliveries.apply_puts_and_deletes(*sources, warehouse).awaitTermination()
+        return set(warehouse.folders(deliveries.LIVE_ITEMS))
+
+    first = run_batch(0, record_deliveries=[delivery(n, record(n), hours=2) for n in range(40)])
+    run_batch(1, delete_requests=[request(1, "A-1", "u-1", hours=3)])
+    late, newer = delivery(41, record(1), hours=1), delivery(42, record(2, title="New"), hours=4)
+    last = run_batch(2, record_deliveries=[late, newer])
+
+    warehouse.create_views()
+    expected = ["New", *(f"Title {n}" for n in range(40) if n not in (1, 2))]
+    assert rows(spark.sql("SELECT title FROM live_items"), "title") == sorted(expected)
+    assert len(first) > 10 and len(first - last) <= 2
+
+
+def test_a_late_id_reads_its_own_range_and_not_the_history(spark, warehouse):
+    history = spark.range(0, 50 * IDS_PER_RANGE, IDS_PER_RANGE // 2)
+    assert take_unseen(history, "id", warehouse, "seen").count() == 100
+    for new_id in range(50 * IDS_PER_RANGE, 50 * IDS_PER_RANGE + 3):
+        before = set(warehouse.read("seen").inputFiles())
+        batch = spark.sql(f"VALUES (0L), ({new_id}), ({new_id}) AS t(id)")
+        unseen = take_unseen(batch, "id", warehouse, "seen")
+        assert rows(unseen, "id") == [new_id]
+        assert len(before) >= 50 and len(before & set(unseen.inputFiles())) <= 2

@@ -58,6 +58,23 @@ def test_a_stopped_write_changes_nothing(spark, warehouse, write, finally_stored
     assert len(warehouse.superseded("t")) + len(warehouse.folders("t")) == 3
 
 
+def test_many_appends_are_merged_into_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("vitrine.sinks.warehouse.MERGE_FANOUT", 3)
+    for number in range(13):
+        warehouse.append("t", spark.range(number, number + 1), batch=number)
+    assert rows(warehouse.read("t"), "id") == list(range(13))
+    assert [spark.read.parquet(folder).count() for folder in warehouse.folders("t")] == [9, 3, 1]
+
+
+def test_writes_made_together_are_seen_together(spark, warehouse):
+    warehouse.replace("old", spark.range(1))
+    with warehouse.together() as tables:
+        tables.replace("old", spark.range(5, 6))
+        tables.append("new", tables.read("old"))
+        assert warehouse.tables() == ["old"] and rows(warehouse.read("old"), "id") == [0]
+    assert [rows(warehouse.read(table), "id") for table in warehouse.tables()] == [[5], [5]]
+
+
 def test_tables_can_be_queried_with_sql(spark, warehouse):
     warehouse.replace("evens", spark.range(0, 9, 2))
     warehouse.replace("thirds", spark.range(0, 9, 3))

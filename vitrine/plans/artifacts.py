@@ -22,6 +22,7 @@ from vitrine.functions.text import default_if_null
 from vitrine.functions.times import epoch_to_timestamp
 from vitrine.operators.ordinals import running_offsets
 from vitrine.schema import FREETEXT, INDEXED, MEDIA, MEDIA_FIELDS, RECORD_ORDER, RECORD_SCHEMA
+from vitrine.scratch import stage
 
 # What the models store for a missing credit line.
 BLANK_CREDIT_LINE = " "
@@ -126,3 +127,9 @@ def number_artifacts(
     if not missing:
         return artifacts
     return running_offsets(artifacts, order, {lv.start: lv.numbers_used() for lv in missing})
+
+
+def number_once(artifacts: DataFrame, levels: Iterable[Level] = Level) -> DataFrame:
+    """Number and stage the artifacts, so that the many tables of a load share one shuffle."""
+    numbered = number_artifacts(artifacts, levels)
+    return artifacts if numbered is artifacts else stage(numbered)

@@ -110,7 +110,7 @@ def publish(dimension: ModelTable, rows: DataFrame) -> DataFrame:
 def published_tables(artifacts: DataFrame) -> dict[str, DataFrame]:
     """The fact, laid out as `expand_fact` says, and the eight published dimensions, by name.
 
-    They share one numbering, and each reads and shuffles only its own columns.
+    Each reads only its own columns. Pass artifacts from `number_once`, or each shuffles them too.
     """
     numbered = number_artifacts(with_positions(artifacts), Level)
     dimensions = {table.name: publish(table, table.build(numbered)) for table in DIMENSIONS}

@@ -36,7 +36,7 @@ def stream_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest delivered version of every artifact."""
     warehouse = new_warehouse(spark)
     deliveries.maintain_latest_records(_deliveries(spark, data_dir), warehouse).awaitTermination()
-    latest = to_artifacts(deliveries.latest_records(warehouse))
+    latest = to_artifacts(warehouse.read(deliveries.LATEST_RECORDS))
     return latest.select("id", "delivery_id", "lasttimeupdated", "hash", "title", "identifier")
 
 
@@ -52,7 +52,7 @@ def stream_keyed_puts_and_deletes(spark: SparkSession, data_dir: str) -> DataFra
     warehouse = new_warehouse(spark)
     puts, deletes = _deliveries(spark, data_dir), stream_table(spark, data_dir, "delete_requests")
     deliveries.apply_puts_and_deletes(puts, deletes, warehouse).awaitTermination()
-    return deliveries.live_items(warehouse).select(
+    return warehouse.read(deliveries.LIVE_ITEMS).select(
         *ITEM_KEY, "delivery_id", "received_at", "id", "title", "width", "height"
     )
 

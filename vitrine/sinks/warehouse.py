@@ -1,11 +1,11 @@
 """Named tables in a shared folder, replaced or appended to without ever being half written.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a stop in between loses
-it. Here every write goes to a new subfolder of ordinary files, which counts only once its marker
-file exists:
+it. Here every write goes to a new subfolder of ordinary files, and counts only once a numbered
+marker file names it among the table's subfolders:
 
-    <root>/<table>/00000001-full-<id>/            the whole table
-    <root>/<table>/00000002-more-<id>[-<batch>]/  rows appended to it
+    <root>/<table>/00000002-<id>/         the files of one write
+    <root>/<table>/_markers/00000002      the table after that write
 
 Nothing is deleted; `superseded` names the subfolders that a retention policy may remove. A table
 takes one writer at a time.
@@ -13,64 +13,68 @@ takes one writer at a time.
 
 import json
 import posixpath
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vitrine.filesystems import SharedPath
 from vitrine.operators.columns import conform_to_schema
 
-MARKER = "_layout.json"
-_FULL, _MORE = "full", "more"
+MARKERS = "_markers"
+RELEASES = "_releases"
+PART = "stored_part"
+# So many subfolders of one size are merged into one of the next. Their number then grows only
+# with the logarithm of the appends, and so does the number of times that a row is rewritten.
+MERGE_FANOUT = 16
 
 
-class _Write(NamedTuple):
-    """A write, as its subfolder's name describes it."""
-
-    number: int
-    folder: str
-    kind: str
-    batch: int | None
-
-    @classmethod
-    def from_folder(cls, folder: str) -> Self:
-        number, kind, _, *batch = posixpath.basename(folder).split("-")
-        return cls(int(number), folder, kind, int(batch[0]) if batch else None)
-
-
-class _Layout(NamedTuple):
-    """What a marker file says about its subfolder's files."""
+class _Marker(NamedTuple):
+    """A table after one write. `folders` are relative to the table's own."""
 
     schema: StructType
+    folders: Sequence[str] = ()
     file_format: str = "parquet"
-    partition_by: Sequence[str] = ()
+    is_partitioned: bool = False
+    appends: int = 0
+    last_batch: Sequence[int | str | None] = (None, None)
+    release: str | None = None
 
 
 class Warehouse:
     """The tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, *, release: str | None = None):
         self.spark = spark
         self.root = SharedPath(spark, root).uri
+        self._release = release
+
+    @contextmanager
+    def together(self) -> Iterator[Self]:
+        """A view whose writes, to any tables, all count once the block ends, or never."""
+        release = uuid4().hex
+        yield type(self)(self.spark, self.root, release=release)
+        self._path(RELEASES, release).write_text("")
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        return sorted({write.folder.split("/")[-2] for write in self._writes("*")})
+        begun = (marker.split("/")[-3] for marker in self._marker_path("*", 1).matches())
+        return sorted(filter(self.exists, begun))
 
     def exists(self, table: str) -> bool:
         """Tell whether any write to the table has finished."""
-        return bool(self._writes(table))
+        return self._current(table) is not None
 
-    def read(self, table: str) -> DataFrame:
-        """Scan the table as it is now; later writes don't change the returned DataFrame."""
-        folders = self.folders(table)
-        if not folders:
+    def read(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
+        """Scan the table or some of its parts as they are now, unchanged by later writes."""
+        if not (marker := self._current(table)):
             raise FileNotFoundError(f"no table {table} in {self.root}")
-        layout = self._layout(folders[0])
-        return self.spark.read.load(folders, layout.file_format, layout.schema)
+        folders = [name for name in marker.folders if parts is None or _part_of(name) in parts]
+        return self._scan(table, marker, folders)
 
     def create_views(self) -> None:
         """Make every table, as it is now, available to `spark.sql` under its name."""
@@ -80,7 +84,7 @@ class Warehouse:
     def create(self, table: str, schema: StructType, *, reset: bool = False) -> None:
         """Create an empty typed table. An existing one is kept, unless `reset` is set."""
         if reset or not self.exists(table):
-            self._finish(self._next_folder(table, _FULL), _Layout(schema))
+            self._finish(table, _Marker(schema))
 
     def replace(
         self,
@@ -91,55 +95,114 @@ class Warehouse:
         partition_by: Sequence[str] = (),
     ) -> None:
         """Replace the table's rows and schema. `df` may itself read the table."""
-        folder = self._next_folder(table, _FULL)
-        df.write.save(folder, file_format, partitionBy=list(partition_by) or None)
-        self._finish(folder, _Layout(df.schema, file_format, partition_by))
+        last_batch = (self._current(table) or _Marker(df.schema)).last_batch
+        folder = self._write(table, df, file_format, partition_by)
+        marker = _Marker(df.schema, [folder], file_format, bool(partition_by))
+        self._finish(table, marker._replace(last_batch=last_batch))
+
+    def replace_parts(
+        self, table: str, df: DataFrame, part: Column, parts: Collection[int]
+    ) -> None:
+        """Replace the rows whose whole number `part` is in `parts`; no other file is touched.
+
+        The table must exist, and must never be written in another way.
+        """
+        marker = self._current(table)
+        placed = conform_to_schema(df, marker.schema).withColumn(PART, part)
+        folder = self._write(table, placed.hint("rebalance", PART), marker.file_format, [PART])
+        written = map(posixpath.basename, self._path(table, folder, f"{PART}=*").matches())
+        kept = [name for name in marker.folders if _part_of(name) not in parts]
+        self._finish(table, marker._replace(folders=kept + [f"{folder}/{x}" for x in written]))
 
     def append(self, table: str, df: DataFrame, *, batch: int | None = None) -> DataFrame:
         """Append rows by column name, in the table's types; a missing table is created.
 
-        A `batch` number that the table has seen isn't written again, which makes a repeat after a
-        stop harmless. Returns the appended rows as stored.
+        The last `batch` number that the table has seen isn't written again, which makes a repeat
+        after a stop harmless. Returns the appended rows as stored.
         """
-        writes = self._writes(table)
-        layout = self._layout(writes[-1].folder) if writes else _Layout(df.schema.toNullable())
-        if layout.partition_by:
+        marker = self._current(table) or _Marker(df.schema.toNullable())
+        if marker.is_partitioned:
             raise ValueError(f"the partitioned table {table} can only be replaced")
-        folder = {write.batch: write.folder for write in writes}.get(batch)
-        if batch is None or folder is None:
-            folder = self._next_folder(table, _MORE if writes else _FULL, batch)
-            conform_to_schema(df, layout.schema).write.save(folder, layout.file_format)
-            self._finish(folder, layout)
-        return self.spark.read.load(folder, layout.file_format, layout.schema)
+        last_batch, folder = marker.last_batch
+        if batch is None or batch != last_batch:
+            folder = self._write(table, conform_to_schema(df, marker.schema), marker.file_format)
+            grown = marker._replace(
+                folders=[*marker.folders, folder],
+                appends=marker.appends + 1,
+                last_batch=marker.last_batch if batch is None else (batch, folder),
+            )
+            self._finish(table, self._merge_appends(table, grown))
+        return self._scan(table, marker, [folder])
 
     def folders(self, table: str) -> list[str]:
-        """The subfolders that make up the table: its last full write and the appends since."""
-        writes = self._writes(table)
-        last_full = max((write.number for write in writes if write.kind == _FULL), default=0)
-        return [write.folder for write in writes if write.number >= last_full]
+        """The subfolders that make up the table."""
+        marker = self._current(table)
+        return [f"{self.root}/{table}/{name}" for name in marker.folders] if marker else []
 
     def superseded(self, table: str) -> list[str]:
         """The subfolders that a later write has replaced, or that a stopped one left behind."""
-        current = self.folders(table)
-        latest = _Write.from_folder(current[-1]).number if current else 0
-        others = set(SharedPath(self.spark, f"{self.root}/{table}/*").matches()) - set(current)
-        return sorted(folder for folder in others if _Write.from_folder(folder).number <= latest)
+        if not (marker := self._current(table)):
+            return []
+        needed = {name.partition("/")[0] for name in marker.folders}
+        newest = max(needed, default="")[:8]
+        needed.add(marker.last_batch[1])
+        names = map(posixpath.basename, self._path(table, "[0-9]*").matches())
+        unused = (name for name in names if name not in needed and name[:8] <= newest)
+        return sorted(f"{self.root}/{table}/{name}" for name in unused)
+
+    def _merge_appends(self, table: str, marker: _Marker) -> _Marker:
+        appends = marker.appends
+        while appends % MERGE_FANOUT == 0:
+            small = self._scan(table, marker, marker.folders[-MERGE_FANOUT:])
+            merged = self._write(table, small.hint("rebalance"), marker.file_format)
+            marker = marker._replace(folders=[*marker.folders[:-MERGE_FANOUT], merged])
+            appends //= MERGE_FANOUT
+        return marker
+
+    def _scan(self, table: str, marker: _Marker, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self.root}/{table}/{name}" for name in folders]
+        return self.spark.read.load(paths, marker.file_format, marker.schema)
+
+    def _write(
+        self, table: str, df: DataFrame, file_format: str, partition_by: Sequence[str] = ()
+    ) -> str:
+        """A new name each time, so that what a stopped write left behind is never in the way."""
+        folder = f"{self._marker_count(table) + 1:08d}-{uuid4().hex[:12]}"
+        path = f"{self.root}/{table}/{folder}"
+        df.write.save(path, file_format, partitionBy=list(partition_by) or None)
+        return folder
 
-    def _writes(self, table: str) -> list[_Write]:
-        """The finished writes, in order."""
-        markers = SharedPath(self.spark, f"{self.root}/{table}/*/{MARKER}").matches()
-        return sorted(_Write.from_folder(posixpath.dirname(marker)) for marker in markers)
+    def _finish(self, table: str, marker: _Marker) -> None:
+        stored = {"schema": marker.schema.toNullable().jsonValue(), "release": self._release}
+        path = self._marker_path(table, self._marker_count(table) + 1)
+        path.write_text(json.dumps(marker._asdict() | stored))
 
-    def _next_folder(self, table: str, kind: str, batch: int | None = None) -> str:
-        """A new name each time, so that what a stopped write left behind is never in the way."""
-        number = max((write.number for write in self._writes(table)), default=0) + 1
-        folder = f"{self.root}/{table}/{number:08d}-{kind}-{uuid4().hex[:12]}"
-        return folder if batch is None else f"{folder}-{batch}"
+    def _current(self, table: str) -> _Marker | None:
+        """The last marker that counts; one of an unfinished `together` block doesn't."""
+        for number in range(self._marker_count(table), 0, -1):
+            marker = _Marker(**json.loads(self._marker_path(table, number).read_text()))
+            is_own = marker.release in (None, self._release)
+            if is_own or self._path(RELEASES, marker.release).exists():
+                return marker._replace(schema=StructType.fromJson(marker.schema))
+        return None
+
+    def _marker_count(self, table: str) -> int:
+        """Found by a binary search, since a listing would grow with a stream's age."""
+
+        def is_missing(number: int) -> bool:
+            return not self._marker_path(table, number + 1).exists()
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=is_missing)
+
+    def _marker_path(self, table: str, number: int) -> SharedPath:
+        return self._path(table, MARKERS, f"{number:08d}")
+
+    def _path(self, *names: str) -> SharedPath:
+        return SharedPath(self.spark, "/".join([self.root, *names]))
 
-    def _finish(self, folder: str, layout: _Layout) -> None:
-        marker = layout._asdict() | {"schema": layout.schema.toNullable().jsonValue()}
-        SharedPath(self.spark, f"{folder}/{MARKER}").write_text(json.dumps(marker))
 
-    def _layout(self, folder: str) -> _Layout:
-        marker = json.loads(SharedPath(self.spark, f"{folder}/{MARKER}").read_text())
-        return _Layout(**marker | {"schema": StructType.fromJson(marker["schema"])})
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -4,30 +4,40 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitrine.operators.columns import union_all
 from vitrine.operators.dedupe import keep_last
-from vitrine.scratch import scratch_scope
+from vitrine.scratch import scratch_scope, stage
 from vitrine.sinks.warehouse import Warehouse
 
-MAX_APPENDS = 32
+KEY_PARTS = 32
+ID_PARTS = 256
+IDS_PER_RANGE = 2**16
 
 
 def start_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     job: str,
-    store: Callable[[DataFrame, int], None],
+    store: Callable[[DataFrame, int, Warehouse], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Pass each micro-batch and its number to `store`, keeping progress in the warehouse.
+    """Pass each micro-batch, its number and the warehouse to `store`, and keep the progress there.
 
-    A restart repeats at most the last batch, under the same number. With an `interval` such as
-    '5 minutes' the query runs on; without one it ends when it has caught up with its input.
+    A batch's writes count together or not at all. A restart repeats at most the last batch, under
+    the same number. With an `interval` such as '5 minutes' the query runs on; without one it ends
+    when it has caught up with its input.
     """
+
+    def store_together(batch: DataFrame, number: int) -> None:
+        with scratch_scope(), warehouse.together() as tables:
+            store(batch, number, tables)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(scratch_scope()(store))
+        stream.writeStream.foreachBatch(store_together)
         .option("checkpointLocation", f"{warehouse.root}/progress/{job}")
         .trigger(**trigger)
         .start()
@@ -36,29 +46,64 @@ def start_batches(
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table that shows, for each key, the row with the highest `version`.
+    """A stored table with one row per key: the one with the highest `version`.
+
+    The table is divided into `parts` by a hash of the key, and an upsert rewrites only the parts
+    that it touches; keep their number for the table's life. The highest version is the same in any
+    order of arrival, and with any repeats.
 
-    An upsert appends just its batch's winners, so its cost follows the batch and not the table.
-    Readers settle the appended rows, and every `MAX_APPENDS` upserts they are folded in for good.
-    The highest version is the same in any order of arrival, and with any repeats.
+    A winning row whose `deleted_flag` is set takes its key out of the table. It is remembered in
+    `<name>_deletions`, so that an older row that arrives late can't bring the key back.
     """
 
-    warehouse: Warehouse
     name: str
     key: Sequence[str]
     version: Sequence[Column | str]
+    deleted_flag: str | None = None
+    parts: int = KEY_PARTS
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch of rows."""
-        self.warehouse.append(self.name, keep_last(rows, self.key, self.version), batch=batch)
-        if len(self.warehouse.folders(self.name)) > MAX_APPENDS:
-            self.warehouse.replace(self.name, self.read())
+    def follow(
+        self, stream: DataFrame, warehouse: Warehouse, interval: str | None
+    ) -> StreamingQuery:
+        """Upsert every micro-batch of a stream, creating the table if it is missing."""
+        for table in self._tables():
+            warehouse.create(table, stream.schema)
+        return start_batches(
+            stream, warehouse, self.name, lambda rows, _, into: self._upsert(rows, into), interval
+        )
 
-    def read(self) -> DataFrame:
-        """One row per key."""
-        return keep_last(self.warehouse.read(self.name), self.key, self.version)
+    def _upsert(self, rows: DataFrame, warehouse: Warehouse) -> None:
+        arrived = stage(keep_last(rows, self.key, self.version))
+        part = F.pmod(F.xxhash64(*self.key), F.lit(self.parts))
+        touched = _distinct_parts(arrived, part)
+        stored = (warehouse.read(table, touched) for table in self._tables())
+        winners = keep_last(union_all([arrived, *stored]), self.key, self.version)
+        winners = stage(winners) if self.deleted_flag else winners
+        for table, belongs in self._tables().items():
+            warehouse.replace_parts(table, winners.where(belongs), part, touched)
 
-    def follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
-        """Upsert every micro-batch of a stream, creating the table if it is missing."""
-        self.warehouse.create(self.name, stream.schema)
-        return start_batches(stream, self.warehouse, self.name, self.upsert, interval)
+    def _tables(self) -> dict[str, Column]:
+        if not self.deleted_flag:
+            return {self.name: F.lit(True)}
+        is_deleted = F.col(self.deleted_flag)
+        return {self.name: ~is_deleted, f"{self.name}_deletions": is_deleted}
+
+
+def take_unseen(batch: DataFrame, id_column: str, warehouse: Warehouse, table: str) -> DataFrame:
+    """One copy of each row whose whole-number id isn't in `table`; those ids are then added to it.
+
+    The ids are stored by range, so a batch reads and rewrites only the ranges that it touches: a
+    late id costs one more part, however long the stream has run. A null id is never remembered.
+    """
+    arrived = stage(batch.distinct())
+    ids = arrived.select(id_column).dropna()
+    part = F.pmod(F.floor(F.col(id_column) / IDS_PER_RANGE), F.lit(ID_PARTS))
+    touched = _distinct_parts(ids, part)
+    warehouse.create(table, ids.schema)
+    seen = warehouse.read(table, touched)
+    warehouse.replace_parts(table, ids.union(seen).distinct(), part, touched)
+    return arrived.join(seen, id_column, "left_anti")
+
+
+def _distinct_parts(rows: DataFrame, part: Column) -> set[int]:
+    return {number for (number,) in rows.select(part).distinct().collect()}

@@ -5,8 +5,6 @@ state. These jobs keep none: what they must remember is in their stored tables,
 doesn't grow with the stream's age. Each result is the same for every arrival order and batch size.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,31 +14,27 @@ from vitrine.functions.times import timestamp_to_epoch, week_start
 from vitrine.operators.columns import union_all
 from vitrine.plans.artifacts import to_artifacts
 from vitrine.plans.normalized import HEADER, MEDIA_RESOURCE
-from vitrine.plans.serving import ITEM_COLUMNS, ITEM_KEY, standalone_items
+from vitrine.plans.serving import ITEM_KEY, standalone_items
 from vitrine.schema import DELIVERY_ORDER
-from vitrine.scratch import stage
 from vitrine.sinks.warehouse import Warehouse
-from vitrine.streaming.batches import KeyedTable, start_batches
+from vitrine.streaming.batches import KeyedTable, start_batches, take_unseen
 
-RECORD_CHANGES = "record_changes"
-ITEM_CHANGES = "item_changes"
+LATEST_RECORDS = "latest_records"
+LIVE_ITEMS = "live_items"
 MEDIA_FILES = "delivered_media_files"
 MEDIA_FILE_KEY = ("delivery_id", "media_position", "resource_position")
-DELIVERY_LOG = "delivery_log"
+MEDIA_FILES_SEEN = "delivered_media_files_seen"
 BATCH_QUALITY = "delivery_quality_by_batch"
+QUALITY_SEEN = "delivery_quality_seen"
 LATE_AFTER_SECONDS = 7 * 24 * 60 * 60
 
 
 def maintain_latest_records(
     deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert deliveries that have an id into `latest_records`."""
-    return _record_changes(warehouse).follow(deliveries.where("id IS NOT NULL"), interval)
-
-
-def latest_records(warehouse: Warehouse) -> DataFrame:
-    """The newest delivered version of each id, as a whole record."""
-    return _record_changes(warehouse).read()
+    """Keep the newest delivered version of each id, as a whole record, in `latest_records`."""
+    table = KeyedTable(LATEST_RECORDS, ["id"], ["lastTimeUpdated", *DELIVERY_ORDER])
+    return table.follow(deliveries.where("id IS NOT NULL"), warehouse, interval)
 
 
 def append_media_files(
@@ -56,8 +50,9 @@ def append_media_files(
     )
     warehouse.create(MEDIA_FILES, files.schema)
 
-    def store(batch: DataFrame, number: int) -> None:
-        _append_unseen(batch, number, warehouse, MEDIA_FILES, MEDIA_FILE_KEY)
+    def store(batch: DataFrame, number: int, tables: Warehouse) -> None:
+        unseen = take_unseen(batch, "delivery_id", tables, MEDIA_FILES_SEEN)
+        tables.append(MEDIA_FILES, unseen, batch=number)
 
     return start_batches(files, warehouse, MEDIA_FILES, store, interval)
 
@@ -65,7 +60,7 @@ def append_media_files(
 def monitor_weekly_quality(
     deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Enter each delivery once in `delivery_log`, and count it towards `weekly_quality`.
+    """Count each delivery, once, towards `weekly_quality`.
 
     A delivery is late if it came over a week after its edit, and incomplete if its header has a
     null.
@@ -79,14 +74,13 @@ def monitor_weekly_quality(
         is_late.alias("late"),
         (~all_present(HEADER)).alias("incomplete"),
     )
-    warehouse.create(DELIVERY_LOG, entries.schema)
     warehouse.create(BATCH_QUALITY, _count_quality(entries).schema)
 
-    def store(batch: DataFrame, number: int) -> None:
-        unseen = _append_unseen(batch, number, warehouse, DELIVERY_LOG, ["delivery_id"])
-        warehouse.append(BATCH_QUALITY, _count_quality(unseen), batch=number)
+    def store(batch: DataFrame, number: int, tables: Warehouse) -> None:
+        unseen = take_unseen(batch, "delivery_id", tables, QUALITY_SEEN)
+        tables.append(BATCH_QUALITY, _count_quality(unseen), batch=number)
 
-    return start_batches(entries, warehouse, DELIVERY_LOG, store, interval)
+    return start_batches(entries, warehouse, BATCH_QUALITY, store, interval)
 
 
 def weekly_quality(warehouse: Warehouse) -> DataFrame:
@@ -99,47 +93,17 @@ def weekly_quality(warehouse: Warehouse) -> DataFrame:
 def apply_puts_and_deletes(
     deliveries: DataFrame, requests: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Put the items of delivered records into `live_items`, and delete the requested keys."""
+    """Put the items of delivered records into `live_items`, and delete the requested keys.
+
+    Changes apply in event time, and at one instant the delete wins.
+    """
     puts = standalone_items(to_artifacts(deliveries), *DELIVERY_ORDER)
     deletes = requests.dropna(subset=ITEM_KEY).selectExpr(
         *ITEM_KEY, "requested_at AS received_at", "true AS deleted"
     )
     changes = union_all([puts.withColumn("deleted", F.lit(False)), deletes])
-    return _item_changes(warehouse).follow(changes, interval)
-
-
-def live_items(warehouse: Warehouse) -> DataFrame:
-    """The items whose last change is a put, with its `received_at` and `delivery_id`."""
-    changes = _item_changes(warehouse).read()
-    return changes.where("NOT deleted").select(*ITEM_COLUMNS, *DELIVERY_ORDER)
-
-
-def _record_changes(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, RECORD_CHANGES, ["id"], ["lastTimeUpdated", *DELIVERY_ORDER])
-
-
-def _item_changes(warehouse: Warehouse) -> KeyedTable:
-    """The last put or delete of each item key in event time; at one instant the delete wins.
-
-    Deletes stay stored, so that an older put that arrives late can't bring its item back.
-    """
     version = ["received_at", "deleted", "delivery_id", -F.col("file_position")]
-    return KeyedTable(warehouse, ITEM_CHANGES, ITEM_KEY, version)
-
-
-def _append_unseen(
-    batch: DataFrame, number: int, warehouse: Warehouse, table: str, key: Sequence[str]
-) -> DataFrame:
-    """Append one copy of each row whose `key` the table lacks, and return those rows.
-
-    Of the table, only the key columns are read, and only where they overlap the batch's ids. While
-    the batch is small, the semi join filters them without a shuffle.
-    """
-    arrived = stage(batch.distinct())
-    lowest, highest = arrived.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-    nearby = warehouse.read(table).where(F.col("delivery_id").between(lowest, highest))
-    seen = nearby.join(arrived, list(key), "left_semi")
-    return warehouse.append(table, arrived.join(seen, list(key), "left_anti"), batch=number)
+    return KeyedTable(LIVE_ITEMS, ITEM_KEY, version, "deleted").follow(changes, warehouse, interval)
 
 
 def _count_quality(entries: DataFrame) -> DataFrame:

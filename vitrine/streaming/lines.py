@@ -22,9 +22,9 @@ def ingest_lines(
     warehouse.create(RECORDS, StructType([*ORIGIN_SCHEMA, *RECORD_SCHEMA]))
     warehouse.create(BAD_LINES, StructType([*ORIGIN_SCHEMA, *_FAULT_SCHEMA]))
 
-    def store(batch: DataFrame, number: int) -> None:
+    def store(batch: DataFrame, number: int, tables: Warehouse) -> None:
         parsed = parse_lines(use_all_cores(batch), RECORD_SCHEMA)
-        warehouse.append(RECORDS, parsed.records, batch=number)
-        warehouse.append(BAD_LINES, parsed.bad_lines, batch=number)
+        tables.append(RECORDS, parsed.records, batch=number)
+        tables.append(BAD_LINES, parsed.bad_lines, batch=number)
 
     return start_batches(shard_lines(lines), warehouse, RECORDS, store, interval)
