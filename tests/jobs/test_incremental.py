@@ -47,6 +47,15 @@ def test_only_newer_records_are_merged(held, sent, warehouse):
     ]
 
 
+def test_an_id_that_the_catalogue_lacks_stays_inserted(held, sent, frame, warehouse):
+    incremental.store_current_records(held, warehouse)
+    again = [delivery(n, record(n, title="Again", lastTimeUpdated=NEWER + 1)) for n in (1, 4)]
+    for batch in (sent, frame("record_deliveries", again)):
+        incremental.merge_deliveries(batch, warehouse)
+    changed = warehouse.read(incremental.CURRENT_RECORDS).where("title = 'Again'")
+    assert rows(changed, "id", "action") == [("id-1", "updated"), ("id-4", "inserted")]
+
+
 @pytest.mark.parametrize("stop_at", [incremental.CURRENT_MEDIA, incremental.MEDIA_VERSIONS])
 def test_removed_pictures_disappear_and_stay_away(frame, held, sent, warehouse, stop_at):
     incremental.store_current_media(held, warehouse)

@@ -42,11 +42,14 @@ def store_current_records(catalogue: DataFrame, warehouse: Warehouse) -> None:
 def merge_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Upsert deliveries into `current_records`, unless they are older than the stored record.
 
-    A row's `action` tells how it came there: `kept` from the catalogue, `inserted` or `updated`.
+    A row's `action` tells how it came there: `kept` from the catalogue, `updated`, or
+    `inserted` if the catalogue lacks its id, however often it was delivered since.
     """
     stored = warehouse.read(CURRENT_RECORDS)
     winners = newer_rows(stored, as_versions(deliveries), ["id"], VERSION_ORDER)
-    changes = winners.withColumn("action", F.expr("if(is_new, 'inserted', 'updated')"))
+    inserted = stored.where("action = 'inserted'").select("id", "action")
+    action = F.coalesce("action", F.expr("if(is_new, 'inserted', 'updated')"))
+    changes = winners.join(inserted, "id", "left").withColumn("action", action)
     warehouse.replace(CURRENT_RECORDS, upsert(stored, changes, ["id"]))
 
 
