@@ -5,7 +5,13 @@ from py4j.protocol import Py4JJavaError
 
 from tests.made_up import entries, record
 from tests.support import rows, settings
-from vitrine.jobs.database import LOAD_REPORT, refresh_normalized_database, refresh_star_database
+from vitrine.jobs.database import (
+    LOAD_REPORT,
+    refresh_full_text_database,
+    refresh_normalized_database,
+    refresh_star_database,
+    star_definitions,
+)
 from vitrine.plans import star
 from vitrine.sinks.database import DIALECTS, URL_SETTING, Database, DatabaseTable
 
@@ -72,6 +78,21 @@ def test_the_star_schema_keeps_its_types(artifacts, database):
     assert times == [(datetime(2022, 4, 15, 5, 20), 1.64e9)]
 
 
+def test_the_full_text_star_keeps_whole_texts_and_their_record(artifacts, database, warehouse):
+    notes = entries("Note", "x" * 10_001, "y" * 300)
+    written = refresh_full_text_database(artifacts([record(1, notes=notes)]), database, warehouse)
+    assert written == dict.fromkeys(star.TABLE_NAMES, 1)
+    assert rows(database.read("dim_notes", split_by="notes_id")) == [(1, 0, "Note", "y" * 300)]
+
+
+def test_only_redshift_is_told_the_layout_of_the_fact(spark):
+    _, (fact,) = star_definitions(dict.fromkeys(star.TABLE_NAMES, spark.range(0)))
+    plain = 'CREATE TABLE "fact_artifact" ("id" BIGINT)'
+    layout = ' DISTKEY ("id") SORTKEY ("main_id", "invty_desc_id", "notes_id")'
+    assert DIALECTS["redshift"].create_table(fact) == plain + layout
+    assert DIALECTS["postgresql"].create_table(fact) == plain
+
+
 def test_postgresql_gets_plain_text_keys(family):
     assert DIALECTS["postgresql"].create_table(family[1][0]) == (
         'CREATE TABLE "child" ("n" BIGINT NOT NULL, "key" TEXT, "text" TEXT NOT NULL, '

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from py4j.java_gateway import JavaObject
@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from vitrine.scratch import scratch_folder
+from vitrine.scratch import scratch_folder, scratch_scope, stage
 from vitrine.session import is_local, run_together
 
 SETTINGS_PREFIX = "spark.vitrine.jdbc."
@@ -36,6 +36,8 @@ class DatabaseTable:
     primary_key: str | None = None
     foreign_key: str | None = None
     parent: str | None = None
+    distribution_key: str | None = None
+    sort_keys: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -46,10 +48,12 @@ class Dialect:
         text_type: the widest type for a text column.
         exact_key_type: for a database that takes 'a' and 'a ' for the same key, the type of a
             derived column that adds an end mark to a text key and bears its constraint.
+        has_layouts: whether a table can declare how its rows are distributed and sorted.
     """
 
     text_type: str
     exact_key_type: str | None = None
+    has_layouts: bool = False
 
     def create_table(self, table: DatabaseTable) -> str:
         """The statement that creates a table with its constraints."""
@@ -69,12 +73,17 @@ class Dialect:
         if table.foreign_key:
             column = constrained[table.foreign_key]
             parts.append(f'FOREIGN KEY ("{column}") REFERENCES "{table.parent}"')
-        return f'CREATE TABLE "{table.name}" ({", ".join(parts)})'
+        statement = f'CREATE TABLE "{table.name}" ({", ".join(parts)})'
+        if self.has_layouts and table.distribution_key:
+            statement += f' DISTKEY ("{table.distribution_key}")'
+        if self.has_layouts and table.sort_keys:
+            statement += f""" SORTKEY ("{'", "'.join(table.sort_keys)}")"""
+        return statement
 
 
 DIALECTS = {
     "postgresql": Dialect("TEXT"),
-    "redshift": Dialect("VARCHAR(65535)"),
+    "redshift": Dialect("VARCHAR(65535)", has_layouts=True),
     "derby": Dialect("CLOB", exact_key_type="VARCHAR(32672)"),
 }
 
@@ -123,11 +132,19 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/catalogue;create=true", connections=1)
 
+    @scratch_scope()
     def reload(self, generations: Sequence[Sequence[DatabaseTable]]) -> dict[str, int]:
         """Drop, create and fill tables, and return the rows written to each.
 
         A table may refer to tables of earlier generations; those of one generation load together.
+        All rows are computed first, by the whole cluster and before the database is touched, so
+        the few tasks that hold a connection only copy them.
         """
+
+        def staged(table: DatabaseTable) -> DatabaseTable:
+            return replace(table, rows=stage(table.rows))
+
+        generations = [run_together(self.spark, staged, tables) for tables in generations]
         tables = [table for generation in generations for table in generation]
         for table in reversed(tables):
             if self._exists(table.name):
