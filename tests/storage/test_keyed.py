@@ -7,7 +7,7 @@ from tests.support import AS_IF_LARGE, rows, run_sql, settings, stored_files
 from vitrine.operators.constraints import ConstraintViolation
 from vitrine.queries.equivalent_sql import equivalent_sql
 from vitrine.queries.serving import export_item_documents
-from vitrine.sinks.keyed import write_keyed
+from vitrine.sinks.keyed import read_near, write_keyed
 
 
 def test_files_hold_sorted_ranges_of_keys_and_share_a_hot_hash_key(spark, warehouse):
@@ -19,6 +19,16 @@ def test_files_hold_sorted_ranges_of_keys_and_share_a_hot_hash_key(spark, wareho
     assert max(map(len, files)) < 250
 
 
+def test_a_lookup_skips_the_files_of_other_keys(spark, warehouse):
+    items = spark.range(4_000).selectExpr("id div 2 AS hash_key", "id AS range_key")
+    with settings(spark, AS_IF_LARGE):
+        write_keyed(items, warehouse, "t", "hash_key", "range_key")
+    near = read_near(warehouse, "t", spark.sql("VALUES (3L), (1990L), (NULL) AS t(hash_key)"))
+    assert sorted(row.range_key for row in near.collect()) == [6, 7, 3_980, 3_981]
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 1_000
+
+
 @pytest.mark.parametrize("values", ["('a', 'x'), ('a', 'x')", "('a', 'x'), ('a', NULL)"])
 def test_unusable_keys_leave_the_stored_table_as_it_was(spark, warehouse, values):
     warehouse.replace("t", spark.range(1))

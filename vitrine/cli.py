@@ -10,9 +10,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from vitrine.jobs.database import refresh_normalized_database, refresh_star_database
+from vitrine.jobs.database import (
+    refresh_full_text_database,
+    refresh_normalized_database,
+    refresh_star_database,
+)
 from vitrine.jobs.incremental import UPDATES
 from vitrine.jobs.landing import LandingRule
+from vitrine.jobs.lookups import answer_requests
 from vitrine.jobs.weekly import STAGES, WeeklyRun, landed_artifacts
 from vitrine.plans.serving import ITEM_DOCUMENTS, ITEMS
 from vitrine.queries.registry import named_queries
@@ -20,7 +25,7 @@ from vitrine.session import build_session
 from vitrine.sinks.database import Database
 from vitrine.sinks.keyed import export_documents
 from vitrine.sinks.warehouse import Warehouse
-from vitrine.sources.tables import stream_table
+from vitrine.sources.tables import read_table, stream_table
 from vitrine.streaming import deliveries, lines
 
 SHOWN_ROWS = 25
@@ -58,6 +63,8 @@ def _database(args: Namespace) -> None:
     artifacts = landed_artifacts(warehouse, args.run_id)
     if args.model == "normalized":
         written = refresh_normalized_database(artifacts, database, warehouse, strict=args.strict)
+    elif args.model == "star-full-text":
+        written = refresh_full_text_database(artifacts, database, warehouse)
     else:
         written = refresh_star_database(artifacts, database)
     for table, count in written.items():
@@ -71,6 +78,14 @@ def _export(args: Namespace) -> None:
     print(*warehouse.folders(ITEM_DOCUMENTS))
 
 
+def _lookup(args: Namespace) -> None:
+    """Answer the lookup requests from the stored serving items, into the table lookup_answers."""
+    spark = build_session()
+    warehouse = Warehouse(spark, args.warehouse)
+    requests = read_table(spark, args.data, "lookup_requests")
+    warehouse.replace("lookup_answers", answer_requests(requests, warehouse))
+
+
 def _update(args: Namespace) -> None:
     """Apply deliveries or delete requests to stored tables; the first run stores the catalogue."""
     UPDATES[args.job].run(args.data, Warehouse(build_session(), args.warehouse))
@@ -145,9 +160,10 @@ def _parser() -> ArgumentParser:
     weekly.add_argument("--stage", choices=STAGES, help="run only this stage")
 
     database = command("database", _database, "--warehouse", "--run-id", "--strict")
-    database.add_argument("model", choices=["normalized", "star"])
+    database.add_argument("model", choices=["normalized", "star", "star-full-text"])
 
     command("export", _export, "--warehouse")
+    command("lookup", _lookup, "--data", "--warehouse")
 
     update = command("update", _update, "--data", "--warehouse")
     update.add_argument("job", choices=UPDATES)

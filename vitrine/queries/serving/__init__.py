@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.jobs.incremental import delete_items, store_items
+from vitrine.jobs.lookups import answer_requests
 from vitrine.jobs.refresh import refresh_serving
 from vitrine.plans import positional, serving
 from vitrine.queries.inputs import artifacts, catalogue, landed_artifacts, new_warehouse
-from vitrine.scratch import stage
 from vitrine.sinks.keyed import export_documents, read_documents
 from vitrine.sources.tables import read_table
 
@@ -65,8 +65,8 @@ def delete_items_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer a batch of requests for one item, or for all items of an identifier."""
-    shown = ["media_url", "title", "thumbnail", "width", "height"]
-    items = stage(serving.serving_items(artifacts(spark, data_dir), ["identifier", *shown]))
-    answers = serving.look_up(items, read_table(spark, data_dir, "lookup_requests"))
+    """Store the keyed table, and answer requests for one item or for all of an identifier."""
+    warehouse, shown = new_warehouse(spark), ["media_url", "title", "thumbnail", "width", "height"]
+    store_items(catalogue(spark, data_dir), warehouse)
+    answers = answer_requests(read_table(spark, data_dir, "lookup_requests"), warehouse, shown)
     return answers.select("request_id", "identifier", "found", *shown)

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitrine.functions.conditions import any_of
 from vitrine.operators.constraints import check_primary_key, require_none
 from vitrine.scratch import stage
 from vitrine.sinks.warehouse import Warehouse
 
+LOOKUP_RANGES = 32
+
 
 def group_items(items: DataFrame, hash_key: str, range_key: str) -> DataFrame:
     """Lay items out grouped by `hash_key` and sorted by `range_key`.
@@ -27,6 +30,19 @@ def write_keyed(
     warehouse.replace(table, group_items(items, hash_key, range_key))
 
 
+def read_near(warehouse: Warehouse, table: str, keys: DataFrame) -> DataFrame:
+    """Scan at least the items whose hash key is in the one column of `keys`.
+
+    The keys are covered by `LOOKUP_RANGES` ranges, which are single keys for a small request.
+    Parquet skips every file and row group outside them.
+    """
+    (name,) = keys.columns
+    ranges = keys.dropna().distinct().repartitionByRange(LOOKUP_RANGES, name)
+    bounds = ranges.groupBy(F.spark_partition_id()).agg(F.min(name), F.max(name)).collect()
+    is_near = (F.col(name).between(lowest, highest) for _, lowest, highest in bounds)
+    return warehouse.read(table).where(any_of([F.lit(False), *is_near]))
+
+
 def export_documents(items: DataFrame, warehouse: Warehouse, table: str) -> None:
     """Replace a table by JSON Lines files with one object per item; nulls are spelled out."""
     document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
