@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import element_count, first_element, or_empty
-from vitrine.operators.columns import union_all
+from vitrine.operators.columns import union_all, union_labelled
 from vitrine.operators.joins import lookup_join, many_to_many_join
 from vitrine.operators.nested import explode_present
+from vitrine.operators.ordinals import row_ordinal
 from vitrine.operators.profiling import total
 from vitrine.plans import normalized, star
 from vitrine.plans.serving import SERVED_FILES
@@ -176,21 +177,12 @@ def detail_pages(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per item of the loaded normalized tables, with its children as ordered lists.
 
     Children are folded into lists before they meet their parent, so lists never multiply. A page
-    holds all children of its identifier and id, so those must fit into one row.
+    holds all children of its identifier and id, so those must fit into one row; where they may
+    not, use `paged_details`.
     """
-    files = tables["media_resource"].join(tables["media"].select("media_id", "id"), "media_id")
-    by_identifier = _ordered_lists(
-        "identifier",
-        notes=tables["obj_type"].select("identifier", "obj_id", "object_description"),
-        physical=tables["physical_description"].select("identifier", "pd_id", "description"),
-        names=tables["history"].select("identifier", "history_id", "description"),
-    )
-    by_id = _ordered_lists(
-        "id",
-        units=tables["main_table"].select("id", F.lit(0), "unitcode"),
-        file_urls=files.select("id", "resource_id", "url"),
-        locations=tables["origin"].select("id", F.lit(0), "location"),
-    )
+    by_identifier = _ordered_lists("identifier", **_children_by_identifier(tables))
+    units = tables["main_table"].select("id", F.lit(0), "unitcode")
+    by_id = _ordered_lists("id", units=units, **_children_by_id(tables))
     items = tables["item_description"].select("identifier", "id", "credit_line")
     pages = lookup_join(items, by_id, ["id"], "left", spread_by=["identifier"])
     lists = ["notes", "physical", "names", "file_urls", "locations"]
@@ -201,6 +193,43 @@ def detail_pages(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def paged_details(tables: Mapping[str, DataFrame], page_size: int) -> DataFrame:
+    """The lists of `detail_pages` in pages, so that no row or task grows with a hot key.
+
+    Gives `list_name`, its `owner` (an identifier, or an id for files and locations), `page` from
+    1, and at most `page_size` ordered `entries`.
+    """
+    lists = _children_by_identifier(tables) | _children_by_id(tables)
+    key = ["list_name", "owner"]
+    renamed = {name: rows.toDF("owner", "place", "text") for name, rows in lists.items()}
+    children = stage(union_labelled(renamed, "list_name").dropna(subset="owner"))
+    # Only locations tie on their place, and are then ordered by their text.
+    tied = children.withColumn("tie", F.expr("if(list_name = 'locations', text, '')"))
+    numbered = stage(row_ordinal(tied, [*key, "place", "tie"], "number").drop("place", "tie"))
+    firsts = numbered.groupBy(*key).agg(F.min("number").alias("first"))
+    return (
+        lookup_join(numbered, firsts, key, "inner", spread_by=["number"])
+        .groupBy(*key, F.expr(f"(number - first) div {page_size:d} + 1 AS page"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "text")))["text"].alias("entries"))
+    )
+
+
+def _children_by_identifier(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
+        "notes": tables["obj_type"].select("identifier", "obj_id", "object_description"),
+        "physical": tables["physical_description"].select("identifier", "pd_id", "description"),
+        "names": tables["history"].select("identifier", "history_id", "description"),
+    }
+
+
+def _children_by_id(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    files = tables["media_resource"].join(tables["media"].select("media_id", "id"), "media_id")
+    return {
+        "file_urls": files.select("id", "resource_id", "url"),
+        "locations": tables["origin"].select("id", F.lit(0), "location"),
+    }
+
+
 def _pictures_per_id(artifacts: DataFrame) -> DataFrame:
     """Per id: a row with the number of its `own_pictures`, and one for each `shared_guid`.
 

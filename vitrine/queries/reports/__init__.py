@@ -9,6 +9,7 @@ from vitrine.queries.inputs import artifacts
 from vitrine.schema import RECORD_ORDER
 
 CREDIT_LINES_PER_UNIT = 5
+ENTRIES_PER_PAGE = 100
 
 
 def artifacts_by_maker_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +44,19 @@ def largest_image_per_artifact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artifact_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reassemble one row per loaded item, with its notes, names and files as ordered lists."""
-    screening = Screening(artifacts(spark, data_dir))
-    loaded = {table.name: screening.accepted(table) for table in normalized.TABLES}
-    return reports.detail_pages(loaded)
+    return reports.detail_pages(_loaded_tables(spark, data_dir))
+
+
+def artifact_detail_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the loaded notes, names and files of each item in pages of a fixed length."""
+    return reports.paged_details(_loaded_tables(spark, data_dir), ENTRIES_PER_PAGE)
 
 
 def physical_description_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each record's materials, size and weight a column of their own."""
     return reports.physical_columns(artifacts(spark, data_dir), *RECORD_ORDER, "id")
+
+
+def _loaded_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    screening = Screening(artifacts(spark, data_dir))
+    return {table.name: screening.accepted(table) for table in normalized.TABLES}
