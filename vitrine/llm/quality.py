@@ -71,7 +71,8 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
         "clean_text": _without_lines(whole_text("row.text"), F.col("removed")),
     }
     carried = (f"row.{quoted(name)}" for name in documents.columns if name.lower() not in added)
-    return measured.join(removals, list(key), "left").select(*carried, *named(added))
+    judged = measured.join(removals, list(key), "left").select("row", *named(added))
+    return judged.select(*carried, *added)
 
 
 def measure_text(text: Column | str) -> Column:
