@@ -27,8 +27,8 @@ from vitrine.llm.words import hash_values
 from vitrine.scratch import scratch_scope, stage
 
 WORD_BUCKETS = 2**15
-# A ballot is a bit per voter in one number. Real corpora cast a few thousand distinct ones.
-MAX_VOTERS = 63
+# A ballot has a bit per voter, so this bounds the distinct ballots that leave the executors.
+MAX_VOTERS = 24
 # More listed words than this share make a text no more toxic.
 FULL_SHARE = 0.03
 PENALTY = 0.002

@@ -13,6 +13,8 @@ import numpy as np
 
 ITERATIONS = 30
 SMOOTHING = 0.1
+# A weaker tie counts as none, or the tree would explain agreement that is due to the label.
+MIN_CORRELATION = 0.3
 
 
 @dataclass(frozen=True)
@@ -67,15 +69,16 @@ class LabelModel:
         parents = _heaviest_tree((joint * np.log(joint / if_independent)).sum(axis=(0, 3, 4)))
 
         tables, expected = joint[:, parents, voters], if_independent[:, parents, voters]
-        tables[:, 0] = expected[:, 0]
-        cast = weights @ ballots + SMOOTHING
         spread = np.sqrt(expected[..., 0, 0] * expected[..., 1, 1]).sum(axis=0)
+        correlations = (tables - expected)[..., 1, 1].sum(axis=0) / spread * (parents != voters)
+        tables = np.where(abs(correlations)[:, None, None] >= MIN_CORRELATION, tables, expected)
+        cast = weights @ ballots + SMOOTHING
         return cls(
             prior=(weights.sum(axis=1) + 1) / (weights.sum() + 2),
             parents=parents,
             rates=tables / tables.sum(axis=3, keepdims=True),
             accuracies=cast[np.array(says_toxic, int), voters] / cast.sum(axis=0),
-            correlations=(tables - expected)[..., 1, 1].sum(axis=0) / spread,
+            correlations=correlations,
         )
 
 
