@@ -9,7 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 from math import log2
 
 import ahocorasick
@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from vitrine.scratch import scratch_scope, stage
 
 # Each pattern has one group, the candidate. Where two overlap, the earlier rule wins.
 RULES = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+([\w+/=\s]+[\w+/=])\s+-----END",
+    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([\w+/=]+(?:\s+[\w+/=]+)*)",
     "url_password": r"://[^\s/:@]+:([^\s/@]{4,})@",
     "assignment": r"(?i)(?:key|token|secret|pass|pwd|auth|credential)\w{0,20}[\"']? ?(?:=>|:=|[:=])"
     r" ?[\"']?([^\s\"',;]{5,}[^\s\"',;.])",
@@ -50,6 +50,7 @@ CODE_WORDS = (
 ).split()
 MIN_WORD_LETTERS = 4
 CHARACTER_CLASSES = (str.islower, str.isupper, str.isdigit, bool)
+SHAPE_FEATURES = 5 + len(CHARACTER_CLASSES) ** 2
 WORD_FEATURES = {"path_words": 32, "nearest_word": 128, "nearby_words": 128}
 FINDING_COLUMNS = ["path", "value", "before", "after"]
 CANDIDATES = pa.list_(
@@ -116,7 +117,8 @@ def train_secret_filter(
     ]
     inputs = ["shape", *(hasher.getOutputCol() for hasher in hashers)]
     forest = RandomForestClassifier(numTrees=40, maxDepth=10, featureSubsetStrategy="0.3", seed=0)
-    steps = [*hashers, VectorAssembler(inputCols=inputs, outputCol="features"), forest]
+    sized = VectorSizeHint(inputCol="shape", size=SHAPE_FEATURES, handleInvalid="optimistic")
+    steps = [sized, *hashers, VectorAssembler(inputCols=inputs, outputCol="features"), forest]
     with scratch_scope():
         sample = bounded_sample(labelled.dropna(subset="label"), FINDING_COLUMNS, max_findings)
         # The forest draws per partition, so a fixed layout makes it the same on any cluster.
@@ -165,8 +167,8 @@ class _Shapes:
         covered = {last - step for last, letters in matches for step in range(letters)}
         steps = Counter(ord(second) - ord(first) for first, second in pairwise(value))
         moves = Counter(pairwise(map(_character_class, value)))
-        classes = range(len(CHARACTER_CLASSES))
-        counts = [len(covered), steps[0], steps[1], *(moves[a, b] for a in classes for b in classes)]
+        possible_moves = product(range(len(CHARACTER_CLASSES)), repeat=2)
+        counts = [len(covered), steps[0], steps[1], *(moves[move] for move in possible_moves)]
         return [len(value), entropy, *(count / length for count in counts)]
 
 
