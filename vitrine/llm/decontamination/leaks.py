@@ -6,14 +6,13 @@ text on the same subject. The corpus is read once and never shuffled.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.batches import as_lists, as_structs, map_texts, map_texts_with
+from vitrine.llm.batches import as_lists, as_structs, map_texts_with, whole_text
 from vitrine.llm.decontamination.wand import InvertedIndex
 from vitrine.llm.words import hash_runs, plain_words
 from vitrine.operators.profiling import total
@@ -89,23 +88,23 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 def _describe_items(items: DataFrame) -> DataFrame:
     """Give each distinct item a number, its `words` and `terms`, and the length of its question."""
 
-    def hash_words(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("question_words bigint, words array<bigint>, terms array<bigint>")
+    def hash_words(questions: pa.Array, texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
         terms = words.shingles(TERM_WORDS)
         term_counts = np.bincount(terms.owners, minlength=len(texts))
         return as_structs(
+            question_words=plain_words(questions).counts,
             words=as_lists(words.hashes().view(np.int64), words.counts),
             terms=as_lists(terms.hashes.view(np.int64), term_counts),
         )
 
-    hashed = partial(map_texts, hash_words, result="words array<bigint>, terms array<bigint>")
+    hashed = hash_words(whole_text("question"), whole_text(F.concat_ws(" ", "question", "answer")))
     return (
         items.selectExpr("bigint(item_id)", "question", "answer")
         .distinct()
-        .withColumn("whole", hashed(F.concat_ws(" ", "question", "answer")))
-        .withColumn("question_words", F.array_size(hashed("question")["words"]))
-        .withColumn("item", F.monotonically_increasing_id())
-        .select("item", "item_id", "question_words", "whole.*")
+        .withColumns({"item": F.monotonically_increasing_id(), "hashed": hashed})
+        .select("item", "item_id", "hashed.*")
     )
 
 
@@ -176,7 +175,8 @@ class _Searcher:
     def _verify(self, row: int, text: np.ndarray, passage: int) -> list[float | None]:
         """The overlaps of an item's question and answer near a passage; none if they fall short."""
         item = self._items["words"][row].values.to_numpy().view(np.uint64)
-        nearby = text[max(passage - len(item), 0) : passage + PASSAGE_STEP + PIECE_TERMS + len(item)]
+        passage_end = passage + PASSAGE_STEP + PIECE_TERMS
+        nearby = text[max(passage - len(item), 0) : passage_end + len(item)]
         matched, overlaps = 0, []
         for part in np.split(item, [self._items["question_words"][row].as_py()]):
             covered = _count_covered_words(part, nearby)
