@@ -170,6 +170,8 @@ class _Stripper:
             unended = self._open[-1].block
             if (unended == "p" and name != "br") or (unended == name and name in ENDED_BY_SIBLING):
                 self._close(unended)
+        if name == "h1" and self._is_in_mistaken_wrapper():
+            self._open = [element._replace(is_furniture=False) for element in self._open]
         if name not in VOID_TAGS and not (name == "svg" and attributes.endswith("/")):
             element = self._describe(name, dict(ATTRIBUTE.findall(attributes)))
             self._leave_gap(element)
@@ -188,6 +190,11 @@ class _Stripper:
             if element.name == name:
                 return
 
+    def _is_in_mistaken_wrapper(self) -> bool:
+        """Some sites put the whole page in a form, or the article in a box such as 'nav-open'."""
+        parent, tags = self._open[-1], {tag for tag in FURNITURE_TAGS if self._open_names[tag]}
+        return parent.is_furniture and (tags == {"form"} or (parent.is_marked and not tags))
+
     def _describe(self, name: str, attributes: dict[str, str]) -> _Element:
         parent = self._open[-1]
         is_main = name == "main" or "main" in attributes.get("role", "")
