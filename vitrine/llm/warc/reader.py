@@ -52,7 +52,8 @@ def read_archives(
     starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes)))
     splits = files.select("file_key", starts.alias("offset"))
     links = splits.repartition(tasks, "file_key", "offset").mapInArrow(
-        partial(_link_candidates, root, split_bytes), "file_key string, offset bigint, target bigint"
+        partial(_link_candidates, root, split_bytes),
+        "file_key string, offset bigint, target bigint",
     )
 
     most_links = ((files.agg(F.max("size_bytes")).first()[0] or 1) - 1) // split_bytes
