@@ -1,7 +1,7 @@
 """From raw documents to token ids: clean, deduplicate, decontaminate, mask and encode.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works
-on all that the stage before it kept. All but the last return the columns that they were given.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
+works on all that the one before it kept. All but the last return the columns that they were given.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
