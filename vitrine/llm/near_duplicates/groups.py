@@ -17,6 +17,8 @@ from vitrine.operators.skew import find_hot_keys
 from vitrine.scratch import stage
 
 ROW_KEY = ["text_hash", "id_hash"]
+# The Bloom filter has at most this many 64-bit words, whatever the number of its keys.
+FILTER_WORDS = 2**20
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -84,11 +86,24 @@ def _group_nodes(documents: DataFrame, sketches: DataFrame, similarity: Similari
 
 def _fetch_texts(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Read the corpus once more for the `text` and `parity` of the nodes that get compared."""
-    found = documents.select(*_row_key(), "text").join(nodes, ROW_KEY)
+    found = _maybe_among(documents.select(*_row_key(), "text"), nodes).join(nodes, ROW_KEY)
     texts = found.select("node", "size", "text").dropDuplicates(["node"])
     return stage(texts.withColumn("parity", similarity.parity("text")))
 
 
+def _maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows that are wanted, and few others, by a broadcast Bloom filter on the row key.
+
+    That spares most texts a shuffle. With very many keys the filter only lets more rows pass.
+    """
+    word = F.pmod(F.xxhash64(*ROW_KEY), F.lit(FILTER_WORDS)).alias("word")
+    places = (f"shiftleft(1L, int(pmod({name}, 64)))" for name in ROW_KEY)
+    own_bits = F.expr(" | ".join(places))
+    bloom = F.broadcast(wanted.groupBy(word).agg(F.bit_or(own_bits).alias("bits")))
+    passes = own_bits.bitwiseAND(F.col("bits")) == own_bits
+    return rows.select("*", word).join(bloom, "word").where(passes).select(*rows.columns)
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are linked. Only those that pass the bitmap test are sent their texts."""
     if pairs.isEmpty():
