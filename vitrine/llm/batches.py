@@ -6,12 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # The arrays derived from a slice take some twenty times its size.
 SLICE_BYTES = 2**20
+# Spark's default of 64 MB is held several times over outside the JVM's heap, and again in Python.
+BATCH_BYTES = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 TextFunction = Callable[[pa.Array], pa.Array]
@@ -35,14 +38,24 @@ def map_texts(function: TextFunction, text: Column | str, result: DataType | str
 
 
 def map_texts_with(
-    prepare: Callable[[], TextFunction], text: Column | str, result: DataType | str
+    prepare: Callable[[], TextFunction],
+    text: Column | str,
+    result: DataType | str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """Like `map_texts`, for a function that each task must first build."""
+    """Like `map_texts`, for a function that each task must first build.
+
+    Unless the session sets `BATCH_SETTING` itself, this lowers it to `BATCH_BYTES`.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:
-            yield from (function(texts[part]) for part in slices(texts))
+            yield from (function(texts[part]) for part in slices(texts, slice_bytes))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result)(whole_text(text))
 
