@@ -47,6 +47,10 @@ CASES = {
         f"<div class='nav-open'><article><h1>Title</h1><p>{A}</article><aside>{NOISE}</aside>",
         f"Title\n{A}",
     ),
+    "names that mean no furniture": (
+        f"<h2 id=social-life>Social life</h2><p>{A}<pre>x <span class=comment># why</span></pre>",
+        f"Social life\n{A}\nx # why",
+    ),
     "only a menu": (MENU, ""),
     "cut off": (f"<p>{A}</p><a href='x", A),
     "empty": ("", ""),

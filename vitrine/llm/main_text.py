@@ -199,12 +199,14 @@ class _Stripper:
         parent = self._open[-1]
         is_main = name == "main" or "main" in attributes.get("role", "")
         is_marker = is_main or name == "article" or "articlebody" in attributes.get("itemprop", "")
+        # A heading's id repeats its words, and a class inside code names a part of its syntax.
+        has_free_names = name in ("html", "body", *HEADINGS) or self._open_names["pre"] > 0
         is_furniture = (
             parent.is_furniture
             or name in FURNITURE_TAGS
             or (name == "header" and not parent.is_marked)
             or (name == "article" and self._open_names[name] > 0)
-            or (name not in ("html", "body") and _is_declared_furniture(attributes))
+            or (not has_free_names and _is_declared_furniture(attributes))
         )
         return _Element(
             name,
