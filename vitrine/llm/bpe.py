@@ -11,12 +11,10 @@ import json
 import math
 import os
 import sys
-from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,15 +26,17 @@ from vitrine.llm.batches import as_lists, as_objects, as_structs, map_texts_with
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # These bound a task's memory. They change no result.
-CACHED_PIECES = 2**17
-CACHED_PAIRS = 2**17
-ID_BYTES = 4
+CACHE_SIZE = 2**16
+SLICE_BYTES = 4 * 2**20
 # What a tokenizer file must say for this module to give the same ids as its own library.
 REQUIRED_SETTINGS = {
     "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     "model": {"type": "BPE", "dropout": None, "ignore_merges": False},
 }
 
+# In the order of their rank: the left token, the right token and the token that they make.
+Merges = list[tuple[int, int, int]]
+
 
 class BytePairTokenizer:
     """Column functions for the byte-level BPE of a `tokenizers` JSON file.
@@ -57,7 +57,7 @@ class BytePairTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text."""
-        return map_texts_with(lambda: self._new_codec().encode, text, "array<int>")
+        return map_texts_with(lambda: self._new_codec().encode, text, "array<int>", SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids. Null and unknown ids add nothing; broken UTF-8 gives U+FFFD."""
@@ -70,51 +70,38 @@ class BytePairTokenizer:
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's `ids` and the text `decoded` from them, in one pass."""
         result = "ids array<int>, decoded string"
-        return map_texts_with(lambda: self._new_codec().round_trip, text, result)
+        return map_texts_with(lambda: self._new_codec().round_trip, text, result, SLICE_BYTES)
 
 
 class _Codec:
     """Encodes and decodes batches inside a task."""
 
     def __init__(
-        self,
-        spellings: list[bytes],
-        merges: list[tuple[int, int, int]],
-        specials: dict[str, int],
-        pattern: str,
+        self, spellings: list[bytes], merges: Merges, specials: dict[str, int], pattern: str
     ):
         self._spellings = pa.array([*spellings, b""], pa.binary())
-        self._lengths = [len(spelling) for spelling in spellings]
+        self._encoder = _PrefixEncoder(spellings, merges)
         self._specials = specials
         by_length = sorted(specials, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, by_length)) or '(?!)'})")
+        self._special = regex.compile(f"({'|'.join(map(regex.escape, by_length))})")
         self._pieces = regex.compile(pattern, regex.VERSION1).findall
-        self._merges = merges
-        self._pair_ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        self._ranks = [-1] * len(spellings)
-        self._suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-
-        reachable = {token for token, length in enumerate(self._lengths) if length == 1}
-        for rank, (left, right, token) in enumerate(merges):
-            if {left, right} <= reachable and self._stay_apart(left, right, before_rank=rank):
-                self._ranks[token] = rank
-                reachable.add(token)
-        for token in reachable:
-            self._suffixes.add_word(spellings[token].decode("latin-1"), token)
-        self._suffixes.make_automaton()
-        self._are_compatible = lru_cache(CACHED_PAIRS)(self._stay_apart)
-        self._piece_ids = lru_cache(CACHED_PIECES)(self._encode_piece)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        chunks, first_chunks = _cut_before_spaces(texts)
-        coded = pc.dictionary_encode(chunks)
-        packed = list(map(self._encode_chunk, as_objects(coded.dictionary)))
-        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_BYTES
-        ids = as_lists(np.frombuffer(b"".join(packed), np.int32), counts).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(first_chunks), ids.values)
+        """Each distinct chunk of the batch is split once, and each distinct piece encoded once."""
+        chunks = _cut_before_spaces(texts)
+        distinct_chunks = pc.dictionary_encode(chunks.values)
+        pieces = self._split(distinct_chunks.dictionary)
+        distinct_pieces = pc.unique(pieces.values).sort()
+
+        specials = pa.array(list(self._specials), pa.string())
+        special_ids = pa.array([[token] for token in self._specials.values()], pa.list_(pa.int32()))
+        known_ids = pa.concat_arrays([special_ids, self._encoder.encode(distinct_pieces)])
+        places = pc.index_in(pieces.values, pa.concat_arrays([specials, distinct_pieces]))
+        chunk_ids = _join_lists(known_ids.take(places), pieces.offsets)
+        return _join_lists(chunk_ids.take(distinct_chunks.indices), chunks.offsets)
 
     def decode(self, lists: pa.Array) -> pa.Array:
-        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._lengths)
+        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
         spelled = self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
         counts = pc.list_value_length(lists).fill_null(0).to_numpy()
         joined = as_objects(pc.binary_join(as_lists(spelled, counts), b""))
@@ -124,28 +111,70 @@ class _Codec:
         ids = self.encode(texts)
         return as_structs(ids=ids, decoded=self.decode(ids))
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ordinary, *rest = self._special.split(chunk)
-        packed = list(map(self._piece_ids, self._pieces(ordinary)))
-        for special, ordinary in zip(rest[::2], rest[1::2], strict=True) if rest else ():
-            packed.append(array("i", [self._specials[special]]).tobytes())
-            packed += map(self._piece_ids, self._pieces(ordinary))
-        return b"".join(packed)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        """The packed ids of one word, number or run of signs."""
-        lengths, are_compatible = self._lengths, self._are_compatible
-        last_tokens = []
-        for end, token in self._suffixes.iter(piece.encode().decode("latin-1")):
-            if end == len(last_tokens):
-                before = end - lengths[token]
-                if before < 0 or are_compatible(last_tokens[before], token):
-                    last_tokens.append(token)
-        ids, end = array("i"), len(last_tokens) - 1
-        while end >= 0:
-            ids.append(last_tokens[end])
-            end -= lengths[last_tokens[end]]
-        return ids[::-1].tobytes()
+    def _split(self, chunks: pa.Array) -> pa.ListArray:
+        """The words, numbers, runs of signs and special tokens of each chunk."""
+        found = (as_objects(pc.match_substring(chunks, special)) for special in self._specials)
+        have_special = reduce(np.logical_or, found, np.zeros(len(chunks), bool)).tolist()
+        pieces, ends = [], [0]
+        for chunk, has_special in zip(as_objects(chunks), have_special, strict=True):
+            for part in self._special.split(chunk) if has_special else (chunk,):
+                pieces += [part] if has_special and part in self._specials else self._pieces(part)
+            ends.append(len(pieces))
+        return as_lists(pa.array(pieces, pa.string()), np.diff(ends))
+
+
+class _PrefixEncoder:
+    """The dynamic program, with its automaton and its compatibility test."""
+
+    def __init__(self, spellings: list[bytes], merges: Merges):
+        self._merges = merges
+        self._pair_ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        self._ranks = [-1] * len(spellings)
+        # Only the tokens that BPE makes of their own bytes can ever occur.
+        self._tokens = {text: token for token, text in enumerate(spellings) if len(text) == 1}
+        for rank, (left, right, token) in enumerate(merges):
+            has_parts = spellings[left] in self._tokens and spellings[right] in self._tokens
+            if has_parts and self._stay_apart(left, right, before_rank=rank):
+                self._ranks[token], self._tokens[spellings[token]] = rank, token
+        self._states = {text[: n + 1] for text in self._tokens for n in range(len(text))}
+        self._cached = [lru_cache(CACHE_SIZE)(step) for step in (self._advance, self._stay_apart)]
+
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece. Sorted pieces reuse the results for the prefixes they share."""
+        advance, are_compatible = self._cached
+        # Per prefix length: the automaton's state, the last token, and the length before that.
+        table: list[tuple[bytes, int, int]] = [(b"", -1, 0)]
+        ids, counts, previous = [], [], b""
+        for piece in as_objects(pieces.cast(pa.binary())):
+            shared, most = 0, min(len(piece), len(previous))
+            while shared < most and piece[shared] == previous[shared]:
+                shared += 1
+            del table[shared + 1 :]
+            state, previous = table[-1][0], piece
+            for byte in piece[shared:]:
+                state, suffix_tokens = advance(state, byte)
+                for token, length in suffix_tokens:
+                    before = len(table) - length
+                    if not before or are_compatible(table[before][1], token):
+                        break
+                table.append((state, token, before))
+
+            backwards, length = [], len(piece)
+            while length:
+                _, token, length = table[length]
+                backwards.append(token)
+            ids += reversed(backwards)
+            counts.append(len(backwards))
+        return as_lists(np.array(ids, np.int32), np.array(counts, np.int32))
+
+    def _advance(self, state: bytes, byte: int) -> tuple[bytes, tuple[tuple[int, int], ...]]:
+        """A move of the automaton, whose state is the longest suffix that starts some token.
+
+        Also gives the tokens that are suffixes, with their lengths, the longest first.
+        """
+        text = state + bytes([byte])
+        suffixes = [text[n:] for n in range(len(text)) if text[n:] in self._states]
+        return suffixes[0], tuple((self._tokens[x], len(x)) for x in suffixes if x in self._tokens)
 
     def _stay_apart(self, left: int, right: int, before_rank: float = math.inf) -> bool:
         """Undo both tokens' merges, latest first, and look for one across their border.
@@ -163,12 +192,8 @@ class _Codec:
         return False
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a space follows a printable ASCII sign, which no piece ever spans.
-
-    Most such chunks occur many times in a batch and are encoded once. Also gives the number of
-    each text's first chunk, and the number of chunks at the end.
-    """
+def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
+    """Cut texts into chunks where a space follows a printable ASCII sign; no piece spans that."""
     data = np.frombuffer(b"".join(as_objects(texts.cast(pa.binary()))), np.uint8)
     starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
     is_cut = np.zeros(len(data) + 1, bool)
@@ -176,7 +201,12 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, starts)
+    return as_lists(chunks, np.diff(np.searchsorted(cuts, starts)))
+
+
+def _join_lists(lists: pa.ListArray, groups: pa.Array) -> pa.ListArray:
+    """Concatenate the lists between each two of the offsets in `groups`."""
+    return pa.ListArray.from_arrays(lists.offsets.take(groups), lists.values)
 
 
 def _load(path: Path) -> dict:
