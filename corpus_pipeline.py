@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the in
 works on all that the one before it kept. All but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from vitrine.llm.near_duplicates.groups import drop_near_duplicates
 from vitrine.llm.personal_data import mask_personal_data
 from vitrine.llm.quality import apply_quality_rules
 from vitrine.llm.tables import read_text_table
-from vitrine.scratch import stage
-from vitrine.session import use_all_cores
+from vitrine.scratch import scratch_folder, scratch_scope
+from vitrine.session import build_session, use_all_cores
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +72,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, storing each result as Parquet for the next."""
     docs = read_text_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            apply(spark, docs, sf_dir).write.mode("append").parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
@@ -82,3 +87,11 @@ def _packed(docs: DataFrame, *needed: str) -> DataFrame:
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the input tables")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
