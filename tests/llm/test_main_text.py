@@ -21,6 +21,10 @@ CASES = {
         f"Title\n{A}\nShort.\n{B}\nEnd.",
     ),
     "two surges": (f"<div>{A}</div>{MENU}<div>ad</div>{MENU}<div>{B}</div>", f"{A}\n{B}"),
+    "a lone comment far below": (
+        f"<div>{f'<p>{A}' * 6}</div>{MENU}<div><p>{B}</div>",
+        "\n".join([A] * 6),
+    ),
     "declared furniture": (
         f"<body class='has-sidebar'><header>{NOISE}</header><div id='cookie-bar'>{NOISE}</div>"
         f"<article><header><h1>Title</h1></header><p>{A}</p><div class='ad box'>{NOISE}</div>"

@@ -63,12 +63,14 @@ class LineBlocks:
     A window of `window` lines surges when it holds a quarter of the fullest window's characters,
     kept between `min_surge` and `max_surge`. On a page with less text, the fullest window surges.
     If the parts marked as article hold `min_marked_share` of the text, other lines count as empty.
+    Regions before and after the article go if they have under `min_region_share` of its largest.
     """
 
     window: int = 3
     min_surge: int = 120
     max_surge: int = 400
     min_marked_share: float = 0.15
+    min_region_share: float = 0.3
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -110,8 +112,12 @@ def _extract(page: str, blocks: LineBlocks) -> str:
     weights = [line.weight for line in lines]
     if sum(marked) >= blocks.min_marked_share * sum(weights):
         weights = marked
-    kept = (line.text for part in _surges_to_dives(weights, blocks) for line in lines[part])
-    return "\n".join(filter(None, kept))
+    regions = list(_surges_to_dives(weights, blocks))
+    totals = [sum(weights[region]) for region in regions]
+    least = blocks.min_region_share * max(totals, default=0)
+    major = [number for number, total in enumerate(totals) if total >= least]
+    article = regions[major[0] : major[-1] + 1] if major else []
+    return "\n".join(line.text for region in article for line in lines[region] if line.text)
 
 
 def _surges_to_dives(weights: list[int], blocks: LineBlocks) -> Iterator[slice]:
