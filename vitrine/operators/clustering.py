@@ -73,13 +73,14 @@ def cluster_numbers(df: DataFrame, vector: str, clusters: int, width: int) -> Co
 
 
 def _first_centres(vectors: DataFrame, clusters: int, width: int) -> np.ndarray:
-    """Divide `SEED_ROWS` rows among those of them that together resemble them best.
+    """Divide `SEED_ROWS` distinct rows among those of them that together resemble them best.
 
     Rows resemble each other if they have the same neighbours. That holds together a cluster whose
     members share few features directly.
     """
-    draw = F.pmod(F.xxhash64("*"), F.lit(max(vectors.count() // SEED_ROWS, 1))) == 0
-    drawn = vectors.where(draw).orderBy(F.xxhash64(*vectors.columns)).limit(SEED_ROWS).toArrow()
+    rank = F.xxhash64(*vectors.columns)
+    stride = max(vectors.agg(F.approx_count_distinct(rank)).first()[0] // SEED_ROWS, 1)
+    drawn = vectors.where(rank % stride == 0).distinct().orderBy(rank).limit(SEED_ROWS).toArrow()
     seeds = _Vectors.read(drawn[0].combine_chunks())
     if not seeds.count:
         return np.zeros((1, width), np.float32)
