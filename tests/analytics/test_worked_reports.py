@@ -208,6 +208,13 @@ def test_each_reason_for_an_unserved_file(spark, tmp_path):
     ]
 
 
+def test_a_text_one_byte_over_the_declared_width_is_reported(spark, tmp_path):
+    notes = entries("Note", "é" * 5_000, "é" * 5_000 + "x")
+    folder = write_tables(tmp_path, catalog_records=catalogue([record(1, notes=notes)]))
+    found = rows(QUERIES["check_max_length"](spark, folder))
+    assert found == [("dim_notes", 1, 0, 5_001, 10_001, False)]
+
+
 def test_items_just_beyond_a_store_s_limits_are_refused(spark, tmp_path):
     records = [
         record(1, identifier=entries("No", "é" * 1_024), media=[picture(1, file("u" * 1_024))]),

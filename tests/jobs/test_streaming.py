@@ -75,12 +75,12 @@ def test_a_stream_with_an_interval_picks_up_files_while_it_runs(
 
 
 def test_plain_sql_sees_one_row_per_live_key_and_untouched_parts_stay(spark, warehouse, tmp_path):
-    def run_batch(number, **arrivals):
+    def run_batch(number, parts=32, **arrivals):
         for table in ("record_deliveries", "delete_requests"):
             (folder := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
             made_up.write_table(folder / f"{number}.parquet", table, arrivals.get(table, []))
         sources = (stream_table(spark, str(tmp_path), table) for table in STREAMED_TABLES[1:])
-        deliveries.apply_puts_and_deletes(*sources, warehouse).awaitTermination()
+        deliveries.apply_puts_and_deletes(*sources, warehouse, parts=parts).awaitTermination()
         return set(warehouse.folders(deliveries.LIVE_ITEMS))
 
     first = run_batch(0, record_deliveries=[delivery(n, record(n), hours=2) for n in range(40)])
@@ -92,6 +92,8 @@ def test_plain_sql_sees_one_row_per_live_key_and_untouched_parts_stay(spark, war
     expected = ["New", *(f"Title {n}" for n in range(40) if n not in (1, 2))]
     assert rows(spark.sql("SELECT title FROM live_items"), "title") == sorted(expected)
     assert len(first) > 10 and len(first - last) <= 2
+    with pytest.raises(ValueError, match="64 parts"):
+        run_batch(3, parts=64)
 
 
 def test_a_late_id_reads_its_own_range_and_not_the_history(spark, warehouse):

@@ -139,6 +139,10 @@ class Warehouse:
         marker = self._current(table)
         return [f"{self.root}/{table}/{name}" for name in marker.folders] if marker else []
 
+    def parts(self, table: str) -> set[int]:
+        """The numbers of the parts that have rows, for a table written with `replace_parts`."""
+        return set(map(_part_of, self.folders(table)))
+
     def superseded(self, table: str) -> list[str]:
         """The subfolders that a later write has replaced, or that a stopped one left behind."""
         if not (marker := self._current(table)):

@@ -49,8 +49,7 @@ class KeyedTable:
     """A stored table with one row per key: the one with the highest `version`.
 
     The table is divided into `parts` by a hash of the key, and an upsert rewrites only the parts
-    that it touches; keep their number for the table's life. The highest version is the same in any
-    order of arrival, and with any repeats.
+    that it touches. The highest version is the same in any order of arrival, and with any repeats.
 
     A winning row whose `deleted_flag` is set takes its key out of the table. It is remembered in
     `<name>_deletions`, so that an older row that arrives late can't bring the key back.
@@ -65,8 +64,14 @@ class KeyedTable:
     def follow(
         self, stream: DataFrame, warehouse: Warehouse, interval: str | None
     ) -> StreamingQuery:
-        """Upsert every micro-batch of a stream, creating the table if it is missing."""
+        """Upsert every micro-batch of a stream, creating the table if it is missing.
+
+        Raises:
+            ValueError: the table was begun with another number of parts.
+        """
         for table in self._tables():
+            if any(number not in self._part_numbers() for number in warehouse.parts(table)):
+                raise ValueError(f"{table} is not divided into {self.parts} parts")
             warehouse.create(table, stream.schema)
         return start_batches(
             stream, warehouse, self.name, lambda rows, _, into: self._upsert(rows, into), interval
@@ -74,7 +79,7 @@ class KeyedTable:
 
     def _upsert(self, rows: DataFrame, warehouse: Warehouse) -> None:
         arrived = stage(keep_last(rows, self.key, self.version))
-        part = F.pmod(F.xxhash64(*self.key), F.lit(self.parts))
+        part = self._part_numbers().start + F.pmod(F.xxhash64(*self.key), F.lit(self.parts))
         touched = _distinct_parts(arrived, part)
         stored = (warehouse.read(table, touched) for table in self._tables())
         winners = keep_last(union_all([arrived, *stored]), self.key, self.version)
@@ -82,6 +87,10 @@ class KeyedTable:
         for table, belongs in self._tables().items():
             warehouse.replace_parts(table, winners.where(belongs), part, touched)
 
+    def _part_numbers(self) -> range:
+        """No two divisions share a number, so a change of `parts` can't go unnoticed."""
+        return range(self.parts**2, self.parts**2 + self.parts)
+
     def _tables(self) -> dict[str, Column]:
         if not self.deleted_flag:
             return {self.name: F.lit(True)}

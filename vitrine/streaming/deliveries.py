@@ -17,7 +17,7 @@ from vitrine.plans.normalized import HEADER, MEDIA_RESOURCE
 from vitrine.plans.serving import ITEM_KEY, standalone_items
 from vitrine.schema import DELIVERY_ORDER
 from vitrine.sinks.warehouse import Warehouse
-from vitrine.streaming.batches import KeyedTable, start_batches, take_unseen
+from vitrine.streaming.batches import KEY_PARTS, KeyedTable, start_batches, take_unseen
 
 LATEST_RECORDS = "latest_records"
 LIVE_ITEMS = "live_items"
@@ -30,10 +30,10 @@ LATE_AFTER_SECONDS = 7 * 24 * 60 * 60
 
 
 def maintain_latest_records(
-    deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None
+    deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None, parts: int = KEY_PARTS
 ) -> StreamingQuery:
     """Keep the newest delivered version of each id, as a whole record, in `latest_records`."""
-    table = KeyedTable(LATEST_RECORDS, ["id"], ["lastTimeUpdated", *DELIVERY_ORDER])
+    table = KeyedTable(LATEST_RECORDS, ["id"], ["lastTimeUpdated", *DELIVERY_ORDER], parts=parts)
     return table.follow(deliveries.where("id IS NOT NULL"), warehouse, interval)
 
 
@@ -91,7 +91,11 @@ def weekly_quality(warehouse: Warehouse) -> DataFrame:
 
 
 def apply_puts_and_deletes(
-    deliveries: DataFrame, requests: DataFrame, warehouse: Warehouse, interval: str | None = None
+    deliveries: DataFrame,
+    requests: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    parts: int = KEY_PARTS,
 ) -> StreamingQuery:
     """Put the items of delivered records into `live_items`, and delete the requested keys.
 
@@ -103,7 +107,8 @@ def apply_puts_and_deletes(
     )
     changes = union_all([puts.withColumn("deleted", F.lit(False)), deletes])
     version = ["received_at", "deleted", "delivery_id", -F.col("file_position")]
-    return KeyedTable(LIVE_ITEMS, ITEM_KEY, version, "deleted").follow(changes, warehouse, interval)
+    table = KeyedTable(LIVE_ITEMS, ITEM_KEY, version, "deleted", parts)
+    return table.follow(changes, warehouse, interval)
 
 
 def _count_quality(entries: DataFrame) -> DataFrame:
