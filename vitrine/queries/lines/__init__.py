@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.arrays import element_count, first_element_field
+from vitrine.functions.arrays import element_count
 from vitrine.functions.paths import starts_like
-from vitrine.jobs.intake import BAD_LINES, stage_by_unit
+from vitrine.jobs.inferred import describe_inferred, load_inferred
+from vitrine.jobs.intake import BAD_LINES, stage_by_unit, summarize_records
 from vitrine.queries.inputs import landed_lines, landed_records, new_warehouse
-from vitrine.schema import FREETEXT, MEDIA, RECORD_ORDER, RECORD_SCHEMA
+from vitrine.schema import MEDIA
+from vitrine.session import use_all_cores
 from vitrine.sources import json_lines
 from vitrine.sources.json_shape import discover_shape
 
@@ -17,14 +19,7 @@ LOOSE_TEXT_PATTERN = ".*.txt"
 
 def read_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the landed lines with the record schema; show each record's header and list sizes."""
-    records = landed_records(data_dir, new_warehouse(spark))
-    return records.select(
-        *RECORD_ORDER,
-        *(F.col(name).alias(name.lower()) for name in RECORD_SCHEMA.names if name != "content"),
-        first_element_field(f"{FREETEXT}.identifier", "content").alias("identifier"),
-        element_count(f"{FREETEXT}.notes.label").alias("note_count"),
-        element_count(f"{MEDIA}.type").alias("media_count"),
-    )
+    return summarize_records(landed_records(data_dir, new_warehouse(spark)))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +38,14 @@ def match_text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every path and kind of value in the landed records, to spot schema drift."""
-    return discover_shape(json_lines.shard_lines(landed_lines(spark, data_dir)))
+    return discover_shape(json_lines.shard_lines(use_all_cores(landed_lines(spark, data_dir))))
+
+
+def load_inferred_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed lines under a schema inferred from all of them, and describe each path."""
+    warehouse = new_warehouse(spark)
+    load_inferred(use_all_cores(landed_lines(spark, data_dir)), warehouse)
+    return describe_inferred(warehouse)
 
 
 def union_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,42 +1,61 @@
-"""Discovery of the structure of JSON Lines, for noticing new fields and conflicting types.
+"""The structure of JSON Lines, for noticing new fields and for reading them without a schema.
 
-Lines are opened level by level as variants and totalled before any shuffle. Only what a variant
-refuses, and values below the opened levels, are walked in Python.
+Lines are opened level by level as variants and totalled before any shuffle. Only lines that a
+variant refuses, and values below the opened levels, are walked in Python.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from vitrine.operators.columns import union_all
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from vitrine.operators.columns import named
 from vitrine.scratch import stage
 from vitrine.session import ship_with_tasks
 from vitrine.sources.json_lines import is_one_object
-from vitrine.sources.json_outliers import KINDS, may_exceed_limits, walk
+from vitrine.sources.json_outliers import PATH_SIGN, may_exceed_limits, walk
 
 OPENED_LEVELS = 10
 # Which lines of such a block have a value is kept as the bits of one number.
 LINES_PER_BLOCK = 64
 ROWS_PER_BATCH = 256
-_FINDING = "file_key string, block bigint, lines bigint, path string, kind string, values bigint"
+# More paths than this mean that names are used as data; no table can have a column for each.
+MAX_PATHS = 20_000
+SCALAR_TYPES = (
+    ({"boolean"}, BooleanType()),
+    ({"integer"}, LongType()),
+    ({"integer", "number"}, DoubleType()),
+)
+_ESCAPED = r"\\(.)"
+_LAST_FIELD = re.compile(r"(?:((?:\\.|[^\\])*)\.)?((?:\\.|[^\\.\[])*)", re.DOTALL)
+_FINDING = "file_key string, block bigint, lines bigint, path string, kind string"
 
 
 def discover_shape(lines: DataFrame) -> DataFrame:
     """Count the values, lines and files per `path` and `kind` over all lines that are objects.
 
-    A path joins names with '.' and marks list elements with '[]'. Schema inference would merge
-    conflicting kinds and count nothing.
+    A path joins names with '.' and marks list elements with '[]'.
     """
-    totals = stage(_total(_find_values(lines), "unopened"))
-    unopened = totals.where("unopened IS NOT NULL")
-    if not unopened.isEmpty():
-        walked = unopened.mapInArrow(_walk_unopened, _FINDING)
-        totals = _total(union_all([totals.where("unopened IS NULL"), walked]))
+    plain = {
+        "path": F.regexp_replace("path", _ESCAPED, "$1"),
+        "kind": F.expr("if(kind = 'integer', 'number', kind)"),
+    }
     return (
-        totals.where("path IS NOT NULL")
+        _total(_count_per_block(lines).withColumns(plain))
         .groupBy("path", "kind")
         .agg(
             F.sum("values").alias("value_count"),
@@ -46,32 +65,69 @@ def discover_shape(lines: DataFrame) -> DataFrame:
     )
 
 
-def _find_values(lines: DataFrame) -> DataFrame:
-    """One row per value with its `path` and `kind`, or else with its `unopened` text."""
-    line = F.col("line")
-    parsed = lines.where(F.is_valid_utf8(line)).select(
-        "*", F.explode(F.array(F.struct(is_one_object(line), F.try_parse_json(line)))).alias("read")
-    )
-    is_object, variant = F.col("read.col1"), F.col("read.col2")
-    is_refused = F.when(is_object, variant.isNull()).otherwise(may_exceed_limits(line))
-    values = parsed.select(
+def infer_schema(lines: DataFrame) -> StructType:
+    """A schema that every line that is an object fits. A path of mixed kinds is text.
+
+    Raises:
+        ValueError: the lines have more than `MAX_PATHS` paths.
+    """
+    per_path = _count_per_block(lines).groupBy("path").agg(F.collect_set("kind"))
+    kinds = {path: set(found) - {"null"} for path, found in per_path.take(MAX_PATHS + 1)}
+    if len(kinds) > MAX_PATHS:
+        raise ValueError(f"the lines have more than {MAX_PATHS} paths")
+    fields = defaultdict(dict)
+    for path in sorted(kinds):
+        if step := _LAST_FIELD.fullmatch(path):
+            fields[step[1]][re.sub(_ESCAPED, r"\1", step[2])] = path
+
+    def type_at(path: str | None) -> DataType:
+        found = kinds.get(path)
+        if path is None or (found == {"object"} and fields[path]):
+            return StructType([StructField(name, type_at(at)) for name, at in fields[path].items()])
+        if found == {"array"}:
+            return ArrayType(type_at(f"{path}[]"))
+        fitting = (scalar for allowed, scalar in SCALAR_TYPES if found and found <= allowed)
+        return next(fitting, StringType())
+
+    return type_at(None)
+
+
+def _count_per_block(lines: DataFrame) -> DataFrame:
+    """The `values` and `lines` per block, escaped `path` and `kind`, with integers told apart."""
+    placed = lines.where(F.is_valid_utf8("line")).selectExpr(
         "file_key",
-        "line_no",
-        F.lit(None).cast("string").alias("path"),
-        F.when(is_object, variant).alias("inner"),
-        F.when(is_refused, line).alias("refused"),
-        F.array().cast("array<struct<path: string, kind: string>>").alias("seen"),
+        f"floor(line_no / {LINES_PER_BLOCK}) AS block",
+        f"shiftleft(1L, int(pmod(line_no, {LINES_PER_BLOCK}))) AS lines",
+        "line",
+    )
+    totals = stage(_total(_find_values(placed).withColumn("values", F.lit(1))))
+    counted, unopened = totals.dropna(subset=["path", "kind"]), totals.where("kind IS NULL")
+    if unopened.isEmpty():
+        return counted
+    from_depth = F.expr(f"if(path IS NULL, 1, {OPENED_LEVELS}) AS from_depth")
+    block = ["file_key", "block"]
+    wanted = unopened.groupBy(*block, from_depth).agg(F.bit_or("lines").alias("wanted"))
+    outliers = placed.join(wanted, block).where("lines & wanted != 0")
+    walked = outliers.mapInArrow(_walk_outliers, _FINDING).withColumn("values", F.lit(1))
+    return counted.unionByName(walked)
+
+
+def _find_values(lines: DataFrame) -> DataFrame:
+    """One row per value with its `path` and `kind`; one that wasn't opened has no kind."""
+    line, is_object = F.col("line"), F.col("is_object")
+    outcome = F.struct(*named({"is_object": is_one_object(line), "whole": F.try_parse_json(line)}))
+    is_refused = F.when(is_object, F.isnull("whole")).otherwise(may_exceed_limits(line))
+    unopened = F.expr("struct(path, string(NULL) AS kind)")
+    # As the output of a generator, the outcome is computed once however often it is used.
+    values = (
+        lines.select("*", F.inline(F.array(outcome)), F.expr("string(NULL) AS path"))
+        .withColumn("inner", F.when(is_object, F.col("whole")))
+        .withColumn("seen", F.array_repeat(unopened, is_refused.cast("int")))
     )
     for _ in range(OPENED_LEVELS):
         values = _open_one_level(values)
-    return values.selectExpr(
-        "file_key",
-        f"floor(line_no / {LINES_PER_BLOCK}) AS block",
-        f"shiftleft(1L, int(pmod(line_no, {LINES_PER_BLOCK}))) AS lines",
-        "coalesce(refused, to_json(inner)) AS rest",
-        "inline(if(isnull(refused) AND isnull(inner), seen,"
-        " array_append(seen, struct(path, string(NULL) AS kind))))",
-    ).selectExpr("* EXCEPT (rest)", "if(isnull(kind), rest, NULL) AS unopened", "1L AS values")
+    seen = F.when(F.isnull("inner"), F.col("seen")).otherwise(F.array_append("seen", unopened))
+    return values.select("file_key", "block", "lines", F.inline(seen))
 
 
 def _open_one_level(values: DataFrame) -> DataFrame:
@@ -79,41 +135,35 @@ def _open_one_level(values: DataFrame) -> DataFrame:
 
     A value without members is seen too, and its row then passes the remaining levels unchanged.
     """
-    kinds = " ".join(f"WHEN '{first_sign}' THEN '{kind}'" for first_sign, kind in KINDS.items())
-    kind = f"""CASE
-        WHEN pos IS NOT NULL THEN if(key IS NULL, 'array', 'object')
-        WHEN schema_of_variant(inner) = 'STRING' THEN 'string'
-        ELSE CASE left(ltrim('"', to_json(inner)), 1) {kinds} ELSE 'number' END END"""
+    kind = """CASE WHEN pos IS NOT NULL THEN if(key IS NULL, 'array', 'object') ELSE decode(
+        schema_of_variant(inner), 'STRING', 'string', 'BIGINT', 'integer', 'VOID', 'null',
+        'BOOLEAN', 'boolean', 'OBJECT<>', 'object', 'ARRAY<VOID>', 'array', 'number') END"""
+    seen = f"""CASE WHEN pos > 0 THEN array() WHEN inner IS NULL THEN seen
+        ELSE array_append(seen, struct(path, {kind} AS kind)) END"""
+    field = F.concat_ws(".", "path", F.regexp_replace("key", PATH_SIGN, r"\\$0"))
+    path = F.when(F.isnotnull("key"), field).when(F.isnotnull("pos"), F.expr("path || '[]'"))
     members = values.sparkSession.tvf.variant_explode_outer(F.col("inner").outer())
-    return values.lateralJoin(members).selectExpr(
-        "file_key",
-        "line_no",
-        "refused",
-        "CASE WHEN key IS NOT NULL THEN concat_ws('.', path, key)"
-        " WHEN pos IS NOT NULL THEN path || '[]' END AS path",
-        "value AS inner",
-        "CASE WHEN pos > 0 THEN array() WHEN inner IS NULL THEN seen"
-        f" ELSE array_append(seen, struct(path, {kind} AS kind)) END AS seen",
-    )
+    opened = {"path": path, "inner": F.col("value"), "seen": F.expr(seen)}
+    return values.lateralJoin(members).select("file_key", "block", "lines", *named(opened))
 
 
-def _total(findings: DataFrame, *also_by: str) -> DataFrame:
-    return findings.groupBy("file_key", "block", "path", "kind", *also_by).agg(
+def _total(findings: DataFrame) -> DataFrame:
+    return findings.groupBy("file_key", "block", "path", "kind").agg(
         F.bit_or("lines").alias("lines"), F.sum("values").alias("values")
     )
 
 
-def _walk_unopened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [field.split()[0] for field in _FINDING.split(", ")]
+def _walk_outliers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     findings = (
         # JSON can spell a lone surrogate, which UTF-8 can't hold.
-        row | {"path": path.encode(errors="replace").decode(), "kind": kind}
+        (row["file_key"], row["block"], row["lines"], path.encode(errors="replace").decode(), kind)
         for batch in batches
         for row in batch.to_pylist()
-        for path, kind in walk(row.pop("unopened"), row["path"])
+        for path, kind in walk(row["line"], row["from_depth"])
     )
+    names = [field.split()[0] for field in _FINDING.split(", ")]
     for rows in batched(findings, ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(rows).select(names)
+        yield pa.record_batch(list(map(list, zip(*rows, strict=True))), names)
 
 
 ship_with_tasks(__name__)
