@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.jobs import file_sync
+from vitrine.jobs.intake import summarize_records
 from vitrine.jobs.landing import LandingRule, land_files, plan_landing, refresh_landing
 from vitrine.jobs.weekly import WeeklyRun
-from vitrine.queries.inputs import landed_lines
+from vitrine.queries.inputs import landed_lines, new_warehouse
 from vitrine.scratch import scratch_folder
+from vitrine.session import use_all_cores
 from vitrine.sinks.files import write_lines
 from vitrine.sources.files import describe_text, digest_files
 from vitrine.sources.tables import read_table
@@ -41,6 +44,15 @@ def reland_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return digest_files(files, landing).withColumnRenamed("file_key", "target_key")
 
 
+def ingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landed records, and replace those of each file that the next landing brings."""
+    warehouse, landing = new_warehouse(spark), scratch_folder(spark, "landing")
+    file_sync.store_landed_lines(use_all_cores(landed_lines(spark, data_dir)), warehouse)
+    arrived = land_files(spark, _source_objects(spark, data_dir), landing, TECH_UNIT)
+    file_sync.apply_arrived_files(arrived, landing, warehouse)
+    return summarize_records(file_sync.synced_records(warehouse), "file_status")
+
+
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files and rebuild all three models; report the rows that each stage stored."""
     root = scratch_folder(spark, "weekly")
