@@ -4,7 +4,7 @@ import pytest
 
 from tests.made_up import delivery, entries, file, picture, record, request
 from tests.support import Stopped, rows, stop_before_finishing
-from vitrine.jobs import incremental
+from vitrine.jobs import incremental, star_updates
 from vitrine.plans.serving import ITEM_COLUMNS, ITEMS
 
 NEWER, OLDER = 1_700_000_000, 1
@@ -93,3 +93,15 @@ def test_deleting_keeps_all_attributes_of_the_other_items(frame, held, warehouse
     _, second_item = rows(warehouse.read(ITEMS), *ITEM_COLUMNS)
     stop_and_repeat(incremental.delete_items, frame("delete_requests", requests), warehouse, ITEMS)
     assert rows(warehouse.read(ITEMS)) == [second_item]
+
+
+def test_the_star_keeps_untouched_keys_and_never_reuses_one(held, sent, frame, warehouse):
+    star_updates.store_star(held, warehouse)
+    stop_and_repeat(star_updates.update_star, sent, warehouse, "fact_artifact")
+    notes = rows(warehouse.read("dim_notes"), "notes_id", "main_id", "content")
+    assert notes == [(1, 1, "note 2"), (3, 3, "note 1"), (5, 4, "kept")]
+
+    later = frame("record_deliveries", [delivery(9, record(4, lastTimeUpdated=NEWER))])
+    star_updates.update_star(later, warehouse)
+    facts = rows(warehouse.read("fact_artifact"), "id", "main_id", "notes_id")
+    assert facts == [("id-2", 1, 1), ("id-4", 5, 6)]

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.jobs import star_updates
 from vitrine.operators.columns import add_missing_columns
 from vitrine.operators.dedupe import keep_first, keep_last
 from vitrine.operators.joins import lookup_join
@@ -158,6 +159,7 @@ UPDATES = {
     "records": Update(store_current_records, CURRENT_RECORDS, merge_deliveries),
     "media": Update(store_current_media, MEDIA_VERSIONS, replace_delivered_media),
     "notes": Update(store_notes_dimension, NOTES_LEDGER, append_new_notes),
+    "star": Update(star_updates.store_star, star_updates.LEDGER, star_updates.update_star),
     "items": Update(store_items, ITEMS, upsert_delivered_items),
     "deletions": Update(store_items, ITEMS, delete_items, changes="delete_requests"),
 }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.jobs import incremental
+from vitrine.jobs import incremental, star_updates
 from vitrine.plans import versions
 from vitrine.plans.serving import ITEM_KEY, ITEMS
 from vitrine.queries.inputs import catalogue, deliveries, new_warehouse
@@ -58,3 +58,11 @@ def upsert_serving_items(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.upsert_delivered_items(deliveries(spark, data_dir), warehouse)
     shown = ["id", "title", "restriction_rights", "width", "height", "lasttimeupdated"]
     return warehouse.read(ITEMS).select(*ITEM_KEY, *shown, "delivery_id")
+
+
+def maintain_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star schema, swap in the delivered artifacts, and measure each artifact's rows."""
+    warehouse = new_warehouse(spark)
+    star_updates.store_star(catalogue(spark, data_dir), warehouse)
+    star_updates.update_star(deliveries(spark, data_dir), warehouse)
+    return star_updates.rows_per_artifact(warehouse)
