@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.support import rows
-from vitrine.operators.periods import validity_periods
+from vitrine.operators.periods import join_valid_at, validity_periods
 from vitrine.scratch import stage
 
 
@@ -29,3 +29,16 @@ def test_a_hot_key_across_many_stretches_equals_a_plain_loop(spark, change_rate)
 
     found = validity_periods(stage(spark.createDataFrame(table)), "key", "time", "value")
     assert rows(found) == list(periods_by_loop(edits))
+
+
+def test_each_moment_meets_exactly_the_periods_that_hold_it(spark):
+    bounds = [-(2**60), -300, -16, -1, 0, 1, 15, 16, 17, 255, 256, 10**6, 2**60]
+    periods = [("k", start, end) for start in bounds for end in bounds if start < end]
+    moments = [("k", bound + step) for bound in bounds[1:-1] for step in (-1, 0)] + [("other", 0)]
+    found = join_valid_at(
+        spark.createDataFrame(moments, "key string, moment bigint"),
+        spark.createDataFrame(periods, "key string, valid_from bigint, valid_to bigint"),
+        ["key"],
+    )
+    expected = [(at, a, b) for _, at in moments[:-1] for _, a, b in periods if a <= at < b]
+    assert rows(found, "moment", "valid_from", "valid_to") == sorted(expected)

@@ -17,7 +17,7 @@ from vitrine.jobs.database import (
 )
 from vitrine.jobs.incremental import UPDATES
 from vitrine.jobs.landing import LandingRule
-from vitrine.jobs.lookups import answer_requests
+from vitrine.jobs.lookups import ITEM_HISTORY, answer_at_their_time, answer_requests
 from vitrine.jobs.weekly import STAGES, WeeklyRun, landed_artifacts
 from vitrine.plans.serving import ITEM_DOCUMENTS, ITEMS
 from vitrine.queries.registry import named_queries
@@ -83,7 +83,8 @@ def _lookup(args: Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, args.warehouse)
     requests = read_table(spark, args.data, "lookup_requests")
-    warehouse.replace("lookup_answers", answer_requests(requests, warehouse))
+    answer = answer_at_their_time if warehouse.exists(ITEM_HISTORY) else answer_requests
+    warehouse.replace("lookup_answers", answer(requests, warehouse))
 
 
 def _update(args: Namespace) -> None:

@@ -1,13 +1,23 @@
-"""Answering requests from the stored keyed table."""
+"""Answering requests from the stored keyed table, as it is now or as it stood at their time."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vitrine.plans.serving import ITEM_COLUMNS, ITEM_KEY, ITEMS, look_up
-from vitrine.sinks.keyed import read_near
+from vitrine.operators.columns import named, union_all
+from vitrine.operators.dedupe import keep_last
+from vitrine.operators.periods import join_valid_at, validity_periods
+from vitrine.plans.artifacts import to_artifacts
+from vitrine.plans.serving import ITEM_COLUMNS, ITEM_KEY, ITEMS, change_order, item_changes, look_up
+from vitrine.scratch import scratch_scope, stage
+from vitrine.sinks.keyed import group_items, read_near
 from vitrine.sinks.warehouse import Warehouse
 
+ITEM_HISTORY = "item_history"
+# In microseconds, further from 1970 than any timestamp.
+FOREVER = 2**60
+
 
 def answer_requests(
     requests: DataFrame, warehouse: Warehouse, columns: Sequence[str] = ITEM_COLUMNS
@@ -15,3 +25,55 @@ def answer_requests(
     """Answer as `look_up` does, reading only the files and `columns` that the requests need."""
     items = read_near(warehouse, ITEMS, requests.select("identifier"))
     return look_up(items.select(*dict.fromkeys([*ITEM_KEY, *columns])), requests)
+
+
+@scratch_scope()
+def record_traffic(deliveries: DataFrame, deletions: DataFrame, warehouse: Warehouse) -> None:
+    """Add puts and deletes to `item_history`, which keeps each key's last change per instant."""
+    changes = item_changes(to_artifacts(deliveries), deletions)
+    warehouse.create(ITEM_HISTORY, changes.schema)
+    known = union_all([warehouse.read(ITEM_HISTORY), changes])
+    history = stage(keep_last(known, [*ITEM_KEY, "received_at"], change_order()))
+    warehouse.replace(ITEM_HISTORY, group_items(history, *ITEM_KEY))
+
+
+def answer_at_their_time(
+    requests: DataFrame, warehouse: Warehouse, columns: Sequence[str] = ITEM_COLUMNS
+) -> DataFrame:
+    """Answer each request from the stored items and their history up to its `requested_at`.
+
+    Gives the rows of `answer_requests`, with the `delivery_id` that put each item.
+    """
+    # A request's scope is one URL, or all; each period is offered under both.
+    one_url, all_urls = F.concat(F.lit("="), "media_url"), F.lit("*")
+    asked = {"scope": F.coalesce(one_url, all_urls), "moment": _microseconds("requested_at")}
+    requests = stage(requests.select("request_id", "identifier", *named(asked)).distinct())
+    shown = [name for name in (*columns, "delivery_id") if name != "identifier"]
+    periods = _live_periods(requests.select("identifier"), warehouse)
+    offered = periods.withColumn("scope", F.explode(F.array(one_url, all_urls)))
+    offered = stage(offered.select("identifier", "scope", "valid_from", "valid_to", *shown))
+
+    matches = stage(join_valid_at(requests, offered, ["identifier", "scope"]))
+    unmatched = requests.join(matches.select("request_id").distinct(), "request_id", "left_anti")
+    found = F.isnotnull("valid_from").alias("found")
+    return union_all([matches, unmatched]).select("request_id", "identifier", found, *shown)
+
+
+def _live_periods(identifiers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each version of the identifiers' items, with the time from its put to its next change."""
+    items, history = (read_near(warehouse, table, identifiers) for table in (ITEMS, ITEM_HISTORY))
+    versions = union_all(
+        [
+            items.withColumn("valid_from", F.lit(-FOREVER)),
+            history.withColumn("valid_from", _microseconds("received_at")),
+        ]
+    )
+    keyed = versions.withColumn("item", F.to_json(F.struct(*ITEM_KEY)))
+    periods = validity_periods(keyed, "item", "valid_from", value="valid_from")
+    return periods.where("deleted IS NOT TRUE").fillna({"valid_to": FOREVER})
+
+
+def _microseconds(time: str) -> Column:
+    """A missing time comes just after the catalogue's items, before all other traffic."""
+    since_1970 = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})")
+    return F.coalesce(since_1970, F.lit(1 - FOREVER))

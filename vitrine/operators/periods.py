@@ -4,9 +4,13 @@ The rows are cut into stretches of similar size along (key, time). Windows run i
 or across one summary row per stretch, but never across all rows of a key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import integer_list
+from vitrine.operators.joins import many_to_many_join
 from vitrine.operators.ordinals import range_number
 
 
@@ -34,6 +38,27 @@ def validity_periods(df: DataFrame, key: str, time: str, value: str) -> DataFram
     return changes.select(*df.columns, version_no.alias("version_no"), valid_to.alias("valid_to"))
 
 
+def join_valid_at(moments: DataFrame, periods: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join each row's `moment` to the periods of its key that hold it. Stage both first.
+
+    A period runs from `valid_from` to before `valid_to`; all three are bigints within 2^60 of zero.
+    It is filed under at most two cells of a grid as coarse as its length, and a moment looks into
+    one cell per grid. So a hot key's moments never meet all of its periods.
+    """
+    gridded = periods.withColumn("_grid", F.expr("least(4 * len(hex(valid_to - valid_from)), 62L)"))
+    grids = integer_list(grid for (grid,) in gridded.select("_grid").distinct().collect())
+    cells = "sequence(shiftright(valid_from, int(_grid)), shiftright(valid_to - 1, int(_grid)))"
+    probes = moments.withColumn("_grid", F.explode(grids))
+    met = many_to_many_join(
+        probes.withColumn("_cell", F.expr("shiftright(moment, int(_grid))")),
+        gridded.withColumn("_cell", F.explode(F.expr(cells))),
+        [*on, "_grid", "_cell"],
+        spread_left_by=moments.columns,
+        spread_right_by=periods.columns,
+    )
+    return met.where("valid_from <= moment AND moment < valid_to").drop("_grid", "_cell")
+
+
 def _inside_stretch() -> WindowSpec:
     return Window.partitionBy("_key", "_stretch").orderBy("_time")
 

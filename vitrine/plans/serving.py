@@ -20,7 +20,7 @@ from vitrine.operators.ordinals import running_offsets
 from vitrine.plans.artifacts import Level, number_artifacts
 from vitrine.plans.normalized import HISTORY, OBJ_TYPE, PHYSICAL_DESCRIPTION
 from vitrine.plans.table import ModelTable
-from vitrine.schema import RECORD_ORDER
+from vitrine.schema import DELIVERY_ORDER, RECORD_ORDER
 from vitrine.scratch import stage
 
 # A complete file inside a complete media element of a record with an id and a type.
@@ -152,6 +152,20 @@ def standalone_items(artifacts: DataFrame, *extra: str) -> DataFrame:
     return _one_row_per_file(described).select(*ITEM_COLUMNS, "file_position", *extra)
 
 
+def item_changes(delivered: DataFrame, delete_requests: DataFrame) -> DataFrame:
+    """The items that delivered artifacts put, and the keys that are `deleted`, by `received_at`."""
+    puts = standalone_items(delivered, *DELIVERY_ORDER).withColumn("deleted", F.lit(False))
+    deletes = delete_requests.dropna(subset=ITEM_KEY).selectExpr(
+        *ITEM_KEY, "requested_at AS received_at", "true AS deleted"
+    )
+    return union_all([puts, deletes])
+
+
+def change_order() -> list[Column | str]:
+    """The order in which `item_changes` apply: by time, and at one instant the delete last."""
+    return ["received_at", "deleted", "delivery_id", -F.col("file_position")]
+
+
 def look_up(items: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer requests by full key, or by `identifier` alone where their `media_url` is null.
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.jobs.incremental import delete_items, store_items
-from vitrine.jobs.lookups import answer_requests
+from vitrine.jobs.lookups import answer_at_their_time, answer_requests, record_traffic
 from vitrine.jobs.refresh import refresh_serving
 from vitrine.plans import positional, serving
-from vitrine.queries.inputs import artifacts, catalogue, landed_artifacts, new_warehouse
+from vitrine.queries.inputs import artifacts, catalogue, deliveries, landed_artifacts, new_warehouse
 from vitrine.sinks.keyed import export_documents, read_documents
 from vitrine.sources.tables import read_table
 
@@ -70,3 +70,12 @@ def lookup_items(spark: SparkSession, data_dir: str) -> DataFrame:
     store_items(catalogue(spark, data_dir), warehouse)
     answers = answer_requests(read_table(spark, data_dir, "lookup_requests"), warehouse, shown)
     return answers.select("request_id", "identifier", "found", *shown)
+
+
+def serve_item_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the keyed table with its puts and deletes, and answer each lookup as of its moment."""
+    warehouse, shown = new_warehouse(spark), ["media_url", "id", "title", "width", "height"]
+    store_items(catalogue(spark, data_dir), warehouse)
+    deletions = read_table(spark, data_dir, "delete_requests")
+    record_traffic(deliveries(spark, data_dir), deletions, warehouse)
+    return answer_at_their_time(read_table(spark, data_dir, "lookup_requests"), warehouse, shown)

@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.conditions import all_present
 from vitrine.functions.times import timestamp_to_epoch, week_start
-from vitrine.operators.columns import union_all
 from vitrine.plans.artifacts import to_artifacts
 from vitrine.plans.normalized import HEADER, MEDIA_RESOURCE
-from vitrine.plans.serving import ITEM_KEY, standalone_items
+from vitrine.plans.serving import ITEM_KEY, change_order, item_changes
 from vitrine.schema import DELIVERY_ORDER
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.streaming.batches import KEY_PARTS, KeyedTable, start_batches, take_unseen
@@ -101,13 +100,8 @@ def apply_puts_and_deletes(
 
     Changes apply in event time, and at one instant the delete wins.
     """
-    puts = standalone_items(to_artifacts(deliveries), *DELIVERY_ORDER)
-    deletes = requests.dropna(subset=ITEM_KEY).selectExpr(
-        *ITEM_KEY, "requested_at AS received_at", "true AS deleted"
-    )
-    changes = union_all([puts.withColumn("deleted", F.lit(False)), deletes])
-    version = ["received_at", "deleted", "delivery_id", -F.col("file_position")]
-    table = KeyedTable(LIVE_ITEMS, ITEM_KEY, version, "deleted", parts)
+    changes = item_changes(to_artifacts(deliveries), requests)
+    table = KeyedTable(LIVE_ITEMS, ITEM_KEY, change_order(), "deleted", parts)
     return table.follow(changes, warehouse, interval)
 
 
