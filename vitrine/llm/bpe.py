@@ -12,7 +12,7 @@ import math
 import os
 import sys
 from collections.abc import Callable, Iterator
-from functools import lru_cache, reduce
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +23,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import as_lists, as_objects, as_structs, map_texts_with
+from vitrine.llm.words import ranges
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # These bound a task's memory. They change no result.
-CACHE_SIZE = 2**16
+MAX_REMEMBERED = 2**19
 SLICE_BYTES = 4 * 2**20
 # What a tokenizer file must say for this module to give the same ids as its own library.
 REQUIRED_SETTINGS = {
@@ -113,6 +114,13 @@ class _Codec:
 
     def _split(self, chunks: pa.Array) -> pa.ListArray:
         """The words, numbers, runs of signs and special tokens of each chunk."""
+        is_word = as_objects(pc.match_substring_regex(chunks, r"^ ?\pL+$"))
+        words = as_lists(chunks.filter(is_word), np.ones(is_word.sum(), int))
+        words_first = pa.concat_arrays([words, self._split_by_pattern(chunks.filter(~is_word))])
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return words_first.take(places)
+
+    def _split_by_pattern(self, chunks: pa.Array) -> pa.ListArray:
         found = (as_objects(pc.match_substring(chunks, special)) for special in self._specials)
         have_special = reduce(np.logical_or, found, np.zeros(len(chunks), bool)).tolist()
         pieces, ends = [], [0]
@@ -123,6 +131,16 @@ class _Codec:
         return as_lists(pa.array(pieces, pa.string()), np.diff(ends))
 
 
+class _Lazy(dict):
+    """A table that computes each missing entry; much lighter per use than `lru_cache`."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        return self.setdefault(key, self._compute(key))
+
+
 class _PrefixEncoder:
     """The dynamic program, with its automaton and its compatibility test."""
 
@@ -137,44 +155,41 @@ class _PrefixEncoder:
             if has_parts and self._stay_apart(left, right, before_rank=rank):
                 self._ranks[token], self._tokens[spellings[token]] = rank, token
         self._states = {text[: n + 1] for text in self._tokens for n in range(len(text))}
-        self._cached = [lru_cache(CACHE_SIZE)(step) for step in (self._advance, self._stay_apart)]
+        # The automaton's moves and the outcomes of the test are worked out when first needed.
+        self._moves = _Lazy(lambda state: _Lazy(partial(self._advance, state)))
+        self._may_follow = _Lazy(lambda right: _Lazy(partial(self._stay_apart, right=right)))
 
     def encode(self, pieces: pa.Array) -> pa.ListArray:
-        """The ids of each piece. Sorted pieces reuse the results for the prefixes they share."""
-        advance, are_compatible = self._cached
-        # Per prefix length: the automaton's state, the last token, and the length before that.
-        table: list[tuple[bytes, int, int]] = [(b"", -1, 0)]
-        ids, counts, previous = [], [], b""
-        for piece in as_objects(pieces.cast(pa.binary())):
-            shared, most = 0, min(len(piece), len(previous))
-            while shared < most and piece[shared] == previous[shared]:
-                shared += 1
-            del table[shared + 1 :]
-            state, previous = table[-1][0], piece
-            for byte in piece[shared:]:
-                state, suffix_tokens = advance(state, byte)
-                for token, length in suffix_tokens:
-                    before = len(table) - length
-                    if not before or are_compatible(table[before][1], token):
-                        break
-                table.append((state, token, before))
-
-            backwards, length = [], len(piece)
-            while length:
-                _, token, length = table[length]
-                backwards.append(token)
-            ids += reversed(backwards)
-            counts.append(len(backwards))
-        return as_lists(np.array(ids, np.int32), np.array(counts, np.int32))
-
-    def _advance(self, state: bytes, byte: int) -> tuple[bytes, tuple[tuple[int, int], ...]]:
+        """The ids of each of the sorted, distinct pieces. A prefix they share is solved once."""
+        for tables in (self._moves.values(), self._may_follow.values()):
+            if sum(map(len, tables)) > MAX_REMEMBERED:
+                for table in tables:
+                    table.clear()
+        sizes, last_bytes, whole_pieces = _distinct_prefixes(pieces)
+        last_tokens, back_pointers = [], []
+        # For the current prefix and each shorter one: its moves, its last token and its number.
+        path = [(self._moves[b""], None, -1)] * (sizes.max(initial=0) + 1)
+        for number, (size, byte) in enumerate(zip(sizes.tolist(), last_bytes, strict=True)):
+            moves, suffix_tokens = path[size - 1][0][byte]
+            for token, length, may_follow in suffix_tokens:
+                _, token_before, number_before = path[size - length]
+                if length == size or may_follow[token_before]:
+                    break
+            path[size] = moves, token, number
+            last_tokens.append(token)
+            back_pointers.append(number_before)
+        return _follow(np.array(back_pointers, int), np.array(last_tokens, np.int32), whole_pieces)
+
+    def _advance(self, state: bytes, byte: int) -> tuple[_Lazy, list[tuple[int, int, _Lazy]]]:
         """A move of the automaton, whose state is the longest suffix that starts some token.
 
-        Also gives the tokens that are suffixes, with their lengths, the longest first.
+        Gives the next moves, and the tokens that are suffixes, the longest first.
         """
         text = state + bytes([byte])
         suffixes = [text[n:] for n in range(len(text)) if text[n:] in self._states]
-        return suffixes[0], tuple((self._tokens[x], len(x)) for x in suffixes if x in self._tokens)
+        tokens = ((self._tokens[end], len(end)) for end in suffixes if end in self._tokens)
+        candidates = [(token, length, self._may_follow[token]) for token, length in tokens]
+        return self._moves[suffixes[0]], candidates
 
     def _stay_apart(self, left: int, right: int, before_rank: float = math.inf) -> bool:
         """Undo both tokens' merges, latest first, and look for one across their border.
@@ -192,10 +207,46 @@ class _PrefixEncoder:
         return False
 
 
+def _distinct_prefixes(pieces: pa.Array) -> tuple[np.ndarray, bytes, np.ndarray]:
+    """The size and last byte of each prefix of sorted pieces, and which prefixes are the pieces.
+
+    A piece adds the prefixes from the first byte in which it differs from the piece before it.
+    """
+    data, starts = _as_bytes(pieces)
+    lengths = np.diff(starts)
+    places = ranges(np.zeros_like(lengths), lengths)
+    length_before = np.repeat(np.append(0, lengths)[:-1], lengths)
+    differs = (places >= length_before) | (data != data[np.arange(len(data)) - length_before])
+    shared = np.minimum.reduceat(np.where(differs, places, len(data)), starts[:-1])
+    is_new = places >= np.repeat(shared, lengths)
+    return places[is_new] + 1, data[is_new].tobytes(), np.cumsum(lengths - shared) - 1
+
+
+def _follow(back_pointers: np.ndarray, last_tokens: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """Spell out the tokens of all the prefixes in `ends` together, from last to first."""
+    steps, counts = [], np.zeros(len(ends), int)
+    owners, prefixes = np.arange(len(ends)), ends
+    while len(owners):
+        steps.append((owners, last_tokens[prefixes]))
+        counts[owners] += 1
+        earlier = back_pointers[prefixes]
+        owners, prefixes = owners[earlier >= 0], earlier[earlier >= 0]
+    ids, list_ends = np.empty(counts.sum(), np.int32), np.cumsum(counts)
+    for back, (owners, tokens) in enumerate(steps, 1):
+        ids[list_ends[owners] - back] = tokens
+    return as_lists(ids, counts)
+
+
+def _as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the offset of each text and of the end."""
+    joined = pc.binary_join(as_lists(texts.cast(pa.binary()), [len(texts)]), b"")[0].as_py()
+    offsets = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+    return np.frombuffer(joined, np.uint8), offsets
+
+
 def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
     """Cut texts into chunks where a space follows a printable ASCII sign; no piece spans that."""
-    data = np.frombuffer(b"".join(as_objects(texts.cast(pa.binary()))), np.uint8)
-    starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+    data, starts = _as_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
     is_cut[starts] = True
