@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tests.llm.made_up import prose
+from tests.llm.made_up import edited, prose, run_sql, write_tables
 from tests.support import AS_IF_LARGE, executed_plan, rows, settings
 from vitrine.llm import queries
 from vitrine.llm.quality import MEASURES, QualityRules, apply_quality_rules
@@ -50,6 +50,32 @@ def test_a_line_must_also_pass_the_share_limit(documents):
     assert rows(first, "clean_text") == [f"{prose(0)}\nrare"]
 
 
+def test_a_passage_goes_and_edited_copies_stay_on_a_host_of_any_size(spark, tmp_path):
+    # The passage, the article and its edits are made up for the test.
+    passage, article = ("\n".join(prose(f"{name}{n}", 30) for n in range(8)) for name in "pa")
+    planted = [f"{passage}\n{prose(n, 10)}" for n in range(6)]
+    planted += [article.replace(word, "edited", 1) for word in article.split()[:6]]
+    texts = [(text, host) for host in ("small", "hot") for text in planted]
+    texts += [(prose(f"unrelated {n}", 8), "hot") for n in range(7_000)]
+    given = [(n, text, "en", host) for n, (text, host) in enumerate(texts)]
+    folder = write_tables(tmp_path, documents=given)
+
+    judged = rows(queries.quality_verdicts(spark, folder))
+    on_each_host = [(False, True, 8)] * 6 + [(True, False, 0)] * 6
+    assert [row[-3:] for row in judged[:24]] == on_each_host * 2
+    assert judged == sorted(run_sql(queries.QUALITY_VERDICTS_SQL, folder))
+
+
+def test_a_family_of_edited_copies_loses_only_the_footer_of_its_host(documents):
+    # The edits are made up for the test.
+    def copy(seed):
+        return "\n".join(edited(prose(n, 30), seed, 2 * (n == seed % 8)) for n in range(8))
+
+    bodies = [*map(copy, range(40)), *(prose(f"other {n}", 200) for n in range(5))]
+    judged = apply_quality_rules(documents(f"{body}\nAll rights reserved." for body in bodies))
+    assert rows(judged.where("kept"), "doc_id", "clean_text") == list(enumerate(bodies))
+
+
 def test_other_columns_stay_and_results_replace_their_namesakes(documents):
     extra = dict.fromkeys(["row", "text_hash", "removed", "a.b", "KEPT", "n_words"], F.lit("own"))
     judged = apply_quality_rules(documents([prose(0)]).withColumns(extra)).first().asDict()

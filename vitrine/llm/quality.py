@@ -2,7 +2,8 @@
 too short, too repetitive or mostly boilerplate.
 
 Lines are counted by their hashes, so the counting shuffles no text. Counts are partial
-aggregations, and the lookup of a very common line is salted.
+aggregations, and the lookup of a very common line is salted. Texts are compared only where a line's
+fate depends on whether they are edited copies of one document.
 """
 
 from dataclasses import dataclass
@@ -24,15 +25,20 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 REPEAT_WINDOW = 3
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOL = "[#*$%&|<>]"
+HOST_LINE = ["source_hash", "line"]
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits for documents and lines.
 
-    A line is boilerplate on a host if it stands in more than `max_line_documents` of the host's
-    documents, and in more than `max_line_share` of them. A document is depleted if removing its
-    boilerplate leaves less than `min_kept_share` of its characters.
+    A line is boilerplate if it stands in more than `max_line_documents` documents of a host of any
+    size. Only a line of up to `max_chance_chars` characters, which a large host repeats by chance,
+    must also stand in more than `max_line_share` of the host's texts. A document is depleted if
+    removing its boilerplate leaves less than `min_kept_share` of its characters.
+
+    The longest text with a line and its edited copies are one document. A copy has `min_copy_share`
+    of that text's length, and that share of the word pairs in its changed lines stand in that text.
     """
 
     min_words: int = 50
@@ -40,6 +46,8 @@ class QualityRules:
     max_line_documents: int = 5
     max_line_share: float = 0.001
     min_kept_share: float = 0.4
+    max_chance_chars: int = 10
+    min_copy_share: float = 0.5
 
 
 def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -49,13 +57,14 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     `kept`, `depleted`, `n_removed_lines` and `clean_text`. They replace columns of those names.
 
     Lines compare without regard to case, spacing and the values of numbers; blank ones always
-    stay. Documents count as distinct when their texts differ, so repeated rows and exact copies
-    count once and are left to deduplication. Each row gets a result. A null text is empty and
-    fails, and all null sources are one host.
+    stay. Repeated rows, exact copies and edited copies count once and are left to deduplication.
+    Each row gets a result. A null text is empty and fails, and all null sources are one host.
     """
     key = {name + "_hash": F.xxhash64(name) for name in ("doc_id", "source", "text")}
-    outlines = stage(documents.select(*named(key), _outline("text").alias("lines")))
-    removals = stage(_removals(outlines, _boilerplate(outlines, rules), list(key)))
+    outline = {"digest": F.md5("text"), "lines": _outline("text")}
+    outlines = stage(documents.select(*named(key | outline)))
+    frequent = stage(_occurrences(outlines, _frequent_lines(outlines, rules), list(key)))
+    removals = stage(_removals(frequent, _boilerplate(frequent, documents, rules), list(key)))
     measured = documents.select(
         *named(key), F.struct("*").alias("row"), measure_text("text").alias("measures")
     )
@@ -84,50 +93,119 @@ def measure_text(text: Column | str) -> Column:
     return map_texts(_measure, text, ", ".join(f"{name} bigint" for name in MEASURES))
 
 
+def _plain_lines(text: Column) -> Column:
+    return F.split(F.regexp_replace(F.lower(text), r"[^\S\n]{2,}|[^\S\n ]", " "), "\n")
+
+
 def _outline(text: str) -> Column:
     """The `place`, hash and length of each line that isn't blank."""
-    folded = F.regexp_replace(F.lower(whole_text(text)), "[0-9]+", "0")
-    normalised = F.regexp_replace(folded, r"[^\S\n]{2,}|[^\S\n ]", " ")
+    lines = _plain_lines(F.regexp_replace(whole_text(text), "[0-9]+", "0"))
 
     def describe(line: Column, place: Column) -> Column:
         fields = {"place": place, "line": F.xxhash64(F.trim(line)), "chars": F.length(F.trim(line))}
         return F.struct(*named(fields))
 
-    return F.filter(F.transform(F.split(normalised, "\n"), describe), lambda line: line.chars > 0)
+    return F.filter(F.transform(lines, describe), lambda line: line.chars > 0)
 
 
-def _boilerplate(outlines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The `line` hashes that are above both limits, with their host."""
-    texts = outlines.select(
-        "source_hash", "text_hash", F.array_distinct("lines.line").alias("lines")
-    ).distinct()
+def _frequent_lines(outlines: DataFrame, rules: QualityRules) -> DataFrame:
+    """The `line` hashes that too many distinct texts hold, with their host."""
+
+    def hashes(lines: Column) -> Column:
+        return F.array_distinct(lines["line"])
+
+    short = F.filter("lines", lambda line: line.chars <= rules.max_chance_chars)
+    listed = {"lines": hashes(F.col("lines")), "short": hashes(short)}
+    texts = outlines.select("source_hash", "text_hash", *named(listed)).distinct()
     # A null line stands for the document itself, so one aggregation also sizes each host.
-    lines = F.explode(F.array_append("lines", F.lit(None).cast("bigint")))
-    counts = texts.select("source_hash", lines.alias("line")).groupBy("source_hash", "line").count()
+    lines = texts.withColumn("line", F.explode(F.array_append("lines", F.lit(None).cast("bigint"))))
+    counts = lines.groupBy(*HOST_LINE, F.expr("array_contains(short, line) AS is_short")).count()
     counts = stage(counts.where(F.col("count") > rules.max_line_documents))
     hosts = counts.where("line IS NULL").selectExpr("source_hash", "count AS documents")
     sized = counts.where("line IS NOT NULL").join(hosts, "source_hash")
-    is_frequent = F.col("count") > rules.max_line_share * F.col("documents")
-    return stage(sized.where(is_frequent).select("source_hash", "line"))
+    is_chance = F.col("is_short") & (F.col("count") <= rules.max_line_share * F.col("documents"))
+    return stage(sized.where(~is_chance).select(*HOST_LINE))
 
 
-def _removals(outlines: DataFrame, boilerplate: DataFrame, key: list[str]) -> DataFrame:
-    """For each document with boilerplate, the places `removed` and the `kept_share` of it."""
+def _occurrences(outlines: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """One row for each place where a wanted line stands, with `all_chars` of its document."""
+    lines = outlines.withColumn("all_chars", _chars("lines"))
+    lines = lines.select(*key, "digest", "all_chars", F.inline("lines"))
+    return lookup_join(lines, wanted, HOST_LINE, "left_semi", spread_by=key)
+
+
+def _boilerplate(frequent: DataFrame, documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """The frequent lines that are still in too many documents when edited copies count once."""
+
+    def by_line(rows: DataFrame, lines: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, lines, HOST_LINE, how, spread_by=["text_hash"])
+
+    def above_limit(others: DataFrame) -> DataFrame:
+        counts = others.groupBy(*HOST_LINE).count()
+        return stage(counts.where(F.col("count") + 1 > rules.max_line_documents).drop("count"))
+
+    pair = ["text_hash", "longest_hash"]
+    longest = F.max(F.struct("all_chars", "digest", "text_hash")).alias("longest")
+    is_long = F.col("all_chars") >= rules.min_copy_share * F.col("longest.all_chars")
+    others = stage(
+        by_line(frequent, frequent.groupBy(*HOST_LINE).agg(longest), "inner")
+        .withColumn("longest_hash", F.col("longest.text_hash"))
+        .where("text_hash != longest_hash")
+        .select(*HOST_LINE, *pair, is_long.alias("is_long"))
+        .distinct()
+    )
+    # Lengths alone settle most lines.
+    unsettled = by_line(others.where("is_long"), above_limit(others.where("!is_long")), "left_anti")
+    copies = _edited_copies(stage(unsettled.select(*pair).distinct()), documents, rules)
+    return above_limit(others.join(copies, pair, "left_anti"))
 
-    def chars(lines: str) -> Column:
-        return F.aggregate(f"{lines}.chars", F.lit(0), lambda total, length: total + length)
 
-    lines = outlines.withColumn("all_chars", chars("lines"))
-    lines = lines.select(*key, "all_chars", F.inline("lines"))
-    found = lookup_join(lines, boilerplate, ["source_hash", "line"], "left_semi", spread_by=key)
+def _edited_copies(pairs: DataFrame, documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """The pairs in which the lines that the longest text lacks only reword what it has."""
+
+    def in_line(words: Column) -> Column:
+        return F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1)))
+
+    def word_pairs(lines: Column | str) -> Column:
+        words = F.transform(lines, lambda line: F.split(line, " "))
+        return F.array_distinct(F.flatten(F.transform(words, in_line)))
+
+    def is_reworded(changed: Column) -> Column:
+        known = F.array_size(F.array_intersect(changed, "longest_pairs"))
+        return known >= rules.min_copy_share * F.array_size(changed)
+
+    wanted = pairs.select(F.explode(F.array(*pairs.columns)).alias("text_hash")).distinct()
+    hashed = documents.select(F.xxhash64("text").alias("text_hash"), "text")
+    lines = F.transform(_plain_lines(whole_text("text")), lambda line: F.trim(line))
+    texts = stage(
+        hashed.join(stage(wanted), "text_hash", "left_semi")
+        .dropDuplicates(["text_hash"])
+        .select("text_hash", F.array_remove(lines, "").alias("lines"))
+    )
+    longest = texts.select("*", word_pairs("lines"))
+    longest = longest.toDF("longest_hash", "longest_lines", "longest_pairs")
+    both = lookup_join(
+        pairs.join(texts, "text_hash"), longest, ["longest_hash"], "inner", spread_by=["text_hash"]
+    )
+    is_copy = computed_once(word_pairs(F.array_except("lines", "longest_lines")), is_reworded)
+    return stage(both.where(is_copy).select(*pairs.columns))
+
+
+def _removals(frequent: DataFrame, boilerplate: DataFrame, key: list[str]) -> DataFrame:
+    """For each document with boilerplate, the places `removed` and the `kept_share` of it."""
+    found = lookup_join(frequent, boilerplate, HOST_LINE, "left_semi", spread_by=key)
     return (
         found.groupBy(*key, "all_chars")
         .agg(F.collect_set(F.struct("place", "chars")).alias("found"))
-        .withColumn("kept_share", 1 - chars("found") / F.col("all_chars"))
+        .withColumn("kept_share", 1 - _chars("found") / F.col("all_chars"))
         .select(*key, F.col("found.place").alias("removed"), "kept_share")
     )
 
 
+def _chars(lines: str) -> Column:
+    return F.aggregate(f"{lines}.chars", F.lit(0), lambda total, length: total + length)
+
+
 def _without_lines(text: Column, places: Column) -> Column:
     def keep_others(lines: Column) -> Column:
         others = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), places)

@@ -16,16 +16,45 @@ WITH docs AS MATERIALIZED (
     SELECT row_no, count(DISTINCT place + step) AS n_repeat_words
     FROM repeated_windows, range(3) AS steps(step)
     GROUP BY row_no
-), lines AS (
-    SELECT row_no, source, md5(text) AS text, trim(regexp_replace(
-        regexp_replace(lower(unnest(lines)), '[0-9]+', '0', 'g'), '[\x20\x09-\x0D]+', ' ', 'g')) AS line
-    FROM docs
+), lines AS MATERIALIZED (
+    SELECT *, regexp_replace(plain, '[0-9]+', '0', 'g') AS line
+    FROM (
+        SELECT row_no, source, md5(text) AS text,
+            trim(regexp_replace(lower(unnest(lines)), '[\x20\x09-\x0D]+', ' ', 'g')) AS plain
+        FROM docs)
 ), hosts AS (
     SELECT source, count(*) AS texts FROM (SELECT DISTINCT source, given FROM docs) GROUP BY source
+), sizes AS (
+    SELECT DISTINCT text, sum(length(line)) AS chars FROM lines GROUP BY row_no, text
+), holders AS MATERIALIZED (
+    SELECT source, line, text, count(*) OVER (PARTITION BY source, line) AS holders,
+        first_value(text) OVER w AS longest, chars >= 0.5 * first_value(chars) OVER w AS is_long
+    FROM (SELECT DISTINCT source, line, text FROM lines) JOIN sizes USING (text)
+    WINDOW w AS (PARTITION BY source, line ORDER BY chars DESC, text DESC)
+    QUALIFY holders > 5
+), word_pairs AS MATERIALIZED (
+    SELECT text, plain,
+        unnest(list_transform(words, lambda word, place: concat_ws(' ', word, words[place + 1]))) AS pair
+    FROM (SELECT DISTINCT text, plain, string_split(plain, ' ') AS words FROM lines SEMI JOIN holders USING (text))
+), unlike AS (
+    SELECT own.text, longest
+    FROM (SELECT DISTINCT text, longest FROM holders WHERE is_long) compared
+    JOIN word_pairs own ON own.text = compared.text
+    ANTI JOIN lines ON lines.text = longest AND lines.plain = own.plain
+    LEFT JOIN (SELECT DISTINCT text, pair FROM word_pairs) known ON known.text = longest AND known.pair = own.pair
+    GROUP BY own.text, longest
+    HAVING count(DISTINCT known.pair) < 0.5 * count(DISTINCT own.pair)
+), boilerplate AS (
+    SELECT holders.source, line
+    FROM holders JOIN hosts ON holders.source IS NOT DISTINCT FROM hosts.source
+    LEFT JOIN unlike ON unlike.text = holders.text AND unlike.longest = holders.longest
+    WHERE (length(line) > 10 OR holders.holders > 0.001 * texts) AND (NOT is_long OR unlike.text IS NOT NULL)
+    GROUP BY holders.source, line
+    HAVING count(*) + 1 > 5
 ), judged_lines AS (
-    SELECT row_no, length(line) AS chars,
-        count(DISTINCT text) OVER (PARTITION BY lines.source, line) > greatest(5, 0.001 * texts) AS removed
-    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+    SELECT row_no, length(lines.line) AS chars, boilerplate.line IS NOT NULL AS removed
+    FROM lines LEFT JOIN boilerplate
+        ON lines.source IS NOT DISTINCT FROM boilerplate.source AND lines.line = boilerplate.line
 ), removals AS (
     SELECT row_no, count(*) FILTER (removed) AS n_removed_lines,
         1 - sum(chars) FILTER (removed) / sum(chars) < 0.4::DOUBLE AS depleted
