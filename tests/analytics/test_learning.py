@@ -158,6 +158,49 @@ def test_placeholders_in_a_third_of_the_records_stay_linear(artifacts):
     assert found == [("id-0000", f"id-{n:04}", "id-0000") for n in range(3, 1_500, 3)]
 
 
+def test_a_variant_is_paired_with_every_copy_of_a_large_group(artifacts):
+    # The misspelt titles are made up for the test.
+    notes = entries("Note", " ".join(f"w{n}" for n in range(60)))
+    titles = {f"{key}{n:03}": key + "at" for key in "ch" for n in range(120)} | {"typo": "Hta"}
+    same = {"notes": notes, "name": entries("Maker", "Ada"), "physicalDescription": []}
+    records = [record(key, title=title, **same) for key, title in titles.items()]
+
+    leaders = {"c000", "h000", "typo"}
+    expected = [(f"id-{a}", f"id-{b}") for a, b in combinations(titles, 2) if leaders & {a, b}]
+    assert rows(duplicates.match_duplicates(artifacts(records)), "id", "other_id") == expected
+
+
+def test_a_crowd_of_different_descriptions_gives_all_its_pairs(artifacts):
+    notes = entries("Note", " ".join(f"w{n}" for n in range(200)))
+    same = {"notes": notes, "name": entries("Maker", "Ada"), "physicalDescription": []}
+    records = [record(f"{n:03}", title=f"t{n}", **same) for n in range(130)]
+    found = rows(duplicates.match_duplicates(artifacts(records)), "id", "other_id")
+    assert found == list(combinations((f"id-{n:03}" for n in range(130)), 2))
+
+
+def test_the_search_in_a_crowd_misses_no_pair_near_the_threshold(spark):
+    draw = random.Random(14)
+    sets = list(enumerate(draw.sample(range(40), draw.randint(20, 38)) for _ in range(120)))
+    crowd = spark.createDataFrame(sets, "description bigint, shingles array<int>")
+    found = rows(duplicates._search_crowd(crowd, 0.6), "description", "other_description")
+    similar = {
+        (n, m)
+        for (n, a), (m, b) in combinations(sets, 2)
+        if len({*a} & {*b}) / (len({*a, *b}) + duplicates.ASSUMED_DIFFERENCES) >= 0.6
+    }
+    assert similar and similar <= {tuple(sorted(pair)) for pair in found}
+
+
+def test_a_common_number_counts_between_ids_of_one_title_and_maker(artifacts):
+    same = {"identifier": entries("No", "7"), "name": entries("Maker", "Ada")}
+    records = [
+        record(n, title=f"t{n % 129}", notes=entries("Note", f"a{n} b{n} c{n} d{n}"), **same)
+        for n in range(130)
+    ]
+    found = rows(duplicates.match_duplicates(artifacts(records)), "id", "other_id")
+    assert found == [("id-0", "id-129")]
+
+
 def test_each_pair_of_different_ids_is_scored_once(spark, data_dir):
     pairs = rows(curation.match_duplicate_artifacts(spark, data_dir), "id", "other_id", "score")
     assert len({pair[:2] for pair in pairs}) == len(pairs)

@@ -2,10 +2,12 @@
 
 A score adds up the evidence for and against a pair. It can pass one half only with a telling clue
 or with similar wording, so those are the blocks in which all pairs are scored. Similar wording is
-found through MinHash bands.
+found among distinct descriptions, through MinHash bands and by an exact search in crowded bands.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.conditions import all_labels
@@ -30,13 +32,17 @@ WORDING = "wording"
 # Ids that share one of these are a group: each is the same artifact as every other.
 IDENTITIES = ("description", "accession_and_picture")
 CLUES = (*CLUE_EVIDENCE, *IDENTITIES, WORDING)
-# A value that more ids than this hold is a placeholder or a stock phrase, and tells nothing alone.
+CLUE = ["value", "field"]
+# A value that more descriptions than this hold is a placeholder or a stock phrase. It tells nothing
+# alone, and counts only between ids with the same title and maker.
 COMMON_HOLDERS = 100
 # Texts that have 60% of their word pairs in common share a band 98 times in 100.
 BANDS = 16
 HASHES_PER_BAND = 3
 # Counted as unshared in every comparison, so that two bare titles don't pass for a full match.
 ASSUMED_DIFFERENCES = 4
+# Keeps rounding from pruning a pair whose score is exactly the threshold.
+SLACK = 1e-9
 
 
 def match_duplicates(artifacts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -45,15 +51,24 @@ def match_duplicates(artifacts: DataFrame, min_score: float = MIN_SCORE) -> Data
     Gives both titles, the shared `clues`, the `similarity` of the wording and the `score`, both
     from 0 to 1. If both ids are in one group, `group_id` is its lowest id. The pairs of a group
     of more than `COMMON_HOLDERS` ids aren't spelled out: each member stands with the lowest id.
+    Between two such groups of copies, each member stands with the lowest matching id of the other.
     """
     profiles = stage(_profiles(artifacts))
-    pairs = stage(_candidate_pairs(stage(_clues(profiles))))
-    compared = profiles.select("id", "title", "shingles", *FIELD_EVIDENCE)
-    others = compared.toDF(*(f"other_{name}" for name in compared.columns))
+    descriptions = stage(_descriptions(profiles))
+    members = profiles.select("id", "description")
+    clues = stage(_shared_clues(stage(_clues(profiles)), descriptions))
+    alike = stage(_alike_descriptions(clues, descriptions, _least_similarity(min_score)))
+    pairs = stage(_candidate_pairs(clues, alike, members, descriptions))
+
+    held = clues.groupBy("id").agg(F.collect_list(F.struct(*CLUE, "group_id")).alias("held"))
+    compared = stage(profiles.select("id", "title", "shingles", *FIELD_EVIDENCE).join(held, "id"))
+    flags = {name: F.array_contains("shared.field", name) for name in CLUES}
     shown = ["id", "other_id", "title", "other_title"]
     scored = (
-        lookup_join(pairs, compared, ["id"], "inner", spread_by=["other_id"])
-        .join(others, "other_id")
+        _with_both_sides(pairs, compared, "id")
+        .withColumn("shared", F.array_intersect("held", "other_held"))
+        .withColumns(flags | {WORDING: flags[WORDING] | F.col("is_alike")})
+        .withColumn("group_id", F.array_min("shared.group_id"))
         .withColumn("similarity", _similarity("shingles", "other_shingles"))
         .withColumn("clues", all_labels({clue: F.col(clue) for clue in CLUES}))
         .withColumn("score", _score())
@@ -64,7 +79,11 @@ def match_duplicates(artifacts: DataFrame, min_score: float = MIN_SCORE) -> Data
 
 
 def _profiles(artifacts: DataFrame) -> DataFrame:
-    """Per id: the values that are compared, and its hashed word pairs."""
+    """Per id: the values that are compared, and its hashed word pairs.
+
+    Adds hashes of its title and maker, `heading`, and of its whole `description`. An id without a
+    title has no heading, and one without words shares its description with no other.
+    """
 
     def plain(text: Column | str) -> Column:
         return F.nullif(F.array_join(words(text), " "), F.lit(""))
@@ -86,14 +105,24 @@ def _profiles(artifacts: DataFrame) -> DataFrame:
         F.array_distinct(F.transform("words", word_pair)).alias("shingles"),
         *version,
     )
-    return keep_last(profiles, ["id"], version).drop(*version)
+    heading = F.xxhash64("plain_title", "maker")
+    wordless_id = F.when(F.array_size("shingles") > 0, None).otherwise(F.col("id"))
+    return (
+        keep_last(profiles, ["id"], version)
+        .drop(*version)
+        .withColumn("heading", F.when(F.col("plain_title").isNotNull(), heading))
+        .withColumn("description", F.xxhash64(heading, "shingles", wordless_id))
+    )
 
 
-def _clues(profiles: DataFrame) -> DataFrame:
-    """One row per `id` and clue: its kind as `field`, and a hash of it as `value`.
+def _descriptions(profiles: DataFrame) -> DataFrame:
+    """Each `description` once, with its `shingles` and the number of ids that are `copies`."""
+    shingles, copies = F.first("shingles").alias("shingles"), F.count("*").alias("copies")
+    return profiles.groupBy("description").agg(shingles, copies)
 
-    Each row also has hashes of the id's title and maker, `heading`, and of its whole `description`.
-    """
+
+def _clues(profiles: DataFrame) -> DataFrame:
+    """One row per `id` and clue: its kind as `field`, and a hash of it as `value`."""
 
     def band(number: int) -> Column:
         seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
@@ -103,8 +132,6 @@ def _clues(profiles: DataFrame) -> DataFrame:
         return F.concat("number", F.lit("/"), picture)
 
     owner = ["id", "heading", "description"]
-    profiles = profiles.withColumn("heading", F.xxhash64("plain_title", "maker"))
-    profiles = profiles.withColumn("description", F.xxhash64("heading", "shingles"))
     values = {
         "accession": F.array("number"),
         "picture": F.col("pictures"),
@@ -122,35 +149,123 @@ def _clues(profiles: DataFrame) -> DataFrame:
     return hashed.union(stack_lists(bands, {WORDING: F.col("bands")}, *owner))
 
 
-def _candidate_pairs(clues: DataFrame) -> DataFrame:
-    """Each pair to score, with its `group_id` and a flag for each kind of clue that links it."""
-    clue = ["value", "field"]
-    group_id = F.when(F.col("field").isin(*IDENTITIES), F.min("id")).alias("group_id")
-    shared = clues.groupBy(*clue).agg(group_id, F.count("*").alias("holders")).where("holders > 1")
-    held = stage(lookup_join(clues, shared, clue, "inner", spread_by=["id"]))
+def _shared_clues(clues: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """The clues with several `holders`. A common value is split by the holders' headings."""
+    shared = clues.groupBy(*CLUE).agg(
+        F.when(F.col("field").isin(*IDENTITIES), F.min("id")).alias("group_id"),
+        F.count("*").alias("holders"),
+        (F.count_distinct("description") > COMMON_HOLDERS).alias("is_common"),
+    )
+    is_split = F.col("is_common") & F.col("field").isin(*CLUE_EVIDENCE)
+    value = F.when(is_split, F.xxhash64("value", "heading")).otherwise(F.col("value"))
+    held = lookup_join(clues, shared.where("holders > 1"), CLUE, "inner", spread_by=["id"])
+    held = held.where(~is_split | F.col("heading").isNotNull()).withColumn("value", value)
+    return _with_copies(stage(held), descriptions)
+
+
+def _with_copies(ids: DataFrame, descriptions: DataFrame) -> DataFrame:
+    copies = descriptions.select("description", "copies")
+    return lookup_join(ids, copies, ["description"], "inner", spread_by=["id"])
+
+
+def _least_similarity(min_score: float) -> float:
+    """The similarity below which a pair without another clue can't reach the score."""
+    chance = min(max(min_score, SLACK), 1 - SLACK)
+    best_odds = STARTING_ODDS + sum(for_it for for_it, _ in FIELD_EVIDENCE.values())
+    missing = math.log(chance / (1 - chance)) - best_odds
+    return math.sqrt(max(missing, 0) / SAME_WORDING_EVIDENCE) - SLACK
+
+
+def _alike_descriptions(clues: DataFrame, descriptions: DataFrame, least: float) -> DataFrame:
+    """Pairs of `description` and `other_description` whose similarity is `least` or more."""
+    bands = clues.where(F.col("field") == WORDING).select("value", "description", "is_common")
+    sparse = stage(bands.where("NOT is_common").drop("is_common").distinct())
+    crowded = descriptions.join(bands.where("is_common"), "description", "left_semi")
+    found = [_meet(sparse, sparse, ["value"], "description"), _search_crowd(crowded, least)]
+    pairs = stage(_in_order(union_all(found), "description").distinct())
+    both = _with_both_sides(pairs, descriptions.drop("copies"), "description")
+    return both.where(_similarity("shingles", "other_shingles") >= least).select(*pairs.columns)
+
 
-    telling = held.where(F.col("holders") <= COMMON_HOLDERS).select(*clue, "id", "group_id")
-    # Common wording is split by title and maker, and there one id stands for each description.
-    stock_phrases = (
-        held.where((F.col("holders") > COMMON_HOLDERS) & (F.col("field") == WORDING))
-        .groupBy(F.xxhash64("value", "heading").alias("value"), "field", "description")
-        .agg(F.min("id").alias("id"))
+def _search_crowd(crowded: DataFrame, least: float) -> DataFrame:
+    """Every pair of descriptions that could be `least` similar, by an exact prefix filter.
+
+    Shingles are ranked from the rarest. Two sets have no more in common than the `rest` of either
+    from the first shingle that they share, so that one must stand early in both.
+    """
+
+    def could_reach(common: Column, sizes: Column) -> Column:
+        return common / (sizes - common + ASSUMED_DIFFERENCES) >= least
+
+    size, rest, other_size = F.col("size"), F.col("rest"), F.col("other_size")
+    sized = crowded.withColumn("size", F.array_size("shingles"))
+    shingles = stage(sized.select("description", "size", F.explode("shingles").alias("shingle")))
+    counts = shingles.groupBy("shingle").count()
+    rank = F.row_number().over(Window.partitionBy("description").orderBy("count", "shingle"))
+    as_larger = stage(
+        lookup_join(shingles, counts, ["shingle"], "inner", spread_by=["description"])
+        .select("shingle", "description", "size", (size - rank + 1).alias("rest"))
+        .where(could_reach(rest, size + rest))
+    )
+    as_smaller = as_larger.where(could_reach(rest, 2 * size))
+    return _meet(as_smaller, as_larger, ["shingle"], "description").where(
+        (size <= other_size) & could_reach(F.least("rest", "other_rest"), size + other_size)
     )
-    blocks = stage(union_all([telling, stock_phrases.drop("description")]))
-    others = blocks.selectExpr(*clue, "id AS other_id")
-    within_blocks = many_to_many_join(
-        blocks, others, clue, spread_left_by=["id"], spread_right_by=["other_id"]
+
+
+def _candidate_pairs(
+    clues: DataFrame, alike: DataFrame, members: DataFrame, descriptions: DataFrame
+) -> DataFrame:
+    """Each pair of ids to score; it `is_alike` if their descriptions are."""
+
+    def leading(ids: DataFrame, block: list[str], stands_for: Column) -> DataFrame:
+        lowest = ids.groupBy(*block, stands_for.alias("unit")).agg(F.min("id").alias("id"))
+        return stage(lowest.drop("unit"))
+
+    # Each id meets every leading id. All ids lead, except that a large group has its lowest lead.
+    unit = F.struct("description", F.when(F.col("copies") <= COMMON_HOLDERS, F.col("id")))
+    unit_in_block = F.struct(
+        F.when(F.col("holders") <= COMMON_HOLDERS, F.col("id")),
+        F.when(~F.col("field").isin(*IDENTITIES), unit),
     )
-    with_lowest = held.selectExpr("group_id AS id", "id AS other_id", "field", "group_id")
-    flags = (F.bool_or(F.col("field") == name).alias(name) for name in CLUES)
+    blocks = clues.where(F.col("field") != WORDING)
+    by_clue = _meet(leading(blocks, CLUE, unit_in_block), blocks.select(*CLUE, "id"), CLUE, "id")
+
+    leaders = leading(_with_copies(members, descriptions), ["description"], unit)
+    both_ways = alike.union(alike.select(*reversed(alike.columns)))
+    led = lookup_join(both_ways, leaders, ["description"], "inner", spread_by=["other_description"])
+    led = stage(led.selectExpr("id", "other_description AS description"))
+    by_wording = _meet(led, members, ["description"], "id").withColumn("is_alike", F.lit(True))
     return (
-        union_all([within_blocks, with_lowest])
-        .where("id < other_id")
+        _in_order(union_all([by_clue, by_wording]), "id", "is_alike")
         .groupBy("id", "other_id")
-        .agg(*flags, F.min("group_id").alias("group_id"))
+        .agg((F.count("is_alike") > 0).alias("is_alike"))
     )
 
 
+def _meet(left: DataFrame, right: DataFrame, block: list[str], key: str) -> DataFrame:
+    """All pairs of rows within each block, made on a salted grid."""
+    right, other = _as_other(right, *block), f"other_{key}"
+    return many_to_many_join(left, right, block, spread_left_by=[key], spread_right_by=[other])
+
+
+def _in_order(pairs: DataFrame, key: str, *carried: str) -> DataFrame:
+    """The pairs of different keys, with the lower one first."""
+    other = f"other_{key}"
+    ordered = F.least(key, other).alias(key), F.greatest(key, other).alias(other)
+    return pairs.where(F.col(key) != F.col(other)).select(*ordered, *carried)
+
+
+def _with_both_sides(pairs: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    other = f"other_{key}"
+    with_first = lookup_join(pairs, details, [key], "left", spread_by=[other])
+    return lookup_join(with_first, _as_other(details), [other], "left", spread_by=[key])
+
+
+def _as_other(df: DataFrame, *kept: str) -> DataFrame:
+    return df.toDF(*(name if name in kept else f"other_{name}" for name in df.columns))
+
+
 def _similarity(left: str, right: str) -> Column:
     """The Jaccard similarity of two sets, damped for small ones."""
     common = F.array_size(F.array_intersect(left, right))
