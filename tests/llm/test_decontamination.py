@@ -66,6 +66,21 @@ def test_an_edited_item_is_found_at_every_offset_in_one_pass_or_several(table, d
     assert rows(in_passes) == rows(at_once)
 
 
+def test_an_unbroken_excerpt_is_found_whatever_share_of_the_item_it_is(table, documents):
+    long, short = prose("long", 400).split(), prose("short", 55).split()
+    items = table(ITEMS, [(1, " ".join(long)), (2, " ".join(short))])
+    cases = [(long[100:290], [1]), (short[10:35], [2])]
+    cases += [(long[-7:] + short[:7], []), (short[-7:] + long[:7], [])]
+    cases += [(long[n : n + 13], [1]) for n in range(388)]
+    cases += [(long[n : n + 12], []) for n in range(389)]
+    texts = [" ".join(["before"] * (n % 131) + run + ["after"]) for n, (run, _) in enumerate(cases)]
+
+    found = [leaks for _, leaks in rows(find_leaks(documents(texts), items), "doc_id", "leaks")]
+    assert [[leak[0] for leak in leaks] for leaks in found] == [ids for _, ids in cases]
+    assert found[0][0][1:3] == (1.0, 190 / 400)
+    assert all(0 < leak[1] <= 1 for leaks in found for leak in leaks)
+
+
 def test_an_item_is_split_after_its_question_or_before_its_last_sentence(table):
     texts = ["A. Why? So. Yes.", "One. Two.\nThree.", "Only one.", None]
     assert rows(split_items(table("benchmark", enumerate(texts)))) == [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.batches import as_lists, as_structs, map_texts_with, whole_text
 from vitrine.llm.decontamination.wand import InvertedIndex
-from vitrine.llm.words import hash_runs, plain_words
+from vitrine.llm.words import Words, hash_runs, plain_words
 from vitrine.operators.profiling import total
 from vitrine.scratch import stage
 
@@ -41,6 +41,7 @@ class LeakRules:
     It is retrieved if its BM25 score is `min_score` of what a full copy would get. The overlap of
     a question or an answer is the share of its words that stand, in runs of four, around the
     passage. Those with `min_overlap` must together match `min_words` words, or the whole item.
+    An unbroken run of `min_words` words of the item counts whatever its score and overlaps are.
 
     One pass over the corpus broadcasts an index of about `max_index_words` words. A larger
     benchmark takes several passes and gives the same result.
@@ -136,18 +137,30 @@ def _search(items: DataFrame, postings: DataFrame, rules: LeakRules) -> Column:
     index = InvertedIndex.build(term.view(np.uint64), entries, weight)
     table = items.drop("terms").toArrow().sort_by("item").combine_chunks()
     rows_of_entries = np.searchsorted(table["item"].to_numpy(), pieces[0])
-    shared = items.sparkSession.sparkContext.broadcast((tuple(index), table, rows_of_entries))
+    runs = _index_runs(table["words"].combine_chunks(), rules.min_words)
+    parts = (tuple(index), tuple(runs), table, rows_of_entries)
+    shared = items.sparkSession.sparkContext.broadcast(parts)
     return map_texts_with(
         lambda: _Searcher(*shared.value, rules).find_all, "text", f"array<struct<{LEAK}>>"
     )
 
 
+def _index_runs(items: pa.ListArray, width: int) -> InvertedIndex:
+    """Index every run of `width` words, with the item's row as its entry."""
+    runs = hash_runs(items.flatten().to_numpy().view(np.uint64), width)
+    rows = items.value_parent_indices().to_numpy()
+    in_one_item = np.flatnonzero(rows[: len(runs)] == rows[width - 1 :])
+    return InvertedIndex.build(runs[in_one_item], rows[in_one_item], np.ones(len(in_one_item)))
+
+
 class _Searcher:
     """Queries the index with the passages of a batch of texts, and verifies what comes back."""
 
-    def __init__(self, index: tuple, items: pa.Table, rows: np.ndarray, rules: LeakRules):
+    def __init__(
+        self, index: tuple, runs: tuple, items: pa.Table, rows: np.ndarray, rules: LeakRules
+    ):
         self._index, self._items, self._rows = InvertedIndex(*index), items, rows
-        self._rules = rules
+        self._runs, self._rules = InvertedIndex(*runs), rules
 
     def find_all(self, texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
@@ -162,17 +175,41 @@ class _Searcher:
 
         hashes, owners = words.hashes(), words.owners()
         leaks = [{} for _ in range(len(texts))]
-        for passage, entry, score in self._index.retrieve(passages, lists, self._rules.min_score):
-            text, row = owners[passage], self._rows[entry]
+        hits = self._index.retrieve(passages, lists, self._rules.min_score)
+        hits = [(passage, self._rows[entry], score) for passage, entry, score in hits]
+        # A run that spans two pieces, or has only common terms, can score too low to be retrieved.
+        quoted = self._find_runs(words)
+        for passage, row in quoted - {hit[:2] for hit in hits}:
+            text = owners[passage]
+            end = min(passage + PASSAGE_STEP + PIECE_TERMS + 1, starts[text] + words.counts[text])
+            hits.append((passage, row, self._score(row, hashes[passage:end])))
+        for passage, row, score in hits:
+            text, has_run = owners[passage], (passage, row) in quoted
             text_words = hashes[starts[text] : starts[text] + words.counts[text]]
-            if overlaps := self._verify(row, text_words, passage - starts[text]):
+            if overlaps := self._verify(row, text_words, passage - starts[text], has_run):
                 leak = (round(score, 6), *overlaps)
                 leaks[text][row] = max(leak, leaks[text].get(row, leak))
         ids = self._items["item_id"]
         found = [[(ids[row].as_py(), *leak) for row, leak in text.items()] for text in leaks]
         return pa.array(found, LEAKS)
 
-    def _verify(self, row: int, text: np.ndarray, passage: int) -> list[float | None]:
+    def _find_runs(self, words: Words) -> set[tuple[int, int]]:
+        """Each passage in which a run of `min_words` words of an item starts, with its row."""
+        runs = words.shingles(self._rules.min_words)
+        indexed, lists = self._runs.look_up(runs.hashes)
+        places = runs.places[indexed]
+        passages = places - (places - words.starts()[runs.owners[indexed]]) % PASSAGE_STEP
+        return {hit[:2] for hit in self._runs.retrieve(passages, lists, 1)}
+
+    def _score(self, row: int, passage: np.ndarray) -> float:
+        """The best score that a passage's words get against any piece of an item."""
+        _, lists = self._index.look_up(hash_runs(passage, TERM_WORDS))
+        entries = np.arange(*np.searchsorted(self._rows, [row, row + 1]))
+        return float(self._index.score(lists, entries).max(initial=0))
+
+    def _verify(
+        self, row: int, text: np.ndarray, passage: int, has_run: bool
+    ) -> list[float | None]:
         """The overlaps of an item's question and answer near a passage; none if they fall short."""
         item = self._items["words"][row].values.to_numpy().view(np.uint64)
         passage_end = passage + PASSAGE_STEP + PIECE_TERMS
@@ -182,7 +219,7 @@ class _Searcher:
             covered = _count_covered_words(part, nearby)
             overlaps.append(covered / len(part) if len(part) else None)
             matched += covered * (covered >= self._rules.min_overlap * len(part))
-        return overlaps if matched >= min(self._rules.min_words, len(item)) else []
+        return overlaps if has_run or matched >= min(self._rules.min_words, len(item)) else []
 
 
 def _count_covered_words(part: np.ndarray, text: np.ndarray) -> int:

@@ -101,6 +101,12 @@ class InvertedIndex(NamedTuple):
             queries, cursors = queries[is_alive], cursors[is_alive]
         return found
 
+    def score(self, lists: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The scores of the given entries for one query; a repeated term counts once."""
+        keys = np.add.outer(np.unique(lists) * self.stride, entries)
+        postings = np.searchsorted(self.keys, keys)
+        return (self.weights[postings] * (self.keys[postings] == keys)).sum(axis=0)
+
     def _weights_at(self, keys: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
         """The weights of the wanted keys that are postings; zero for all others."""
         postings = np.searchsorted(self.keys, keys[is_wanted])
