@@ -13,6 +13,11 @@ from vitrine.llm.queries import page_main_texts
 
 A, B, NOISE = prose(1, 60), prose(2, 70), prose(3, 50)
 MENU = "<div><ul>" + "<li><a href='/x'>Some section of the site</a>" * 12 + "</ul></div>"
+SECTIONS = "".join(
+    f"<div><div>{section}</div></div>"
+    for section in (f"<h1>Title</h1><p>{B}", f"<p>{A}" * 12, f"<p>{B}", f"<h2>End</h2><p>{B}")
+)
+SECTIONS_TEXT = "\n".join(["Title", B, *[A] * 12, B, "End", B])
 CASES = {
     "no hints, only distribution": (
         f"<div>Site name</div>{MENU}<div><div>Buy now!</div></div>"
@@ -25,6 +30,15 @@ CASES = {
         f"<div>{f'<p>{A}' * 6}</div>{MENU}<div><p>{B}</div>",
         "\n".join([A] * 6),
     ),
+    "a short lead and ending in nested divs": (MENU + SECTIONS + MENU, SECTIONS_TEXT),
+    "short regions beyond a menu or furniture": (
+        f"<div>{NOISE} {NOISE}</div>{MENU}{SECTIONS}<footer>Imprint</footer><div>{NOISE} {NOISE}",
+        SECTIONS_TEXT,
+    ),
+    "a teaser in an article of its own": (
+        f"<article>{SECTIONS}</article><article>{NOISE} {NOISE}</article>",
+        SECTIONS_TEXT,
+    ),
     "declared furniture": (
         f"<body class='has-sidebar'><header>{NOISE}</header><div id='cookie-bar'>{NOISE}</div>"
         f"<article><header><h1>Title</h1></header><p>{A}</p><div class='ad box'>{NOISE}</div>"

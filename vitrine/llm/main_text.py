@@ -63,7 +63,8 @@ class LineBlocks:
     A window of `window` lines surges when it holds a quarter of the fullest window's characters,
     kept between `min_surge` and `max_surge`. On a page with less text, the fullest window surges.
     If the parts marked as article hold `min_marked_share` of the text, other lines count as empty.
-    Regions before and after the article go if they have under `min_region_share` of its largest.
+    A region before or after the article goes only if it has under `min_region_share` of the largest
+    and lies beyond declared furniture, an `article` tag or a menu of `min_menu_links` links.
     """
 
     window: int = 3
@@ -71,6 +72,7 @@ class LineBlocks:
     max_surge: int = 400
     min_marked_share: float = 0.15
     min_region_share: float = 0.3
+    min_menu_links: int = 3
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -96,6 +98,8 @@ class _Line(NamedTuple):
     text: str = ""
     weight: int = 0
     is_marked: bool = False
+    menu_links: int = 0
+    follows_border: bool = False
 
 
 class _Element(NamedTuple):
@@ -116,10 +120,24 @@ def _extract(page: str, blocks: LineBlocks) -> str:
     totals = [sum(weights[region]) for region in regions]
     least = blocks.min_region_share * max(totals, default=0)
     major = [number for number, total in enumerate(totals) if total >= least]
-    article = regions[major[0] : major[-1] + 1] if major else []
+    if not major:
+        return ""
+    first, last = major[0], major[-1]
+    while first and not _are_apart(lines, *regions[first - 1 : first + 1], blocks):
+        first -= 1
+    while last + 1 < len(regions) and not _are_apart(lines, *regions[last : last + 2], blocks):
+        last += 1
+    article = regions[first : last + 1]
     return "\n".join(line.text for region in article for line in lines[region] if line.text)
 
 
+def _are_apart(lines: list[_Line], upper: slice, lower: slice, blocks: LineBlocks) -> bool:
+    """Tell whether a menu, declared furniture or an `article` tag stands between two regions."""
+    links = sum(line.menu_links for line in lines[upper.stop : lower.start])
+    has_border = any(line.follows_border for line in lines[upper.stop : lower.start + 1])
+    return has_border or links >= blocks.min_menu_links
+
+
 def _surges_to_dives(weights: list[int], blocks: LineBlocks) -> Iterator[slice]:
     """Between two empty windows, the lines from the first surge to the dive after the last.
 
@@ -149,7 +167,9 @@ class _Stripper:
         self._lines: list[_Line] = []
         self._pieces: list[str] = []
         self._plain_chars = 0
+        self._links = 0
         self._follows_heading = False
+        self._follows_border = False
         self._open = [_Element("")]
         self._open_names = Counter()
 
@@ -169,6 +189,8 @@ class _Stripper:
         if not self._open[-1].is_furniture:
             self._pieces.append(_decode(text))
             self._plain_chars += 0 if self._open[-1].is_link else len(text.strip())
+        elif text.strip() and not self._plain_chars:
+            self._follows_border = True
 
     def _start(self, name: str, attributes: str) -> None:
         if name in BLOCKS or name in CONTAINERS:
@@ -183,6 +205,7 @@ class _Stripper:
             self._leave_gap(element)
             self._open.append(element)
             self._open_names[name] += 1
+            self._links += name == "a" and element.is_link
 
     def _close(self, name: str) -> None:
         if name in BLOCKS or name in CONTAINERS:
@@ -226,6 +249,7 @@ class _Stripper:
         """Add empty lines for a container's tag; none inside an article or after a heading."""
         if self._open[-1].is_marked or element.is_furniture:
             return
+        self._follows_border |= element.name == "article"
         if element.is_marked:
             self._lines += [_Line()] * self._window
         elif element.name in CONTAINERS and not self._follows_heading:
@@ -235,9 +259,10 @@ class _Stripper:
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1]
             weight = len(text) if element.is_marked else min(self._plain_chars, len(text))
-            self._lines.append(_Line(text, weight, element.is_marked))
-            self._follows_heading = element.block in HEADINGS
-        self._pieces, self._plain_chars = [], 0
+            links = self._links if 2 * self._plain_chars < len(text) else 0
+            self._lines.append(_Line(text, weight, element.is_marked, links, self._follows_border))
+            self._follows_heading, self._follows_border = element.block in HEADINGS, False
+        self._pieces, self._plain_chars, self._links = [], 0, 0
 
 
 def _is_declared_furniture(attributes: dict[str, str]) -> bool:
