@@ -39,6 +39,7 @@ class QualityRules:
 
     The longest text with a line and its edited copies are one document. A copy has `min_copy_share`
     of that text's length, and that share of the word pairs in its changed lines stand in that text.
+    This shields a line only if that family has most of the texts that hold it.
     """
 
     min_words: int = 50
@@ -157,7 +158,10 @@ def _boilerplate(frequent: DataFrame, documents: DataFrame, rules: QualityRules)
     # Lengths alone settle most lines.
     unsettled = by_line(others.where("is_long"), above_limit(others.where("!is_long")), "left_anti")
     copies = _edited_copies(stage(unsettled.select(*pair).distinct()), documents, rules)
-    return above_limit(others.join(copies, pair, "left_anti"))
+    marked = others.join(copies.withColumn("copy", F.lit(1)), pair, "left")
+    family, unlike = F.count("copy") + 1, F.count("*") - F.count("copy")
+    goes = (unlike + 1 > rules.max_line_documents) | (unlike >= family)
+    return stage(marked.groupBy(*HOST_LINE).agg(goes.alias("goes")).where("goes").drop("goes"))
 
 
 def _edited_copies(pairs: DataFrame, documents: DataFrame, rules: QualityRules) -> DataFrame:

@@ -50,7 +50,7 @@ WITH docs AS MATERIALIZED (
     LEFT JOIN unlike ON unlike.text = holders.text AND unlike.longest = holders.longest
     WHERE (length(line) > 10 OR holders.holders > 0.001 * texts) AND (NOT is_long OR unlike.text IS NOT NULL)
     GROUP BY holders.source, line
-    HAVING count(*) + 1 > 5
+    HAVING count(*) + 1 > 5 OR 2 * count(*) >= max(holders.holders)
 ), judged_lines AS (
     SELECT row_no, length(lines.line) AS chars, boilerplate.line IS NOT NULL AS removed
     FROM lines LEFT JOIN boilerplate
