@@ -4,10 +4,12 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests import made_up
-from tests.support import largest_task_share, read_tree, rows, write_tree
+from tests.support import largest_task_share, read_tree, rows, settings, write_tree
+from vitrine.sinks import files as file_sinks
 from vitrine.sinks.files import LINES_PER_PIECE, copy_files, write_files, write_lines
 from vitrine.sources.files import digest_files, list_files, read_lines
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Made up for the tests: names and bodies that Spark's own file sources would skip or change.
 AWKWARD_FILES = {
     "top/_a.txt": b"one\n\nthree\r\nfour",
@@ -28,6 +30,14 @@ def manifest(spark, folder):
     return list_files(spark, folder)
 
 
+@pytest.fixture
+def default_batches(spark):
+    """Leave the size of Arrow batches to Spark, whatever an earlier operator has set."""
+    with settings(spark, {BATCH_SETTING: "64m"}):
+        spark.conf.unset(BATCH_SETTING)
+        yield
+
+
 def test_every_file_is_listed_with_its_size(manifest):
     assert dict(rows(manifest)) == {key: len(body) for key, body in AWKWARD_FILES.items()}
 
@@ -85,3 +95,40 @@ def test_a_key_cannot_leave_the_folder(spark, tmp_path, key):
     with pytest.raises(PythonException, match="inside the folder"):
         write_files(files, str(tmp_path / "inner"))
     assert read_tree(tmp_path) == {}
+
+
+@pytest.mark.usefixtures("default_batches")
+def test_a_task_holds_only_a_few_of_its_bodies_at_a_time(spark, tmp_path, monkeypatch):
+    write_bodies = file_sinks._write_bodies
+
+    def write_and_count(root, batches):
+        counted = (batch.set_column(0, "held", [len(batch)] * len(batch)) for batch in batches)
+        return write_bodies(root, counted)
+
+    monkeypatch.setattr(file_sinks, "_write_bodies", write_and_count)
+    files = spark.range(40, numPartitions=1).selectExpr(
+        "0L AS held", "string(id) AS file_key", f"binary(repeat(char(id), {2**20})) AS body"
+    )
+    assert max(rows(write_files(files, str(tmp_path)), "held")) <= 4
+    assert read_tree(tmp_path) == {str(n): bytes([n]) * 2**20 for n in range(40)}
+
+
+@pytest.mark.usefixtures("default_batches")
+def test_a_body_larger_than_a_batch_is_written_whole(frame, tmp_path):
+    bodies = AWKWARD_FILES | {"large": bytes(range(256)) * 40_000}
+    files = frame("source_objects", made_up.objects(bodies))
+    written = write_files(files.selectExpr("object_key AS file_key", "body"), str(tmp_path))
+    assert read_tree(tmp_path) == bodies
+    assert dict(rows(written)) == {key: len(body) for key, body in bodies.items()}
+
+
+@pytest.mark.usefixtures("default_batches")
+@pytest.mark.parametrize("own_size", [None, "1m"])
+def test_writing_leaves_the_session_s_batch_size_as_it_was(spark, tmp_path, own_size):
+    if own_size:
+        spark.conf.set(BATCH_SETTING, own_size)
+    write_files(spark.sql("SELECT 'a' AS file_key, X'00' AS body"), str(tmp_path))
+    assert spark.conf.get(BATCH_SETTING, None) == own_size
+    with pytest.raises(PythonException, match="inside the folder"):
+        write_files(spark.sql("SELECT '..' AS file_key, X'00' AS body"), str(tmp_path))
+    assert spark.conf.get(BATCH_SETTING, None) == own_size

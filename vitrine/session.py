@@ -1,8 +1,9 @@
 """The Spark session and the few things that the library asks of it."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -23,6 +24,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 10
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(
@@ -43,6 +45,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size_bytes: int) -> Iterator[None]:
+    """Have the actions inside the block hand Python about `size_bytes` of whole rows at a time.
+
+    A session that sets `ARROW_BATCH_SETTING` itself keeps its own size.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(ARROW_BATCH_SETTING, size_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.unset(ARROW_BATCH_SETTING)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Repartition a scan before costly per-row work, if it has fewer splits than there are cores.
 

@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from vitrine.filesystems import SharedPath, arrow_folder
 from vitrine.functions.text import fingerprint
 from vitrine.scratch import scratch_folder, stage
-from vitrine.session import ship_with_tasks
+from vitrine.session import arrow_batches_of, ship_with_tasks
 from vitrine.sources.files import Batches, measure_workload
 
 # Drafts that a stopped run left behind stay in this subfolder, apart from the finished files.
 DRAFTS = ".drafts"
 # Small files are bound by the store's latency, so each task keeps several writes under way.
 WRITES_PER_TASK = 4
+# A Python worker takes a few times a batch of bodies in memory, and Spark's default is 64 MB.
+BATCH_BYTES = 4 * 2**20
 BLOCK_BYTES = 8 * 2**20
 BUFFER_BYTES = 2**16
 LINES_PER_PIECE = 2_048
@@ -58,9 +60,13 @@ class FileWriter:
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's `body` to its `file_key`; return the other columns and `size_bytes`."""
+    """Write each row's `body` to its `file_key`; return the other columns and `size_bytes`.
+
+    A task takes its bodies a few megabytes at a time, however many it has. No body is ever cut.
+    """
     write = partial(_write_bodies, SharedPath(files.sparkSession, folder).uri)
-    return _run(files, write, reported=files.drop("body"))
+    with arrow_batches_of(files.sparkSession, BATCH_BYTES):
+        return _run(files, write, reported=files.drop("body"))
 
 
 def copy_files(files: DataFrame, source_folder: str, folder: str) -> DataFrame:
@@ -106,7 +112,7 @@ def _write_bodies(root: str, batches: Batches) -> Batches:
     writer = FileWriter(root)
 
     def write(key: pa.Scalar, body: pa.Scalar) -> int:
-        return writer.publish(key.as_py(), [body.as_py()])
+        return writer.publish(key.as_py(), [body.as_buffer()])
 
     with ThreadPoolExecutor(WRITES_PER_TASK) as pool:
         for batch in batches:
